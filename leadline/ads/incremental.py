@@ -1,6 +1,7 @@
 """A stored ad series that is advanced from one run date to the next."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from leadline.ads.series import (
     lead_outcomes,
     media_daily,
 )
-from leadline.crm import AD_KEY, DEAL_KEY
+from leadline.crm import AD_KEY
 from leadline.functions.sql import exprs, literal, sums
 from leadline.operators.rows import stack
 from leadline.periods import Period
@@ -24,15 +25,6 @@ from leadline.storage.store import Store, Table
 
 _AD_DAYS = Table("ad_days", key=tuple(DAY_KEY))
 _VALUES = [*MEASURES, "has_media"]
-_LEAD_COLUMNS = [
-    *DEAL_KEY,
-    "source_id",
-    "created_at",
-    "customer_appointment_date",
-    "customer_appointment_status_id",
-    "converted_at",
-    "total_price",
-]
 
 
 class StoredSeries:
@@ -57,9 +49,9 @@ class StoredSeries:
         """
         store = Store(self._spark, self._folder)
         retained = data.settings.retained_period
-        deals = data.tables.deals.selectExpr(*_LEAD_COLUMNS)
-        deals = deals if updates is None else apply_updates(deals, updates)
-        outcomes = lead_outcomes(deals, retained, data.settings)
+        leads = partial(lead_outcomes, period=retained, settings=data.settings)
+        deals = data.tables.deals
+        outcomes = leads(deals) if updates is None else apply_updates(deals, updates, leads)
         if store.has(_AD_DAYS):
             self._merge(store, data, outcomes, late_days)
         else:

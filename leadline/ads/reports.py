@@ -6,7 +6,7 @@ A tenant with more ads than fit on a page gets several documents, each with the
 from pyspark.sql import DataFrame
 
 from leadline.ads import verdicts
-from leadline.ads.catalog import funnel_type
+from leadline.ads.catalog import funnel_type, known_ads
 from leadline.ads.series import ACTIVE_DAY, MEASURES, AdData
 from leadline.crm import AD_KEY
 from leadline.functions.sql import exprs, literal, record, sums
@@ -105,7 +105,7 @@ def dataset_documents(data: AdData, tenants: DataFrame) -> DataFrame:
     account = record({"id": "account_id", "nome": "account_name"})
     accounts = data.tables.ad_accounts.selectExpr("tenant", f"{account} AS account")
     headers = (
-        stack([tenants, accounts, data.ads.select(*AD_KEY)])
+        stack([tenants, accounts, known_ads(data.listed)])
         .groupBy("tenant")
         .agg(*exprs("sort_array(collect_list(account)) AS accounts", "count(source_id) AS size"))
     )

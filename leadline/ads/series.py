@@ -41,6 +41,7 @@ def lead_outcomes(deals: DataFrame, period: Period, settings: Settings) -> DataF
     """The period's leads that name an ad, with a 0 or 1 for each stage, dated by creation."""
     return deals.where(f"source_id IS NOT NULL AND {period.contains('created_at')}").selectExpr(
         *AD_KEY,
+        "deal_id",
         "date(created_at) AS day",
         "1L AS leads",
         f"bigint({LEAD_BOOKED}) AS booked",

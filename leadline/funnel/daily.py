@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from leadline.crm import DEAL_KEY, visit_attended, visit_missed
+from leadline.crm import visit_attended, visit_missed
 from leadline.functions.ratios import Rounding, percent
 from leadline.functions.sql import exprs, literal, money, sums
 from leadline.functions.text import classify, mentions
@@ -13,7 +13,6 @@ from leadline.settings import Settings
 FUNNEL_KEY = ["tenant", "day", "product"]
 MEASURES = ["evaluations", "attended", "closed", "revenue"]
 VISIT_KEY = ["tenant", "customer_id", "visit_day"]
-DEAL_COLUMNS = [*DEAL_KEY, "customer_id", "customer_appointment_date", "converted_at", "total_price"]
 
 
 def product_of_service(settings: Settings) -> str:
@@ -126,7 +125,12 @@ def align_stages(attendance: DataFrame, closings: DataFrame) -> DataFrame:
     )
 
 
+def funnel_of(appointments: DataFrame, converted: DataFrame, settings: Settings) -> DataFrame:
+    """The daily funnel of the given rows of ``converted_deals``."""
+    attributed = attribute_deals(converted, appointments, settings)
+    return align_stages(attendance_daily(appointments, settings), closings_daily(attributed))
+
+
 def daily_funnel(appointments: DataFrame, deals: DataFrame, settings: Settings) -> DataFrame:
     """Evaluations, attendance, closings and revenue per tenant, day and product."""
-    attributed = attribute_deals(converted_deals(deals, settings), appointments, settings)
-    return align_stages(attendance_daily(appointments, settings), closings_daily(attributed))
+    return funnel_of(appointments, converted_deals(deals, settings), settings)

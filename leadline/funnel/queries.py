@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,11 +109,15 @@ def funnel_restatement(
 ) -> DataFrame:
     """The funnel figures that late deal updates change; none means no need to publish again."""
     tables = Tables.open(spark, source, settings)
-    deals = tables.deals.selectExpr(*daily.DEAL_COLUMNS)
-    return audit.restatement(
-        daily.daily_funnel(tables.appointments, deals, settings),
-        daily.daily_funnel(tables.appointments, apply_updates(deals, tables.deal_updates), settings),
+    converted = partial(daily.converted_deals, settings=settings)
+    before, after = (
+        daily.funnel_of(tables.appointments, deals, settings)
+        for deals in (
+            converted(tables.deals),
+            apply_updates(tables.deals, tables.deal_updates, converted),
+        )
     )
+    return audit.restatement(before, after)
 
 
 def revenue_reconciliation(

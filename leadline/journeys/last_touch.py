@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from leadline.crm import CUSTOMER_KEY, valid_orders
-from leadline.operators.joins import lookup
 from leadline.operators.ordering import as_of_join
 from leadline.operators.rows import stack
 from leadline.settings import Settings
@@ -16,14 +15,10 @@ def order_ad_attribution(sales_orders: DataFrame, deals: DataFrame, settings: Se
     orders = valid_orders(sales_orders, settings).selectExpr(
         *CUSTOMER_KEY, "order_id", "created_at", "total_price"
     )
-    placeable = orders.where(_PLACEABLE)
     leads = deals.where(f"source_id IS NOT NULL AND {_PLACEABLE}").selectExpr(
         *CUSTOMER_KEY, "created_at", "struct(deal_id, source_id, date(created_at) AS day) AS lead"
     )
-    # Most leads never buy, and need not be sorted.
-    buyers = placeable.select(*CUSTOMER_KEY).distinct()
-    leads = lookup(leads, buyers, CUSTOMER_KEY, "left_semi")
-    credited = as_of_join(placeable, leads, CUSTOMER_KEY, "created_at", "lead")
+    credited = as_of_join(orders.where(_PLACEABLE), leads, CUSTOMER_KEY, "created_at", "lead")
     return stack([credited, orders.where(f"NOT {_PLACEABLE}")]).selectExpr(
         "tenant",
         "order_id",

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from leadline.crm import CUSTOMER_KEY, LEAD_SOLD
-from leadline.functions.sql import exprs
+from leadline.functions.sql import exprs, fan_out, sums
 from leadline.operators.joins import lookup, with_group_totals
 from leadline.operators.ordering import carry_forward
 from leadline.operators.rows import stack
@@ -24,9 +24,10 @@ _NEGLIGIBLE = 1e-14
 def origin_removal_effects(deals: DataFrame, dense_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
     """Per origin, the journeys through it and the chance of a sale with and without it."""
     # The prefix makes the null origin a state like any other: the empty one.
+    state = "coalesce('=' || deal_origin_name, '')"
     touches = deals.where("customer_id IS NOT NULL AND created_at IS NOT NULL").selectExpr(
         *CUSTOMER_KEY,
-        "struct(created_at, deal_id, coalesce('=' || deal_origin_name, '') AS state) AS touch",
+        f"struct(false AS ends, created_at, deal_id, {state} AS state) AS touch",
         f"{LEAD_SOLD} AS sold",
     )
     chain = _chain(touches)
@@ -53,36 +54,42 @@ def _chain(touches: DataFrame) -> DataFrame:
     Every state also has a row with a null ``next``, which holds its counts and the chance of
     stepping from it straight to a sale.
     """
-    steps = (
-        carry_forward(touches.drop("sold"), CUSTOMER_KEY, ["touch"], "touch")
-        .where("previous <> touch")
-        .groupBy(*exprs("tenant", "previous.state AS state", "touch.state AS next"))
-        .agg(*exprs("count(*) AS exits"))
-    )
-    endings = (
-        touches.groupBy(*CUSTOMER_KEY)
-        .agg(*exprs("max(touch).state AS state", "bool_or(sold) AS sold"))
-        .drop("customer_id")
-    )
-    passages = touches.selectExpr(*CUSTOMER_KEY, "touch.state").distinct()
-    states = (
-        stack([endings, passages])
-        .groupBy("tenant", "state")
-        .agg(
-            *exprs("count(sold) AS exits", "count_if(sold) AS sales", "count(customer_id) AS journeys")
-        )
-    )
-    counts = checkpointed(stack([steps, states]))
-    counts = with_group_totals(counts, ["tenant", "state"], "next", "sum(exits) AS visits")
+    counts = checkpointed(_count_steps(touches))
+    counts = with_group_totals(counts, ["tenant", "state"], "next", "sum(arrivals) AS visits")
     counts = with_group_totals(
         counts,
         ["tenant"],
         "state, next",
         "count_if(next IS NULL) AS states",
-        "sum(exits) FILTER (WHERE next IS NULL) AS all_journeys",
-        "sum(sales) AS all_sales",
+        "sum(starts) AS all_journeys",
+        "sum(if(next IS NULL, steps, 0)) AS all_sales",
+    )
+    return checkpointed(counts.selectExpr("*", "steps / visits AS chance"))
+
+
+def _count_steps(touches: DataFrame) -> DataFrame:
+    # A sale is one more touch, without a state, that sorts after all real ones.
+    sale = "named_struct('ends', true, 'created_at', NULL, 'deal_id', NULL, 'state', NULL)"
+    with_sales = touches.selectExpr(
+        *CUSTOMER_KEY, f"explode(if(sold, array(touch, {sale}), array(touch))) AS touch"
+    )
+    moves = (
+        carry_forward(with_sales, CUSTOMER_KEY, ["touch"], "touch")
+        .where("NOT (previous <=> touch)")
+        .groupBy(*exprs("tenant", "previous.state AS origin", "touch.state AS target"))
+        .agg(*exprs("count(*) AS moves"))
+    )
+    started = "nvl2(origin, 0, moves)"
+    both_ends = [
+        {"state": "origin", "next": "target", "steps": "moves", "arrivals": "0", "starts": "0"},
+        {"state": "target", "next": "NULL", "steps": "0", "arrivals": "moves", "starts": started},
+    ]
+    passages = touches.selectExpr(*CUSTOMER_KEY, "touch.state").distinct()
+    return (
+        stack([moves.selectExpr("tenant", fan_out(both_ends)).where("state IS NOT NULL"), passages])
+        .groupBy("tenant", "state", "next")
+        .agg(*exprs(*sums("steps", "arrivals", "starts"), "count(customer_id) AS journeys"))
     )
-    return checkpointed(counts.selectExpr("*", "coalesce(sales, exits) / visits AS chance"))
 
 
 def _solve_dense(chain: DataFrame) -> DataFrame:

@@ -13,12 +13,15 @@ from leadline.functions.sql import exprs
 from leadline.operators.rows import stack
 from leadline.session import checkpointed
 
+_BUCKETS_PER_VALUE = 8
+_MIN_BUCKETS, _MAX_BUCKETS = 1 << 11, 1 << 20
+
 
 @dataclass(frozen=True)
 class Classifier:
     """A model's features, by name and SQL expression, and how it is fitted.
 
-    Features are hashed, so the model's size is fixed and an unseen value simply has no effect.
+    Features are hashed, so the model's size is bounded and an unseen value needs no handling.
     Null is a value like any other. ``prior_precision`` is that of a normal prior on each weight:
     it holds rare values near the average however large the training set is.
     """
@@ -26,22 +29,20 @@ class Classifier:
     features: Mapping[str, str]
     classes: int = 2
     prior_precision: float = 10.0
-    hash_buckets: int = 1 << 18
     iterations: int = 40
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
         """Learn to predict a label from 0 to ``classes - 1``, and save the model to a new folder."""
-        cells = (
-            examples.groupBy(*exprs(*self._categories(), f"double({label}) AS label"))
-            .agg(*exprs("double(count(*)) AS weight"))
+        cells = examples.groupBy(*exprs(*self._categories(), f"double({label}) AS label")).agg(
+            *exprs("double(count(*)) AS weight")
         )
         # One featureless example of each class keeps the fit defined with little or no data.
         prior = examples.sparkSession.range(self.classes, numPartitions=1)
         cells = checkpointed(stack([cells, prior.selectExpr("double(id) AS label", "1D AS weight")]))
-        total_weight = cells.selectExpr("sum(weight)").first()[0]
-        hasher = FeatureHasher(
-            inputCols=self._names(), outputCol="_features", numFeatures=self.hash_buckets
-        )
+        distinct = " + ".join(f"approx_count_distinct({name})" for name in self._names())
+        total_weight, values = cells.selectExpr("sum(weight)", distinct).first()
+        buckets = min(max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS), _MAX_BUCKETS)
+        hasher = FeatureHasher(inputCols=self._names(), outputCol="_features", numFeatures=buckets)
         regression = LogisticRegression(
             featuresCol="_features",
             weightCol="weight",

@@ -34,7 +34,7 @@ def leads(deals: DataFrame, settings: Settings) -> DataFrame:
     )
     return (
         deals.where("created_at IS NOT NULL")
-        .groupBy(*DEAL_KEY)
+        .groupBy("deal_id", "tenant")
         .agg(*exprs(earliest, f"bool_or({lead_attended(settings)}) AS attended"))
         .selectExpr(*DEAL_KEY, "date(earliest.created_at) AS day", "attended", "earliest.*")
     )
@@ -114,7 +114,7 @@ def _no_show(settings: Settings) -> Classifier:
         "weekday": "dayofweek(start_date)",
         "product": product_of_service(settings),
     }
-    return Classifier(features, hash_buckets=1 << 14)
+    return Classifier(features)
 
 
 def _product(settings: Settings) -> Classifier:
@@ -126,7 +126,7 @@ def _product(settings: Settings) -> Classifier:
         "narrow_band": "floor(4 * log2(price))",
     }
     classes = len(settings.funnel.products)
-    return Classifier(features, classes, prior_precision=2.0, hash_buckets=1 << 14)
+    return Classifier(features, classes, prior_precision=2.0)
 
 
 def _teaches_product(cutoff: date) -> str:

@@ -52,21 +52,26 @@ def adjusted_booking(
 
 
 def _cells(deals: DataFrame, settings: Settings, cells_per_task: int) -> DataFrame:
-    """Counts per SDR and source. One with too many cells for a task is cut into ``_parts``."""
+    """Counts per SDR and source.
+
+    Each name and source is given a number, which is cheaper to group by than its text, and is cut
+    into parts if it has too many cells for one task.
+    """
     # The prefix makes the null source a key like any other: the empty one.
     keys = ["tenant", f"{strip('name')} AS name", "coalesce('=' || source_id, '') AS source"]
     counts = sdr_leads(deals, settings).groupBy(*exprs(*keys)).agg(*exprs(*sums("leads", "booked")))
+    cells = checkpointed(counts.selectExpr("*", "monotonically_increasing_id() AS cell"))
     tenant_rate = "(sum(booked) + 1) / (sum(leads) + 2) AS tenant_rate"
-    cells = with_group_totals(counts, ["tenant"], "name, source", tenant_rate)
-    for side, other in (("name", "source"), ("source", "name")):
-        parts = f"ceil(count(*) / {cells_per_task}) AS {side}_parts"
-        cells = with_group_totals(checkpointed(cells), ["tenant", side], other, parts)
-        cells = cells.selectExpr("*", f"pmod(xxhash64({other}), {side}_parts) AS {side}_part")
-    return checkpointed(cells)
+    cells = with_group_totals(cells, ["tenant"], "cell", tenant_rate)
+    for side in ("name", "source"):
+        layout = [f"min(cell) AS {side}_id", f"ceil(count(*) / {cells_per_task}) AS {side}_parts"]
+        cells = with_group_totals(checkpointed(cells), ["tenant", side], "cell", *layout)
+        cells = cells.selectExpr("*", f"pmod(xxhash64(cell), {side}_parts) AS {side}_part")
+    return checkpointed(cells.drop("cell", "source"))
 
 
 def _block(side: str) -> list[str]:
-    return ["tenant", side, f"{side}_part"]
+    return [f"{side}_id", f"{side}_part"]
 
 
 def _totals(cells: DataFrame, side: str, aggregate: str) -> DataFrame:

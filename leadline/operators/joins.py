@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The salt is always the first join key. Spark's sort compares the leading bytes of the first key
+before it looks at whole rows, which is of no use if that key is a tenant.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
+from leadline.operators.skew import KeyHistogram, share_count
 
 BROADCAST_ROW_LIMIT = 100_000
-_KEY_BUCKETS = 4096
-_SHARES = 1024
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -24,28 +27,26 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be badly skewed, to a table that has few rows per key.
 
-    A histogram of key hashes finds the crowded buckets. Their facts are salted in proportion to
-    their share and only their table rows are replicated, so the table grows by a small fraction
-    however hot a key is. Facts with a null key cannot match, and are salted for free.
+    Facts with a crowded key are salted in proportion to their number, and only the table rows
+    that they can match are replicated, so the table grows by a small fraction however hot a key
+    is. Facts with a null key cannot match, and are salted for free.
 
     The salt depends only on a row's values and its input partition, so a retried task sends each
-    row where it went before. Select the facts' columns first: all of them are read for the salt.
+    row where it went before. Filter the facts and select their columns first: Spark moves neither
+    past the salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return replicated table rows")
-    bucket = f"pmod(hash({', '.join(keys)}), {_KEY_BUCKETS})"
     complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    crowded = _crowded_buckets(facts.where(complete), bucket).scalar()
-    salts = f"coalesce(try_element_at(_crowded, {bucket}), 1)"
+    histogram = KeyHistogram(facts.where(complete), keys)
+    first_salt = f"bigint(hash({', '.join(keys)}))"
     draw = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
-    salted = facts.withColumn("_crowded", crowded).selectExpr(
-        *facts.columns, f"pmod({draw}, if({complete}, {salts}, {_SHARES})) AS _salt"
-    )
-    replicated = table.withColumn("_crowded", crowded).selectExpr(
-        *table.columns, f"sequence(0L, {salts} - 1) AS _salts"
+    salt = f"{first_salt} + pmod({draw}, if({complete}, _shares, {histogram.shares}))"
+    salted = histogram.with_shares(facts).selectExpr("* EXCEPT (_shares)", f"{salt} AS _salt")
+    replicated = histogram.with_shares(table).selectExpr(
+        "* EXCEPT (_shares)", f"explode(sequence({first_salt}, {first_salt} + _shares - 1)) AS _salt"
     )
-    replicated = replicated.selectExpr(*table.columns, "explode(_salts) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(replicated, ["_salt", *keys], how).drop("_salt")
 
 
 def with_group_totals(
@@ -57,20 +58,10 @@ def with_group_totals(
     sent only to the salts that its members use. Keys must not be null, and the rows are computed
     twice, so checkpoint them if they are costly.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({member}), {_SHARES}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({member}), {share_count(rows)}) AS _salt")
     totals = (
         salted.groupBy(*keys)
         .agg(*exprs(*aggregates, "collect_set(_salt) AS _salts"))
         .selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     )
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
-
-
-def _crowded_buckets(facts: DataFrame, bucket: str) -> DataFrame:
-    """One row: a map from each bucket above its fair share to the number of shares it holds."""
-    histogram = facts.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count()
-    sizes = "map_from_entries(collect_list(struct(bucket, `count`)))"
-    shares = f"transform_values(sizes, (bucket, size) -> size * {_SHARES} div total)"
-    return histogram.selectExpr(f"{sizes} AS sizes", "sum(`count`) AS total").selectExpr(
-        f"map_filter({shares}, (bucket, shares) -> shares > 1)"
-    )
+    return salted.join(totals, ["_salt", *keys]).drop("_salt")

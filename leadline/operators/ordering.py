@@ -7,9 +7,11 @@ each. Group columns must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
+from leadline.operators.skew import KeyHistogram
 from leadline.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -75,32 +77,14 @@ def running_share(rows: DataFrame, groups: Sequence[str], order: Order, weight:
 
 
 def carry_forward(rows: DataFrame, groups: Sequence[str], order: Order, column: str) -> DataFrame:
-    """Add ``previous``: the last non-null value of the column in the group's earlier rows."""
-    sliced = _sliced(rows, groups, order)
-    names = ", ".join(groups)
-    # Only the first and the last group of a slice can continue in another slice.
-    edges = (
-        sliced.groupBy("_slice")
-        .agg(
-            *exprs(
-                f"min_by(struct({names}, if(false, {column}, NULL) AS _value), _row) AS _head",
-                f"max_by(struct({names}, {column} AS _value), nvl2({column}, _row, NULL)) AS _tail",
-            )
-        )
-        .selectExpr("_slice", "inline(array_compact(array(_head, _tail)))")
-        .groupBy(*groups, "_slice")
-        .agg(*exprs("any_value(_value, true) AS _value"))
-    )
-    inherited = edges.selectExpr(
-        *groups,
-        "_slice",
-        f"last(_value, true) OVER (PARTITION BY {names} ORDER BY _slice {_EARLIER}) AS _inherited",
-    )
-    within = f"last({column}, true) OVER (PARTITION BY {names}, _slice ORDER BY _row {_EARLIER})"
-    return (
-        sliced.selectExpr("*", f"{within} AS _within")
-        .join(inherited, [*groups, "_slice"], "left")
-        .selectExpr(*rows.columns, "coalesce(_within, _inherited) AS previous")
+    """Add ``previous``: the last non-null value of the column in the group's earlier rows.
+
+    Only crowded groups are sliced. The others, usually nearly all, take one plain window.
+    """
+    sized = KeyHistogram(rows, groups).with_shares(rows)
+    small, crowded = (sized.where(size).drop("_shares") for size in ("_shares = 1", "_shares > 1"))
+    return small.withColumn("previous", _last_before(column, groups, order)).unionByName(
+        _carry_across_slices(_sliced(crowded, groups, order), groups, column)
     )
 
 
@@ -128,7 +112,40 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     Range bounds come from a sample, so the checkpoint is what makes every reader, and every
     retry, see the same slices.
     """
-    numbered = spread_in_order(rows, [*groups, *order]).selectExpr(
+    numbered = spread_in_order(rows, [*_hash_first(groups), *order]).selectExpr(
         "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
     )
     return checkpointed(numbered)
+
+
+def _carry_across_slices(sliced: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    keys, names = [*groups, "_slice"], ", ".join(groups)
+    # Only the first and the last group of a slice can continue in another slice.
+    head = f"min_by(struct({names}, if(false, {column}, NULL) AS _value), _row)"
+    tail = f"max_by(struct({names}, {column} AS _value), nvl2({column}, _row, NULL))"
+    inherited = (
+        sliced.groupBy("_slice")
+        .agg(*exprs(f"array_compact(array({head}, {tail})) AS _edges"))
+        .selectExpr("_slice", "inline(_edges)")
+        .groupBy(*keys)
+        .agg(*exprs("any_value(_value, true) AS _value"))
+        .select(*keys, _last_before("_value", groups, ["_slice"]).alias("_inherited"))
+    )
+    # There are at most two of these rows for each shuffle partition.
+    return (
+        sliced.withColumn("_within", _last_before(column, keys, ["_row"]))
+        .join(F.broadcast(inherited), keys, "left")
+        .selectExpr(
+            "* EXCEPT (_slice, _row, _within, _inherited)", "coalesce(_within, _inherited) previous"
+        )
+    )
+
+
+def _last_before(column: str, groups: Sequence[str], order: Order) -> Column:
+    ordered = Window.partitionBy(*_hash_first(groups)).orderBy(*order)
+    return F.last(column, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _hash_first(groups: Sequence[str]) -> Order:
+    """The same groups in an order that sorts faster, as most comparisons end at the hash."""
+    return [F.expr(f"hash({', '.join(groups)})"), *groups]

@@ -1,5 +1,7 @@
 """Applying the feed of deal changes, on the fly or to a stored table of current deals."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.crm import DEAL_KEY
@@ -20,11 +22,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return _greatest_row(updates, "updated_at", "update_id")
 
 
-def apply_updates(deals: DataFrame, updates: DataFrame) -> DataFrame:
-    """The deals with all rows of each changed deal replaced by its newest state, or removed."""
-    latest = latest_updates(updates)
-    untouched = lookup(deals, latest.select(*DEAL_KEY), DEAL_KEY, "left_anti")
-    return latest.where("NOT deleted").selectExpr(*deals.columns).unionByName(untouched)
+def apply_updates(
+    deals: DataFrame, updates: DataFrame, view: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The deals with all rows of each changed deal replaced by its newest state, or removed.
+
+    ``view`` filters and projects deals row by row, keeping their key. It is applied before the
+    join, so that only what the caller needs is shuffled.
+    """
+    untouched = lookup(view(deals), updates.select(*DEAL_KEY).distinct(), DEAL_KEY, "left_anti")
+    changed = latest_updates(updates).where("NOT deleted").selectExpr(*DEALS.columns)
+    return view(changed).unionByName(untouched)
 
 
 class CurrentDeals:
@@ -72,8 +80,9 @@ class CurrentDeals:
 def _greatest_row(rows: DataFrame, *first: str) -> DataFrame:
     """Each deal's greatest row, comparing the given columns and then the others in order."""
     rest = [column for column in rows.columns if column not in (*DEAL_KEY, *first)]
+    # This aggregate sorts, and does so much faster with the id as its first key.
     return (
-        rows.groupBy(*DEAL_KEY)
+        rows.groupBy("deal_id", "tenant")
         .agg(*exprs(f"max(struct({', '.join([*first, *rest])})) AS greatest"))
         .selectExpr(*DEAL_KEY, "greatest.*")
         .selectExpr(*rows.columns)

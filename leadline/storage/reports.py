@@ -17,6 +17,11 @@ def report(name: str, schema: str) -> Table:
     return Table(name, ("tenant",), file_format="json", schema=f"{schema}, tenant STRING")
 
 
+def as_text(table: Table) -> Table:
+    """The same report, to be read as unparsed lines in the column ``value``."""
+    return replace(table, file_format="text", schema="value STRING, tenant STRING")
+
+
 def publish(
     spark: SparkSession,
     folder: str,
@@ -96,7 +101,7 @@ def paginate(headers: DataFrame, entries: DataFrame, page_size: int) -> DataFram
 def _same_text(previous: Store, staged: Store, tables: list[Table]) -> bool:
     """Compare raw lines, so that a damaged previous report counts as changed and is replaced."""
     lines = stack(
-        store.read(replace(table, file_format="text", schema="value STRING, tenant STRING"))
+        store.read(as_text(table))
         .selectExpr(f"{literal(table.name)} AS report", "tenant", "sha2(value, 256) AS line")
         .selectExpr("*", f"{sign} AS sign")
         for store, sign in ((previous, -1), (staged, 1))

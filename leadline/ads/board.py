@@ -51,6 +51,14 @@ class View:
         """The column that identifies a row of the board within its tenant."""
         return "creative_key" if self.by_creative else "source_id"
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the board."""
+        pooled, single = ["creative_key", "instances"], ["source_id", "creative_key"]
+        described = ["funnel_type", "ad_name", "campaign", "account_id"]
+        judged = [*verdicts.METRICS, "rule", "verdict", "action"]
+        return ["tenant", *(pooled if self.by_creative else single), *described, *judged]
+
 
 DEFAULT_VIEW = View()
 

@@ -48,6 +48,7 @@ class StoredSeries:
         retained leads are counted again. Repeating an advance finds nothing to change.
         """
         store = Store(self._spark, self._folder)
+        store.pin_tenants(data.settings.tenants)
         retained = data.settings.retained_period
         leads = partial(lead_outcomes, period=retained, settings=data.settings)
         deals = data.tables.deals
@@ -68,7 +69,7 @@ class StoredSeries:
         retained = data.settings.retained_period
         stored_as_of = date.fromisoformat(store.notes["as_of"])
         if retained.end < stored_as_of:
-            raise ValueError(f"the series is at {stored_as_of} and cannot go back to {retained.end}")
+            raise ValueError(f"the series cannot go back from {stored_as_of} to {retained.end}")
         reread = Period(max(stored_as_of - timedelta(late_days), retained.start), retained.end)
         stored = store.read(_AD_DAYS)
         settled = stored.where(

@@ -14,7 +14,7 @@ from leadline.settings import Settings
 
 
 def cost_per_lead_outliers(board: DataFrame, settings: Settings) -> DataFrame:
-    """The ads whose cost per lead is outside the normal band, beside that of their funnel's others."""
+    """The ads whose cost per lead is abnormal, beside that of the other ads of their funnel."""
     low, high = map(literal, settings.ads.normal_cost_per_lead)
     side = label(
         ("cost_per_lead IS NULL", "no_leads"),

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.ads import board, families, insights, weekly
+from leadline.ads import board, families, insights, series, weekly
 from leadline.ads.board import DEFAULT_VIEW, View
 from leadline.ads.incremental import StoredSeries
 from leadline.ads.series import DAY_KEY, MEASURES, AdData, ad_presets
@@ -28,6 +28,20 @@ def ad_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
     return AdData.open(spark, source, settings).ads.select(*AD_KEY, "creative_key", "funnel_type")
 
 
+def media_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each listed ad's spend, exact and in whole units, and conversations per retained day."""
+    listed = AdData.open(spark, source, settings).listed
+    return series.media_daily(listed.where(settings.retained_period.contains("date")))
+
+
+def lead_cohorts_daily(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each ad id's leads per retained day, with the bookings, visits and sales that they led to."""
+    deals = Tables.open(spark, source, settings).deals
+    return series.lead_cohorts(series.lead_outcomes(deals, settings.retained_period, settings))
+
+
 def ad_daily_series(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each active ad's daily spend and conversations, with that day's leads and their outcomes."""
     return AdData.open(spark, source, settings).series().selectExpr(*DAY_KEY, *MEASURES)
@@ -35,8 +49,8 @@ def ad_daily_series(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def ad_period_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ad's spend and lead outcomes for all the scoreboard's date presets at once."""
-    series = AdData.open(spark, source, settings).series()
-    return period_totals(series, AD_KEY, MEASURES, ad_presets(settings))
+    days = AdData.open(spark, source, settings).series()
+    return period_totals(days, AD_KEY, MEASURES, ad_presets(settings))
 
 
 def ad_series_incremental(
@@ -47,11 +61,11 @@ def ad_series_incremental(
     Without a stored series, last week's is built first.
     """
     tables = Tables.open(spark, source, settings)
-    series = StoredSeries(spark, output or scratch_folder(spark, "ad-series"))
-    if not series.exists():
-        series.advance(AdData(tables, replace(settings, as_of=settings.as_of - timedelta(7))))
-    series.advance(AdData(tables, settings), tables.deal_updates)
-    return series.read()
+    stored = StoredSeries(spark, output or scratch_folder(spark, "ad-series"))
+    if not stored.exists():
+        stored.advance(AdData(tables, replace(settings, as_of=settings.as_of - timedelta(7))))
+    stored.advance(AdData(tables, settings), tables.deal_updates)
+    return stored.read()
 
 
 def ad_window_metrics(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,9 +84,8 @@ def creative_scoreboard(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, view: View = DEFAULT_VIEW
 ) -> DataFrame:
     """Verdicts on creatives, pooling all their copies across campaigns and accounts."""
-    described = ["creative_key", "instances", "funnel_type", "ad_name", "campaign", "account_id"]
-    rows = _board(spark, source, settings, replace(view, by_creative=True))
-    return rows.selectExpr("tenant", *described, *METRICS, "rule", "verdict")
+    view = replace(view, by_creative=True)
+    return _board(spark, source, settings, view).selectExpr(*view.columns).drop("action")
 
 
 def scoreboard_verdict_totals(

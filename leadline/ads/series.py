@@ -10,6 +10,7 @@ from leadline.crm import AD_KEY, LEAD_BOOKED, LEAD_SOLD, lead_attended
 from leadline.functions.sql import exprs, money, sums
 from leadline.operators.rows import stack
 from leadline.periods import Period, calendar_presets
+from leadline.session import checkpointed
 from leadline.settings import Settings
 from leadline.sources.tables import Tables
 
@@ -100,6 +101,10 @@ class AdData:
         dimension = catalog.ad_dimension(self.listed, self.tables.ad_accounts)
         return catalog.with_labels(dimension, self.settings)
 
+    def checkpoint_ads(self) -> None:
+        """Compute ``ads`` now, for a job that would otherwise scan all history at each use."""
+        self.ads = checkpointed(self.ads)
+
     def days(self, period: Period) -> DataFrame:
         """The period's days of every ad id, known or not, with the ``revenue`` of their sales."""
         media = media_daily(self.listed.where(period.contains("date")))

@@ -11,7 +11,8 @@ WITH cohorts AS (
 SELECT * FROM (
     SELECT tenant, source_id, day, coalesce(spend, 0) AS spend,
         coalesce(conversations, 0) AS conversations, coalesce(leads, 0) AS leads,
-        coalesce(booked, 0) AS booked, coalesce(attended, 0) AS attended, coalesce(sales, 0) AS sales
+        coalesce(booked, 0) AS booked, coalesce(attended, 0) AS attended,
+        coalesce(sales, 0) AS sales
     FROM media_days FULL JOIN cohorts USING (tenant, source_id, day)
     WHERE day BETWEEN '2026-03-13' AND '2026-07-21'
 )

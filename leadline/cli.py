@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from leadline.ads.board import SORT_VALUES, View
 from leadline.ads.verdicts import BY_URGENCY
 from leadline.catalog import named_queries
+from leadline.operators.rows import slice_by
 from leadline.periods import Period
 from leadline.plans.dashboards import Dashboards
 from leadline.plans.refresh import (
@@ -23,7 +24,8 @@ from leadline.session import build_session
 from leadline.settings import Settings
 from leadline.sources import warehouse
 from leadline.sources.tables import Tables
-from leadline.storage.reports import as_text, read_report
+from leadline.storage.reports import read_lines
+from leadline.storage.store import Store
 from leadline.streaming import corrections, jobs
 
 _REPORTS = {report.name: report for report in (*COMMERCIAL_REPORTS, *AD_REPORTS)}
@@ -54,13 +56,15 @@ def _list(options: argparse.Namespace) -> None:
 
 def _commercial_refresh(options: argparse.Namespace) -> None:
     """Publish the funnel, team and coverage reports if they changed."""
-    changed = refresh_commercial(build_session(), options.source, options.output, _settings(options))
+    spark, settings = build_session(), _settings(options)
+    changed = refresh_commercial(spark, options.source, options.output, settings)
     print("published" if changed else "unchanged")
 
 
 def _scoreboard_refresh(options: argparse.Namespace) -> None:
     """Publish the ad dataset and the weekly scoreboard if they changed, and print any alerts."""
-    outcome = refresh_scoreboard(build_session(), options.source, options.output, _settings(options))
+    spark, settings = build_session(), _settings(options)
+    outcome = refresh_scoreboard(spark, options.source, options.output, settings)
     print("published" if outcome.published else "unchanged")
     for tenant, alert in sorted(outcome.alerts.items()):
         print(f"{tenant}: {alert}")
@@ -81,19 +85,18 @@ def _dashboard(options: argparse.Namespace) -> None:
         descending=not options.ascending,
     )
     tables = {
-        "funnel": lambda: dashboards.funnel(period, options.product),
+        "funnel": lambda: dashboards.funnel(period, options.product).sort("tenant", "last_day"),
         "team": lambda: dashboards.team(period),
         "coverage": dashboards.coverage,
-        "scoreboard": lambda: dashboards.scoreboard(view),
+        "scoreboard": lambda: dashboards.scoreboard(view).sort("tenant", "position"),
     }
     _deliver(tables[options.name](), options)
 
 
 def _document(options: argparse.Namespace) -> None:
     """Print one tenant's published JSON documents of a report, one per line."""
-    report = as_text(_REPORTS[options.name])
-    lines = read_report(build_session(), options.reports, report, [options.tenant])
-    for line in lines.toLocalIterator():
+    lines = read_lines(Store(build_session(), options.reports), _REPORTS[options.name])
+    for line in slice_by(lines, tenant=options.tenant).toLocalIterator():
         print(line.value)
 
 

@@ -8,6 +8,22 @@ from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tables import Tables
 
 
+def coverage_daily(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
+) -> DataFrame:
+    """The share of each recent day's leads that can be traced to an ad."""
+    deals = Tables.open(spark, source, settings).deals
+    return rates.coverage_by("day", deals, period or settings.coverage_period)
+
+
+def coverage_monthly(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
+) -> DataFrame:
+    """The share of each month's leads that can be traced to an ad."""
+    deals = Tables.open(spark, source, settings).deals
+    return rates.coverage_by("month", deals, period or settings.history_period)
+
+
 def untracked_causes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why recent leads cannot be traced to an ad, with the share of each cause."""
     return rates.untracked_causes(Tables.open(spark, source, settings).deals, settings)
@@ -38,8 +54,8 @@ def coverage_regression_history(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
 ) -> DataFrame:
     """The regression check replayed for every day of the year, to see when integrations broke."""
-    daily = rates.daily_counts(Tables.open(spark, source, settings).deals)
-    return regression.regression_history(daily, period or settings.history_period, settings)
+    deals = Tables.open(spark, source, settings).deals
+    return regression.regression_history(deals, period or settings.history_period, settings)
 
 
 def coverage_drop_by_origin(

@@ -1,11 +1,14 @@
 """The share of leads that carry an ad or click id, and the causes of the rest."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 
 from leadline.crm import LEAD_TRACKED
 from leadline.functions.ratios import Rounding, grade, or_zero, percent
 from leadline.functions.sql import exprs, fan_out, label, literal, one_of, sums
 from leadline.operators.calendar import number_runs, with_recency
+from leadline.periods import Period
 from leadline.settings import Settings
 
 COUNTS = ["count(*) AS leads", f"count_if({LEAD_TRACKED}) AS tracked"]
@@ -33,6 +36,17 @@ def daily_counts(deals: DataFrame) -> DataFrame:
     return deals.groupBy(*exprs("tenant", "date(created_at) AS day")).agg(*exprs(*COUNTS))
 
 
+def coverage_by(grain: Literal["day", "month"], deals: DataFrame, period: Period) -> DataFrame:
+    """The coverage of a period's leads per day or per month."""
+    unit = {"day": "date(created_at)", "month": "trunc(created_at, 'month')"}[grain]
+    return (
+        deals.where(period.contains("created_at"))
+        .groupBy(*exprs("tenant", f"{unit} AS {grain}"))
+        .agg(*exprs(*COUNTS))
+        .selectExpr("*", f"{COVERAGE_PCT} AS coverage_pct")
+    )
+
+
 def coverage_sections(deals: DataFrame, settings: Settings) -> DataFrame:
     """Recent days, the months of the year and recent causes of loss, from one pass over the leads.
 
@@ -88,13 +102,14 @@ def coverage_kpis(sections: DataFrame, settings: Settings) -> DataFrame:
     members = fan_out({"period": literal(name), "member": test} for name, test in periods.items())
     exact = or_zero(percent("tracked", "leads"))
     floors = (("green", settings.coverage.green_pct), ("yellow", settings.coverage.yellow_pct))
+    graded = grade("coverage_pct", floors, "red")
     return (
         with_recency(sections, ["tenant", "section"], "label")
         .selectExpr("*", members)
         .groupBy("tenant", "period")
         .agg(*exprs(*sums("leads", "tracked", where="member")))
         .selectExpr("*", f"if(period = 'latest_month', {COVERAGE_PCT}, {exact}) AS coverage_pct")
-        .selectExpr("*", f"if(period <> 'year', {grade('coverage_pct', floors, 'red')}, NULL) band")
+        .selectExpr("*", f"if(period = 'year', NULL, {graded}) AS band")
     )
 
 

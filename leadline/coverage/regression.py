@@ -4,6 +4,7 @@ For a run date the current week is that day and the seven before it, and the pre
 seven days before those.
 """
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from leadline.crm import LEAD_TRACKED
 from leadline.functions.ratios import Rounding, percent
 from leadline.functions.sql import exprs, literal
 from leadline.operators.joins import with_group_totals
+from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.settings import Settings
 
@@ -24,31 +26,29 @@ _COMPARISON = ["current_leads", "previous_leads", "current_pct", "previous_pct"]
 _ALERT = "REGRESSAO: cobertura caiu de %s%% para %s%% — investigar integracao"
 
 
-def regression_history(daily: DataFrame, run_dates: Period, settings: Settings) -> DataFrame:
+def regression_history(deals: DataFrame, run_dates: Period, settings: Settings) -> DataFrame:
     """The check for every tenant and run date, also where a week has no leads."""
-    dates = f"sequence({literal(run_dates.start)}, {literal(run_dates.end)})"
-    return _compare_weeks(daily.selectExpr("*", f"explode({dates}) AS run_date"), settings)
+    needed = Period(run_dates.start - timedelta(_PREVIOUS_DAYS_BACK), run_dates.end)
+    daily = _with_run_dates(daily_counts(deals.where(needed.contains("created_at"))))
+    every_date = f"explode(sequence({literal(run_dates.start)}, {literal(run_dates.end)}))"
+    blank = deals.select("tenant").distinct().selectExpr("tenant", f"{every_date} AS run_date")
+    return _compare_weeks(stack([daily.where(run_dates.contains("run_date")), blank]), settings)
 
 
 def regression(deals: DataFrame, settings: Settings) -> DataFrame:
     """The check for the run date: one row per tenant, with an ``alert`` if coverage regressed."""
     today = Period(settings.as_of, settings.as_of)
     alert = f"format_string({literal(_ALERT)}, string(previous_pct), string(current_pct))"
-    return regression_history(daily_counts(deals), today, settings).selectExpr(
+    return regression_history(deals, today, settings).selectExpr(
         "tenant", *_COMPARISON, f"if(regressed, {alert}, NULL) AS alert"
     )
 
 
 def regression_alerts(daily: DataFrame, settings: Settings) -> DataFrame:
     """Every run date, up to each tenant's latest lead, on which the check fails."""
-    last_affected = f"least(date_add(day, {_PREVIOUS_DAYS_BACK}), latest)"
-    affected = (
-        daily.where("day IS NOT NULL")
-        .selectExpr("*", "max(day) OVER (PARTITION BY tenant) AS latest")
-        .selectExpr("*", f"explode(sequence(day, {last_affected})) AS run_date")
-    )
-    failed = _compare_weeks(affected, settings).where("regressed")
-    return failed.selectExpr("tenant", "run_date", "current_pct", "previous_pct")
+    dated = daily.selectExpr("*", "max(day) OVER (PARTITION BY tenant) AS latest")
+    checks = _compare_weeks(_with_run_dates(dated).where("run_date <= latest"), settings)
+    return checks.where("regressed").select("tenant", "run_date", "current_pct", "previous_pct")
 
 
 def drop_by_origin(deals: DataFrame, settings: Settings) -> DataFrame:
@@ -84,6 +84,12 @@ def drop_by_origin(deals: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _with_run_dates(daily: DataFrame) -> DataFrame:
+    """Repeat each day for every run date whose two weeks hold it."""
+    run_dates = f"sequence(day, date_add(day, {_PREVIOUS_DAYS_BACK}))"
+    return daily.selectExpr("*", f"explode({run_dates}) AS run_date")
+
+
 def _compare_weeks(daily: DataFrame, settings: Settings) -> DataFrame:
     """Both weeks' coverage per tenant and ``run_date``, from daily counts tagged with run dates."""
     age = "datediff(run_date, day)"

@@ -43,7 +43,7 @@ def coverage_rows(documents: DataFrame) -> DataFrame:
 
 
 def _parsed(section: str) -> str:
-    present = {column: f"entry.{field}" for field, column in _FIELDS[section].items()}
-    columns = {name: f"CAST({present.get(name, 'NULL')} AS {kind})" for name, kind in _TYPES.items()}
+    given = {column: f"entry.{field}" for field, column in _FIELDS[section].items()}
+    columns = {name: f"CAST({given.get(name, 'NULL')} AS {kind})" for name, kind in _TYPES.items()}
     row = record({"section": literal(section), **columns})
     return f"transform({SECTIONS[section]}, entry -> {row})"

@@ -36,14 +36,16 @@ def deal_product_attribution(
     return daily.deal_visit_pairs(tables.deals, tables.appointments, settings)
 
 
+def closings_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Closed deals and their revenue per day of sale and product."""
+    return daily.closings_daily(_attributed(spark, source, settings))
+
+
 def closings_counted_once(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far repeated rows and same-day visits inflate the funnel's closings and revenue."""
-    tables = Tables.open(spark, source, settings)
-    converted = daily.converted_deals(tables.deals, settings)
-    attributed = daily.attribute_deals(converted, tables.appointments, settings)
-    return audit.closings_counted_once(attributed, settings)
+    return audit.closings_counted_once(_attributed(spark, source, settings), settings)
 
 
 def funnel_period_kpis(
@@ -134,3 +136,9 @@ def attendance_reconciliation(
     """Attendance on leads, which judges ads, against the calendar, which feeds the funnel."""
     tables = Tables.open(spark, source, settings)
     return audit.attendance_reconciliation(tables.deals, tables.appointments, settings)
+
+
+def _attributed(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    tables = Tables.open(spark, source, settings)
+    converted = daily.converted_deals(tables.deals, settings)
+    return daily.attribute_deals(converted, tables.appointments, settings)

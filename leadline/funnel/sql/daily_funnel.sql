@@ -1,16 +1,12 @@
 -- Evaluations, attendance, closings and revenue per day and product.
--- uses: attendance_daily, deal_product_attribution
-WITH closings AS (
-    SELECT tenant, day, product, count(DISTINCT deal_id) AS closed, sum(total_price) AS revenue
-    FROM deal_product_attribution
-    GROUP BY ALL
-), filled AS (
+-- uses: attendance_daily, closings_daily
+WITH filled AS (
     SELECT tenant, day, product,
         if(product IS NULL, 0, coalesce(evaluations, 0)) AS evaluations,
         if(product IS NULL, 0, coalesce(attended, 0)) AS attended,
         coalesce(closed, 0) AS closed,
         coalesce(revenue, 0)::DECIMAL(28,2) AS revenue
-    FROM attendance_daily FULL JOIN closings USING (tenant, day, product)
+    FROM attendance_daily FULL JOIN closings_daily USING (tenant, day, product)
 )
 SELECT tenant, day, product, evaluations, attended,
     (2000 * attended + evaluations) // nullif(2 * evaluations, 0) / 10 AS attendance_pct,

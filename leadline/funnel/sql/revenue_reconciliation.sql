@@ -1,7 +1,9 @@
 -- The customers whose deals and valid orders add up differently.
 -- uses: valid_orders
-SELECT coalesce(d.tenant, o.tenant) AS tenant, coalesce(d.customer_id, o.customer_id) AS customer_id,
-    if(o.tenant IS NULL, 'deals_only', if(d.tenant IS NULL, 'orders_only', 'amounts_differ')) AS kind,
+SELECT coalesce(d.tenant, o.tenant) AS tenant,
+    coalesce(d.customer_id, o.customer_id) AS customer_id,
+    if(o.tenant IS NULL, 'deals_only', if(d.tenant IS NULL, 'orders_only', 'amounts_differ'))
+        AS kind,
     coalesce(d.amount, 0)::DECIMAL(28,2) AS deal_revenue,
     coalesce(o.amount, 0)::DECIMAL(28,2) AS order_revenue,
     (deal_revenue - order_revenue)::DECIMAL(28,2) AS difference

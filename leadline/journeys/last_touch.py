@@ -10,8 +10,8 @@ from leadline.settings import Settings
 _PLACEABLE = "(customer_id IS NOT NULL AND created_at IS NOT NULL)"
 
 
-def order_ad_attribution(sales_orders: DataFrame, deals: DataFrame, settings: Settings) -> DataFrame:
-    """Each valid order with its customer's latest earlier lead that names an ad, if there is one."""
+def credit_orders(sales_orders: DataFrame, deals: DataFrame, settings: Settings) -> DataFrame:
+    """Each valid order with its customer's latest earlier lead that names an ad, if any."""
     orders = valid_orders(sales_orders, settings).selectExpr(
         *CUSTOMER_KEY, "order_id", "created_at", "total_price"
     )

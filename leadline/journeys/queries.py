@@ -12,7 +12,7 @@ def order_ad_attribution(
 ) -> DataFrame:
     """Every valid order, repeat purchases included, credited to its customer's last ad."""
     tables = Tables.open(spark, source, settings)
-    return last_touch.order_ad_attribution(tables.sales_orders, tables.deals, settings)
+    return last_touch.credit_orders(tables.sales_orders, tables.deals, settings)
 
 
 def origin_markov_attribution(

@@ -8,7 +8,7 @@ from leadline.functions.sql import exprs, fan_out, literal
 from leadline.settings import Settings
 
 # Ranks of the estimated percentiles are off by at most one part in this many.
-_PERCENTILE_ACCURACY = 1000
+_ACCURACY = 1000
 
 
 def maturation_curve(deals: DataFrame, settings: Settings, max_age: int = 30) -> DataFrame:
@@ -66,8 +66,10 @@ def cycle_percentiles(deals: DataFrame, settings: Settings) -> DataFrame:
     }
     durations = fan_out({"stage": literal(stage), "days": days} for stage, days in stages.items())
     group = "PARTITION BY tenant, origin, stage"
+    mean = "sum(days * size) / sum(size) AS mean_days"
     percentiles = (
-        f"min(days) FILTER (WHERE 100 * up_to_here >= {p} * total) AS p{p}_days" for p in (50, 75, 90)
+        f"min(days) FILTER (WHERE 100 * up_to_here >= {p} * total) AS p{p}_days"
+        for p in (50, 75, 90)
     )
     return (
         deals.selectExpr("tenant", "deal_origin_name AS origin", durations)
@@ -80,7 +82,7 @@ def cycle_percentiles(deals: DataFrame, settings: Settings) -> DataFrame:
             f"sum(size) OVER ({group}) AS total",
         )
         .groupBy("tenant", "origin", "stage")
-        .agg(*exprs("sum(size) AS cases", "sum(days * size) / sum(size) AS mean_days", *percentiles))
+        .agg(*exprs("sum(size) AS cases", mean, *percentiles))
     )
 
 
@@ -93,8 +95,8 @@ def ad_sale_percentiles(deals: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS sales",
-                f"approx_percentile({hours}, array(0.5, 0.75), {_PERCENTILE_ACCURACY}) AS hours",
-                f"approx_percentile(total_price, array(0.5, 0.9), {_PERCENTILE_ACCURACY}) AS prices",
+                f"approx_percentile({hours}, array(0.5, 0.75), {_ACCURACY}) AS hours",
+                f"approx_percentile(total_price, array(0.5, 0.9), {_ACCURACY}) AS prices",
             )
         )
         .selectExpr(

@@ -83,7 +83,9 @@ def reallocate(
     )
 
 
-def calibrate_thresholds(records: DataFrame, ad_accounts: DataFrame, settings: Settings) -> DataFrame:
+def calibrate_thresholds(
+    records: DataFrame, ad_accounts: DataFrame, settings: Settings
+) -> DataFrame:
     """Scale and cut thresholds for each account that the standard ones were not tuned on.
 
     What a visit may cost depends on what it brings in. The standard thresholds suit the tenant's
@@ -151,7 +153,7 @@ def _response_curves(
     """Per running ad, its limits and the ``scale`` of visits = scale * budget ^ elasticity."""
     records = checkpointed(records.selectExpr("* EXCEPT (spend)", "greatest(spend, 0) AS spend"))
     account_cost = f"(sum(spend) + {literal(settings.ads.cut_above)}) / (sum(attended) + 1)"
-    visits_per_unit = f"(attended + {_AD_PRIOR_VISITS}) / (spend + {_AD_PRIOR_VISITS} * account_cost)"
+    efficiency = f"(attended + {_AD_PRIOR_VISITS}) / (spend + {_AD_PRIOR_VISITS} * account_cost)"
     curvature = literal(1 - elasticity)
     return (
         with_group_totals(records, ACCOUNT_KEY, "source_id", f"{account_cost} AS account_cost")
@@ -163,7 +165,7 @@ def _response_curves(
             "current_daily",
             f"current_daily * {literal(limits[0])} AS lowest",
             f"current_daily * {literal(limits[1])} AS highest",
-            f"{visits_per_unit} * pow(coalesce(usual_daily, current_daily), {curvature}) AS scale",
+            f"{efficiency} * pow(coalesce(usual_daily, current_daily), {curvature}) AS scale",
         )
         .selectExpr("*", f"ln(scale) / {curvature} AS log_weight")
     )

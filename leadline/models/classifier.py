@@ -32,13 +32,14 @@ class Classifier:
     iterations: int = 40
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
-        """Learn to predict a label from 0 to ``classes - 1``, and save the model to a new folder."""
+        """Learn a label from 0 to ``classes - 1``, and save the model to a new folder."""
         cells = examples.groupBy(*exprs(*self._categories(), f"double({label}) AS label")).agg(
             *exprs("double(count(*)) AS weight")
         )
         # One featureless example of each class keeps the fit defined with little or no data.
         prior = examples.sparkSession.range(self.classes, numPartitions=1)
-        cells = checkpointed(stack([cells, prior.selectExpr("double(id) AS label", "1D AS weight")]))
+        prior = prior.selectExpr("double(id) AS label", "1D AS weight")
+        cells = checkpointed(stack([cells, prior]))
         distinct = " + ".join(f"approx_count_distinct({name})" for name in self._names())
         total_weight, values = cells.selectExpr("sum(weight)", distinct).first()
         buckets = min(max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS), _MAX_BUCKETS)

@@ -53,7 +53,7 @@ def lead_forecast(deals: DataFrame, last_known_day: date) -> DataFrame:
 
 
 def _pooled_forecast(per: str) -> str:
-    """An aggregate: the leads of all tenants on each day ahead, divided by the aggregate ``per``."""
+    """An aggregate: all tenants' leads on each day ahead, divided by the aggregate ``per``."""
     last_week = "sum(if(age < 7, leads, 0))"
     week_before = "sum(if(age BETWEEN 7 AND 13, leads, 0))"
     growth = f"least(greatest(({last_week} + 1) / ({week_before} + 1), 0.5D), 2D)"

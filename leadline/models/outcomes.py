@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from leadline.crm import DEAL_KEY, lead_attended, visit_attended, visit_missed
+from leadline.crm import CUSTOMER_KEY, DEAL_KEY, lead_attended, visit_attended, visit_missed
 from leadline.functions.sql import array_of, exprs, label, literal
 from leadline.funnel.daily import product_of_service
 from leadline.models.classifier import Classifier
@@ -68,7 +68,7 @@ def score_no_show(visits: DataFrame, cutoff: date, folder: str, settings: Settin
     """The ``probability`` that each visit from the cutoff on is missed."""
     scored = _no_show(settings).score(visits.where(f"start_date >= {literal(cutoff)}"), folder)
     return scored.selectExpr(
-        "tenant", "customer_id", "start_date", "service_name", "no_show", "chances[1] AS probability"
+        *CUSTOMER_KEY, "start_date", "service_name", "no_show", "chances[1] AS probability"
     )
 
 

@@ -28,9 +28,10 @@ def recover_leads(data: AdData) -> DataFrame:
     candidates keeps a null ad.
     """
     settings = data.settings
+    paid = one_of("deal_origin_name", settings.coverage.paid_origins)
     lost = (
         data.tables.deals.where(settings.retained_period.contains("created_at"))
-        .where(f"NOT {LEAD_TRACKED} AND {one_of('deal_origin_name', settings.coverage.paid_origins)}")
+        .where(f"NOT {LEAD_TRACKED} AND {paid}")
         .selectExpr(
             *DEAL_KEY,
             "created_at",
@@ -60,6 +61,7 @@ def corrected_costs(totals: DataFrame, recovered: DataFrame, settings: Settings)
         *AD_KEY, "1L AS recovered_leads", "bigint(attended) AS recovered_attended"
     )
     measures = ["spend", "leads", "attended"]
+    all_leads, all_attended = "leads + recovered_leads", "attended + recovered_attended"
     return (
         stack([totals.selectExpr(*AD_KEY, *measures), gained])
         .groupBy(*AD_KEY)
@@ -68,9 +70,9 @@ def corrected_costs(totals: DataFrame, recovered: DataFrame, settings: Settings)
         .selectExpr(
             "*",
             f"{unit_cost('spend', 'leads')} AS cost_per_lead",
-            f"{unit_cost('spend', 'leads + recovered_leads')} AS corrected_cost_per_lead",
+            f"{unit_cost('spend', all_leads)} AS corrected_cost_per_lead",
             f"{unit_cost('spend', 'attended')} AS cost_per_attendance",
-            f"{unit_cost('spend', 'attended + recovered_attended')} AS corrected_cost_per_attendance",
+            f"{unit_cost('spend', all_attended)} AS corrected_cost_per_attendance",
         )
     )
 
@@ -100,7 +102,8 @@ def _lead_rates(days: DataFrame) -> DataFrame:
     """Each ad's leads per unit of spend, smoothed, and its tenant's leads per conversation."""
     ads = days.groupBy(*AD_KEY).agg(*exprs(*sums("spend", "conversations", "leads")))
     tenant_cost = "sum(spend) / (sum(leads) + 1) AS tenant_cost"
-    chat_rate = "try_divide(sum(if(conversations > 0, leads, 0)), sum(conversations)) leads_per_chat"
+    chat_leads = "sum(leads) FILTER (WHERE conversations > 0)"
+    chat_rate = f"try_divide({chat_leads}, sum(conversations)) AS leads_per_chat"
     return with_group_totals(ads, ["tenant"], "source_id", tenant_cost, chat_rate).selectExpr(
         *AD_KEY,
         f"(leads + {_PRIOR_LEADS}) / (spend + {_PRIOR_LEADS} * tenant_cost) AS leads_per_unit",

@@ -35,7 +35,8 @@ def adjusted_booking(
         f"(sum(booked) + {_PRIOR_LEADS} * max(tenant_rate))"
         f" / ({_PRIOR_LEADS} + sum(leads * factor)) AS rate"
     )
-    factor = f"(sum(booked) + {_PRIOR_BOOKINGS}) / (sum(leads * rate) + {_PRIOR_BOOKINGS}) AS factor"
+    expected = "sum(leads * rate)"
+    factor = f"(sum(booked) + {_PRIOR_BOOKINGS}) / ({expected} + {_PRIOR_BOOKINGS}) AS factor"
     try:
         weighted = by_name.selectExpr("*", "1D AS factor")
         for sweep in range(1, sweeps + 1):
@@ -44,7 +45,7 @@ def adjusted_booking(
                 factors = _totals(rated, "name", factor)
                 factors = factors if sweep % _SWEEPS_PER_CHECKPOINT else checkpointed(factors)
                 weighted = _attach(by_name, factors, "name")
-        results = [*sums("leads", "booked"), "sum(leads * rate) AS expected_booked", factor]
+        results = [*sums("leads", "booked"), f"{expected} AS expected_booked", factor]
         return checkpointed(rated.groupBy("tenant", "name").agg(*exprs(*results)))
     finally:
         by_name.unpersist()

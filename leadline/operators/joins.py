@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
 from leadline.operators.skew import KeyHistogram, share_count
+from leadline.session import checkpointed
 
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -21,7 +22,32 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     A larger one is returned as it is, and joins by shuffle. The check runs a job, so it is meant
     for stored or checkpointed tables.
     """
-    return F.broadcast(rows) if rows.offset(row_limit).isEmpty() else rows
+    return F.broadcast(rows) if _has_at_most(rows, row_limit) else rows
+
+
+class KeySet:
+    """The distinct rows of some key columns, for picking rows out of much larger tables.
+
+    Spark would shuffle the large table before learning that the keys are few. Here they are
+    counted first, and broadcast if they are within ``row_limit``; beyond it the join is salted.
+    """
+
+    def __init__(self, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> None:
+        self._keys = checkpointed(keys.distinct())
+        self._few = _has_at_most(self._keys, row_limit)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._join(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._few:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, how)
+        return lookup(rows, self._keys, self._keys.columns, how)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,9 +69,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     draw = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
     salt = f"{first_salt} + pmod({draw}, if({complete}, _shares, {histogram.shares}))"
     salted = histogram.with_shares(facts).selectExpr("* EXCEPT (_shares)", f"{salt} AS _salt")
-    replicated = histogram.with_shares(table).selectExpr(
-        "* EXCEPT (_shares)", f"explode(sequence({first_salt}, {first_salt} + _shares - 1)) AS _salt"
-    )
+    each_salt = f"explode(sequence({first_salt}, {first_salt} + _shares - 1)) AS _salt"
+    replicated = histogram.with_shares(table).selectExpr("* EXCEPT (_shares)", each_salt)
     return salted.join(replicated, ["_salt", *keys], how).drop("_salt")
 
 
@@ -65,3 +90,7 @@ def with_group_totals(
         .selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     )
     return salted.join(totals, ["_salt", *keys]).drop("_salt")
+
+
+def _has_at_most(rows: DataFrame, row_limit: int) -> bool:
+    return rows.select().offset(row_limit).isEmpty()

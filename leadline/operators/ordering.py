@@ -135,9 +135,8 @@ def _carry_across_slices(sliced: DataFrame, groups: Sequence[str], column: str)
     return (
         sliced.withColumn("_within", _last_before(column, keys, ["_row"]))
         .join(F.broadcast(inherited), keys, "left")
-        .selectExpr(
-            "* EXCEPT (_slice, _row, _within, _inherited)", "coalesce(_within, _inherited) previous"
-        )
+        .selectExpr("*", "coalesce(_within, _inherited) AS previous")
+        .drop("_slice", "_row", "_within", "_inherited")
     )
 
 

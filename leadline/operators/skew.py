@@ -39,6 +39,5 @@ class KeyHistogram:
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
         """Add ``_shares``: how many the bucket of a row's key holds, or 1 if it is not crowded."""
-        return rows.withColumn("_crowded", self._crowded).selectExpr(
-            "* EXCEPT (_crowded)", f"coalesce(try_element_at(_crowded, {self._bucket}), 1) AS _shares"
-        )
+        shares = f"coalesce(try_element_at(_crowded, {self._bucket}), 1) AS _shares"
+        return rows.withColumn("_crowded", self._crowded).selectExpr("* EXCEPT (_crowded)", shares)

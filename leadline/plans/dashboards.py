@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.ads import board
 from leadline.ads.board import DEFAULT_VIEW, View
 from leadline.ads.reports import AD_DATASET, dataset_totals
-from leadline.ads.verdicts import METRICS
 from leadline.coverage.rates import coverage_kpis
 from leadline.coverage.report import COVERAGE_REPORT, coverage_rows
 from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
@@ -43,10 +42,7 @@ class Dashboards:
         return coverage_kpis(coverage_rows(self.documents(COVERAGE_REPORT)), self._settings)
 
     def scoreboard(self, view: View = DEFAULT_VIEW) -> DataFrame:
-        """The sorted board of a view, as of the dataset's own run date."""
+        """The board of a view with each row's ``position``, as of the dataset's own run date."""
         totals = dataset_totals(self.documents(AD_DATASET), self._settings, view.period)
-        identity = dict.fromkeys(["tenant", view.row_id, "position", "creative_key", "funnel_type"])
-        shown = [*identity, *METRICS, "rule", "verdict"]
         rows = board.scoreboard(totals, self._settings, view)
-        rows = rows.selectExpr(*(column for column in shown if column != "position"))
-        return board.in_order(rows, view).selectExpr(*shown)
+        return board.in_order(rows.selectExpr(*view.columns), view)

@@ -9,6 +9,7 @@ from leadline.ads import reports as ad_reports
 from leadline.ads.board import DEFAULT_VIEW, View
 from leadline.ads.reports import AD_DATASET, SNAPSHOT
 from leadline.ads.series import MEASURES
+from leadline.ads.verdicts import METRICS
 from leadline.coverage import report as coverage_report
 from leadline.coverage.report import COVERAGE_REPORT
 from leadline.crm import AD_KEY
@@ -62,18 +63,15 @@ def scoreboard_refresh(
     published = Dashboards(spark, output, settings)
     datasets = published.documents(AD_DATASET)
     sizes = datasets.groupBy("tenant").agg(*exprs("sum(size(ads)) AS dataset_ads"))
-    leading = "tenant, window_start, window_end, dataset_ads"
-    return (
-        ad_reports.snapshot_summaries(published.documents(SNAPSHOT))
-        .join(sizes, "tenant")
-        .selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
-    )
+    summaries = ad_reports.snapshot_summaries(published.documents(SNAPSHOT))
+    leading = ["tenant", "window_start", "window_end", "dataset_ads"]
+    return summaries.join(sizes, "tenant").selectExpr(*dict.fromkeys(leading + summaries.columns))
 
 
 def funnel_refresh(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the funnel report: evaluations, attendance, closings and revenue by day and product."""
+    """Publish the funnel report: visits, closings and revenue by day and product."""
     published = _publish(spark, source, settings, output, FUNNEL_REPORT)
     return funnel_rows(published.documents(FUNNEL_REPORT))
 
@@ -127,7 +125,7 @@ def ad_series_unpack(
 def scoreboard_snapshot(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the weekly scoreboard: scale, hold or cut each material ad of a calibrated account."""
+    """Publish the weekly scoreboard: whether to scale, hold or cut each material ad."""
     published = _publish(spark, source, settings, output, SNAPSHOT)
     return ad_reports.snapshot_ads(published.documents(SNAPSHOT))
 
@@ -170,7 +168,9 @@ def scoreboard_dashboard(
     view: View = DEFAULT_VIEW,
 ) -> DataFrame:
     """Publish the ad dataset and recompute from it the sorted scoreboard of a view."""
-    return _publish(spark, source, settings, output, AD_DATASET).scoreboard(view)
+    board = _publish(spark, source, settings, output, AD_DATASET).scoreboard(view)
+    identity = dict.fromkeys(["tenant", view.row_id, "position", "creative_key", "funnel_type"])
+    return board.selectExpr(*identity, *METRICS, "rule", "verdict")
 
 
 def _publish(

@@ -45,7 +45,8 @@ class ScoreboardOutcome:
 
 def refresh_commercial(spark: SparkSession, source: str, output: str, settings: Settings) -> bool:
     """Publish the funnel, team and coverage reports together; return whether anything changed."""
-    return refresh(spark, Tables.open(spark, source, settings), output, settings, COMMERCIAL_REPORTS)
+    tables = Tables.open(spark, source, settings)
+    return refresh(spark, tables, output, settings, COMMERCIAL_REPORTS)
 
 
 def refresh_scoreboard(
@@ -53,9 +54,9 @@ def refresh_scoreboard(
 ) -> ScoreboardOutcome:
     """Publish the ad dataset and the weekly scoreboard together, and report coverage alerts."""
     published = refresh(spark, Tables.open(spark, source, settings), output, settings, AD_REPORTS)
-    summaries = ad_reports.snapshot_summaries(read_report(spark, output, SNAPSHOT, settings.tenants))
-    alerts = summaries.where("alert IS NOT NULL").select("tenant", "alert")
-    return ScoreboardOutcome(published, dict(alerts.collect()))
+    snapshots = read_report(spark, output, SNAPSHOT, settings.tenants)
+    alerts = ad_reports.snapshot_summaries(snapshots).where("alert IS NOT NULL")
+    return ScoreboardOutcome(published, dict(alerts.select("tenant", "alert").collect()))
 
 
 def refresh(
@@ -71,46 +72,53 @@ def refresh(
     tenants = tables.tenants(*(tables[schema] for schema in inputs))
     if len(recipes) > 1:
         tenants = checkpointed(tenants)
-    builders = {
-        report: partial(recipe.build, tables, tenants, settings)
-        for report, recipe in recipes.items()
-    }
+    run = _Run(tables, AdData(tables, settings), tenants, settings)
+    if AD_DATASET in recipes:
+        run.ad_data.checkpoint_ads()
+    builders = {report: partial(recipe.build, run) for report, recipe in recipes.items()}
     return publish(spark, output, builders, partial=settings.tenants is not None)
 
 
 @dataclass(frozen=True)
-class _Recipe:
-    inputs: tuple[SourceSchema, ...]
-    build: Callable[[Tables, DataFrame, Settings], DataFrame]
-
-
-def _funnel(tables: Tables, tenants: DataFrame, settings: Settings) -> DataFrame:
-    funnel = daily_funnel(tables.appointments, tables.deals, settings)
-    return funnel_documents(funnel, tenants, settings)
+class _Run:
+    """What the reports of one refresh share, with a method that builds each one's documents."""
 
+    tables: Tables
+    ad_data: AdData
+    tenants: DataFrame
+    settings: Settings
 
-def _team(tables: Tables, tenants: DataFrame, settings: Settings) -> DataFrame:
-    return team_documents(roster(all_staff(tables, settings)), tenants, settings)
+    def funnel(self) -> DataFrame:
+        funnel = daily_funnel(self.tables.appointments, self.tables.deals, self.settings)
+        return funnel_documents(funnel, self.tenants, self.settings)
 
+    def team(self) -> DataFrame:
+        people = roster(all_staff(self.tables, self.settings))
+        return team_documents(people, self.tenants, self.settings)
 
-def _coverage(tables: Tables, tenants: DataFrame, settings: Settings) -> DataFrame:
-    return coverage_documents(coverage_sections(tables.deals, settings), tenants, settings)
+    def coverage(self) -> DataFrame:
+        sections = coverage_sections(self.tables.deals, self.settings)
+        return coverage_documents(sections, self.tenants, self.settings)
 
+    def dataset(self) -> DataFrame:
+        return ad_reports.dataset_documents(self.ad_data, self.tenants)
 
-def _dataset(tables: Tables, tenants: DataFrame, settings: Settings) -> DataFrame:
-    return ad_reports.dataset_documents(AdData(tables, settings), tenants)
+    def snapshot(self) -> DataFrame:
+        rows = weekly.snapshots(self.ad_data, [self.settings.as_of])
+        coverage = regression(self.tables.deals, self.settings)
+        return ad_reports.snapshot_documents(rows, coverage, self.tenants, self.settings)
 
 
-def _snapshot(tables: Tables, tenants: DataFrame, settings: Settings) -> DataFrame:
-    rows = weekly.snapshots(AdData(tables, settings), [settings.as_of])
-    coverage = regression(tables.deals, settings)
-    return ad_reports.snapshot_documents(rows, coverage, tenants, settings)
+@dataclass(frozen=True)
+class _Recipe:
+    inputs: tuple[SourceSchema, ...]
+    build: Callable[[_Run], DataFrame]
 
 
 _RECIPES = {
-    FUNNEL_REPORT: _Recipe((APPOINTMENTS, DEALS), _funnel),
-    TEAM_REPORT: _Recipe((SALES_ORDERS, DEALS, APPOINTMENTS), _team),
-    COVERAGE_REPORT: _Recipe((DEALS,), _coverage),
-    AD_DATASET: _Recipe((AD_SPEND, AD_ACCOUNTS, DEALS), _dataset),
-    SNAPSHOT: _Recipe((AD_SPEND, AD_ACCOUNTS, DEALS), _snapshot),
+    FUNNEL_REPORT: _Recipe((APPOINTMENTS, DEALS), _Run.funnel),
+    TEAM_REPORT: _Recipe((SALES_ORDERS, DEALS, APPOINTMENTS), _Run.team),
+    COVERAGE_REPORT: _Recipe((DEALS,), _Run.coverage),
+    AD_DATASET: _Recipe((AD_SPEND, AD_ACCOUNTS, DEALS), _Run.dataset),
+    SNAPSHOT: _Recipe((AD_SPEND, AD_ACCOUNTS, DEALS), _Run.snapshot),
 }

@@ -1,14 +1,8 @@
 -- The days, months and causes of the coverage report.
--- uses: coverage_days, untracked_causes
-SELECT tenant, section, label, sum(leads)::BIGINT AS leads, sum(tracked)::BIGINT AS tracked,
-    printf('%.1f', 100 * sum(tracked) / sum(leads))::DOUBLE AS coverage_pct
-FROM (
-    SELECT *, 'day' AS section, strftime(day, '%Y-%m-%d') AS label FROM coverage_days
-    WHERE day BETWEEN '2026-06-21' AND '2026-07-21'
-    UNION ALL
-    SELECT *, 'month', strftime(day, '%Y-%m') FROM coverage_days
-    WHERE day BETWEEN '2026-01-01' AND '2026-07-21'
-)
-GROUP BY ALL
+-- uses: coverage_daily, coverage_monthly, untracked_causes
+SELECT tenant, 'day' AS section, strftime(day, '%Y-%m-%d') AS label, leads, tracked, coverage_pct
+FROM coverage_daily
+UNION ALL
+SELECT tenant, 'month', strftime(month, '%Y-%m'), leads, tracked, coverage_pct FROM coverage_monthly
 UNION ALL
 SELECT tenant, 'cause', cause, leads, NULL, NULL FROM untracked_causes

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.crm import DEAL_KEY
 from leadline.functions.sql import exprs
-from leadline.operators.joins import lookup
-from leadline.operators.rows import stack
+from leadline.operators.joins import KeySet
 from leadline.sources.schemas import DEAL_UPDATES, DEALS
 from leadline.storage.store import Store, Table
 
 # Of two changes to a deal, the one with the greater version is the newer.
 VERSION = "struct(updated_at, update_id)"
 
-_CURRENT_DEALS = Table("current_deals", key=tuple(DEAL_KEY))
+_CURRENT_DEALS = Table("current_deals", key=tuple(DEAL_KEY), schema=DEAL_UPDATES.ddl)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def apply_updates(
     ``view`` filters and projects deals row by row, keeping their key. It is applied before the
     join, so that only what the caller needs is shuffled.
     """
-    untouched = lookup(view(deals), updates.select(*DEAL_KEY).distinct(), DEAL_KEY, "left_anti")
+    untouched = KeySet(updates.select(*DEAL_KEY)).drop(view(deals))
     changed = latest_updates(updates).where("NOT deleted").selectExpr(*DEALS.columns)
     return view(changed).unionByName(untouched)
 
@@ -54,21 +53,20 @@ class CurrentDeals:
         if store.has(_CURRENT_DEALS):
             return
         advanced = _greatest_row(deals, "converted_at", "customer_appointment_date")
-        no_updates = self._spark.createDataFrame([], DEAL_UPDATES.ddl).limit(0)
-        store.replace(_CURRENT_DEALS, stack([advanced, no_updates]))
+        store.replace(_CURRENT_DEALS, advanced)
         store.commit()
 
     def merge(self, updates: DataFrame) -> None:
         """Store those changes of a batch that are newer than what the table holds."""
         store = Store(self._spark, self._folder)
-        stored = store.read(_CURRENT_DEALS)
+        stored = store.read(_CURRENT_DEALS, KeySet(updates.select(*DEAL_KEY)))
         versions = stored.where("update_id IS NOT NULL").selectExpr(*DEAL_KEY, f"{VERSION} AS held")
         newer = (
             latest_updates(updates)
             .join(versions, DEAL_KEY, "left")
             .where(f"held IS NULL OR {VERSION} > held")
         )
-        store.merge(_CURRENT_DEALS, newer.selectExpr(*stored.columns))
+        store.merge(_CURRENT_DEALS, newer.drop("held"))
         store.commit()
 
     def read(self) -> DataFrame:

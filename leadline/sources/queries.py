@@ -39,14 +39,13 @@ def deal_extract_load(
     """Export the deals as CSV and as JSON, and load both extracts again without loss."""
     output = output or scratch_folder(spark, "extracts")
     deals = Tables.open(spark, source, settings).deals
-    for_each(
-        spark, lambda kind: extracts.write_extract(deals, f"{output}/{kind}", kind), extracts.FORMATS
-    )
+    folders = {kind: f"{output}/{kind}" for kind in extracts.FORMATS}
+    for_each(spark, lambda kind: extracts.write_extract(deals, folders[kind], kind), folders)
     return stack(
-        extracts.read_extract(spark, f"{output}/{kind}", kind, DEALS).selectExpr(
+        extracts.read_extract(spark, folder, kind, DEALS).selectExpr(
             f"{literal(kind)} AS file_format", "*"
         )
-        for kind in extracts.FORMATS
+        for kind, folder in folders.items()
     )
 
 
@@ -57,7 +56,7 @@ def deal_upsert(
     output: str | None = None,
     batches: int = 3,
 ) -> DataFrame:
-    """Store one row per deal, merge the feed of changes in batches, and return the current deals."""
+    """Store one row per deal, merge its changes in batches, and return the current deals."""
     tables = Tables.open(spark, source, settings)
     current = CurrentDeals(spark, output or scratch_folder(spark, "current-deals"))
     current.load(tables.deals)

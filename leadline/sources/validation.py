@@ -104,7 +104,7 @@ def _judge(tables: Tables, schema: SourceSchema, settings: Settings) -> DataFram
 
 
 def _conflicting_ids(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The ids that have two different rows, told apart by a 64-bit hash to keep the shuffle narrow."""
+    """The ids with two different rows, told apart by a 64-bit hash to keep the shuffle narrow."""
     # The hash skips nulls, so it also has to see where they are.
     fingerprint = f"xxhash64({', '.join(f'{c}, {c} IS NULL' for c in rows.columns)})"
     return (

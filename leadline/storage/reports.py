@@ -17,11 +17,6 @@ def report(name: str, schema: str) -> Table:
     return Table(name, ("tenant",), file_format="json", schema=f"{schema}, tenant STRING")
 
 
-def as_text(table: Table) -> Table:
-    """The same report, to be read as unparsed lines in the column ``value``."""
-    return replace(table, file_format="text", schema="value STRING, tenant STRING")
-
-
 def publish(
     spark: SparkSession,
     folder: str,
@@ -49,12 +44,19 @@ def read_report(
     spark: SparkSession, folder: str, table: Table, tenants: Collection[str] | None = None
 ) -> DataFrame:
     """The documents of the newest published version of a report, with their tenant."""
-    return slice_by(Store(spark, folder).read(table), tenant=tenants)
+    return _recognised(slice_by(Store(spark, folder).read(table), tenant=tenants), table)
+
+
+def read_lines(store: Store, table: Table) -> DataFrame:
+    """A report's documents as unparsed text, in the column ``value``."""
+    lines = store.read(replace(table, file_format="text", schema="value STRING, tenant STRING"))
+    # Without files Spark cannot know that the tenant is a folder name, and rejects the schema.
+    return lines if lines.inputFiles() else lines.limit(0)
 
 
 def read_report_file(spark: SparkSession, path: str, table: Table, tenant: str) -> DataFrame:
     """One tenant's documents from a JSON file outside any publication, such as an archive."""
-    documents = spark.read.json(path, schema=table.schema, mode="FAILFAST")
+    documents = _recognised(spark.read.json(path, schema=table.schema, mode="FAILFAST"), table)
     return documents.selectExpr("* EXCEPT (tenant)", f"{literal(tenant)} AS tenant")
 
 
@@ -98,10 +100,17 @@ def paginate(headers: DataFrame, entries: DataFrame, page_size: int) -> DataFram
     ).select("header.*", "entries")
 
 
+def _recognised(documents: DataFrame, table: Table) -> DataFrame:
+    """Fail on well-formed JSON of another kind, which would pass for an empty report."""
+    first_field = documents.columns[0]
+    message = literal(f"a document of {table.name} lacks {first_field}")
+    return documents.where(f"assert_true({first_field} IS NOT NULL, {message}) IS NULL")
+
+
 def _same_text(previous: Store, staged: Store, tables: list[Table]) -> bool:
     """Compare raw lines, so that a damaged previous report counts as changed and is replaced."""
     lines = stack(
-        store.read(as_text(table))
+        read_lines(store, table)
         .selectExpr(f"{literal(table.name)} AS report", "tenant", "sha2(value, 256) AS line")
         .selectExpr("*", f"{sign} AS sign")
         for store, sign in ((previous, -1), (staged, 1))

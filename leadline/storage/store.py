@@ -12,15 +12,18 @@ two overlapping writers fails at its commit.
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.storage.files import Folder
 
-MAX_CHANGE_SETS = 16
+# How many additions or sets of changes a table may have before they are compacted.
+MAX_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -58,15 +61,19 @@ class Store:
         """The folders that hold a table that is never merged, for tools other than Spark."""
         return [self._folder.resolve(path) for path in self._entry(table)["paths"]]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A missing table raises here, and a damaged file when it is scanned."""
+    def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
+        """The table's rows, or those with the given keys.
+
+        A missing table raises here, and a damaged file when it is scanned.
+        """
         entry = self._entry(table)
-        rows = self._scan(table, entry["paths"]).drop("write", "_removed")
+        wanted = keys.keep if keys else lambda rows: rows
+        rows = wanted(self._scan(table, entry["paths"]).drop("write", "_removed"))
         if not entry["changes"]:
             return rows
-        changed_keys = self._scan(table, entry["changes"]).select(*table.key)
-        unchanged = rows.join(changed_keys, list(table.key), "left_anti")
-        changed = self._newest_changes(table).where("NOT _removed").drop("_removed")
+        changes = wanted(self._scan(table, entry["changes"]))
+        unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
+        changed = _newest(changes, table).where("NOT _removed").drop("_removed")
         return changed.unionByName(unchanged)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -75,9 +82,17 @@ class Store:
         self._tables[table.name].update(schema=rows.schema.toDDL(), paths=[path], changes=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Stage the rows as an addition to the table, and return them as stored."""
+        """Stage the rows as an addition to the table, and return them as stored.
+
+        Once additions pile up, the smaller half of the earlier ones is rewritten as one.
+        """
         path = self._write(table, rows)
-        self._tables[table.name]["paths"].append(path)
+        paths = self._tables[table.name]["paths"]
+        if len(paths) > MAX_PIECES:
+            paths.sort(key=self._folder.size, reverse=True)
+            small = self._scan(table, paths[MAX_PIECES // 2 :]).drop("write").hint("rebalance")
+            paths[MAX_PIECES // 2 :] = [self._write(table, small)]
+        paths.append(path)
         return self._scan(table, [path]).drop("write")
 
     def replace_partitions(
@@ -112,12 +127,20 @@ class Store:
             changes.append(removed.selectExpr(*table.key, "true AS _removed"))
         entry = self._tables[table.name]
         entry["changes"].append(self._write(table, stack(changes)))
-        if len(entry["changes"]) <= MAX_CHANGE_SETS:
+        if len(entry["changes"]) <= MAX_PIECES:
             return
         if 4 * self._size(entry["changes"]) >= self._size(entry["paths"]):
             self.replace(table, self.read(table).hint("rebalance"))
         else:
-            entry["changes"] = [self._write(table, self._newest_changes(table))]
+            folded = _newest(self._scan(table, entry["changes"]), table)
+            entry["changes"] = [self._write(table, folded)]
+
+    def pin_tenants(self, tenants: Collection[str] | None) -> None:
+        """Tie the store to one choice of tenants, as a run for another would drop rows."""
+        chosen = None if tenants is None else sorted(tenants)
+        pinned = self.notes.setdefault("tenants", chosen)
+        if pinned != chosen:
+            raise ValueError(f"{self._folder.path} is kept for {pinned or 'all'} tenants")
 
     def commit(self, **notes: Any) -> None:
         """Make all staged changes visible at once, along with notes such as a batch number."""
@@ -172,15 +195,6 @@ class Store:
         # Spark files an empty partition value under null, and a tenant is never null.
         return rows.fillna("", ["tenant"]) if "tenant" in table.partition_by else rows
 
-    def _newest_changes(self, table: Table) -> DataFrame:
-        newest = f"max(write) OVER (PARTITION BY {', '.join(table.key)})"
-        return (
-            self._scan(table, self._entry(table)["changes"])
-            .selectExpr("*", f"{newest} AS _newest")
-            .where("write = _newest")
-            .drop("write", "_newest")
-        )
-
     def _partitions(self, table: Table, path: str) -> dict[str, str]:
         """The partition folders at or under a listed path, by partition name."""
         is_whole_write = path.count("/") == 1
@@ -190,3 +204,9 @@ class Store:
 
     def _size(self, paths: list[str]) -> int:
         return sum(map(self._folder.size, paths))
+
+
+def _newest(changes: DataFrame, table: Table) -> DataFrame:
+    """Each key's rows from the last write that has the key."""
+    newest = f"max(write) OVER (PARTITION BY {', '.join(table.key)}) AS _newest"
+    return changes.selectExpr("*", newest).where("write = _newest").drop("write", "_newest")

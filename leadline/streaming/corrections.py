@@ -10,31 +10,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadline.crm import DEAL_KEY
 from leadline.functions.sql import exprs
 from leadline.funnel import daily
-from leadline.funnel.daily import VISIT_KEY
-from leadline.operators.joins import broadcast_if_small, lookup
+from leadline.funnel.daily import FUNNEL_KEY, VISIT_KEY
+from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.session import checkpointed
 from leadline.sources.changes import VERSION, latest_updates
 from leadline.sources.schemas import APPOINTMENTS, DEAL_UPDATES, DEALS
 from leadline.storage.store import Store, Table
-from leadline.streaming.runtime import UpdatingJob
+from leadline.streaming.runtime import StoredJob
 from leadline.team.monthly import MONTH_KEY, SDR_MEASURES, sdr_leads
 
-_DAY = ["tenant", "day"]
+_IS_VISIT, _IS_DEAL = "deal_id IS NULL", "deal_id IS NOT NULL"
 
 
-class DailyFunnel(UpdatingJob):
+class DailyFunnel(StoredJob):
     """Keeps the daily funnel from streams of appointments and deals.
 
-    Only quote visits and closed deals are kept. A batch recomputes the days that it touches, which
-    include the closing days of earlier deals whose visit has only now arrived.
+    Quote visits and closed deals are stored as they come. A batch affects its own deals and the
+    earlier ones whose visit has only now arrived. What those deals counted for before the batch
+    is subtracted and what they count for now is added; the rest of the history is only scanned.
     """
 
     streamed = (APPOINTMENTS, DEALS)
     output_mode = "append"
     result = Table(
         "daily_funnel",
-        key=tuple(_DAY),
         schema="""tenant STRING, day DATE, product STRING, evaluations BIGINT, attended BIGINT,
             attendance_pct DOUBLE, closed BIGINT, conversion_pct DOUBLE, revenue DECIMAL(28,2)""",
     )
@@ -42,29 +42,37 @@ class DailyFunnel(UpdatingJob):
 
     def changes(self) -> DataFrame:
         visits = daily.product_visits(self.arriving.appointments, self.settings).selectExpr(
-            "* EXCEPT (order_id, employee_name)",
-            "date(start_date) AS day",
-            "date(start_date) AS visit_day",
+            "* EXCEPT (order_id, employee_name)", "date(start_date) AS visit_day"
         )
         return stack([visits, daily.converted_deals(self.arriving.deals, self.settings)])
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        arrived = store.append(self._facts, batch)
-        facts = store.read(self._facts)
-        visits = facts.where("deal_id IS NULL")
-        deals = facts.where("deal_id IS NOT NULL").select(*VISIT_KEY, "deal_id", "day", "total_price")
+        arrived = store.append(self._facts, batch.selectExpr("*", f"{store.version}L AS since"))
+        affected = self._affected(store.read(self._facts), arrived)
+        before = self._closings(affected.where(f"since < {store.version}"))
+        taken_back = before.selectExpr(*FUNNEL_KEY, "-closed AS closed", "-revenue AS revenue")
+        funnel = daily.align_stages(
+            stack([self.result_in(store), daily.attendance_daily(arrived, self.settings)]),
+            stack([self._closings(affected), taken_back]),
+        )
+        store.replace(self.result, funnel.where("evaluations > 0 OR closed > 0 OR product IS NULL"))
 
-        new_visits = arrived.where("deal_id IS NULL").select(*VISIT_KEY).distinct()
-        rematched = lookup(deals.select(*VISIT_KEY, "day"), new_visits, VISIT_KEY, "left_semi")
-        touched = stack([arrived, rematched]).where(self.settings.funnel_period.contains("day"))
-        days = broadcast_if_small(checkpointed(touched.select(*_DAY).distinct()))
+    @staticmethod
+    def _affected(facts: DataFrame, arrived: DataFrame) -> DataFrame:
+        """All rows of the deals that the new facts touch, and the visits that they can match."""
+        deals = facts.where(_IS_DEAL)
+        rematched = KeySet(arrived.where(_IS_VISIT).select(*VISIT_KEY)).keep(deals)
+        deals = KeySet(stack([arrived.where(_IS_DEAL), rematched]).select(*DEAL_KEY)).keep(deals)
+        visits = KeySet(deals.select(*VISIT_KEY)).keep(facts.where(_IS_VISIT))
+        return checkpointed(stack([deals, visits]))
 
-        attendance = daily.attendance_daily(visits.join(days, _DAY, "left_semi"), self.settings)
-        attributed = daily.attribute_deals(deals.join(days, _DAY, "left_semi"), visits, self.settings)
-        store.merge(self.result, daily.align_stages(attendance, daily.closings_daily(attributed)))
+    def _closings(self, facts: DataFrame) -> DataFrame:
+        deals = facts.where(_IS_DEAL).select(*VISIT_KEY, "deal_id", "day", "total_price")
+        attributed = daily.attribute_deals(deals, facts.where(_IS_VISIT), self.settings)
+        return daily.closings_daily(attributed)
 
 
-class SdrCohorts(UpdatingJob):
+class SdrCohorts(StoredJob):
     """Keeps each SDR's monthly lead outcomes from the feed of deal changes.
 
     It starts from the fixed ``deals`` and remembers what each deal adds to which cohort. A newer
@@ -96,11 +104,12 @@ class SdrCohorts(UpdatingJob):
         return self.arriving.deal_updates
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        held = store.read(self._contributions)
+        held = store.read(self._contributions, KeySet(batch.select(*DEAL_KEY)))
         movements = checkpointed(self._movements(held, latest_updates(batch)))
-        deltas = _totals(movements.where("name IS NOT NULL"), MONTH_KEY, sign="sign")
-        before = store.read(self.result).join(deltas, MONTH_KEY, "left_semi")
-        store.merge(self.result, _totals(stack([before, deltas]), MONTH_KEY))
+        moved = movements.where("name IS NOT NULL")
+        before = store.read(self.result, KeySet(moved.select(*MONTH_KEY)))
+        cohorts = _totals(stack([before, moved]), MONTH_KEY, sign="coalesce(sign, 1)")
+        store.merge(self.result, cohorts)
         store.merge(self._contributions, movements.where("sign > 0").selectExpr(*held.columns))
 
     def read(self) -> DataFrame:
@@ -117,7 +126,7 @@ class SdrCohorts(UpdatingJob):
         latest = latest.selectExpr("*", f"{VERSION} AS version")
         counted = self._counted(latest.where("NOT deleted"), "version")
         new = stack([counted, latest.select(*DEAL_KEY, "version")]).selectExpr("*", "1 AS sign")
-        old = held.join(latest, DEAL_KEY, "left_semi").selectExpr("*", "-1 AS sign")
+        old = held.selectExpr("*", "-1 AS sign")
         winner = "max(struct(version, -sign AS is_old)) OVER (PARTITION BY tenant, deal_id)"
         return stack([old, new]).selectExpr("*", f"{winner} AS winner").where("winner.is_old < 0")
 

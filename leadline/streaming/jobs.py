@@ -1,6 +1,7 @@
-"""Streaming jobs whose state Spark keeps: aggregations, de-duplication and a two-stream join."""
+"""Streaming jobs whose state Spark keeps: aggregations and a join of two streams."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from leadline.ads.catalog import listed_spend
 from leadline.ads.series import DAY_KEY, media_daily
@@ -8,26 +9,33 @@ from leadline.coverage.rates import COVERAGE_PCT, below_alert, daily_counts
 from leadline.coverage.regression import regression_alerts
 from leadline.crm import ORDER_KEY, valid_orders, visit_attended
 from leadline.functions.sql import exprs, fan_out, money
-from leadline.operators.rows import stack
 from leadline.sources.schemas import AD_SPEND, APPOINTMENTS, DEALS, SALES_ORDERS
 from leadline.storage.store import Store, Table
-from leadline.streaming.runtime import AppendingJob, UpdatingJob
+from leadline.streaming.runtime import StoredJob, StreamJob
 from leadline.team.monthly import MONTH_KEY, seller_orders
 
+# All rows of a batch share one current timestamp, also when the batch is run again, so a group is
+# new if all its rows have the same one. Unlike dropDuplicates, an aggregation combines copies
+# before the shuffle, so a flood of them does not land on one task.
+_BATCH_TIME = "current_timestamp() AS batch_time"
+_FIRST_SEEN = "min(batch_time) = max(batch_time) AS first_seen"
 
-class DealLanding(AppendingJob):
+
+class DealLanding(StoredJob):
     """Lands each distinct deal row once, however late a repeat of it comes."""
 
     streamed = (DEALS,)
+    result = Table("landed_deals", schema=DEALS.ddl)
 
-    def rows(self) -> DataFrame:
-        # A row can pass a kilobyte, so the state holds only a digest of each.
-        exact = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-        digest = f"unhex(sha2(to_json(struct(*), {exact}), 256)) AS digest"
-        return self.arriving.deals.selectExpr("*", digest).dropDuplicates(["digest"]).drop("digest")
+    def changes(self) -> DataFrame:
+        rows = self.arriving.deals.selectExpr("*", _BATCH_TIME)
+        return rows.groupBy(*DEALS.columns).agg(*exprs(_FIRST_SEEN))
 
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        store.append(self.result, batch.where("first_seen").drop("first_seen"))
 
-class VisitConversions(AppendingJob):
+
+class VisitConversions(StreamJob):
     """Emits each pair of an attended quote visit and its valid order once both have arrived.
 
     Visits are salted and orders sent to every salt, so that the visits of a catch-all order are
@@ -35,21 +43,28 @@ class VisitConversions(AppendingJob):
     """
 
     streamed = (APPOINTMENTS, SALES_ORDERS)
-    salts = 4
+    salts = 8
+
+    def writer(self) -> DataStreamWriter:
+        return self._pairs().writeStream.format("parquet").option("path", f"{self.folder}/result")
 
-    def rows(self) -> DataFrame:
-        salt = f"pmod(hash(customer_id, start_date, employee_name), {self.salts}) AS salt"
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._pairs().schema).parquet(f"{self.folder}/result")
+
+    def _pairs(self) -> DataFrame:
+        salt = f"pmod(hash(spark_partition_id(), customer_id, start_date), {self.salts}) AS salt"
+        each_salt = f"explode(sequence(0, {self.salts - 1})) AS salt"
         visits = self.arriving.appointments.where(
             f"service_budget AND {visit_attended(self.settings)}"
             " AND employee_name IS NOT NULL AND order_id IS NOT NULL"
         ).selectExpr(*ORDER_KEY, "employee_name", "start_date", salt)
         orders = valid_orders(self.arriving.sales_orders, self.settings).selectExpr(
-            *ORDER_KEY, "created_at", "total_price", f"explode(sequence(0, {self.salts - 1})) salt"
+            *ORDER_KEY, "created_at", "total_price", each_salt
         )
         return visits.join(orders, [*ORDER_KEY, "salt"]).drop("salt")
 
 
-class CoverageDaily(UpdatingJob):
+class CoverageDaily(StoredJob):
     """Keeps each day's tracking coverage, and whether it is under the alert line."""
 
     streamed = (DEALS,)
@@ -66,7 +81,7 @@ class CoverageDaily(UpdatingJob):
         )
 
 
-class CoverageAlerts(UpdatingJob):
+class CoverageAlerts(StoredJob):
     """Keeps the week-on-week regression alerts that hold, withdrawing any that late leads disprove.
 
     The state has one row per tenant and day, so the alerts are derived from all of it each time.
@@ -86,7 +101,7 @@ class CoverageAlerts(UpdatingJob):
         store.replace(self.result, regression_alerts(batch, self.settings))
 
 
-class AdSpendDaily(UpdatingJob):
+class AdSpendDaily(StoredJob):
     """Keeps each ad's daily spend and conversations as spend rows and late credits arrive."""
 
     streamed = (AD_SPEND,)
@@ -101,11 +116,11 @@ class AdSpendDaily(UpdatingJob):
         return media_daily(listed_spend(self.arriving.ad_spend, self.fixed.ad_accounts))
 
 
-class SellerMonthly(UpdatingJob):
+class SellerMonthly(StoredJob):
     """Keeps each seller's monthly orders, revenue and customers.
 
-    A stream cannot count distinct values, so each order and customer is let through only the
-    first time that a seller's month sees it, and those first sightings are counted.
+    A stream cannot count distinct values. So the state has an entry for each order and customer
+    of a seller's month, and one for its revenue; new entries are added to the stored counts.
     """
 
     streamed = (SALES_ORDERS,)
@@ -117,17 +132,30 @@ class SellerMonthly(UpdatingJob):
     )
 
     def changes(self) -> DataFrame:
-        orders = seller_orders(self.arriving.sales_orders, self.settings)
-        ids = [{"sale": "order_id", "customer": "NULL"}, {"sale": "NULL", "customer": "customer_id"}]
-        first_sightings = orders.selectExpr(*MONTH_KEY, fan_out(ids)).dropDuplicates()
+        entries = [
+            {"sale": "order_id", "customer": "NULL", "amount": "NULL"},
+            {"sale": "NULL", "customer": "customer_id", "amount": "NULL"},
+            {"sale": "NULL", "customer": "NULL", "amount": "total_price"},
+        ]
         return (
-            stack([first_sightings, orders.selectExpr(*MONTH_KEY, "total_price")])
-            .groupBy(*MONTH_KEY)
-            .agg(
-                *exprs(
-                    "count(sale) AS sales",
-                    f"{money('sum(total_price)')} AS revenue",
-                    "count(customer) AS customers",
-                )
+            seller_orders(self.arriving.sales_orders, self.settings)
+            .selectExpr(*MONTH_KEY, _BATCH_TIME, fan_out(entries))
+            .groupBy(*MONTH_KEY, "sale", "customer")
+            .agg(*exprs("sum(amount) AS amount", _FIRST_SEEN))
+        )
+
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        gains = batch.groupBy(*MONTH_KEY).agg(
+            *exprs(
+                "count(sale) FILTER (WHERE first_seen) AS new_sales",
+                "count(customer) FILTER (WHERE first_seen) AS new_customers",
+                "sum(amount) AS amount",
             )
         )
+        totals = gains.join(self.result_in(store), MONTH_KEY, "left").selectExpr(
+            *MONTH_KEY,
+            "coalesce(sales, 0) + new_sales AS sales",
+            f"{money('amount')} AS revenue",
+            "coalesce(customers, 0) + new_customers AS customers",
+        )
+        store.merge(self.result, totals)

@@ -27,7 +27,7 @@ def stream_coverage_daily(
 def stream_coverage_alerts(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Coverage regression alerts, raised as leads arrive and withdrawn if late ones disprove them."""
+    """Regression alerts, raised as leads arrive and withdrawn if late ones disprove them."""
     return replay(jobs.CoverageAlerts, spark, source, settings, output)
 
 
@@ -41,7 +41,7 @@ def stream_ad_spend_daily(
 def stream_seller_monthly(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Each seller's monthly orders, revenue and distinct customers, kept current as orders arrive."""
+    """Each seller's monthly orders, revenue and customers, kept current as orders arrive."""
     return replay(jobs.SellerMonthly, spark, source, settings, output)
 
 

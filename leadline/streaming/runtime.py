@@ -82,22 +82,8 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
 
-class AppendingJob(StreamJob):
-    """A job whose result only grows. Spark's file sink adds each row exactly once."""
-
-    @abstractmethod
-    def rows(self) -> DataFrame:
-        """The stream of result rows."""
-
-    def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.format("parquet").option("path", f"{self.folder}/result")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.rows().schema).parquet(f"{self.folder}/result")
-
-
-class UpdatingJob(StreamJob):
-    """A job that revises its result.
+class StoredJob(StreamJob):
+    """A job that keeps its result in a store.
 
     A batch's changes are committed together with its number, so a batch that Spark delivers again
     after a stop is recognised and not applied twice.
@@ -118,10 +104,13 @@ class UpdatingJob(StreamJob):
         return self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
 
     def read(self) -> DataFrame:
-        store = self.store()
+        return self.result_in(self.store())
+
+    def result_in(self, store: Store) -> DataFrame:
+        """The result in a version of the store; empty before the first batch."""
         if store.has(self.result):
             return store.read(self.result)
-        return self.spark.createDataFrame([], self.result.schema)
+        return self.spark.createDataFrame([], self.result.schema).limit(0)
 
     def store(self) -> Store:
         """The newest version of the job's stored tables."""

@@ -1,6 +1,6 @@
 """The three roles, and the people who did enough in each to be reported on."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,12 +52,13 @@ def qualified_staff(records: DataFrame, role: Role, settings: Settings) -> DataF
     A person is a name without the white space around it. Spellings that then agree keep their
     separate records, so a person can have several for one month. ``standing`` orders the roster.
     """
-    measures: Mapping[str, str] = {
+    measures = {
         measure: measure if measure in records.columns else f"CAST(NULL AS {kind})"
         for measure, kind in MEASURE_TYPES.items()
     }
+    person = ["tenant", f"{literal(role.name)} AS role", f"{strip('name')} AS name"]
     return (
-        records.groupBy(*exprs("tenant", f"{literal(role.name)} AS role", f"{strip('name')} AS name"))
+        records.groupBy(*exprs(*person))
         .agg(
             *exprs(
                 f"sum({role.admitted_by}) >= {literal(role.floor(settings.team))} AS qualifies",

@@ -2,7 +2,8 @@
 -- uses: team_records
 WITH places AS (
     SELECT tenant, role, month, name,
-        sum(CASE role WHEN 'seller' THEN revenue WHEN 'sdr' THEN booked ELSE converted END) AS score,
+        sum(CASE role WHEN 'seller' THEN revenue WHEN 'sdr' THEN booked ELSE converted END)
+            AS score,
         row_number() OVER (PARTITION BY tenant, role, month ORDER BY score DESC, position) AS place
     FROM team_records
     GROUP BY tenant, role, month, name, position

@@ -10,7 +10,7 @@ from tests.rows import account, day, deal, order, spend, update, visit
 
 # The first value of each list is the hot one.
 TENANTS = ["main", "", "007", "a/b=c %20*"]
-NAMES = ["Ana", "Ana ", "\tAna ", "ANA", "", " ", "Émile", "Zoe", "𝒜da", "Ａda", None]
+NAMES = ["Ana", "Ana ", "\tAna\u00a0", "ANA", "", " ", "Émile", "Zoe", "𝒜da", "Ａda", None]
 HOUSE_NAMES = ["ADMINISTRADOR", "Clara\nMonica", "Renegociação"]
 AD_IDS = ["120000000000000001", "9", "10", "", "null", " 9", None, *(f"ad{n}" for n in range(9))]
 CLICK_IDS = [None, None, "", "null", 'a,"b"\r\nc\\', " x\r", "\\N", '""', "${x}"]
@@ -31,7 +31,7 @@ AD_NAMES = [
     "v5[116][2025].mp4 Cópia",
     "[2026][07] promo",
     "[٤٢] clip",
-    " promo.JPEG CÓPIA 2\nrest",
+    "\u00a0promo.JPEG CÓPIA 2\nrest",
     "promo.m.mp4p4",
     "microscopia",
     "🦷" * 39 + " tail",

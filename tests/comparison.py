@@ -41,7 +41,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same_value(found: object, wanted: object) -> bool:

@@ -88,8 +88,12 @@ def spend(source_id="a", on="07-01", amount=100, chats=None, **other):
 
 
 def account(account_id="1", calibrated=True, tenant=TENANT):
-    name = f"Conta {account_id}"
-    return {"account_id": account_id, "tenant": tenant, "account_name": name, "calibrated": calibrated}
+    return {
+        "account_id": account_id,
+        "tenant": tenant,
+        "account_name": f"Conta {account_id}",
+        "calibrated": calibrated,
+    }
 
 
 def write_table(path: Path, schema: SourceSchema, rows: Iterable[dict]) -> None:

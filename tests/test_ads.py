@@ -71,7 +71,7 @@ def test_creative_keys_and_funnel_types(spark, source):
         (None, "(sem nome)", None, "outros"),
         ("x" * 39 + " y", "x" * 39 + " ", "whatsapp", "mensagem"),
     ]
-    rows = [spend(str(n), ad_name=case[0], ad_campaign_name=case[2]) for n, case in enumerate(cases)]
+    rows = [spend(str(n), ad_name=c[0], ad_campaign_name=c[2]) for n, c in enumerate(cases)]
     labels = queries.ad_labels(spark, source(ad_spend=rows, ad_accounts=ACCOUNTS))
     assert [row[2:] for row in values(labels)] == [case[1::2] for case in cases]
 
@@ -168,7 +168,11 @@ def test_advancing_the_series_expires_moves_and_wakes(spark, source, output):
         spark,
         source(
             ad_accounts=ACCOUNTS,
-            ad_spend=[spend("old", "03-10"), spend("dormant", "06-01", 0, chats=2), spend("left", None)],
+            ad_spend=[
+                spend("old", "03-10"),
+                spend("dormant", "06-01", 0, chats=2),
+                spend("left", None),
+            ],
             deals=[deal(1, "06-02", source_id="left")],
             deal_updates=[update(1, deal(1, "07-20", source_id="dormant"))],
         ),
@@ -188,7 +192,8 @@ def test_advancing_the_series_expires_moves_and_wakes(spark, source, output):
 
 
 def test_families_across_many_partitions(uncoalesced, source):
-    renames = [spend(f"ad{n:02d}", ad_name=f"[{(n + step) * 37 % 41 + 10}]") for n in range(39) for step in (0, 1)]
+    names = [f"[{n * 37 % 41 + 10}]" for n in range(40)]
+    renames = [spend(f"ad{n:02d}", ad_name=name) for n in range(39) for name in names[n : n + 2]]
     tables = source(ad_spend=[*renames, spend("x", ad_name="Cópia"), spend("y", ad_name=None)])
     families = queries.creative_families(uncoalesced, tables)
     assert set(values(families, "family_id", "family_ads")) == {("ad00", 39), ("x", 1), ("y", 1)}

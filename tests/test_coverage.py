@@ -37,9 +37,13 @@ def test_the_origins_points_add_up_to_the_drop(spark, source):
 
 
 def test_a_day_without_leads_or_on_the_line_ends_a_run(spark, source):
-    deals = [*leads("07-01", 1, 9), *leads("07-02", 6, 4), *leads("07-04", 0, 1), *leads("07-05", 7, 3)]
+    deals = [*leads("07-01", 1, 9), *leads("07-02", 6, 4)]
+    deals += [*leads("07-04", 0, 1), *leads("07-05", 7, 3)]
     runs = queries.coverage_alert_runs(spark, source(deals=deals))
-    assert values(runs, "first_day", "days", "shortfall") == [(day("07-01"), 2, 10), (day("07-04"), 1, 1)]
+    assert values(runs, "first_day", "days", "shortfall") == [
+        (day("07-01"), 2, 10),
+        (day("07-04"), 1, 1),
+    ]
 
 
 def test_the_last_week_counts_rows_and_skips_the_newest(spark):

@@ -74,8 +74,9 @@ def test_mentions(spark, text, patterns, expected):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
-    texts = [" \tAna  Lu  \n", " \n", "​Ana"]
-    assert evaluate(spark, *(strip(literal(text)) for text in texts)) == ["Ana  Lu", "", "​Ana"]
+    texts = ["\u00a0\tAna  Lu \u2003\n", " \n", "\u200bAna"]
+    stripped = evaluate(spark, *(strip(literal(text)) for text in texts))
+    assert stripped == ["Ana  Lu", "", "\u200bAna"]
 
 
 def test_log_gamma(spark):

@@ -43,7 +43,8 @@ def test_a_deal_with_two_visits_is_overstated_by_its_price(spark, source):
 
 
 def test_products_and_the_run_date_are_settings(spark, source):
-    rules = FunnelRules(lookback_days=1, products=(("Braces", ("brace",)),), evaluations=("consult",))
+    products = (("Braces", ("brace",)),)
+    rules = FunnelRules(lookback_days=1, products=products, evaluations=("consult",))
     visits = [visit(1, start, "Consultation: BRACES") for start in ("02-01", "02-02", "02-04")]
     settings = replace(MAIN, as_of=day("02-03"), funnel=rules)
     pivot = queries.revenue_pivot(spark, source(appointments=visits), settings)
@@ -72,7 +73,10 @@ def test_a_product_rollup_keeps_whole_day_totals(spark, source):
 
 
 def test_a_period_outside_the_data_collapses_to_its_nearest_day(spark, source):
-    periods = {"later": Period(day("07-10"), day("07-20")), "inside": Period(day("07-01"), day("07-02"))}
+    periods = {
+        "later": Period(day("07-10"), day("07-20")),
+        "inside": Period(day("07-01"), day("07-02")),
+    }
     tables = source(appointments=VISITS, deals=DEALS)
     assert values(queries.funnel_clamped_periods(spark, tables, MAIN, periods).drop("tenant")) == [
         ("inside", day("07-01"), day("07-02"), False, 2, 0),

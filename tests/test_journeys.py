@@ -58,8 +58,8 @@ def test_removal_effects_equal_one_solved_chain_per_origin(request, uncoalesced,
 def test_chains_too_large_for_one_task_give_the_same_effects(spark, source):
     paths = {1: "aab", 2: "ba", 3: "c", 4: "ca", 5: "b", 6: "a"}
     rows = [
-        deal(step, customer_id=customer, deal_origin_name=origin, sold="07-02" if customer % 2 else None)
-        for customer, path in paths.items()
+        deal(step, customer_id=who, deal_origin_name=origin, sold="07-02" if who % 2 else None)
+        for who, path in paths.items()
         for step, origin in enumerate(path)
     ]
     deals = Tables.open(spark, source(deals=[*rows, deal(tenant="small", sold="07-02")])).deals
@@ -96,7 +96,8 @@ def test_an_order_goes_to_the_latest_earlier_lead_with_an_ad(spark, source):
 
 def test_estimated_percentiles_hold_a_place_near_the_true_one(spark, sample):
     sales = defaultdict(list)
-    for row in Tables.open(spark, sample).deals.dropna(subset=["created_at", "converted_at"]).collect():
+    deals = Tables.open(spark, sample).deals
+    for row in deals.dropna(subset=["created_at", "converted_at"]).collect():
         if row.converted_at >= row.created_at and (row.total_price or 0) > 0:
             hours = (row.converted_at - row.created_at) // timedelta(hours=1)
             sales[row.tenant, row.source_id].append({"hours": hours, "price": row.total_price})

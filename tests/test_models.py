@@ -11,7 +11,7 @@ from leadline.models import queries, recovery, sdr_skill
 from leadline.sources.schemas import DEALS
 from leadline.team.monthly import sdr_leads
 from tests.comparison import assert_same_rows
-from tests.rows import account, day, deal, spend, values, visit
+from tests.rows import account, deal, spend, values, visit
 
 SETTINGS = Settings()
 ACCOUNTS = [account("1"), account("2", calibrated=False), account("3", calibrated=False)]
@@ -35,7 +35,8 @@ def test_a_scored_leads_own_outcome_changes_no_probability(spark, source):
 
     def probabilities(**outcome):
         scored = [deal(100, "06-02", source_id="1", **outcome), deal(101, "06-02", tenant="unseen")]
-        return values(queries.lead_attendance_model(spark, source(deals=past + scored)), "probability")
+        leads = queries.lead_attendance_model(spark, source(deals=past + scored))
+        return values(leads, "probability")
 
     plain = probabilities()
     assert all(0 < probability < 1 for probability in plain)
@@ -172,7 +173,7 @@ def test_recovery_restores_the_lead_counts_of_ads_whose_ids_were_hidden(spark, s
         "string(NULL) AS click_id",
     )
     data = AdData(Tables(lambda schema: masked if schema is DEALS else tables[schema]), SETTINGS)
-    truth = {(row.tenant, row.deal_id): row.source_id for row in tables.deals.where(hidden).collect()}
+    truth = {(row.tenant, row.deal_id): row.source_id for row in tables.deals.collect()}
     assigned = recovery.recover_leads(data).where("source_id IS NOT NULL").collect()
     found = Counter((lead.tenant, lead.source_id) for lead in assigned)
     true = Counter((lead.tenant, truth[lead.tenant, lead.deal_id]) for lead in assigned)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline.operators.components import connected_components
-from leadline.operators.joins import broadcast_if_small, lookup, with_group_totals
+from leadline.operators.joins import KeySet, broadcast_if_small, lookup, with_group_totals
 from leadline.operators.ordering import as_of_join, carry_forward, number_rows, running_share
 from leadline.operators.rows import repeat_rows
 from tests.comparison import assert_same_rows
@@ -33,7 +33,8 @@ def largest_task_share(rows):
 def test_lookup_equals_a_plain_join(uncoalesced, skewed, how):
     facts = skewed.selectExpr("if(amount < 5, NULL, key) AS key", "amount")
     table = uncoalesced.range(1000).selectExpr("nullif(id div 2, 7) AS key", "id AS found")
-    assert_same_rows(lookup(facts, table, ["key"], how).collect(), facts.join(table, "key", how).collect())
+    expected = facts.join(table, "key", how).collect()
+    assert_same_rows(lookup(facts, table, ["key"], how).collect(), expected)
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -51,7 +52,8 @@ def test_lookup_refuses_joins_that_keep_table_rows(skewed):
 
 def test_group_totals_equal_a_window_and_are_spread(skewed):
     found = with_group_totals(skewed, ["key"], "id", "sum(amount) AS total")
-    assert values(found, "id", "total") == values(skewed, "id", "sum(amount) OVER (PARTITION BY key)")
+    expected = values(skewed, "id", "sum(amount) OVER (PARTITION BY key)")
+    assert values(found, "id", "total") == expected
     assert largest_task_share(found) < 0.2
 
 
@@ -62,6 +64,13 @@ def test_only_a_small_table_is_broadcast(uncoalesced, skewed, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) is broadcast
 
 
+@pytest.mark.parametrize("row_limit", [2, 3])
+def test_a_key_set_picks_the_same_rows_on_either_side_of_its_limit(uncoalesced, skewed, row_limit):
+    keys = KeySet(uncoalesced.range(9).selectExpr("id % 3 AS key"), row_limit)
+    assert values(keys.keep(skewed), "id") == values(skewed.where("key < 3"), "id")
+    assert values(keys.drop(skewed), "id") == values(skewed.where("key >= 3"), "id")
+
+
 def test_numbering_equals_a_window_and_is_spread(skewed):
     found = number_rows(skewed, ["key"], [F.desc("amount"), "id"], greatest="amount")
     assert values(found, "id", "position", "greatest") == values(

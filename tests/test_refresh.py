@@ -4,8 +4,8 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from leadline import Settings, catalog
 from leadline.ads.reports import AD_DATASET, SNAPSHOT
@@ -15,7 +15,7 @@ from leadline.plans import queries
 from leadline.plans.dashboards import Dashboards
 from leadline.plans.refresh import refresh_commercial, refresh_scoreboard
 from leadline.sources.schemas import SchemaError
-from leadline.storage.reports import as_text, publish, read_report, read_report_file, report
+from leadline.storage.reports import publish, read_lines, read_report, read_report_file, report
 from leadline.storage.store import Store
 from leadline.team.report import TEAM_REPORT
 from tests.comparison import assert_matches_sql
@@ -25,8 +25,8 @@ JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
 def documents(spark, output, table, tenant=TENANT):
-    lines = read_report(spark, output, as_text(table), [tenant])
-    return [json.loads(line) for line in values(lines, "value")]
+    lines = values(read_lines(Store(spark, output), table))
+    return [json.loads(line) for line, owner in lines if owner == tenant]
 
 
 def test_commercial_documents(spark, source, output):
@@ -112,6 +112,11 @@ def test_one_failing_report_keeps_all_previous_ones_and_a_rerun_recovers(spark,
     assert published() == [[1], [2]]
 
 
+def test_empty_tables_are_published_once(spark, source, output):
+    runs = [refresh_commercial(spark, source(), output, Settings()) for _ in range(2)]
+    assert runs == [True, False]
+
+
 def test_a_run_for_some_tenants_leaves_the_others(spark, source, output):
     def leads_per_tenant():
         rows = coverage_rows(read_report(spark, output, COVERAGE_REPORT))
@@ -119,7 +124,8 @@ def test_a_run_for_some_tenants_leaves_the_others(spark, source, output):
 
     once = [deal(tenant=tenant) for tenant in "abc"]
     queries.coverage_refresh(spark, source(deals=once), output=output)
-    queries.coverage_refresh(spark, source(deals=once[:2] * 2), Settings(tenants=("a", "c")), output)
+    some = Settings(tenants=("a", "c"))
+    queries.coverage_refresh(spark, source(deals=once[:2] * 2), some, output)
     assert leads_per_tenant() == [("a", 2), ("b", 1)]
     queries.coverage_refresh(spark, source(deals=once[2:]), output=output)
     assert leads_per_tenant() == [("c", 1)]
@@ -134,15 +140,16 @@ def test_a_missing_column_fails_before_anything_is_written(spark, source, output
     assert not Path(output).exists()
 
 
-def test_a_missing_or_damaged_report_is_an_error_and_a_refresh_repairs_it(spark, source, output):
+# A truncated document and one of another kind, made up for the test.
+@pytest.mark.parametrize("damage", ['{"rows": [{"data": ', '{"error": "not found"}'])
+def test_a_missing_or_damaged_report_fails_until_it_is_refreshed(spark, source, output, damage):
     dashboards = Dashboards(spark, output)
     with pytest.raises(FileNotFoundError):
         dashboards.funnel()
     tables = source(appointments=[visit()])
     queries.funnel_refresh(spark, tables, output=output)
     [folder] = Path(output).glob("funnel/*/tenant=*")
-    # A truncated document, made up for the test.
-    (folder / "damaged.json").write_text('{"rows": [{"data": ')
+    (folder / "damaged.json").write_text(damage)
     with pytest.raises(JOB_FAILURE):
         dashboards.funnel().collect()
     queries.funnel_refresh(spark, tables, output=output)
@@ -150,7 +157,8 @@ def test_a_missing_or_damaged_report_is_an_error_and_a_refresh_repairs_it(spark,
 
 
 def test_the_board_takes_its_run_date_from_the_dataset(spark, source, output):
-    tables = source(ad_accounts=[account()], ad_spend=[spend(on="05-01"), spend(on="05-19", amount=7)])
+    rows = [spend(on="05-01"), spend(on="05-19", amount=7)]
+    tables = source(ad_accounts=[account()], ad_spend=rows)
     queries.ad_dataset_refresh(spark, tables, Settings(as_of=day("05-20")), output)
     board = Dashboards(spark, output, Settings(as_of=day("07-21"))).scoreboard()
     assert values(board, "spend", "recent_spend", "age_days") == [(100, 7, 19)]
@@ -172,7 +180,7 @@ def test_an_archived_document_can_be_read(spark, tmp_path):
         ("scoreboard_refresh", SNAPSHOT),
     ],
 )
-def test_paging_splits_documents_without_changing_results(uncoalesced, awkward, output, name, table):
+def test_paging_splits_documents_but_not_results(uncoalesced, awkward, output, name, table):
     result = catalog.named_queries()[name](uncoalesced, awkward, Settings(page_size=2), output)
     assert_matches_sql(result, catalog.definition(name), awkward)
     assert len(documents(uncoalesced, output, table)) > 1

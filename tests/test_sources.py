@@ -64,9 +64,10 @@ def test_a_quarantined_row_lists_every_rule_that_it_breaks(spark, source, output
 @pytest.mark.parametrize("file_format", extracts.FORMATS)
 def test_extracts_keep_every_value(spark, source, output, file_format):
     # Mangled texts, made up for the test.
-    texts = [None, "", " ", "null", "\\N", '"', '""', "a,b", "\r\n", "\n\r", "\r", "\\", '\\"', "#x"]
-    texts += [" é\t", "🦷", "\x00", "﻿", "007", "1e5", "x" * 5000]
-    rows = [deal(n, "03-08 02:30:00.000001", click_id=t, deal_origin_name=t) for n, t in enumerate(texts)]
+    texts = [None, "", " ", "null", "\\N", '"', '""', "a,b", "#x"]
+    texts += ["\r\n", "\n\r", "\r", "\\", '\\"']
+    texts += [" é\t", "🦷", "\x00", "\ufeff", "007", "1e5", "x" * 5000]
+    rows = [deal(1, "03-08 02:30:00.000001", click_id=t, deal_origin_name=t) for t in texts]
     rows.append(deal(2**63 - 1, None, price=Decimal("-9999999999999999.99")))
     deals = Tables.open(spark, source(deals=rows)).deals
     extracts.write_extract(deals, output, file_format)
@@ -96,7 +97,12 @@ def test_update_batches_may_repeat_and_come_in_any_order(spark, source, output):
     tables = Tables.open(
         spark,
         source(
-            deals=[deal(1, price=1), deal(2, price=2), deal(3, price=9), deal(3, sold="07-02", price=3)],
+            deals=[
+                deal(1, price=1),
+                deal(2, price=2),
+                deal(3, price=9),
+                deal(3, sold="07-02", price=3),
+            ],
             deal_updates=[
                 update(1, deal(1, price=10), "07-27", deleted=True),
                 update(2, deal(1, price=11), "07-26"),
@@ -116,12 +122,15 @@ def test_update_batches_may_repeat_and_come_in_any_order(spark, source, output):
 
 
 def test_warehouse_extract_by_tenant_and_period(spark, source, output):
-    times = ["06-30 23:59:59.999999", "07-01", "07-04 12:00", "07-10 23:59:59.999999", "07-11", None]
+    times = ["06-30 23:59:59.999999", "07-01", "07-04 12:00", "07-10 23:59:59.999999"]
+    times += ["07-11", None]
     tenants = ["it's ours", "other"]
     given = Tables.open(
         spark,
         source(
-            deals=[deal(1, at, tenant=t, source_id="", price="0.10") for at in times for t in tenants],
+            deals=[
+                deal(1, at, tenant=t, source_id="", price="0.10") for at in times for t in tenants
+            ],
             appointments=[visit(1, at, tenant=t) for at in times for t in tenants],
             sales_orders=[order(1, at, tenant=t) for at in times for t in tenants],
             ad_spend=[spend("a", at, tenant=t) for at in times for t in tenants],
@@ -137,7 +146,8 @@ def test_warehouse_extract_by_tenant_and_period(spark, source, output):
         writer.jdbc(url, connection.table_name(schema))
 
     period = Period(day("07-01"), day("07-10"))
-    warehouse.extract(spark, connection.tables(spark, period, Settings(tenants=(tenants[0],))), output)
+    pulled = connection.tables(spark, period, Settings(tenants=(tenants[0],)))
+    warehouse.extract(spark, pulled, output)
     for schema in FACT_TABLES:
         ours = [row for row in given[schema].collect() if row.tenant == tenants[0]]
         assert_same_rows(Tables.open(spark, output)[schema].collect(), [*ours[1:4], ours[5]])
@@ -147,5 +157,8 @@ def test_connection_settings_are_required_and_not_shown():
     with pytest.raises(ValueError, match="LEADLINE_WAREHOUSE_URL"):
         warehouse.Warehouse.from_environment({})
     # Credentials made up for the test.
-    environment = {"LEADLINE_WAREHOUSE_URL": "jdbc:x?p=made-up", "LEADLINE_WAREHOUSE_PASSWORD": "made-up"}
+    environment = {
+        "LEADLINE_WAREHOUSE_URL": "jdbc:x?p=made-up",
+        "LEADLINE_WAREHOUSE_PASSWORD": "made-up",
+    }
     assert "made-up" not in repr(warehouse.Warehouse.from_environment(environment))

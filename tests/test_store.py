@@ -80,7 +80,7 @@ def test_replacing_partitions_leaves_the_others_whatever_they_are_called(spark,
 
 @pytest.mark.parametrize("bystanders", [0, 20_000])
 def test_merges_survive_compaction(spark, output, frame, monkeypatch, bystanders):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     padding = spark.range(bystanders).selectExpr("sha2(string(id), 256) AS tenant", "0 AS amount")
     store = Store(spark, output)
     store.merge(KEYED, frame(("p", 1), ("p", 2), ("q", 1), ("r", 1)).union(padding).coalesce(1))
@@ -95,3 +95,21 @@ def test_merges_survive_compaction(spark, output, frame, monkeypatch, bystanders
     assert values(merged.where("amount > 0")) == [*expected[:3], ("s", 6)]
     assert merged.count() == 4 + bystanders
     assert (store.paths(KEYED) == base) is (bystanders > 0)
+
+
+def test_additions_are_compacted_without_losing_or_doubling_rows(spark, output, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
+    store = Store(spark, output)
+    for amount in range(6):
+        assert values(store.append(PLAIN, frame(("a", amount))), "amount") == [amount]
+    assert len(store.paths(PLAIN)) <= 3
+    assert values(store.read(PLAIN), "amount") == list(range(6))
+
+
+def test_a_store_kept_for_all_tenants_refuses_a_run_for_some(spark, output):
+    store = Store(spark, output)
+    store.pin_tenants(None)
+    store.commit()
+    Store(spark, output).pin_tenants(None)
+    with pytest.raises(ValueError, match="kept for all tenants"):
+        Store(spark, output).pin_tenants(["a"])

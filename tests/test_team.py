@@ -9,7 +9,7 @@ from tests.rows import day, deal, order, values, visit
 def test_spellings_of_a_name_reach_the_floor_together(spark, source):
     orders = [
         order(1, "06-01", 30_000, "Ana"),
-        order(2, "06-02", 20_000, "Ana "),
+        order(2, "06-02", 20_000, "Ana\u00a0"),
         order(3, "06-03", "49999.99", "Bia"),
     ]
     board = queries.seller_leaderboard(spark, source(sales_orders=orders))
@@ -29,7 +29,8 @@ def test_void_orders_and_house_accounts_are_no_sales(spark, source):
 
 
 def test_a_period_counts_whole_months_and_their_customers_add_up(spark, source):
-    orders = [order(n, on, 30_000, customer_id=1) for n, on in enumerate(["05-31", "06-01", "07-20"])]
+    days = ["05-31", "06-01", "07-20"]
+    orders = [order(n, on, 30_000, customer_id=1) for n, on in enumerate(days)]
     period = Period(day("06-30"), day("07-01"))
     board = queries.seller_leaderboard(spark, source(sales_orders=orders), period=period)
     assert values(board, "sales", "customer_months") == [(2, 2)]
@@ -45,7 +46,8 @@ def test_a_refund_lowers_an_evaluators_revenue_but_is_no_conversion(spark, sourc
 
 
 def test_a_tie_in_bookings_goes_to_the_sdr_with_more_leads(spark, source):
-    deals = [deal(employee_name=name) for name in ["Ana"] * 5 + ["Bia"] * 6 + ["Caio"] * 5 + ["Davi"]]
+    leads = {"Ana": 5, "Bia": 6, "Caio": 5, "Davi": 1}
+    deals = [deal(employee_name=name) for name, count in leads.items() for _ in range(count)]
     board = queries.sdr_leaderboard(spark, source(deals=deals))
     assert values(board, "position", "name", "share_of_leader") == [
         (1, "Bia", 0.0),

@@ -12,9 +12,9 @@ ACCOUNT_KEY = ["tenant", "account_id"]
 
 
 def listed_spend(ad_spend: DataFrame, ad_accounts: DataFrame) -> DataFrame:
-    """The spend rows that name an ad and an account that is listed for their tenant."""
-    accounts = broadcast_if_small(ad_accounts.select(*ACCOUNT_KEY))
-    return ad_spend.where("source_id IS NOT NULL").join(accounts, ACCOUNT_KEY, "left_semi")
+    """The spend rows that name an ad and one of their tenant's accounts, with its description."""
+    accounts = broadcast_if_small(ad_accounts)
+    return ad_spend.where("source_id IS NOT NULL").join(accounts, ACCOUNT_KEY)
 
 
 def known_ads(listed: DataFrame) -> DataFrame:
@@ -22,14 +22,15 @@ def known_ads(listed: DataFrame) -> DataFrame:
     return listed.select(*AD_KEY).distinct()
 
 
-def ad_dimension(listed: DataFrame, ad_accounts: DataFrame) -> DataFrame:
+def ad_dimension(listed: DataFrame) -> DataFrame:
     """One row per known ad, over all history.
 
     An ad that moved between accounts is described by the one with the greatest id. Its name and
     campaign are the greatest that it had there, which does not depend on the order of the rows.
     """
+    account = ["account_id", "account_name", "calibrated"]
     # Collapsing the days first keeps the maximum of text, which sorts, off the raw rows.
-    namings = listed.groupBy(*AD_KEY, "account_id", "ad_name", "ad_campaign_name").agg(
+    namings = listed.groupBy(*AD_KEY, *account, "ad_name", "ad_campaign_name").agg(
         *exprs(
             "min(date) FILTER (WHERE total_spent > 0) AS first_day",
             "max(date) FILTER (WHERE total_spent > 0) AS last_day",
@@ -39,25 +40,14 @@ def ad_dimension(listed: DataFrame, ad_accounts: DataFrame) -> DataFrame:
     def in_last_account(value: str) -> str:
         return f"max(struct(account_id, {value} AS value)).value"
 
-    ads = namings.groupBy(*AD_KEY).agg(
+    return namings.groupBy(*AD_KEY).agg(
         *exprs(
-            "max(account_id) AS account_id",
-            f"{in_last_account('ad_name')} AS ad_name",
+            *(f"{in_last_account(column)} AS {column}" for column in (*account, "ad_name")),
             f"{in_last_account('ad_campaign_name')} AS campaign",
             f"date_from_unix_date(-{in_last_account('-unix_date(first_day)')}) AS first_spend_day",
             f"{in_last_account('last_day')} AS last_spend_day",
         )
     )
-    return ads.join(broadcast_if_small(ad_accounts), ACCOUNT_KEY).selectExpr(
-        *AD_KEY,
-        "account_id",
-        "account_name",
-        "calibrated",
-        "ad_name",
-        "campaign",
-        "first_spend_day",
-        "last_spend_day",
-    )
 
 
 def creative_key(settings: Settings) -> str:

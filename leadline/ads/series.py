@@ -98,8 +98,7 @@ class AdData:
     @cached_property
     def ads(self) -> DataFrame:
         """Every known ad with its description and labels."""
-        dimension = catalog.ad_dimension(self.listed, self.tables.ad_accounts)
-        return catalog.with_labels(dimension, self.settings)
+        return catalog.with_labels(catalog.ad_dimension(self.listed), self.settings)
 
     def checkpoint_ads(self) -> None:
         """Compute ``ads`` now, for a job that would otherwise scan all history at each use."""

@@ -1,7 +1,7 @@
 """Literals, conditionals and aggregate lists."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -21,6 +21,8 @@ def literal(value: Value) -> str:
             return f"{value!r}D"
         case Decimal():
             return f"{value}BD"
+        case datetime():
+            return f"TIMESTAMP_NTZ'{value.isoformat()}'"
         case date():
             return f"DATE'{value.isoformat()}'"
         case str():

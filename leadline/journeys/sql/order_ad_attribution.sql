@@ -2,10 +2,11 @@
 -- uses: valid_orders
 SELECT o.tenant, o.order_id, o.created_at, o.total_price, d.deal_id, d.source_id,
     (o.created_at::DATE - d.created_at::DATE)::INT AS days_since_lead
-FROM (SELECT *, row_number() OVER () AS line FROM valid_orders) o
-LEFT JOIN deals d
-    ON d.tenant = o.tenant AND d.customer_id = o.customer_id
-    AND d.created_at <= o.created_at AND d.source_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY line ORDER BY d.created_at DESC, d.deal_id DESC, d.source_id DESC
-) = 1
+FROM valid_orders o
+ASOF LEFT JOIN (
+    SELECT * FROM deals
+    WHERE source_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY tenant, customer_id, created_at ORDER BY deal_id DESC, source_id DESC
+    ) = 1
+) d ON d.tenant = o.tenant AND d.customer_id = o.customer_id AND o.created_at >= d.created_at

@@ -7,9 +7,8 @@ from leadline.crm import AD_KEY
 from leadline.functions.sql import exprs, literal, sums
 from leadline.functions.statistics import log_gamma
 from leadline.operators.joins import with_group_totals
-from leadline.operators.rows import shuffle_partitions
 from leadline.periods import Period
-from leadline.session import checkpointed
+from leadline.session import checkpointed, shuffle_width
 from leadline.settings import Settings
 
 # The strengths tried: from 1 to 1000, each about 1% above the last.
@@ -71,7 +70,7 @@ def _likeliest_strength(ads: DataFrame) -> DataFrame:
     return (
         ads.groupBy("prior_rate", "leads", "attended")
         .agg(*exprs("count(*) AS ads"))
-        .repartition(shuffle_partitions(ads), "prior_rate", "leads")
+        .repartition(shuffle_width(ads.sparkSession), "prior_rate", "leads")
         .selectExpr("*", f"explode(sequence(0, {_STRENGTH_STEPS})) AS step")
         .selectExpr("*", f"pow({_MAX_STRENGTH}, step / {_STRENGTH_STEPS}) AS strength")
         .selectExpr("strength", f"ads * ({likelihood}) AS likelihood")

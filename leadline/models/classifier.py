@@ -40,7 +40,7 @@ class Classifier:
         prior = examples.sparkSession.range(self.classes, numPartitions=1)
         prior = prior.selectExpr("double(id) AS label", "1D AS weight")
         cells = checkpointed(stack([cells, prior]))
-        distinct = " + ".join(f"approx_count_distinct({name})" for name in self._names())
+        distinct = " + ".join(f"hll_sketch_estimate(hll_sketch_agg({n}))" for n in self._names())
         total_weight, values = cells.selectExpr("sum(weight)", distinct).first()
         buckets = min(max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS), _MAX_BUCKETS)
         hasher = FeatureHasher(inputCols=self._names(), outputCol="_features", numFeatures=buckets)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from leadline.functions.sql import exprs, sums
 from leadline.functions.text import strip
 from leadline.operators.joins import with_group_totals
-from leadline.operators.rows import shuffle_partitions
-from leadline.session import checkpointed
+from leadline.session import checkpointed, shuffle_width
 from leadline.settings import Settings
 from leadline.team.monthly import sdr_leads
 
@@ -28,7 +27,7 @@ def adjusted_booking(
     """
     cells = _cells(deals, settings, cells_per_task)
     by_name, by_source = (
-        cells.repartition(shuffle_partitions(cells), *_block(side)).persist()
+        cells.repartition(shuffle_width(cells.sparkSession), *_block(side)).persist()
         for side in ("name", "source")
     )
     rate = (

@@ -22,7 +22,7 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     A larger one is returned as it is, and joins by shuffle. The check runs a job, so it is meant
     for stored or checkpointed tables.
     """
-    return F.broadcast(rows) if _has_at_most(rows, row_limit) else rows
+    return F.broadcast(rows) if rows.count() <= row_limit else rows
 
 
 class KeySet:
@@ -34,7 +34,7 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> None:
         self._keys = checkpointed(keys.distinct())
-        self._few = _has_at_most(self._keys, row_limit)
+        self._few = self._keys.count() <= row_limit
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
@@ -90,7 +90,3 @@ def with_group_totals(
         .selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     )
     return salted.join(totals, ["_salt", *keys]).drop("_salt")
-
-
-def _has_at_most(rows: DataFrame, row_limit: int) -> bool:
-    return rows.select().offset(row_limit).isEmpty()

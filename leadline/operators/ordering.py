@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
 from leadline.operators.skew import KeyHistogram
-from leadline.session import checkpointed
+from leadline.session import checkpointed, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -83,8 +83,9 @@ def carry_forward(rows: DataFrame, groups: Sequence[str], order: Order, column:
     """
     sized = KeyHistogram(rows, groups).with_shares(rows)
     small, crowded = (sized.where(size).drop("_shares") for size in ("_shares = 1", "_shares > 1"))
+    sliced = _sliced(crowded, groups, order, shuffle_width(rows.sparkSession))
     return small.withColumn("previous", _last_before(column, groups, order)).unionByName(
-        _carry_across_slices(_sliced(crowded, groups, order), groups, column)
+        _carry_across_slices(sliced, groups, column)
     )
 
 
@@ -106,13 +107,15 @@ def as_of_join(
     )
 
 
-def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def _sliced(
+    rows: DataFrame, groups: Sequence[str], order: Order, slices: int | None = None
+) -> DataFrame:
     """The sorted rows with their ``_slice`` and, consecutive within it, their ``_row``.
 
     Range bounds come from a sample, so the checkpoint is what makes every reader, and every
     retry, see the same slices.
     """
-    numbered = spread_in_order(rows, [*_hash_first(groups), *order]).selectExpr(
+    numbered = spread_in_order(rows, [*_hash_first(groups), *order], slices).selectExpr(
         "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
     )
     return checkpointed(numbered)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from leadline.functions.sql import one_of
+from leadline.session import shuffle_width
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -26,21 +27,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Replace the positive count in the column ``copies`` by that many equal rows.
 
-    A large count is cut into chunks that different tasks expand.
+    A large count is cut into chunks that different tasks expand, and equal rows stay apart.
     """
     columns = [column for column in rows.columns if column != copies]
     return (
         rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_CHUNK})) AS _done")
-        .repartition(shuffle_partitions(rows), *columns, "_done")
+        .selectExpr("*", "spark_partition_id() AS _origin")
+        .repartition(shuffle_width(rows.sparkSession), *columns, "_done", "_origin")
         .selectExpr(*columns, f"int(least({copies} - _done, {_COPIES_PER_CHUNK})) AS _chunk")
         .selectExpr(*columns, "explode(array_repeat(true, _chunk)) AS _copy")
         .drop("_copy")
     )
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input.
-
-    Adaptive execution sizes tasks by input bytes, and would merge such steps into very few.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadline.operators.rows import shuffle_partitions
+from leadline.session import shuffle_width
 
 _MIN_SHARES = 256
 _BUCKETS_PER_SHARE = 4
@@ -12,7 +12,7 @@ _BUCKETS_PER_SHARE = 4
 
 def share_count(rows: DataFrame) -> int:
     """Into how many equal shares to think of the rows as cut: a few for each shuffle partition."""
-    return max(2 * shuffle_partitions(rows), _MIN_SHARES)
+    return max(2 * shuffle_width(rows.sparkSession), _MIN_SHARES)
 
 
 class KeyHistogram:

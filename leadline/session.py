@@ -18,6 +18,7 @@ RECOMMENDED_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _checkpoint_setup = threading.Lock()
 
@@ -43,6 +44,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for steps that adaptive execution cannot size by their input bytes.
+
+    It is the session's setting. Where a single machine leaves that open, it is one per core.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen is None and _is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def for_each[T](spark: SparkSession, job: Callable[[T], object], items: Iterable[T]) -> None:
     """Run one Spark job per item at the same time; raise the first failure once all have ended."""
     with ThreadPoolExecutor() as pool:
@@ -56,7 +68,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     with _checkpoint_setup:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not root and not context.master.startswith("local"):
+            if not root and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(root or tempfile.mkdtemp(prefix="leadline-"))
         return (root or context.getCheckpointDir()).rstrip("/")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

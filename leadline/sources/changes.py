@@ -1,11 +1,12 @@
 """Applying the feed of deal changes, on the fly or to a stored table of current deals."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.crm import DEAL_KEY
-from leadline.functions.sql import exprs
+from leadline.functions.sql import array_of, exprs, literal
 from leadline.operators.joins import KeySet
 from leadline.sources.schemas import DEAL_UPDATES, DEALS
 from leadline.storage.store import Store, Table
@@ -34,6 +35,17 @@ def apply_updates(
     return view(changed).unionByName(untouched)
 
 
+def in_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
+    """The feed cut into stretches of time with about equally many changes, oldest first."""
+    fractions = array_of(step / batches for step in range(batches))
+    starts = updates.selectExpr(f"approx_percentile(updated_at, {fractions})").first()[0] or []
+    cuts = [f"updated_at < {literal(start)}" for start in sorted(set(starts))[1:]]
+    return [
+        updates.where(f"{before_end} AND NOT {before_start}")
+        for before_start, before_end in pairwise(["false", *cuts, "true"])
+    ]
+
+
 class CurrentDeals:
     """A stored table with one row per deal, kept current from batches of changes.
 

@@ -10,7 +10,7 @@ from leadline.operators.rows import stack
 from leadline.session import for_each, scratch_folder
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources import extracts, lake, validation
-from leadline.sources.changes import CurrentDeals
+from leadline.sources.changes import CurrentDeals, in_batches
 from leadline.sources.schemas import DEALS
 from leadline.sources.tables import Tables
 
@@ -60,6 +60,6 @@ def deal_upsert(
     tables = Tables.open(spark, source, settings)
     current = CurrentDeals(spark, output or scratch_folder(spark, "current-deals"))
     current.load(tables.deals)
-    for batch in range(batches):
-        current.merge(tables.deal_updates.where(f"pmod(update_id, {batches}) = {batch}"))
+    for batch in in_batches(tables.deal_updates, batches):
+        current.merge(batch)
     return current.read()

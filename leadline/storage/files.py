@@ -1,6 +1,8 @@
 """The few file operations that commits need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,14 +44,21 @@ class Folder:
 
     def create_text(self, relative: str, text: str) -> None:
         """Make a small file appear whole or not at all; fail if it exists."""
-        target, pending = self._path(relative), self._path(f"{relative}.{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(pending, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with self.creating(relative) as pending:
+            stream = self._fs.create(self._hadoop_path(pending), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def creating(self, relative: str) -> Iterator[str]:
+        """Yield a hidden path to write a file or folder to, then give it a name not yet in use."""
+        target = self._path(relative)
+        pending = self._hadoop_path(target.getParent(), f"_pending-{uuid.uuid4().hex}")
+        yield pending.toString()
         if self._fs.exists(target) or not self._fs.rename(pending, target):
-            self._fs.delete(pending, False)
+            self._fs.delete(pending, True)
             raise FileExistsError(f"could not create {self.resolve(relative)}")
 
     def new_subfolder(self, prefix: str) -> str:

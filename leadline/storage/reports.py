@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import exprs, literal
 from leadline.operators.joins import broadcast_if_small
-from leadline.operators.rows import shuffle_partitions, slice_by, stack
-from leadline.session import checkpointed, for_each
+from leadline.operators.rows import slice_by, stack
+from leadline.session import checkpointed, for_each, shuffle_width
 from leadline.storage.store import Store, Table
 
 
@@ -62,7 +62,7 @@ def read_report_file(spark: SparkSession, path: str, table: Table, tenant: str)
 
 def gather(entries: DataFrame, keys: list[str], *lists: str) -> DataFrame:
     """Gather entries into one row per document, with documents spread over the writing tasks."""
-    spread = entries.repartition(shuffle_partitions(entries), *keys)
+    spread = entries.repartition(shuffle_width(entries.sparkSession), *keys)
     return spread.groupBy(*keys).agg(*exprs(*lists))
 
 

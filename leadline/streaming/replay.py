@@ -30,9 +30,11 @@ def replay(
     inbox = Folder(spark, f"{folder}/inbox")
 
     def deliver(table: SourceSchema) -> None:
-        if not inbox.glob(f"{table.name}/history/_SUCCESS"):
-            dealt = tables[table].selectExpr("*", f"monotonically_increasing_id() % {batches} part")
-            dealt.write.partitionBy("part").parquet(inbox.resolve(f"{table.name}/history"))
+        if inbox.glob(f"{table.name}/history"):
+            return
+        part = f"monotonically_increasing_id() % {batches} AS part"
+        with inbox.creating(f"{table.name}/history") as pending:
+            tables[table].selectExpr("*", part).write.partitionBy("part").parquet(pending)
 
     for_each(spark, deliver, job.streamed)
     files = max(len(inbox.glob(f"{table.name}/history/*/*.parquet")) for table in job.streamed)

@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leadline.session import SHUFFLE_PARTITIONS, shuffle_width
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import SourceSchema
 from leadline.sources.tables import Tables
@@ -66,7 +67,8 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``"1 minute"``, or else stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
+        with _session_defaults(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:

@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.rows import write_source
 
 # The tests run many tiny jobs, so start-up time matters more than peak speed.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={scratch}",
         },

@@ -1,5 +1,5 @@
 import math
-from datetime import date
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -22,6 +22,7 @@ def fractions(spark):
 def test_literals_survive_parsing(spark):
     texts = ["it's", "back\\slash\\", "100% _", "${spark.master}", "\\u0041", "ação\n🦷", "--", ""]
     given = [*texts, None, True, -3, 1e-7, Decimal("10.5"), date(2026, 7, 21)]
+    given.append(datetime(2026, 3, 8, 2, 30, 0, 1))
     assert evaluate(spark, *map(literal, given)) == given
 
 

@@ -123,7 +123,7 @@ def top_lead_sources(deals: DataFrame, min_pct: float = 1) -> DataFrame:
     Counting exactly costs one pass and a shuffle of one row per id and task, so nothing is
     estimated.
     """
-    counts = (
+    counts = checkpointed(
         deals.where("source_id IS NOT NULL")
         .groupBy(*AD_KEY)
         .agg(*exprs("count(*) AS estimated_leads"))

@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from leadline.ads.board import SORT_VALUES, View
+from leadline.ads.series import ad_presets
 from leadline.ads.verdicts import BY_URGENCY
 from leadline.catalog import named_queries
 from leadline.operators.rows import slice_by
-from leadline.periods import Period
-from leadline.plans.dashboards import Dashboards
+from leadline.periods import Period, calendar_presets
+from leadline.plans.dashboards import LEADERBOARDS, Dashboards
 from leadline.plans.refresh import (
     AD_REPORTS,
     COMMERCIAL_REPORTS,
@@ -72,25 +73,24 @@ def _scoreboard_refresh(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Compute a dashboard's table from the published reports."""
-    dashboards = Dashboards(build_session(), options.reports, _settings(options))
-    period = _period(options)
-    view = View(
-        period=period,
-        account_id=options.account,
-        funnel_type=options.funnel_type,
-        min_spend=options.min_spend,
-        verdict=options.verdict,
-        by_creative=options.by_creative,
-        sort_key=options.sort,
-        descending=not options.ascending,
-    )
-    tables = {
-        "funnel": lambda: dashboards.funnel(period, options.product).sort("tenant", "last_day"),
-        "team": lambda: dashboards.team(period),
-        "coverage": dashboards.coverage,
-        "scoreboard": lambda: dashboards.scoreboard(view).sort("tenant", "position"),
-    }
-    _deliver(tables[options.name](), options)
+    settings = _settings(options)
+    presets = ad_presets(settings) if options.name == "ads" else calendar_presets(settings.as_of)
+    if options.preset and options.preset not in presets:
+        raise SystemExit(f"the presets of {options.name} are {', '.join(presets)}")
+    period = presets[options.preset] if options.preset else _period(options)
+    dashboards = Dashboards(build_session(), options.reports, settings)
+    match options.name:
+        case "funnel":
+            table = dashboards.funnel(period, options.product).sort("tenant", "level", "first_day")
+        case "team" if options.role:
+            table = dashboards.leaderboard(options.role, period).sort("tenant", "position")
+        case "team":
+            table = dashboards.team(period).sort("tenant", "role")
+        case "coverage":
+            table = dashboards.coverage().sort("tenant", "period")
+        case _:
+            table = dashboards.scoreboard(_view(options, period)).sort("tenant", "position")
+    _deliver(table, options)
 
 
 def _document(options: argparse.Namespace) -> None:
@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument("--output", required=True, help="folder of the published reports")
 
     dashboard = command("dashboard", _dashboard, _run_options, _result_options, _view_options)
-    dashboard.add_argument("name", choices=["funnel", "team", "coverage", "scoreboard"])
+    dashboard.add_argument("name", choices=["funnel", "team", "coverage", "ads"])
     dashboard.add_argument("--reports", required=True, help="folder of the published reports")
 
     document = command("document", _document)
@@ -188,8 +188,10 @@ def _period_option(parser: argparse.ArgumentParser, required: bool) -> None:
 
 
 def _view_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--preset", help="a named period such as last_month, instead of --period")
     parser.add_argument_group("funnel").add_argument("--product")
-    board = parser.add_argument_group("scoreboard")
+    parser.add_argument_group("team").add_argument("--role", choices=LEADERBOARDS)
+    board = parser.add_argument_group("ads")
     board.add_argument("--account")
     board.add_argument("--funnel-type")
     board.add_argument("--min-spend", type=float, default=View.min_spend)
@@ -209,6 +211,19 @@ def _period(options: argparse.Namespace) -> Period | None:
     return Period.spanning(*options.period) if options.period else None
 
 
+def _view(options: argparse.Namespace, period: Period | None) -> View:
+    return View(
+        period=period,
+        account_id=options.account,
+        funnel_type=options.funnel_type,
+        min_spend=options.min_spend,
+        verdict=options.verdict,
+        by_creative=options.by_creative,
+        sort_key=options.sort,
+        descending=not options.ascending,
+    )
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)

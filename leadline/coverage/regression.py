@@ -16,6 +16,7 @@ from leadline.functions.sql import exprs, literal
 from leadline.operators.joins import with_group_totals
 from leadline.operators.rows import stack
 from leadline.periods import Period
+from leadline.session import checkpointed
 from leadline.settings import Settings
 
 _CURRENT_DAYS_BACK = 7
@@ -55,7 +56,7 @@ def drop_by_origin(deals: DataFrame, settings: Settings) -> DataFrame:
     """The points of coverage that each origin lost since last week; they add up to the drop."""
     both_weeks = Period.days_back(settings.as_of, _PREVIOUS_DAYS_BACK)
     current = Period.days_back(settings.as_of, _CURRENT_DAYS_BACK).contains("created_at")
-    origins = (
+    origins = checkpointed(
         deals.where(both_weeks.contains("created_at"))
         .groupBy(*exprs("tenant", "deal_origin_name AS origin"))
         .agg(

@@ -40,6 +40,15 @@ def with_rates(totals: DataFrame) -> DataFrame:
     )
 
 
+def with_bands(rates: DataFrame, settings: Settings) -> DataFrame:
+    """Mark attendance and conversion as low, middle or high."""
+    return rates.selectExpr(
+        "*",
+        f"{band('attendance_pct', settings.funnel.attendance_band)} AS attendance_band",
+        f"{band('conversion_pct', settings.funnel.conversion_band)} AS conversion_band",
+    )
+
+
 def period_kpis(funnel: DataFrame, periods: Mapping[str, Period], settings: Settings) -> DataFrame:
     """Headline totals for each tenant and period, with both rates graded good or bad."""
     good = (("good", settings.funnel.good_headline_pct),)
@@ -101,11 +110,7 @@ def week_subtotals(funnel: DataFrame, period: Period, settings: Settings) -> Dat
         .groupBy("tenant", "product", "run")
         .agg(*exprs(*_SPAN, "min(week) AS week", *sums(*MEASURES)))
     )
-    return with_rates(totals.drop("run")).selectExpr(
-        "*",
-        f"{band('attendance_pct', settings.funnel.attendance_band)} AS attendance_band",
-        f"{band('conversion_pct', settings.funnel.conversion_band)} AS conversion_band",
-    )
+    return with_bands(with_rates(totals.drop("run")), settings)
 
 
 def rollup(funnel: DataFrame, period: Period, product: str | None = None) -> DataFrame:

@@ -23,13 +23,13 @@ def attendance_estimates(deals: DataFrame, settings: Settings) -> DataFrame:
     number of leads that this prior is worth, is fitted to all ads by maximum likelihood.
     """
     matured = Period(settings.retained_period.start, settings.matured_period.end)
-    counts = (
+    counts = checkpointed(
         lead_outcomes(deals, matured, settings)
         .groupBy(*AD_KEY)
         .agg(*exprs(*sums("leads", "attended")))
     )
     prior_rate = "(sum(attended) + 1) / (sum(leads) + 2) AS prior_rate"
-    ads = checkpointed(with_group_totals(counts, ["tenant"], "source_id", prior_rate))
+    ads = with_group_totals(counts, ["tenant"], "source_id", prior_rate)
     return ads.withColumn("strength", _likeliest_strength(ads).scalar()).selectExpr(
         "*", "(attended + strength * prior_rate) / (leads + strength) AS estimated_rate"
     )

@@ -8,7 +8,7 @@ from leadline.functions.sql import exprs, literal
 from leadline.session import checkpointed
 
 _HISTORY_DAYS = 56
-_HALF_LIFE_DAYS = 7.0
+_HALF_LIFE_DAYS = 4
 # The part of last week's growth that is expected to go on.
 _TREND_DAMPING = 0.5
 

@@ -122,24 +122,15 @@ def _sliced(
 
 
 def _carry_across_slices(sliced: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    keys, names = [*groups, "_slice"], ", ".join(groups)
-    # Only the first and the last group of a slice can continue in another slice.
-    head = f"min_by(struct({names}, if(false, {column}, NULL) AS _value), _row)"
-    tail = f"max_by(struct({names}, {column} AS _value), nvl2({column}, _row, NULL))"
+    keys = [*groups, "_slice"]
     inherited = (
-        sliced.groupBy("_slice")
-        .agg(*exprs(f"array_compact(array({head}, {tail})) AS _edges"))
-        .selectExpr("_slice", "inline(_edges)")
-        .groupBy(*keys)
-        .agg(*exprs("any_value(_value, true) AS _value"))
-        .select(*keys, _last_before("_value", groups, ["_slice"]).alias("_inherited"))
+        sliced.groupBy(*keys)
+        .agg(*exprs(f"max_by({column}, _row) FILTER (WHERE {column} IS NOT NULL) AS _last"))
+        .select(*keys, _last_before("_last", groups, ["_slice"]).alias("_inherited"))
     )
-    # There are at most two of these rows for each shuffle partition.
-    return (
-        sliced.withColumn("_within", _last_before(column, keys, ["_row"]))
-        .join(F.broadcast(inherited), keys, "left")
-        .selectExpr("*", "coalesce(_within, _inherited) AS previous")
-        .drop("_slice", "_row", "_within", "_inherited")
+    within = f"last({column}, true) OVER (PARTITION BY {', '.join(keys)} ORDER BY _row {_EARLIER})"
+    return sliced.join(inherited, keys).selectExpr(
+        "* EXCEPT (_slice, _row, _inherited)", f"coalesce({within}, _inherited) AS previous"
     )
 
 

@@ -8,13 +8,20 @@ from leadline.ads.reports import AD_DATASET, dataset_totals
 from leadline.coverage.rates import coverage_kpis
 from leadline.coverage.report import COVERAGE_REPORT, coverage_rows
 from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
-from leadline.funnel.views import rollup
+from leadline.funnel.views import rollup, with_bands
 from leadline.periods import Period
 from leadline.settings import DEFAULTS, Settings
 from leadline.storage.reports import read_report
 from leadline.storage.store import Table
-from leadline.team.leaderboards import team_totals
-from leadline.team.report import TEAM_REPORT, team_records
+from leadline.team import leaderboards
+from leadline.team.report import TEAM_REPORT, team_records, team_staff
+from leadline.team.roster import EVALUATOR, SDR, SELLER
+
+LEADERBOARDS = {
+    SELLER.name: leaderboards.seller_leaderboard,
+    SDR.name: leaderboards.sdr_leaderboard,
+    EVALUATOR.name: leaderboards.evaluator_leaderboard,
+}
 
 
 class Dashboards:
@@ -28,14 +35,20 @@ class Dashboards:
         return read_report(self._spark, self._folder, report, self._settings.tenants)
 
     def funnel(self, period: Period | None = None, product: str | None = None) -> DataFrame:
-        """Detail rows, day totals, week subtotals and the total of a period."""
+        """Detail rows, day totals, week subtotals and the total of a period, with rates banded."""
         rows = funnel_rows(self.documents(FUNNEL_REPORT))
-        return rollup(rows, period or self._settings.view_period, product)
+        levels = rollup(rows, period or self._settings.view_period, product)
+        return with_bands(levels, self._settings)
 
     def team(self, period: Period | None = None) -> DataFrame:
         """Each role's headline totals and rates for the months that a period touches."""
         records = team_records(self.documents(TEAM_REPORT))
-        return team_totals(records, period or self._settings.view_period)
+        return leaderboards.team_totals(records, period or self._settings.view_period)
+
+    def leaderboard(self, role: str, period: Period | None = None) -> DataFrame:
+        """The ranking of a role's people for the months that a period touches."""
+        staff = team_staff(self.documents(TEAM_REPORT))
+        return LEADERBOARDS[role](staff, period or self._settings.view_period, self._settings)
 
     def coverage(self) -> DataFrame:
         """Graded coverage of the last week, the last 30 days, the latest month and the year."""

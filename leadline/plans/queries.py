@@ -139,7 +139,8 @@ def funnel_dashboard(
     product: str | None = None,
 ) -> DataFrame:
     """Publish the funnel report and show its detail rows, day totals, week subtotals and total."""
-    return _publish(spark, source, settings, output, FUNNEL_REPORT).funnel(period, product)
+    levels = _publish(spark, source, settings, output, FUNNEL_REPORT).funnel(period, product)
+    return levels.drop("attendance_band", "conversion_band")
 
 
 def team_dashboard(

@@ -60,12 +60,16 @@ def team_documents(roster: DataFrame, tenants: DataFrame, settings: Settings) ->
     )
 
 
+def team_staff(documents: DataFrame) -> DataFrame:
+    """The people in the documents, as input to the leaderboards, with their roster ``position``."""
+    people = f"concat({', '.join(map(_parsed_roster, SECTIONS))})"
+    staff = documents.selectExpr("tenant", f"inline({people})")
+    return staff.selectExpr("*", "-position AS standing")
+
+
 def team_records(documents: DataFrame) -> DataFrame:
     """One row per monthly record in the documents, with its person's role and position."""
-    people = f"concat({', '.join(map(_parsed_roster, SECTIONS))})"
-    return documents.selectExpr("tenant", f"inline({people})").selectExpr(
-        "tenant", "role", "position", "name", "inline(months)"
-    )
+    return team_staff(documents).selectExpr("tenant", "role", "position", "name", "inline(months)")
 
 
 def _published_roster(role: Role) -> str:

@@ -5,7 +5,7 @@ import pytest
 from leadline import cli
 from leadline.sources.schemas import DEALS
 from leadline.streaming.jobs import CoverageDaily
-from tests.rows import account, deal, spend, values, visit, write_table
+from tests.rows import account, deal, order, spend, values, visit, write_table
 
 AS_OF = ["--as-of", "2026-07-21"]
 
@@ -26,13 +26,19 @@ def test_every_query_is_listed_with_its_purpose(run):
 
 
 def test_refresh_then_read_the_reports(run, source, output):
-    tables = source(appointments=[visit(), visit(tenant="other")])
+    orders = [order(1, "06-15", 60_000, "Ana"), order(2, "07-15", 60_000, "Bia")]
+    tables = source(appointments=[visit(), visit(tenant="other")], sales_orders=orders)
     refresh = ["commercial-refresh", "--source", tables, "--output", output, *AS_OF]
     assert run(*refresh, "--tenants", "main") == "published\n"
     document = run("document", "funnel", "--reports", output, "--tenant", "main")
     assert len(json.loads(document)["rows"]) == 1
     shown = run("dashboard", "funnel", "--reports", output, "--product", "Lentes", *AS_OF)
     assert "main" in shown and "other" not in shown
+    sellers = ["dashboard", "team", "--reports", output, "--role", "seller", *AS_OF]
+    shown = run(*sellers, "--preset", "last_month")
+    assert "Ana" in shown and "Bia" not in shown
+    with pytest.raises(SystemExit, match="the presets of team are"):
+        run(*sellers, "--preset", "matured")
 
 
 def test_the_scoreboard_refresh_prints_alerts(run, source, output):
@@ -40,7 +46,7 @@ def test_the_scoreboard_refresh_prints_alerts(run, source, output):
     tables = source(deals=deals, ad_spend=[spend(ad_name="[77]")], ad_accounts=[account()])
     printed = run("scoreboard-refresh", "--source", tables, "--output", output, *AS_OF)
     assert printed.startswith("published\nmain: REGRESSAO")
-    assert "[77]" in run("dashboard", "scoreboard", "--reports", output, "--by-creative", *AS_OF)
+    assert "[77]" in run("dashboard", "ads", "--reports", output, "--by-creative", *AS_OF)
 
 
 def test_a_query_is_saved_with_the_chosen_rules_and_period(run, spark, source, output, tmp_path):

@@ -12,7 +12,7 @@ from leadline.ads.reports import AD_DATASET, SNAPSHOT
 from leadline.coverage.report import COVERAGE_REPORT, coverage_rows
 from leadline.funnel.report import FUNNEL_REPORT
 from leadline.plans import queries
-from leadline.plans.dashboards import Dashboards
+from leadline.plans.dashboards import LEADERBOARDS, Dashboards
 from leadline.plans.refresh import refresh_commercial, refresh_scoreboard
 from leadline.sources.schemas import SchemaError
 from leadline.storage.reports import publish, read_lines, read_report, read_report_file, report
@@ -164,6 +164,13 @@ def test_the_board_takes_its_run_date_from_the_dataset(spark, source, output):
     assert values(board, "spend", "recent_spend", "age_days") == [(100, 7, 19)]
 
 
+def test_leaderboards_can_be_computed_from_the_published_report(spark, awkward, output):
+    queries.team_refresh(spark, awkward, output=output)
+    for role in LEADERBOARDS:
+        ranked = Dashboards(spark, output).leaderboard(role)
+        assert_matches_sql(ranked, catalog.definition(f"{role}_leaderboard"), awkward)
+
+
 def test_an_archived_document_can_be_read(spark, tmp_path):
     month = {"mes": "2026-07", "leads": 8, "com_lastro": 6, "pct": 75.0}
     path = tmp_path / "archived.json"

@@ -102,10 +102,14 @@ def paginate(headers: DataFrame, entries: DataFrame, page_size: int) -> DataFram
 
 def _recognised(documents: DataFrame, table: Table) -> DataFrame:
     """Fail on well-formed JSON of another kind, which would pass for an empty report."""
-    lists = [name for name, kind in documents.dtypes if kind.startswith("array")]
-    present = " AND ".join(f"{name} IS NOT NULL" for name in lists)
-    message = literal(f"a document of {table.name} lacks one of {', '.join(lists)}")
-    return documents.where(f"assert_true({present}, {message}) IS NULL")
+
+    def required(field: str) -> str:
+        message = literal(f"a document of {table.name} lacks {field}")
+        return f"coalesce({field}, raise_error({message})) AS {field}"
+
+    return documents.selectExpr(
+        *(required(name) if kind.startswith("array") else name for name, kind in documents.dtypes)
+    )
 
 
 def _same_text(previous: Store, staged: Store, tables: list[Table]) -> bool:

@@ -97,5 +97,5 @@ def _known_days(data: AdData, parts: list[DataFrame]) -> DataFrame:
         stack(parts)
         .groupBy(*DAY_KEY)
         .agg(*exprs(*sums(*MEASURES), "count(has_media) > 0 AS has_media"))
-        .join(known_ads(data.listed), AD_KEY, "left_semi")
+        .join(known_ads(data.listed), AD_KEY)
     )

@@ -22,22 +22,24 @@ MEASURES = [*MEDIA_MEASURES, *LEAD_MEASURES]
 # A day that makes its ad active. Conversations alone do not.
 ACTIVE_DAY = "(spend > 0 OR leads > 0)"
 
+# Spend is rounded to whole units per ad and day, and never again.
+_MEDIA_TOTALS = ["bigint(round(coalesce(sum(total_spent), 0))) AS spend", *sums("conversations")]
+_LEAD_TOTALS = sums(*LEAD_MEASURES, "revenue")
 
-def media_daily(listed: DataFrame) -> DataFrame:
-    """Spend and conversations per ad and day. ``spend`` is rounded here, and never again."""
-    return (
-        listed.where("date IS NOT NULL")
-        .groupBy(*exprs(*AD_KEY, "date AS day"))
-        .agg(
-            *exprs(
-                f"{money('sum(total_spent)')} AS exact_spend",
-                "bigint(round(coalesce(sum(total_spent), 0))) AS spend",
-                "coalesce(sum(started_messages), 0) AS conversations",
-            )
-        )
+
+def media_rows(listed: DataFrame) -> DataFrame:
+    """The spend rows that have a day."""
+    return listed.where("date IS NOT NULL").selectExpr(
+        *AD_KEY, "date AS day", "total_spent", "started_messages AS conversations"
     )
 
 
+def media_daily(listed: DataFrame) -> DataFrame:
+    """Spend, exact and in whole units, and conversations per ad and day."""
+    exact = f"{money('sum(total_spent)')} AS exact_spend"
+    return media_rows(listed).groupBy(*DAY_KEY).agg(*exprs(exact, *_MEDIA_TOTALS))
+
+
 def lead_outcomes(deals: DataFrame, period: Period, settings: Settings) -> DataFrame:
     """The period's leads that name an ad, with a 0 or 1 for each stage, dated by creation."""
     return deals.where(f"source_id IS NOT NULL AND {period.contains('created_at')}").selectExpr(
@@ -54,12 +56,12 @@ def lead_outcomes(deals: DataFrame, period: Period, settings: Settings) -> DataF
 
 def lead_cohorts(outcomes: DataFrame) -> DataFrame:
     """Leads and their outcomes per ad and day."""
-    return outcomes.groupBy(*DAY_KEY).agg(*exprs(*sums(*LEAD_MEASURES, "revenue")))
+    return outcomes.groupBy(*DAY_KEY).agg(*exprs(*_LEAD_TOTALS))
 
 
-def merge_days(media: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """One row for each ad and day on either side, with zeros for the other."""
-    return stack([media, cohorts]).groupBy(*DAY_KEY).agg(*exprs(*sums(*MEASURES, "revenue")))
+def merge_days(media: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Spend rows and leads in one aggregation: a row per ad and day on either side."""
+    return stack([media, outcomes]).groupBy(*DAY_KEY).agg(*exprs(*_MEDIA_TOTALS, *_LEAD_TOTALS))
 
 
 def active_ads(days: DataFrame) -> DataFrame:
@@ -106,9 +108,8 @@ class AdData:
 
     def days(self, period: Period) -> DataFrame:
         """The period's days of every ad id, known or not, with the ``revenue`` of their sales."""
-        media = media_daily(self.listed.where(period.contains("date")))
-        cohorts = lead_cohorts(lead_outcomes(self.tables.deals, period, self.settings))
-        return merge_days(media, cohorts)
+        media = media_rows(self.listed.where(period.contains("date")))
+        return merge_days(media, lead_outcomes(self.tables.deals, period, self.settings))
 
     def series(self, ads: DataFrame | None = None) -> DataFrame:
         """The retained days of the active ads among ``ads``, by default among all known ones.

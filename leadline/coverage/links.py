@@ -7,7 +7,7 @@ from leadline.ads.series import LEAD_MEASURES, lead_outcomes
 from leadline.coverage.rates import loss_cause
 from leadline.crm import AD_KEY, LEAD_TRACKED
 from leadline.functions.sql import exprs, label, sums
-from leadline.operators.joins import lookup
+from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.settings import Settings
 
@@ -23,14 +23,14 @@ def lead_tracking_labels(
         f"{LEAD_TRACKED} AS tracked",
         f"{loss_cause(settings)} AS cause",
     )
-    ads = known_ads(listed_spend(ad_spend, ad_accounts)).selectExpr("*", "true AS known")
+    ads = KeySet(known_ads(listed_spend(ad_spend, ad_accounts)))
     link = label(
         ("known", "ad"),
         ("source_id IS NOT NULL", "unknown_ad"),
         ("tracked", "click_only"),
         otherwise="none",
     )
-    return lookup(leads, ads, AD_KEY).selectExpr(
+    return ads.mark(leads, "known").selectExpr(
         "tenant", "deal_id", "created_at", "tracked", f"{link} AS link", "cause"
     )
 

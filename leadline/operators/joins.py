@@ -38,16 +38,21 @@ class KeySet:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return self._join(rows, "left_semi")
+        return self._join(rows, self._keys, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return self._join(rows, "left_anti")
+        return self._join(rows, self._keys, "left_anti")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a column that says whether a row's key is in the set."""
+        marked = self._keys.selectExpr("*", f"true AS {column}")
+        return self._join(rows, marked, "left").fillna({column: False})
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if self._few:
-            return rows.join(F.broadcast(self._keys), self._keys.columns, how)
-        return lookup(rows, self._keys, self._keys.columns, how)
+            return rows.join(F.broadcast(table), self._keys.columns, how)
+        return lookup(rows, table, self._keys.columns, how)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

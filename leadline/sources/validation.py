@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.crm import DEAL_KEY, LEAD_BOOKED, ORDER_KEY, lead_attended
 from leadline.functions.sql import exprs, label, literal
-from leadline.operators.joins import lookup
+from leadline.operators.joins import KeySet
 from leadline.operators.rows import repeat_rows, stack
 from leadline.session import for_each
 from leadline.settings import Settings
@@ -29,11 +29,10 @@ def validate(spark: SparkSession, tables: Tables, folder: str, settings: Setting
     are added in a second, light pass, so that no task has to hold all copies of a row.
     """
     store = Store(spark, folder)
-    judged = {schema: _judge(tables, schema, settings) for schema in FACT_TABLES}
 
     def split(schema: SourceSchema) -> None:
         stored = _stored(schema)
-        store.replace(stored, judged[schema])
+        store.replace(stored, _judge(tables, schema, settings))
         surplus = store.read(stored).where("surplus > 0").selectExpr(
             *schema.columns,
             "array_append(broken_rules, 'repeated_row') AS broken_rules",
@@ -80,7 +79,7 @@ def _rules(schema: SourceSchema, settings: Settings) -> dict[str, str]:
         rules["converted_before_created"] = "converted_at < created_at"
         rules["attended_unbooked"] = f"{lead_attended(settings)} AND NOT {LEAD_BOOKED}"
     if schema is APPOINTMENTS:
-        rules["unknown_order"] = "order_id IS NOT NULL AND order_exists IS NULL"
+        rules["unknown_order"] = "dangling"
     if schema is AD_SPEND:
         rules["missing_id"] = "source_id IS NULL OR account_id IS NULL"
     return rules
@@ -90,10 +89,9 @@ def _judge(tables: Tables, schema: SourceSchema, settings: Settings) -> DataFram
     """Each distinct row with the rules that it breaks and its number of surplus copies."""
     rows = tables[schema]
     if schema in _IDENTITY:
-        rows = lookup(rows, _conflicting_ids(rows, _IDENTITY[schema]), _IDENTITY[schema])
+        rows = KeySet(_conflicting_ids(rows, _IDENTITY[schema])).mark(rows, "conflicting")
     if schema is APPOINTMENTS:
-        orders = tables.sales_orders.select(*ORDER_KEY).distinct()
-        rows = lookup(rows, orders.selectExpr("*", "true AS order_exists"), ORDER_KEY)
+        rows = KeySet(_unknown_orders(rows, tables.sales_orders)).mark(rows, "dangling")
     broken = ", ".join(label((test, rule)) for rule, test in _rules(schema, settings).items())
     return (
         rows.groupBy(*rows.columns)
@@ -112,6 +110,19 @@ def _conflicting_ids(rows: DataFrame, key: list[str]) -> DataFrame:
         .groupBy(*key)
         .agg(*exprs("min(fingerprint) <> max(fingerprint) AS conflicting"))
         .where("conflicting")
+        .select(*key)
+    )
+
+
+def _unknown_orders(appointments: DataFrame, sales_orders: DataFrame) -> DataFrame:
+    """The order ids that only appointments know. They are few, unlike those that exist."""
+    linked = appointments.where("order_id IS NOT NULL").selectExpr(*ORDER_KEY, "false AS known")
+    return (
+        stack([linked, sales_orders.selectExpr(*ORDER_KEY, "true AS known")])
+        .groupBy(*ORDER_KEY)
+        .agg(*exprs("bool_or(known) AS known"))
+        .where("NOT known")
+        .select(*ORDER_KEY)
     )
 
 

@@ -1,5 +1,6 @@
 """A stored ad series that is advanced from one run date to the next."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,26 +10,25 @@ from leadline.ads.catalog import known_ads
 from leadline.ads.series import (
     DAY_KEY,
     MEASURES,
-    MEDIA_MEASURES,
     AdData,
     active_ads,
     lead_outcomes,
-    media_daily,
+    media_rows,
+    merge_days,
 )
-from leadline.crm import AD_KEY
-from leadline.functions.sql import exprs, literal, sums
+from leadline.crm import AD_KEY, DEAL_KEY
+from leadline.functions.sql import literal
+from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
-from leadline.periods import Period
-from leadline.session import checkpointed
 from leadline.sources.changes import apply_updates
 from leadline.storage.store import Store, Table
 
 _AD_DAYS = Table("ad_days", key=tuple(DAY_KEY))
-_VALUES = [*MEASURES, "has_media"]
+_KNOWN_ADS = Table("known_ads")
 
 
 class StoredSeries:
-    """The retained days of every known ad, of which each advance rewrites only those that changed.
+    """The retained days of every known ad, of which an advance recomputes only the stale ones.
 
     Dormant ads are stored too, and hidden on reading, so one that wakes up has its earlier days.
     """
@@ -43,59 +43,61 @@ class StoredSeries:
     def advance(self, data: AdData, updates: DataFrame | None = None, late_days: int = 0) -> None:
         """Bring the series to the run date of ``data``, with the deal updates applied.
 
-        Spend is read again only from the stored run date on, or from ``late_days`` before it;
-        earlier spend comes from the stored rows. A lead's outcome can change at any age, so the
-        retained leads are counted again. Repeating an advance finds nothing to change.
+        Stale are the days from the stored run date on, the expired ones, those that an updated
+        deal left or entered, and all days of an ad that became known or unknown. If source rows
+        also arrive late, ``late_days`` adds that many days before the stored run date.
         """
         store = Store(self._spark, self._folder)
-        store.pin_tenants(data.settings.tenants)
+        store.pin(tenants=data.settings.tenants)
+        known_before = store.read(_KNOWN_ADS) if store.has(_KNOWN_ADS) else None
+        store.replace(_KNOWN_ADS, known_ads(data.listed))
+        known = store.read(_KNOWN_ADS)
+
         retained = data.settings.retained_period
-        leads = partial(lead_outcomes, period=retained, settings=data.settings)
-        deals = data.tables.deals
+        media = media_rows(data.listed.where(retained.contains("date")))
+        deals, leads = data.tables.deals, partial(_retained_leads, data)
         outcomes = leads(deals) if updates is None else apply_updates(deals, updates, leads)
-        if store.has(_AD_DAYS):
-            self._merge(store, data, outcomes, late_days)
+
+        if known_before is None:
+            store.replace(_AD_DAYS, _known_days(media, outcomes, known))
         else:
-            store.replace(_AD_DAYS, _known_days(data, [_media(data, retained), outcomes]))
+            stored_as_of = date.fromisoformat(store.notes["as_of"])
+            if retained.end < stored_as_of:
+                raise ValueError(f"the series cannot go back from {stored_as_of} to {retained.end}")
+            on_one_side = stack([known_before, known]).groupBy(*AD_KEY).count().where("count = 1")
+            stale = _stale(data, stored_as_of - timedelta(late_days), on_one_side, updates)
+            recomputed = _known_days(stale(media), stale(outcomes), known)
+            store.merge(_AD_DAYS, recomputed, removed=stale(store.read(_AD_DAYS)))
         store.commit(as_of=retained.end.isoformat())
 
     def read(self) -> DataFrame:
         """The days of the active ads."""
-        days = Store(self._spark, self._folder).read(_AD_DAYS)
-        return active_ads(days.selectExpr(*DAY_KEY, *MEASURES))
+        return active_ads(Store(self._spark, self._folder).read(_AD_DAYS))
 
-    @staticmethod
-    def _merge(store: Store, data: AdData, outcomes: DataFrame, late_days: int) -> None:
-        retained = data.settings.retained_period
-        stored_as_of = date.fromisoformat(store.notes["as_of"])
-        if retained.end < stored_as_of:
-            raise ValueError(f"the series cannot go back from {stored_as_of} to {retained.end}")
-        reread = Period(max(stored_as_of - timedelta(late_days), retained.start), retained.end)
-        stored = store.read(_AD_DAYS)
-        settled = stored.where(
-            f"has_media AND {retained.contains('day')} AND day < {literal(reread.start)}"
-        ).selectExpr(*DAY_KEY, *MEDIA_MEASURES, "has_media")
-        current = _known_days(data, [settled, _media(data, reread), outcomes])
-        values = f"struct({', '.join(_VALUES)})"
-        changes = checkpointed(
-            current.selectExpr(*DAY_KEY, f"{values} AS now")
-            .join(stored.selectExpr(*DAY_KEY, f"{values} AS before"), DAY_KEY, "full")
-            .where("NOT (now <=> before)")
-        )
-        rows = changes.where("now IS NOT NULL").selectExpr(*DAY_KEY, "now.*")
-        store.merge(_AD_DAYS, rows, removed=changes.where("now IS NULL"))
-
-
-def _media(data: AdData, period: Period) -> DataFrame:
-    days = media_daily(data.listed.where(period.contains("date")))
-    return days.selectExpr(*DAY_KEY, *MEDIA_MEASURES, "true AS has_media")
-
-
-def _known_days(data: AdData, parts: list[DataFrame]) -> DataFrame:
-    """``has_media`` marks the days that have spend rows, which stay even if all else is zero."""
-    return (
-        stack(parts)
-        .groupBy(*DAY_KEY)
-        .agg(*exprs(*sums(*MEASURES), "count(has_media) > 0 AS has_media"))
-        .join(known_ads(data.listed), AD_KEY)
-    )
+
+def _retained_leads(data: AdData, deals: DataFrame) -> DataFrame:
+    return lead_outcomes(deals, data.settings.retained_period, data.settings)
+
+
+def _known_days(media: DataFrame, outcomes: DataFrame, known: DataFrame) -> DataFrame:
+    return merge_days(media, outcomes).join(known, AD_KEY).selectExpr(*DAY_KEY, *MEASURES)
+
+
+def _stale(
+    data: AdData, first_unsettled: date, changed_ads: DataFrame, updates: DataFrame | None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows of the ad days that have to be recomputed or removed."""
+    changed = {"ad_changed": KeySet(changed_ads.select(*AD_KEY))}
+    if updates is not None:
+        left = KeySet(updates.select(*DEAL_KEY)).keep(_retained_leads(data, data.tables.deals))
+        entered = _retained_leads(data, updates)
+        changed["day_changed"] = KeySet(stack([left, entered]).select(*DAY_KEY))
+    expired = f"day < {literal(data.settings.retained_period.start)}"
+    unsettled = f"day >= {literal(first_unsettled)}"
+
+    def keep(rows: DataFrame) -> DataFrame:
+        for reason, keys in changed.items():
+            rows = keys.mark(rows, reason)
+        return rows.where(" OR ".join([expired, unsettled, *changed])).drop(*changed)
+
+    return keep

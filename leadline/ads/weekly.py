@@ -72,7 +72,7 @@ def backfill(
     With ``redo`` the given dates are replaced even if stored. Other dates are never touched.
     """
     store = Store(spark, folder)
-    store.pin_tenants(data.settings.tenants)
+    store.pin(tenants=data.settings.tenants)
     stored = set(store.notes.get("run_dates", []))
     wanted = sorted({day for day in run_dates if redo or day.isoformat() not in stored})
     for dates in batched(wanted, dates_per_commit):

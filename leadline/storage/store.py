@@ -135,12 +135,12 @@ class Store:
             folded = _newest(self._scan(table, entry["changes"]), table)
             entry["changes"] = [self._write(table, folded)]
 
-    def pin_tenants(self, tenants: Collection[str] | None) -> None:
-        """Tie the store to one choice of tenants, as a run for another would drop rows."""
-        chosen = None if tenants is None else sorted(tenants)
-        pinned = self.notes.setdefault("tenants", chosen)
-        if pinned != chosen:
-            raise ValueError(f"{self._folder.path} is kept for {pinned or 'all'} tenants")
+    def pin(self, **choices: Any) -> None:
+        """Note the choices that the stored rows depend on; fail if an earlier run made others."""
+        for name, chosen in json.loads(json.dumps(choices, default=str)).items():
+            pinned = self.notes.setdefault(name, chosen)
+            if pinned != chosen:
+                raise ValueError(f"{self._folder.path} is kept for {pinned or 'all'} {name}")
 
     def commit(self, **notes: Any) -> None:
         """Make all staged changes visible at once, along with notes such as a batch number."""
@@ -156,7 +156,10 @@ class Store:
         self._folder.remove_new_subfolders()
 
     def unlisted_paths(self) -> list[str]:
-        """Written folders that this version does not use, for a retention policy to expire."""
+        """Written folders that this version does not use, for a retention policy to expire.
+
+        Expire only old ones: the newest may belong to a running job or still have readers.
+        """
         used = {
             "/".join(path.split("/")[:2])
             for entry in self._tables.values()

@@ -13,6 +13,7 @@ from leadline.funnel import daily
 from leadline.funnel.daily import FUNNEL_KEY, VISIT_KEY
 from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
+from leadline.periods import Period
 from leadline.session import checkpointed
 from leadline.sources.changes import VERSION, latest_updates
 from leadline.sources.schemas import APPOINTMENTS, DEAL_UPDATES, DEALS
@@ -40,6 +41,9 @@ class DailyFunnel(StoredJob):
     )
     _facts = Table("funnel_facts")
 
+    def period(self) -> Period:
+        return self.settings.funnel_period
+
     def changes(self) -> DataFrame:
         visits = daily.product_visits(self.arriving.appointments, self.settings).selectExpr(
             "* EXCEPT (order_id, employee_name)", "date(start_date) AS visit_day"
@@ -89,8 +93,11 @@ class SdrCohorts(StoredJob):
     )
     _contributions = Table("deal_contributions", key=tuple(DEAL_KEY))
 
+    def period(self) -> Period:
+        return self.settings.history_period
+
     def writer(self) -> DataStreamWriter:
-        store = self.store()
+        store = self.store_to_write()
         if not store.has(self.result):
             initial = self._counted(self.fixed.deals).selectExpr(
                 "*", "CAST(NULL AS STRUCT<updated_at: TIMESTAMP_NTZ, update_id: BIGINT>) AS version"
@@ -127,8 +134,12 @@ class SdrCohorts(StoredJob):
         counted = self._counted(latest.where("NOT deleted"), "version")
         new = stack([counted, latest.select(*DEAL_KEY, "version")]).selectExpr("*", "1 AS sign")
         old = held.selectExpr("*", "-1 AS sign")
-        winner = "max(struct(version, -sign AS is_old)) OVER (PARTITION BY tenant, deal_id)"
-        return stack([old, new]).selectExpr("*", f"{winner} AS winner").where("winner.is_old < 0")
+        deal = "OVER (PARTITION BY deal_id, tenant)"
+        versions = [
+            f"max(if(sign > 0, version, NULL)) {deal} AS offered",
+            f"max(if(sign < 0, version, NULL)) {deal} AS held",
+        ]
+        return stack([old, new]).selectExpr("*", *versions).where("held IS NULL OR offered > held")
 
 
 def _totals(rows: DataFrame, keys: list[str], sign: str = "1") -> DataFrame:

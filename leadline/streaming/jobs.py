@@ -9,6 +9,7 @@ from leadline.coverage.rates import COVERAGE_PCT, below_alert, daily_counts
 from leadline.coverage.regression import regression_alerts
 from leadline.crm import ORDER_KEY, valid_orders, visit_attended
 from leadline.functions.sql import exprs, fan_out, money
+from leadline.periods import Period
 from leadline.sources.schemas import AD_SPEND, APPOINTMENTS, DEALS, SALES_ORDERS
 from leadline.storage.store import Store, Table
 from leadline.streaming.runtime import StoredJob, StreamJob
@@ -131,6 +132,9 @@ class SellerMonthly(StoredJob):
             customers BIGINT""",
     )
 
+    def period(self) -> Period:
+        return self.settings.history_period
+
     def changes(self) -> DataFrame:
         entries = [
             {"sale": "order_id", "customer": "NULL", "amount": "NULL"},

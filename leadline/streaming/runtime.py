@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leadline.periods import Period
 from leadline.session import SHUFFLE_PARTITIONS, shuffle_width
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import SourceSchema
@@ -102,7 +103,12 @@ class StoredJob(StreamJob):
         """Stage a batch. By default its rows replace the stored rows with their keys."""
         store.merge(self.result, batch)
 
+    def period(self) -> Period | None:
+        """The days that the job counts, if not all. They cannot change once it has a result."""
+        return None
+
     def writer(self) -> DataStreamWriter:
+        self.store_to_write()
         return self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
 
     def read(self) -> DataFrame:
@@ -118,8 +124,15 @@ class StoredJob(StreamJob):
         """The newest version of the job's stored tables."""
         return Store(self.spark, f"{self.folder}/result")
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
+    def store_to_write(self) -> Store:
+        """Like ``store``, but fails if what it holds was counted over another period."""
         store = self.store()
+        if period := self.period():
+            store.pin(days=f"{period.start} to {period.end}")
+        return store
+
+    def _commit(self, batch: DataFrame, number: int) -> None:
+        store = self.store_to_write()
         if number <= store.notes.get("batch", -1):
             # The batch still has to run, for its stateful operators to save their state.
             batch.write.format("noop").mode("append").save()

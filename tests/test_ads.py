@@ -191,6 +191,24 @@ def test_advancing_the_series_expires_moves_and_wakes(spark, source, output):
     assert Store(spark, output).notes["as_of"] == "2026-07-21"
 
 
+def test_an_advance_takes_in_newly_known_ads_and_rows_within_the_late_days(spark, source, output):
+    def data(as_of, *ad_spend):
+        deals = [deal(1, "05-01", source_id="new")]
+        tables = source(ad_accounts=ACCOUNTS, ad_spend=ad_spend, deals=deals)
+        return AdData.open(spark, tables, Settings(day(as_of)))
+
+    series = StoredSeries(spark, output)
+    series.advance(data("07-14", spend("gone", "06-01"), spend("a", "06-01")))
+    late = [spend("a", "06-01"), spend("a", "07-10"), spend("a", "07-11"), spend("new", "07-20")]
+    series.advance(data("07-21", *late), late_days=3)
+    assert values(series.read(), "source_id", "day") == [
+        ("a", day("06-01")),
+        ("a", day("07-11")),
+        ("new", day("05-01")),
+        ("new", day("07-20")),
+    ]
+
+
 def test_families_across_many_partitions(uncoalesced, source):
     names = [f"[{n * 37 % 41 + 10}]" for n in range(40)]
     renames = [spend(f"ad{n:02d}", ad_name=name) for n in range(39) for name in names[n : n + 2]]

@@ -108,8 +108,8 @@ def test_additions_are_compacted_without_losing_or_doubling_rows(spark, output,
 
 def test_a_store_kept_for_all_tenants_refuses_a_run_for_some(spark, output):
     store = Store(spark, output)
-    store.pin_tenants(None)
+    store.pin(tenants=None)
     store.commit()
-    Store(spark, output).pin_tenants(None)
+    Store(spark, output).pin(tenants=None)
     with pytest.raises(ValueError, match="kept for all tenants"):
-        Store(spark, output).pin_tenants(["a"])
+        Store(spark, output).pin(tenants=["a"])

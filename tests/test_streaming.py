@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from leadline import Tables
+from leadline import Settings, Tables
+from leadline.settings import DEFAULTS
 from leadline.sources.schemas import SOURCE_TABLES
 from leadline.storage.store import Store
 from leadline.streaming import corrections, jobs, queries
@@ -20,14 +21,14 @@ def deliver(spark, tmp_path, source):
     session.conf.set("spark.sql.shuffle.partitions", "2")
     inbox, numbers = tmp_path / "inbox", count()
 
-    def run(job, fixed=None, **arrivals):
+    def run(job, fixed=None, settings=DEFAULTS, **arrivals):
         for table in SOURCE_TABLES:
             Path(inbox, table.name).mkdir(parents=True, exist_ok=True)
             if table.name in arrivals:
                 path = inbox / table.name / f"{next(numbers)}.parquet"
                 write_table(path, table, arrivals[table.name])
         tables = Tables.open(session, source(**(fixed or {})))
-        running = job(session, str(inbox), str(tmp_path / "job"), fixed=tables)
+        running = job(session, str(inbox), str(tmp_path / "job"), settings, tables)
         running.catch_up()
         return running.read()
 
@@ -63,6 +64,12 @@ def test_an_order_seen_again_adds_revenue_but_no_sale(deliver):
     assert values(months, "sales", "revenue", "customers") == [(2, 300, 1)]
 
 
+def test_a_job_is_not_resumed_for_another_period(deliver):
+    deliver(jobs.SellerMonthly, sales_orders=[order(1)])
+    with pytest.raises(ValueError, match="kept for 2026-01-01 to 2026-07-21"):
+        deliver(jobs.SellerMonthly, settings=Settings(as_of=day("07-22")))
+
+
 def test_late_leads_withdraw_an_alert(deliver):
     alerts = deliver(jobs.CoverageAlerts, deals=[deal(1, "07-01", click_id="c"), deal(2, "07-09")])
     assert values(alerts, "run_date") == [day("07-09")]

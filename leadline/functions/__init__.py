@@ -1,5 +1,6 @@
 """Builders of Spark SQL expressions.
 
-Each function takes and returns SQL text for ``selectExpr``, ``where`` or ``expr``. Values from
-settings or callers enter an expression only through ``sql.literal``.
+Each function takes and returns SQL text for ``selectExpr``, ``where`` or ``expr``. That gives the
+same plan as ``Column`` objects, with one call to the JVM per expression instead of several per
+operator. Text from settings or callers enters an expression as a value only through ``literal``.
 """

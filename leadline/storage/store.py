@@ -12,7 +12,6 @@ two overlapping writers fails at its commit.
 """
 
 import json
-from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 

@@ -31,7 +31,11 @@ def spread_in_order(rows: DataFrame, order: Order, partitions: int | None = None
 
 
 def number_rows(
-    rows: DataFrame, groups: Sequence[str], order: Order, greatest: str | None = None
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    greatest: str | None = None,
+    position_type: str = "INT",
 ) -> DataFrame:
     """Add ``position``, counting each group's rows from 1 without shared places.
 
@@ -47,7 +51,7 @@ def number_rows(
     keys = [*groups, "_slice"]
     summary = sliced.groupBy(*keys).agg(*exprs(*per_slice)).selectExpr(*keys, *stitched)
     return sliced.join(summary, keys).selectExpr(
-        "* EXCEPT (_slice, _row, _shift)", "int(_row + _shift) AS position"
+        "* EXCEPT (_slice, _row, _shift)", f"CAST(_row + _shift AS {position_type}) AS position"
     )
 
 

@@ -16,15 +16,16 @@ from leadline.operators.joins import with_group_totals
 from leadline.session import checkpointed
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Label nodes with the least node of their component.
 
     ``edges`` has the non-null columns ``tenant``, ``node`` and ``peer``. The result has
-    ``tenant``, ``node`` and ``component`` for every node that is not itself the least.
+    ``tenant``, ``node`` and ``component`` for every node that is not itself the least. A caller that
+    has counted the edges can say how many ``tasks`` they need; fewer tasks take fewer rounds.
     """
-    forest = _contract(_descending(edges))
+    forest = _contract(_descending(edges), tasks)
     while not _is_stars(forest):
-        forest = _contract(_small_star(checkpointed(_large_star(forest))))
+        forest = _contract(_small_star(checkpointed(_large_star(forest))), tasks)
     return forest.withColumnRenamed("peer", "component")
 
 
@@ -69,7 +70,7 @@ def _is_stars(edges: DataFrame) -> bool:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int | None) -> DataFrame:
     """Replace each partition's edges by stars that connect the same nodes."""
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
@@ -92,4 +93,6 @@ def _contract(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame(stars, columns=["tenant", "node", "peer"])
 
     neighbourhoods = edges.repartitionByRange("tenant", "peer", "node")
+    if tasks:
+        neighbourhoods = neighbourhoods.coalesce(tasks)
     return checkpointed(neighbourhoods.mapInPandas(union_find, edges.schema))

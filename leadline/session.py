@@ -36,12 +36,12 @@ def build_session(
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where they outlive any executor."""
-    _checkpoint_root(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -64,7 +64,8 @@ def for_each[T](spark: SparkSession, job: Callable[[T], object], items: Iterable
         future.result()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. A single machine may leave that open."""
     context = spark.sparkContext
     with _checkpoint_setup:
         root = spark.conf.get("spark.checkpoint.dir", None)

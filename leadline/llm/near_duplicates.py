@@ -29,8 +29,10 @@ from leadline.llm.verification import Verifier
 from leadline.operators.components import connected_components
 from leadline.operators.joins import broadcast_if_small, lookup, with_group_totals
 from leadline.session import checkpointed
+from leadline.storage.scratch import Keep, scratch_tables
 
 _ENTRY = ["value", "node", "size"]
+_LINKS_PER_TASK = 250_000
 
 
 def group_near_duplicates(
@@ -81,22 +83,22 @@ def drop_near_duplicates(
 def _with_first_of_group(docs: DataFrame, similarity: Similarity, pivots: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the ``first`` key of its group."""
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
-    sketched = checkpointed(_sketch(texts, similarity))
-    nodes = checkpointed(
-        sketched.where("n_shingles > 0")
-        .groupBy("fingerprint")
-        .agg(*exprs("min(key) AS key", "first(n_shingles) AS size", "first(sketch) AS sketch"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
-    )
-    entries = checkpointed(_inverted_lists(nodes, similarity))
-    listed = nodes.select("node", "key", "size").join(entries.select("node").distinct(), "node")
-    search = _LinkSearch(_verifier(texts, checkpointed(listed), similarity), similarity.min_percent)
-    members = _labelled(nodes.drop("sketch"), search.components(entries, pivots))
-    firsts = members.groupBy("component").agg(*exprs("min(key) AS first"))
-    by_set = lookup(members.select("fingerprint", "component"), firsts, ["component"])
-    return lookup(sketched.drop("sketch"), by_set, ["fingerprint"]).selectExpr(
-        "key", "n_shingles", "coalesce(first, key) AS first"
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        sketched = keep(_sketch(texts, similarity))
+        nodes = keep(
+            sketched.where("n_shingles > 0")
+            .groupBy("fingerprint")
+            .agg(*exprs("min(key) AS key", "first(n_shingles) AS size", "first(sketch) AS sketch"))
+            .selectExpr("*", "monotonically_increasing_id() AS node")
+        )
+        listed = keep(_rarest_values(nodes, similarity))
+        n_shingles = listed.selectExpr("coalesce(sum(size), 0)").first()[0]
+        verifier = Verifier(keep(_full_sets(texts, listed, similarity)), n_shingles, similarity)
+        labels = _LinkSearch(verifier, similarity.min_percent, keep).components(listed, pivots)
+        members = _labelled(nodes.drop("sketch"), labels)
+        firsts = with_group_totals(members, ["component"], "node", "min(key) AS first").drop("key")
+        rows = lookup(sketched.drop("sketch"), firsts, ["fingerprint"])
+        return checkpointed(rows.selectExpr("key", "n_shingles", "coalesce(first, key) AS first"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,8 +111,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(texts, schema, sketch).drop("text")
 
 
-def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node under the rarest values of its sketch, but for those that it alone has.
+def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``values`` to list a node under: its sketch's rarest, less those that it alone has.
 
     Two sketches that share ``m`` values share one outside the ``m - 1`` commonest of each.
     """
@@ -127,26 +129,26 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
                 "sum(holders) AS company",
             )
         )
-        .join(nodes.select("node", "size"), "node")
+        .join(nodes.select("node", "key", "size"), "node")
+        .where(f"size(commonest) >= {needed}")
         .selectExpr(
-            f"explode(slice(commonest, {needed}, {similarity.sketch_size})) AS value",
             "node",
+            "key",
             "size",
+            f"slice(commonest, {needed}, {similarity.sketch_size}) AS values",
             f"company / {sampled} AS typicality",
         )
     )
 
 
-def _verifier(texts: DataFrame, listed: DataFrame, similarity: Similarity) -> Verifier:
-    """Read the listed nodes' texts again for their full sets, which no other node needs."""
-    chosen = texts.join(broadcast_if_small(listed), "key").select("node", "text")
-    sets = annotate(
-        chosen.dropDuplicates(["node"]),
+def _full_sets(texts: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Read the listed nodes' texts again for their ``shingles``, which no other node needs."""
+    chosen = texts.join(broadcast_if_small(listed.select("key", "node")), "key")
+    return annotate(
+        chosen.select("node", "text").dropDuplicates(["node"]),
         "shingles ARRAY<BIGINT>",
         lambda batch: [shingle_sets(batch, similarity.shingle_words)],
-    )
-    n_shingles = listed.selectExpr("coalesce(sum(size), 0)").first()[0]
-    return Verifier(sets.drop("text"), n_shingles, similarity)
+    ).drop("text")
 
 
 @dataclass(frozen=True)
@@ -155,23 +157,25 @@ class _LinkSearch:
 
     verifier: Verifier
     percent: int
+    keep: Keep
 
-    def components(self, entries: DataFrame, pivots: int) -> DataFrame:
+    def components(self, listed: DataFrame, pivots: int) -> DataFrame:
         """The ``component`` of every ``node`` that is not its component's name."""
+        entries = listed.selectExpr("explode(values) AS value", "node", "size", "typicality")
         leader = "max_by(struct(node, size), struct(typicality, -size, node)) AS leader"
         led = with_group_totals(entries, ["value"], "node", leader, "count(*) AS members")
-        followers = checkpointed(led.where("node <> leader.node"))
-        labels = _components(self.verifier.links(self._leader_requests(followers)))
+        followers = self.keep(led.where("node <> leader.node"))
+        labels = _components(self.keep(self.verifier.links(self._leader_requests(followers))))
         lists = followers.where("members > 2")
         while not lists.isEmpty():
-            lists = _unsettled(checkpointed(_labelled(lists.select(_ENTRY), labels)))
+            lists = self._unsettled(_labelled(lists.select(_ENTRY), labels))
             if not lists.isEmpty():
-                lists = _unsettled(checkpointed(self._within_reach(lists)))
+                lists = self._unsettled(self._within_reach(lists))
             if lists.isEmpty():
                 break
             drawn = f"shiftrightunsigned(xxhash64(node, {pivots}), 1) / pow(2, 63) * outsiders"
             lists = lists.selectExpr("*", f"component <> largest AND {drawn} <= {pivots} AS pivot")
-            links = self.verifier.links(self._pivot_requests(lists))
+            links = self.keep(self.verifier.links(self._pivot_requests(lists)))
             if not links.isEmpty():
                 labels = _components(links.union(labels))
             lists = lists.where(f"outsiders > {pivots} AND NOT pivot")
@@ -234,27 +238,28 @@ class _LinkSearch:
     def _close_in_size(self, other: str) -> str:
         return f"100 * least(size, {other}.size) >= {self.percent} * greatest(size, {other}.size)"
 
-
-def _unsettled(entries: DataFrame) -> DataFrame:
-    """The entries of lists that span several components, with a summary of their list."""
-    summaries = (
-        entries.groupBy("value", "component")
-        .agg(*exprs("count(*) AS members", "min(size) AS smallest"))
-        .groupBy("value")
-        .agg(
-            *exprs(
-                "max_by(component, struct(members, component)) AS largest",
-                "sum(members) - max(members) AS outsiders",
-                "min(smallest) AS smallest",
+    def _unsettled(self, entries: DataFrame) -> DataFrame:
+        """The entries of lists that span several components, with a summary of their list."""
+        entries = self.keep(entries)
+        summaries = (
+            entries.groupBy("value", "component")
+            .agg(*exprs("count(*) AS members", "min(size) AS smallest"))
+            .groupBy("value")
+            .agg(
+                *exprs(
+                    "max_by(component, struct(members, component)) AS largest",
+                    "sum(members) - max(members) AS outsiders",
+                    "min(smallest) AS smallest",
+                )
             )
+            .where("outsiders > 0")
         )
-        .where("outsiders > 0")
-    )
-    return checkpointed(lookup(entries, summaries, ["value"], "inner"))
+        return self.keep(lookup(entries, summaries, ["value"], "inner"))
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.selectExpr("0 AS tenant", "node", "peer")).drop("tenant")
+    edges = links.selectExpr("0 AS tenant", "node", "peer")
+    return connected_components(edges, links.count() // _LINKS_PER_TASK + 1).drop("tenant")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

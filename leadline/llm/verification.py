@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from leadline.llm.corpus import Columns, map_batches
 from leadline.llm.sketches import Similarity, overlaps, union_sketch_matches
 from leadline.llm.words import lists
-from leadline.session import checkpointed
 
 Test = Callable[[np.ndarray, list[np.ndarray]], np.ndarray]
 
@@ -24,10 +23,10 @@ _SHINGLES_PER_BUCKET = 1 << 20
 
 
 class Verifier:
-    """Holds the full ``shingles`` of each ``node`` that may have a link."""
+    """Works on a stored table with the full ``shingles`` of each ``node`` that may have a link."""
 
     def __init__(self, sets: DataFrame, n_shingles: int, similarity: Similarity) -> None:
-        self.sets = checkpointed(sets)
+        self.sets = sets
         self._similarity = similarity
         cores = sets.sparkSession.sparkContext.defaultParallelism
         buckets = max(2 * cores, ceil(n_shingles / _SHINGLES_PER_BUCKET))
@@ -48,9 +47,7 @@ class Verifier:
 
         estimated = self._passing(requests, f"slice(shingles, 1, {size})", likely)
         verified = self._passing(estimated, "shingles", similar)
-        return checkpointed(
-            verified.selectExpr("node", "explode(array_distinct(partners.component)) AS peer")
-        )
+        return verified.selectExpr("node", "explode(array_distinct(partners.component)) AS peer")
 
     def _passing(self, requests: DataFrame, values: str, test: Test) -> DataFrame:
         """The requests with only the partners that pass the test."""

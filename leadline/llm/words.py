@@ -49,21 +49,23 @@ class Words:
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.codes))
 
     def shingles(self, *widths: int) -> list[np.ndarray]:
-        """Per width, a 64-bit hash of the words that start at each word, fewer at a text's end."""
+        """Per width, a 64-bit hash of the words that start at each word.
+
+        Where a text ends sooner, it is the hash of that narrower shingle.
+        """
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         longest = max(widths)
         places = np.arange(len(self.codes)) + self.owners * longest
-        size = len(self.codes) + len(self.counts) * longest
-        padded = np.zeros(size + longest, np.uint64)
+        padded = np.zeros(len(self.codes) + len(self.counts) * longest, np.uint64)
         padded[places] = hashes[self.codes]
-        running, found = np.zeros(size, np.uint64), {}
-        for step in range(longest):
-            running += padded[step : step + size]
+        running, found = np.zeros_like(padded), {}
+        for width in range(1, longest + 1):
+            running = padded[:-width] + running[1:]
             running *= _MIXER
             running ^= running >> np.uint64(32)
-            if step + 1 in widths:
-                found[step + 1] = running[places].view(np.int64)
+            if width in widths:
+                found[width] = running[places].view(np.int64)
         return [found[width] for width in widths]
 
     def spell(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:

@@ -18,9 +18,10 @@ _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
+def locate(location: str) -> tuple[FileSystem, str]:
     """The file system and path of a location, given as Spark would name it."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    uri = f"file:{location}" if location.startswith("/") else re.sub(r"^s3[an]:", "s3:", location)
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
 def sha1_base32(payload: str) -> str:

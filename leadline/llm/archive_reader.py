@@ -98,7 +98,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
         .select(F.col("record_id").alias("refers_to_record"), F.struct(*columns).alias("original"))
         .dropDuplicates(["refers_to_record"])
     )
-    return lookup(stored, originals, ["refers_to_record"]).withColumn(
+    # Spark would size the records by the small list of packages behind them, and broadcast them.
+    return lookup(stored, originals.hint("merge"), ["refers_to_record"]).withColumn(
         "original", F.when(revisit, F.col("original")).otherwise(F.struct(*columns))
     )
 

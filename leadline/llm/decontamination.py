@@ -108,8 +108,9 @@ def _occurrences(
     wanted = bloom_filter(prefixes.select("shingle"))
     scanned = checkpointed(_probe(docs, wanted, widths, radius))
     agrees = "slice(context, lead - place + n, width) = slice(words, n, width)"
+    # Spark would size the prefixes by the far smaller benchmark, and might broadcast them.
     hits = (
-        lookup(scanned.where("shingle IS NOT NULL"), prefixes, ["shingle"], "inner")
+        lookup(scanned.where("shingle IS NOT NULL"), prefixes.hint("merge"), ["shingle"], "inner")
         .selectExpr("*", "position - place AS start", "position - place + size(words) AS end")
         .where(
             "CASE WHEN size(words) > n_words OR start < 0 OR end > n_words THEN false"

@@ -85,18 +85,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
         raise ValueError(f"{n_unfit} pieces do not have a length between 1 and {capacity}")
     partial = items.where(f"piece.length < {capacity}")
     shards = max(1, ceil(n_partial / search.shard_pieces))
-    in_bin = "OVER (PARTITION BY shard, bin ORDER BY item)"
-    packed = partial.join(_search_bins(partial, shards, capacity, search), "item").selectExpr(
-        "piece",
-        f"first(item) {in_bin} AS sequence_id",
-        f"sum(piece.length) {in_bin} - piece.length AS offset",
-    )
+    places = _search_places(partial, shards, capacity, search)
+    packed = partial.join(places, "item").select("piece", "sequence_id", "offset")
     full = items.where(f"piece.length = {capacity}").selectExpr("piece", "item", "0L")
     return packed.union(full).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, token_ids))) AS pieces"
     return (
         packed.groupBy("sequence_id")
@@ -110,8 +106,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _search_bins(items: DataFrame, shards: int, capacity: int, search: Search) -> DataFrame:
-    """Each ``item`` with its ``shard`` and its ``bin`` in the best packing of any island."""
+def _search_places(items: DataFrame, shards: int, capacity: int, search: Search) -> DataFrame:
+    """Each ``item`` with its ``sequence_id`` and ``offset`` in the best packing of any island."""
     problems = checkpointed(
         items.groupBy(*exprs(f"pmod(xxhash64(item), {shards}) AS shard"))
         .agg(*exprs("sort_array(collect_list(struct(item, int(piece.length) AS length))) AS held"))
@@ -126,11 +122,17 @@ def _search_bins(items: DataFrame, shards: int, capacity: int, search: Search) -
     tasks = min(shards * search.islands, shuffle_width(items.sparkSession))
     for epoch in range(search.epochs):
         islands = _evolve(_migrate(islands, search.islands, tasks), epoch, capacity, search)
+    in_bin = "OVER (PARTITION BY shard, bin ORDER BY item)"
     return (
         islands.groupBy("shard")
         .agg(*exprs("min_by(packings[0], (array_max(packings[0]), island)) AS bins"))
         .join(problems, "shard")
-        .selectExpr("shard", "inline(arrays_zip(items, bins)) AS (item, bin)")
+        .selectExpr("shard", "inline(arrays_zip(items, lengths, bins)) AS (item, length, bin)")
+        .selectExpr(
+            "item",
+            f"first(item) {in_bin} AS sequence_id",
+            f"sum(length) {in_bin} - length AS offset",
+        )
     )
 
 

@@ -133,7 +133,8 @@ def _index_rows(path: str) -> Iterator[tuple]:
                 start, size = archives.get(basename(name), (0, 0))
                 if not 0 <= offset < offset + length <= size:
                     raise ValueError(f"no stored member {name} holds a record at {offset}")
-                yield path, entry["url"], entry["timestamp"], entry.get("mime"), start + offset, length
+                capture = entry["url"], entry["timestamp"], entry.get("mime")
+                yield path, *capture, start + offset, length
 
 
 def _entry_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import chain
+from posixpath import basename, dirname
 from string import punctuation
 from urllib.parse import quote
 
@@ -24,7 +25,9 @@ from leadline.storage.files import Folder
 
 _ARCHIVE = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ROWS_AT_ONCE = 256
 # Pages are shuffled only if the list of repeated payloads is too large to send to every task.
 _BROADCAST_BYTES, _ROW_BYTES = 64 << 20, 128
@@ -49,8 +52,8 @@ def write_packages(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     empty, a null or empty url becomes ``about:blank``, and other columns are ignored.
 
     Every attempt of a task writes files of its own. Only those of attempts that succeeded are in
-    the manifest, which is also stored as the Parquet table ``manifest`` in the folder. A folder that
-    has one is refused. No pages give an empty manifest.
+    the manifest, which is also stored as the Parquet table ``manifest`` in the folder. A folder
+    that has one is refused. No pages give an empty manifest.
     """
     root = Folder(pages.sparkSession, folder).path
 
@@ -100,7 +103,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 def _write_package(path: str, rows: Iterator[dict], packaging: Packaging) -> int:
     """Take rows until the package is full, and return how many."""
     filesystem, name = warc.locate(path)
-    filesystem.create_dir(name.rpartition("/")[0])
+    filesystem.create_dir(dirname(name))
     timestamp = f"{packaging.captured_at:%Y%m%d%H%M%S}"
     lines, size, digest = [], 0, hashlib.sha256()
     with (
@@ -165,4 +168,4 @@ def _printable(url: str) -> str:
 
 
 def _resource(path: str, size: int, digest: str) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "bytes": size, "hash": f"sha256:{digest}"}
+    return {"name": basename(path), "path": path, "bytes": size, "hash": f"sha256:{digest}"}

@@ -150,7 +150,7 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     near it however many a paragraph holds.
     """
     block = max(reach, 64)
-    surroundings = f"sequence(greatest(start - {reach}, 0) div {block}, (end + {reach}) div {block})"
+    nearby = f"sequence(greatest(start - {reach}, 0) div {block}, (end + {reach}) div {block})"
     others = parts.selectExpr(
         "struct(*) AS other", f"explode(sequence(start div {block}, end div {block})) AS touched"
     )
@@ -163,7 +163,7 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     in_order = "sort_array(collect_list(struct(start, rule, kind, end, linked_with)))"
     finding = record({name: f"part.{name}" for name in ("kind", "start", "end", "linked_with")})
     return (
-        parts.selectExpr("*", f"explode({surroundings}) AS block")
+        parts.selectExpr("*", f"explode({nearby}) AS block")
         .join(others, complements, "left")
         .groupBy(*parts.columns)
         .agg(*exprs("sort_array(collect_set(other.kind)) AS linked_with"))

@@ -2,10 +2,10 @@
 
 An item is cut into windows, and a window is the set of its word shingles, each at its position. A
 stretch of a document as long as the window contains it if enough of those shingles are in their
-places. If a window may miss ``m`` shingles, then any ``m + 1`` of them, its prefix, include one that
-is there. The join therefore needs only the prefixes, and takes the shingles that are rarest in the
-corpus for them. A joined shingle fixes where the window would have to lie; places that leave the
-document are dropped, and the rest are verified word by word.
+places. If a window may miss ``m`` shingles, then any ``m + 1`` of them, its prefix, include one
+that is there. The join therefore needs only the prefixes, and takes the shingles that are rarest in
+the corpus for them. A joined shingle fixes where the window would have to lie; places that leave
+the document are dropped, and the rest are verified word by word.
 
 The corpus is read twice, to count shingles and to probe, and is never shuffled: a Bloom filter of
 bounded size keeps all but the shingles of interest inside the task.
@@ -62,11 +62,12 @@ def find_contamination(
     is not listed. Other columns are ignored; an empty benchmark hits nothing.
     """
     documents, hits = _occurrences(docs, benchmark, matching)
-    earlier = "PARTITION BY row ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = "PARTITION BY row ORDER BY start, end"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     spans = (
         hits.repartition("row")
         .selectExpr("*", f"coalesce(start > max(end) OVER ({earlier}), true) AS opens")
-        .selectExpr("*", "count_if(opens) OVER (PARTITION BY row ORDER BY start, end) AS run")
+        .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS run")
         .groupBy("row", "run")
         .agg(*exprs("min(start) AS start", "max(end) AS end", "collect_set(item_id) AS item_ids"))
         .groupBy("row")
@@ -194,8 +195,9 @@ def _probe(docs: DataFrame, wanted: BloomFilter, widths: list[int], radius: int)
                 owners = np.searchsorted(words.bounds, at, side="right") - 1
                 first = np.maximum(at - radius, words.bounds[owners])
                 last = np.minimum(at + max(widths) + radius, words.bounds[owners + 1])
-                found = hashes[some], at - words.bounds[owners], at - first, words.spell(first, last)
-                yield *(column.take(owners) for column in documents), *found
+                found = hashes[some], at - words.bounds[owners], at - first
+                owned_by = (column.take(owners) for column in documents)
+                yield *owned_by, *found, words.spell(first, last)
 
     rows = docs.select("doc_id", "text").selectExpr(
         "monotonically_increasing_id() AS row", f"{DOCUMENT_KEY} AS key", f"{TEXT} AS text"

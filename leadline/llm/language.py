@@ -38,7 +38,9 @@ class Space:
     dimensions: int = 2048
     seed: int = 0
 
-    def bundle(self, trigrams: np.ndarray, owners: np.ndarray, counts: np.ndarray, n: int):
+    def bundle(
+        self, trigrams: np.ndarray, owners: np.ndarray, counts: np.ndarray, n: int
+    ) -> np.ndarray:
         """The ``n`` weighted sums of trigram vectors, from counts that are sorted by trigram."""
         opens = np.diff(trigrams, prepend=-1) != 0
         distinct, columns = trigrams[opens], np.cumsum(opens) - 1
@@ -163,7 +165,8 @@ def _count_trigrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ..
     for first in range(1, len(letters), _CHARS_AT_ONCE):
         at = first + np.flatnonzero(letters[first : first + _CHARS_AT_ONCE] != _BLANK)
         trigrams = letters[at - 1].astype(np.int64) << _LETTER_BITS | letters[at]
-        found = pa.table({"trigram": trigrams << _LETTER_BITS | letters[at + 1], "of": owner_of[at]})
+        trigrams = trigrams << _LETTER_BITS | letters[at + 1]
+        found = pa.table({"trigram": trigrams, "of": owner_of[at]})
         counted.append(found.group_by(["trigram", "of"], False).aggregate([([], "count_all")]))
     summed = pa.concat_tables(counted).group_by(["trigram", "of"], False)
     table = summed.aggregate([("count_all", "sum")]) if len(counted) > 1 else counted[0]

@@ -98,7 +98,8 @@ def credential_findings(spark: SparkSession, source: str) -> DataFrame:
     kinds = [rule.kind for rule in STRONG_RULES]
 
     def listing(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        each = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({each}, ',')"
 
     strong = f"filter(findings, f -> {one_of('f.kind', kinds)})"
     return scan_credentials(_texts(spark, source)).selectExpr(

@@ -54,8 +54,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     """Draw a share of the rows. Returns all: ``doc_id``, the weights, ``rank`` and ``kept``.
 
     ``score`` is the log weight per n-gram, which compares texts of different lengths. Exactly
-    ``round(share * n)`` of the ``n`` rows with an n-gram are kept; null and empty texts rank last and
-    never are. The noise depends on seed, id and text alone, so any partitioning gives the same
+    ``round(share * n)`` of the ``n`` rows with an n-gram are kept; null and empty texts rank last
+    and never are. The noise depends on seed, id and text alone, so any partitioning gives the same
     sample. Repeated rows tie and take consecutive ranks, null ids are ids like others, and other
     columns are ignored. The ranking is a range-partitioned sort, so no task holds the sample.
     """

@@ -15,7 +15,7 @@ def slices(text: str, spans: str) -> str:
     """The array of the text under each span.
 
     Finding a position in UTF-8 means reading all before it, so the text is sliced at four bytes a
-    character. Each slice gets a byte order mark, which keeps one in the text from being taken for it.
+    character. Each slice gets a byte order mark, so that decoding keeps one of the text's own.
     """
     cut = "substring(wide, 4 * part.start + 1, 4 * (part.end - part.start))"
     each = f"transform({spans}, part -> decode(concat(X'0000FEFF', {cut}), 'UTF-32'))"

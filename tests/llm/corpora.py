@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "word",
     "12 345 !?",
-    "﻿İstanbul ΟΔΟΣ é J̌ 😀 nbsp \x00 nul\x1f\x85",
+    "\ufeffİstanbul ΟΔΟΣ e\u0301 J\u030c 😀\u00a0nbsp\u2028\x00 nul\x1f\x85",
     "<|endoftext|> it's <|ENDOFTEXT|>a<|startoftext|>b",
     "x" * 40_000,
 ]

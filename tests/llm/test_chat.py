@@ -60,7 +60,7 @@ def test_parts_become_numbered_placeholders_and_attachments(spark):
 
 def test_control_strings_and_odd_rows_are_read_back_exactly(uncoalesced):
     draw = random.Random(0)
-    scraps = [*r"< \ \\ / turn> <turn> </turn> <body> body> <image:1> $1 😀".split(), "\n", "﻿"]
+    scraps = [*r"< \ \\ / turn> <turn> </turn> <body> body> <image:1> $1 😀".split(), "\n", "\ufeff"]
     roles = ["user", "assistant", "assistant", None, "<body>x</turn>\n"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(scraps, k=8)) for _ in range(600))]
     keys = [None, *range(9)]

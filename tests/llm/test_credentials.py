@@ -72,8 +72,8 @@ def test_strong_matches_in_odd_and_crowded_texts(uncoalesced):
 
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     cases = {
-        f'﻿😀 token = "x{HEX}y" and {ACCESS}{HEX}': '﻿😀 token = "[REDACTED]" and [REDACTED]',
-        f"{HEX}﻿!": "[REDACTED]﻿!",
+        f'\ufeff😀 token = "x{HEX}y" {ACCESS}{HEX}': '\ufeff😀 token = "[REDACTED]" [REDACTED]',
+        f"{HEX}\ufeff!": "[REDACTED]\ufeff!",
         "sql://ana:h2@db.example.org/x": "sql://[REDACTED]:[REDACTED]@[REDACTED]/x",
         "login=ana password: hunter2": "login=[REDACTED] password: [REDACTED]",
         "pwd: alone": "pwd: alone",

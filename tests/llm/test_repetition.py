@@ -70,12 +70,14 @@ def test_each_limit_holds_at_its_edge(spark):
         twice("", 10): (False, True),
         twice("", 9): (True, False),
     }
-    judged = apply_quality_rules(documents(spark, enumerate(cases)), QualityRules(max_repeat_words=6))
+    rules = QualityRules(max_repeat_words=6)
+    judged = apply_quality_rules(documents(spark, enumerate(cases)), rules)
     assert {row.text: (row.base_failed, row.kept) for row in judged.collect()} == cases
 
 
 def test_odd_rows_and_no_rows(spark):
-    for rows in ([*odd_rows(), (1, "la " * 200_000), (2, "<a>\n \n \n<a>\n<a>\r\n<a>")], [(1, "")], []):
+    repetitive = [(1, "la " * 200_000), (2, "<a>\n \n \n<a>\n<a>\r\n<a>")]
+    for rows in (odd_rows() + repetitive, [(1, "")], []):
         judged = apply_quality_rules(documents(spark, rows))
         assert bag(judged, "doc_id", *BASE) == Counter(base_measures(*row) for row in rows)
 

@@ -14,11 +14,13 @@ from leadline.llm.tokens import Chunking, count_tokens, encode_documents, splice
 from tests.llm.corpora import bag, documents, odd_rows, prose, stored
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+CHUNKINGS = [Chunking(1, 1), Chunking(70, 3), Chunking(300, 40), Chunking()]
 # Scraps that trip up a tokenizer when they are cut, made up for the test.
 SCRAPS = [
     *"Hello world. été, ÉTÉ!! ß ẞ İ ΟΔΟΣ 's 'll ' 123 4 ... <|endoftext|> <| |> 漢字 😀 a< Ÿ".split(),
-    *[" ", " ", " ", "\n", "\t\x0b\x0c\r", " ", "\x1c", "\x85", " " * 60, "ab" * 90],
-    *["é", "J̌", "́", "e" + "̖" * 70 + "́", "한", "̸"],
+    *[" ", " ", " ", "\n", "\t\x0b\x0c\r", "\u00a0", "\x1c", "\x85", " " * 60, "ab" * 90],
+    *["e\u0301", "J\u030c", "\u0301", "e" + "\u0316" * 70 + "\u0301", "\u0338"],
+    "\u1112\u1161\u11ab",
 ]
 
 
@@ -41,7 +43,7 @@ def counted(rows):
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-@pytest.mark.parametrize("chunking", [Chunking(1, 1), Chunking(70, 3), Chunking(300, 40), Chunking()])
+@pytest.mark.parametrize("chunking", CHUNKINGS)
 def test_any_chunking_gives_the_ids_of_the_whole_text(name, chunking):
     draw = random.Random(0)
     texts = ["".join(draw.choices(SCRAPS, k=draw.randrange(150))) for _ in range(120)]

@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFram
     """Label nodes with the least node of their component.
 
     ``edges`` has the non-null columns ``tenant``, ``node`` and ``peer``. The result has
-    ``tenant``, ``node`` and ``component`` for every node that is not itself the least. A caller that
-    has counted the edges can say how many ``tasks`` they need; fewer tasks take fewer rounds.
+    ``tenant``, ``node`` and ``component`` for every node that is not itself the least. A caller
+    that has counted the edges can say how many ``tasks`` they need; fewer tasks take fewer rounds.
     """
     forest = _contract(_descending(edges), tasks)
     while not _is_stars(forest):

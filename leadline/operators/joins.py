@@ -36,6 +36,10 @@ class KeySet:
         self._keys = checkpointed(keys.distinct())
         self._few = self._keys.count() <= row_limit
 
+    def values_of(self, expression: str) -> list:
+        """The distinct results of an expression over the keys. It must have few."""
+        return [row[0] for row in self._keys.selectExpr(expression).distinct().collect()]
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         return self._join(rows, self._keys, "left_semi")

@@ -48,6 +48,9 @@ class Period:
         return f"({column} >= {literal(self.start)} AND {column} < {literal(after)})"
 
 
+ALL_DAYS = Period(date.min, date(9998, 12, 31))
+
+
 def calendar_presets(as_of: date) -> dict[str, Period]:
     """The named periods of the funnel and team views. Weeks start on Sunday."""
     since_sunday = as_of.isoweekday() % 7

@@ -7,7 +7,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any, Self
 
-from leadline.periods import Period, calendar_presets
+from leadline.periods import ALL_DAYS, Period, calendar_presets
 
 Patterns = tuple[str, ...]
 Limits = tuple[float, float]
@@ -130,6 +130,22 @@ class AdRules:
     normal_cost_per_lead: Limits = (14, 22)
     scale_factor: float = 1.2
     cut_factor: float = 0.5
+    # A reallocated budget stays within these multiples of the current one, since an ad's response
+    # is known only near what it has spent. The fitted elasticity is held within its own limits.
+    budget_limits: Limits = (0.5, 2.0)
+    elasticity_limits: Limits = (0.05, 0.95)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How stored tables are filed by id. A folder keeps the layout that it was started with."""
+
+    ids_per_range: int = 1 << 20
+    buckets: int = 4096
+
+    def bucket_of(self, column: str) -> str:
+        """Neighbouring ids share a bucket, so the recent ids of a batch fall in few of them."""
+        return f"pmod({column} div {self.ids_per_range}, {self.buckets})"
 
 
 @dataclass(frozen=True)
@@ -139,7 +155,7 @@ class Settings:
     No job reads the clock: ``as_of`` is the day reported on, so any run can be repeated. Its
     default suits the sample tables; scheduled runs pass their own. ``tenants`` restricts a run,
     ``history_start`` defaults to 1 January of the run date's year, and ``page_size`` is the
-    number of people or ads at which a report continues in a further document.
+    number of people or ads on each stored page of a report.
     """
 
     as_of: date = date(2026, 7, 21)
@@ -151,12 +167,23 @@ class Settings:
     team: TeamRules = TeamRules()
     coverage: CoverageRules = CoverageRules()
     ads: AdRules = AdRules()
+    layout: Layout = Layout()
 
     @classmethod
     def from_toml(cls, path: str) -> Self:
         """The defaults, overridden by a TOML file whose sections are named like the fields."""
         return _override(cls(), tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
+    def open_ended(self) -> Self:
+        """The same rules with funnel and history periods that start as these do and never end."""
+        lookback = (ALL_DAYS.end - self.funnel_period.start).days
+        return replace(
+            self,
+            as_of=ALL_DAYS.end,
+            history_start=self.history_period.start,
+            funnel=replace(self.funnel, lookback_days=lookback),
+        )
+
     @property
     def funnel_period(self) -> Period:
         """The days of the funnel report."""

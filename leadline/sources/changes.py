@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.crm import DEAL_KEY
 from leadline.functions.sql import array_of, exprs, literal
 from leadline.operators.joins import KeySet
+from leadline.settings import Layout
 from leadline.sources.schemas import DEAL_UPDATES, DEALS
 from leadline.storage.store import Store, Table
 
 # Of two changes to a deal, the one with the greater version is the newer.
 VERSION = "struct(updated_at, update_id)"
 
-_CURRENT_DEALS = Table("current_deals", key=tuple(DEAL_KEY), schema=DEAL_UPDATES.ddl)
-
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest change to each deal, deletions included."""
@@ -51,41 +50,53 @@ class CurrentDeals:
 
     Each row remembers the version that produced it, and a deleted deal stays as a hidden row.
     So batches may be repeated or come in any order: an older change never undoes a newer one.
+    Deals are filed by ranges of their ids, and a batch reads only the ranges that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()) -> None:
+        self._spark, self._folder, self._layout = spark, folder, layout
+        self._table = Table(
+            "current_deals",
+            key=tuple(DEAL_KEY),
+            schema=DEAL_UPDATES.ddl,
+            bucket=layout.bucket_of("deal_id"),
+        )
 
     def load(self, deals: DataFrame) -> None:
         """Start the table from a copy of the deals, unless it has been started already.
 
         Nothing says which of a deal's differing rows is newer, so the most advanced one is kept.
         """
-        store = Store(self._spark, self._folder)
-        if store.has(_CURRENT_DEALS):
+        store = self._store_to_write()
+        if store.has(self._table):
             return
         advanced = _greatest_row(deals, "converted_at", "customer_appointment_date")
-        store.replace(_CURRENT_DEALS, advanced)
+        store.replace(self._table, advanced)
         store.commit()
 
     def merge(self, updates: DataFrame) -> None:
         """Store those changes of a batch that are newer than what the table holds."""
-        store = Store(self._spark, self._folder)
-        stored = store.read(_CURRENT_DEALS, KeySet(updates.select(*DEAL_KEY)))
+        store = self._store_to_write()
+        stored = store.read(self._table, KeySet(updates.select(*DEAL_KEY)))
         versions = stored.where("update_id IS NOT NULL").selectExpr(*DEAL_KEY, f"{VERSION} AS held")
         newer = (
             latest_updates(updates)
             .join(versions, DEAL_KEY, "left")
             .where(f"held IS NULL OR {VERSION} > held")
         )
-        store.merge(_CURRENT_DEALS, newer.drop("held"))
+        store.merge(self._table, newer.drop("held"))
         store.commit()
 
     def read(self) -> DataFrame:
         """The deals that exist now."""
-        stored = Store(self._spark, self._folder).read(_CURRENT_DEALS)
+        stored = Store(self._spark, self._folder).read(self._table)
         return stored.where("deleted IS NOT TRUE").selectExpr(*DEALS.columns)
 
+    def _store_to_write(self) -> Store:
+        store = Store(self._spark, self._folder)
+        store.pin(layout=self._layout)
+        return store
+
 
 def _greatest_row(rows: DataFrame, *first: str) -> DataFrame:
     """Each deal's greatest row, comparing the given columns and then the others in order."""

@@ -23,12 +23,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in order."""
-        return [self._relative(status) for status in self._statuses(pattern)]
+        statuses = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in statuses]
 
-    def last(self, pattern: str) -> str | None:
-        """The last path that matches, without fetching the others."""
-        statuses = self._statuses(pattern)
-        return self._relative(statuses[len(statuses) - 1]) if statuses else None
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(relative))
 
     def size(self, relative: str) -> int:
         """The bytes stored under a path."""
@@ -78,9 +78,3 @@ class Folder:
 
     def _path(self, relative: str):
         return self._hadoop_path(self.resolve(relative))
-
-    def _statuses(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
-
-    def _relative(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")

@@ -12,17 +12,21 @@ two overlapping writers fails at its commit.
 """
 
 import json
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.operators.joins import KeySet
+from leadline.operators.joins import KeySet, broadcast_if_small
 from leadline.operators.rows import stack
 from leadline.storage.files import Folder
 
 # How many additions or sets of changes a table may have before they are compacted.
 MAX_PIECES = 16
+# The changes to a bucketed table are compacted sooner, while their keys can still be broadcast.
+_MAX_CHANGE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,9 @@ class Table:
     """How a stored table is laid out.
 
     ``key`` is needed only to ``merge``, and its columns must not be null. Without a declared
-    ``schema`` (DDL) a table is read by the schema that it was written with.
+    ``schema`` (DDL) a table is read by the schema that it was written with. ``bucket`` is an
+    expression with a bounded number of whole values. Rows are filed by it, and reading some keys
+    lists and opens only the files of their buckets.
     """
 
     name: str
@@ -38,6 +44,14 @@ class Table:
     key: tuple[str, ...] = ()
     file_format: str = "parquet"
     schema: str | None = None
+    bucket: str | None = None
+    # Further levels of folders inside a partition, which are replaced together with it.
+    nested_by: tuple[str, ...] = ()
+
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns that name a partition."""
+        return ("_bucket",) if self.bucket else self.partition_by
 
 
 class Store:
@@ -46,10 +60,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, root)
-        newest = self._folder.last("_commits/*.json")
-        state = json.loads(self._folder.read_text(newest)) if newest else {}
+        self.version = _newest_version(self._folder)
+        state = json.loads(self._folder.read_text(_commit(self.version))) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
-        self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
 
     def has(self, table: Table) -> bool:
@@ -65,15 +78,8 @@ class Store:
 
         A missing table raises here, and a damaged file when it is scanned.
         """
-        entry = self._entry(table)
-        wanted = keys.keep if keys else lambda rows: rows
-        rows = wanted(self._scan(table, entry["paths"]).drop("write", "_removed"))
-        if not entry["changes"]:
-            return rows
-        changes = wanted(self._scan(table, entry["changes"]))
-        unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
-        changed = _newest(changes, table).where("NOT _removed").drop("_removed")
-        return changed.unionByName(unchanged)
+        buckets = keys.values_of(table.bucket) if keys and table.bucket else None
+        return self._read(table, buckets, keys)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Stage the rows as the whole table."""
@@ -115,8 +121,8 @@ class Store:
         """Stage the rows in place of all stored rows with their keys.
 
         The keys in ``removed`` lose their stored rows too. Only the changes are written, and
-        ``read`` applies them. Once they pile up they are folded into one set, or into the table
-        itself if they have grown to a good part of its size.
+        ``read`` applies them. Once they pile up they are folded into the buckets that they touch.
+        Without buckets they become one set, or join the table once they are a good part of it.
         """
         if not self.has(table):
             self.replace(table, rows)
@@ -126,13 +132,9 @@ class Store:
             changes.append(removed.selectExpr(*table.key, "true AS _removed"))
         entry = self._tables[table.name]
         entry["changes"].append(self._write(table, stack(changes)))
-        if len(entry["changes"]) <= MAX_PIECES:
-            return
-        if 4 * self._size(entry["changes"]) >= self._size(entry["paths"]):
-            self.replace(table, self.read(table).hint("rebalance"))
-        else:
-            folded = _newest(self._scan(table, entry["changes"]), table)
-            entry["changes"] = [self._write(table, folded)]
+        outgrown = table.bucket and self._size(entry["changes"]) > _MAX_CHANGE_BYTES
+        if outgrown or len(entry["changes"]) > MAX_PIECES:
+            self._compact_changes(table)
 
     def pin(self, **choices: Any) -> None:
         """Note the choices that the stored rows depend on; fail if an earlier run made others."""
@@ -147,7 +149,7 @@ class Store:
         state = {"version": version, "notes": notes, "tables": self._tables}
         # If the commit's outcome is unknown, its folders may be listed and must stay.
         self._folder.keep_new_subfolders()
-        self._folder.create_text(f"_commits/{version:010d}.json", json.dumps(state, indent=1))
+        self._folder.create_text(_commit(version), json.dumps(state, indent=1))
         self.version, self.notes = version, notes
 
     def discard(self) -> None:
@@ -172,18 +174,51 @@ class Store:
             raise FileNotFoundError(f"{self._folder.path} has no committed {table.name}")
         return self._tables[table.name]
 
+    def _read(
+        self, table: Table, buckets: Collection | None, keys: KeySet | None = None
+    ) -> DataFrame:
+        entry = self._entry(table)
+        wanted = keys.keep if keys else lambda rows: rows
+        rows = wanted(self._scan(table, entry["paths"], buckets).drop("write", "_removed"))
+        if not entry["changes"]:
+            return rows
+        changes = wanted(self._scan(table, entry["changes"], buckets))
+        superseded = changes.select(*table.key)
+        if table.bucket and not keys:
+            superseded = broadcast_if_small(superseded)
+        changed = _newest(changes, table).where("NOT _removed").drop("_removed")
+        return changed.unionByName(rows.join(superseded, list(table.key), "left_anti"))
+
+    def _compact_changes(self, table: Table) -> None:
+        entry = self._entry(table)
+        if table.bucket:
+            touched = {name for path in entry["changes"] for name in self._partitions(table, path)}
+            rows = self._read(table, [name.removeprefix("_bucket=") for name in touched])
+            self.replace_partitions(table, rows, emptied=tuple(touched))
+            entry["changes"] = []
+        elif 4 * self._size(entry["changes"]) >= self._size(entry["paths"]):
+            self.replace(table, self.read(table).hint("rebalance"))
+        else:
+            folded = _newest(self._scan(table, entry["changes"]), table)
+            entry["changes"] = [self._write(table, folded)]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         """Write to a new folder. The names of a table's folders sort in the order of writing."""
         entry = self._tables.get(table.name)
         entry = entry or {"schema": rows.schema.toDDL(), "writes": 0, "paths": [], "changes": []}
         entry["writes"] += 1
         path = self._folder.new_subfolder(f"{table.name}/write={entry['writes']:010d}")
+        if table.bucket:
+            rows = rows.selectExpr("*", f"{table.bucket} AS _bucket").hint("rebalance", "_bucket")
         writer = rows.write.format(table.file_format).option("ignoreNullFields", False)
-        writer.partitionBy(*table.partition_by).save(self._folder.resolve(path))
+        levels = [*table.partition_columns, *table.nested_by]
+        writer.partitionBy(*levels).save(self._folder.resolve(path))
         self._tables[table.name] = entry
         return path
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def _scan(self, table: Table, paths: list[str], buckets: Collection | None = None) -> DataFrame:
+        if buckets is not None:
+            paths = [folder for path in paths for folder in self._bucket_folders(path, buckets)]
         schema = f"{table.schema or self._entry(table)['schema']}, write STRING"
         if table.key:
             schema += ", _removed BOOLEAN"
@@ -193,21 +228,45 @@ class Store:
             schema=schema,
             basePath=self._folder.resolve(table.name),
             mode="FAILFAST",
-        )
+        ).drop("_bucket")
         # Spark files an empty partition value under null, and a tenant is never null.
         return rows.fillna("", ["tenant"]) if "tenant" in table.partition_by else rows
 
+    def _bucket_folders(self, path: str, buckets: Collection) -> list[str]:
+        """The folders of the given buckets at or under a listed path."""
+        names = sorted(map(str, buckets))
+        if names and _is_whole_write(path):
+            return self._folder.glob(f"{path}/_bucket={{{','.join(names)}}}")
+        return [path] if path.rpartition("=")[2] in names else []
+
     def _partitions(self, table: Table, path: str) -> dict[str, str]:
         """The partition folders at or under a listed path, by partition name."""
-        is_whole_write = path.count("/") == 1
-        pattern = path + "/*=*" * len(table.partition_by)
-        folders = self._folder.glob(pattern) if is_whole_write else [path]
+        pattern = path + "/*=*" * len(table.partition_columns)
+        folders = self._folder.glob(pattern) if _is_whole_write(path) else [path]
         return {folder.split("/", 2)[2]: folder for folder in folders}
 
     def _size(self, paths: list[str]) -> int:
         return sum(map(self._folder.size, paths))
 
 
+def _commit(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one without listing them all."""
+    beyond = 1
+    while folder.exists(_commit(beyond)):
+        beyond *= 2
+    known = beyond // 2
+    unknown = range(known + 1, beyond)
+    return known + bisect_left(unknown, True, key=lambda n: not folder.exists(_commit(n)))
+
+
+def _is_whole_write(path: str) -> bool:
+    return path.count("/") == 1
+
+
 def _newest(changes: DataFrame, table: Table) -> DataFrame:
     """Each key's rows from the last write that has the key."""
     newest = f"max(write) OVER (PARTITION BY {', '.join(table.key)}) AS _newest"

@@ -4,9 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadline import build_session
+from leadline.operators.joins import KeySet
+from leadline.storage.store import Store, Table
 from tests.awkward import awkward_tables
 from tests.rows import write_source
 
@@ -64,3 +66,17 @@ def source(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """Collects the files behind every read of a bucketed table."""
+    files, read = set(), Store.read
+
+    def noting(store: Store, table: Table, *keys: KeySet | None) -> DataFrame:
+        rows = read(store, table, *keys)
+        files.update(rows.inputFiles() if table.bucket else [])
+        return rows
+
+    monkeypatch.setattr(Store, "read", noting)
+    return files

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from leadline.functions.sql import literal
+from leadline.operators.joins import KeySet
 from leadline.storage import store as store_module
 from leadline.storage.store import Store, Table
 from tests.rows import values
@@ -97,6 +98,28 @@ def test_merges_survive_compaction(spark, output, frame, monkeypatch, bystanders
     assert (store.paths(KEYED) == base) is (bystanders > 0)
 
 
+def test_changes_are_folded_into_their_own_buckets_alone(spark, output, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 1)
+    table = Table("bucketed", key=("tenant",), bucket="length(tenant)")
+    store = Store(spark, output)
+    store.merge(table, frame(("a", 1), ("b", 1), ("cc", 1), ("ddd", 1)))
+    first_files = set(store.read(table).inputFiles())
+    store.merge(table, frame(("a", 2)), removed=frame(("cc", 0)))
+    store.merge(table, frame(("eeee", 2)))
+    assert values(store.read(table)) == [("a", 2), ("b", 1), ("ddd", 1), ("eeee", 2)]
+    assert len(first_files & set(store.read(table).inputFiles())) == 1
+    for tenant, expected in (("ddd", [1]), ("cc", []), ("fffff", [])):
+        keys = KeySet(frame((tenant, 0)).select("tenant"))
+        assert values(store.read(table, keys), "amount") == expected
+
+
+def test_the_newest_of_any_number_of_commits_is_found(spark, output):
+    for version in range(20):
+        store = Store(spark, output)
+        assert store.version == version
+        store.commit()
+
+
 def test_additions_are_compacted_without_losing_or_doubling_rows(spark, output, frame, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     store = Store(spark, output)

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 
 from leadline.crm import AD_KEY
-from leadline.functions.sql import exprs, literal
-from leadline.functions.text import classify, remove, strip
-from leadline.operators.joins import broadcast_if_small
-from leadline.settings import Settings
+from leadline.functions.sql import exprs, label, literal
+from leadline.functions.text import remove, strip
+from leadline.settings import Patterns, Settings
 
 ACCOUNT_KEY = ["tenant", "account_id"]
 
 
 def listed_spend(ad_spend: DataFrame, ad_accounts: DataFrame) -> DataFrame:
     """The spend rows that name an ad and one of their tenant's accounts, with its description."""
-    accounts = broadcast_if_small(ad_accounts)
-    return ad_spend.where("source_id IS NOT NULL").join(accounts, ACCOUNT_KEY)
+    return ad_spend.where("source_id IS NOT NULL").join(ad_accounts, ACCOUNT_KEY)
 
 
 def known_ads(listed: DataFrame) -> DataFrame:
@@ -61,7 +59,13 @@ def creative_key(settings: Settings) -> str:
 
 def funnel_type(settings: Settings) -> str:
     """Whether ``campaign`` leads to a form, to a chat or elsewhere."""
-    return classify("campaign", settings.ads.funnel_types, settings.ads.other_funnel)
+
+    def marked(markers: Patterns) -> str:
+        found = (f"contains(upper(campaign), {literal(marker.upper())})" for marker in markers)
+        return " OR ".join(found) or "false"
+
+    rules = ((marked(markers), name) for name, markers in settings.ads.funnel_types)
+    return label(*rules, otherwise=settings.ads.other_funnel)
 
 
 def with_labels(ads: DataFrame, settings: Settings) -> DataFrame:

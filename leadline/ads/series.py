@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.ads import catalog
 from leadline.crm import AD_KEY, LEAD_BOOKED, LEAD_SOLD, lead_attended
 from leadline.functions.sql import exprs, money, sums
+from leadline.operators.joins import broadcast_if_small
 from leadline.operators.rows import stack
 from leadline.periods import Period, calendar_presets
 from leadline.session import checkpointed
 from leadline.settings import Settings
+from leadline.sources.schemas import AD_SPEND, DEALS
 from leadline.sources.tables import Tables
 
 DAY_KEY = [*AD_KEY, "day"]
 MEDIA_MEASURES = ["spend", "conversations"]
 LEAD_MEASURES = ["leads", "booked", "attended", "sales"]
 MEASURES = [*MEDIA_MEASURES, *LEAD_MEASURES]
+PERIOD = ["period", "start_day", "end_day"]
 
 # A day that makes its ad active. Conversations alone do not.
 ACTIVE_DAY = "(spend > 0 OR leads > 0)"
@@ -92,10 +95,15 @@ class AdData:
         """Start from a folder of source tables."""
         return cls(Tables.open(spark, source, settings), settings)
 
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """The listed accounts, ready to be joined."""
+        return broadcast_if_small(self.tables.ad_accounts)
+
     @cached_property
     def listed(self) -> DataFrame:
         """The spend rows of the listed accounts."""
-        return catalog.listed_spend(self.tables.ad_spend, self.tables.ad_accounts)
+        return catalog.listed_spend(self.tables.ad_spend, self.accounts)
 
     @cached_property
     def ads(self) -> DataFrame:
@@ -108,8 +116,9 @@ class AdData:
 
     def days(self, period: Period) -> DataFrame:
         """The period's days of every ad id, known or not, with the ``revenue`` of their sales."""
-        media = media_rows(self.listed.where(period.contains("date")))
-        return merge_days(media, lead_outcomes(self.tables.deals, period, self.settings))
+        spend, deals = (self.tables.during(table, period) for table in (AD_SPEND, DEALS))
+        media = media_rows(catalog.listed_spend(spend, self.accounts))
+        return merge_days(media, lead_outcomes(deals, period, self.settings))
 
     def series(self, ads: DataFrame | None = None) -> DataFrame:
         """The retained days of the active ads among ``ads``, by default among all known ones.

@@ -7,7 +7,7 @@ from leadline.ads.series import LEAD_MEASURES, lead_outcomes
 from leadline.coverage.rates import loss_cause
 from leadline.crm import AD_KEY, LEAD_TRACKED
 from leadline.functions.sql import exprs, label, sums
-from leadline.operators.joins import KeySet
+from leadline.operators.joins import KeySet, broadcast_if_small
 from leadline.operators.rows import stack
 from leadline.settings import Settings
 
@@ -23,7 +23,7 @@ def lead_tracking_labels(
         f"{LEAD_TRACKED} AS tracked",
         f"{loss_cause(settings)} AS cause",
     )
-    ads = KeySet(known_ads(listed_spend(ad_spend, ad_accounts)))
+    ads = KeySet(known_ads(listed_spend(ad_spend, broadcast_if_small(ad_accounts))))
     link = label(
         ("known", "ad"),
         ("source_id IS NOT NULL", "unknown_ad"),
@@ -43,7 +43,9 @@ def unknown_ad_leads(
     evidence = [
         lead_outcomes(deals, settings.retained_period, settings),
         placements.selectExpr(*AD_KEY, "false AS listed"),
-        listed_spend(placements, ad_accounts).selectExpr(*AD_KEY, "true AS listed"),
+        listed_spend(placements, broadcast_if_small(ad_accounts)).selectExpr(
+            *AD_KEY, "true AS listed"
+        ),
     ]
     reason = "if(listed IS NULL, 'no_spend_record', 'unlisted_account')"
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.coverage import links, rates, regression
 from leadline.periods import Period
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.schemas import DEALS
 from leadline.sources.tables import Tables
 
 
@@ -12,21 +13,24 @@ def coverage_daily(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
 ) -> DataFrame:
     """The share of each recent day's leads that can be traced to an ad."""
-    deals = Tables.open(spark, source, settings).deals
-    return rates.coverage_by("day", deals, period or settings.coverage_period)
+    period = period or settings.coverage_period
+    deals = Tables.open(spark, source, settings).during(DEALS, period)
+    return rates.coverage_by("day", deals, period)
 
 
 def coverage_monthly(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
 ) -> DataFrame:
     """The share of each month's leads that can be traced to an ad."""
-    deals = Tables.open(spark, source, settings).deals
-    return rates.coverage_by("month", deals, period or settings.history_period)
+    period = period or settings.history_period
+    deals = Tables.open(spark, source, settings).during(DEALS, period)
+    return rates.coverage_by("month", deals, period)
 
 
 def untracked_causes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why recent leads cannot be traced to an ad, with the share of each cause."""
-    return rates.untracked_causes(Tables.open(spark, source, settings).deals, settings)
+    deals = Tables.open(spark, source, settings).during(DEALS, settings.coverage_period)
+    return rates.untracked_causes(deals, settings)
 
 
 def lead_tracking_labels(

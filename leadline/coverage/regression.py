@@ -27,6 +27,11 @@ _COMPARISON = ["current_leads", "previous_leads", "current_pct", "previous_pct"]
 _ALERT = "REGRESSAO: cobertura caiu de %s%% para %s%% — investigar integracao"
 
 
+def compared_days(settings: Settings) -> Period:
+    """Both weeks of the run date's check."""
+    return Period.days_back(settings.as_of, _PREVIOUS_DAYS_BACK)
+
+
 def regression_history(deals: DataFrame, run_dates: Period, settings: Settings) -> DataFrame:
     """The check for every tenant and run date, also where a week has no leads."""
     needed = Period(run_dates.start - timedelta(_PREVIOUS_DAYS_BACK), run_dates.end)
@@ -54,7 +59,7 @@ def regression_alerts(daily: DataFrame, settings: Settings) -> DataFrame:
 
 def drop_by_origin(deals: DataFrame, settings: Settings) -> DataFrame:
     """The points of coverage that each origin lost since last week; they add up to the drop."""
-    both_weeks = Period.days_back(settings.as_of, _PREVIOUS_DAYS_BACK)
+    both_weeks = compared_days(settings)
     current = Period.days_back(settings.as_of, _CURRENT_DAYS_BACK).contains("created_at")
     origins = checkpointed(
         deals.where(both_weeks.contains("created_at"))

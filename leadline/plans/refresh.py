@@ -11,10 +11,11 @@ from leadline.ads import weekly
 from leadline.ads.reports import AD_DATASET, SNAPSHOT
 from leadline.ads.series import AdData
 from leadline.coverage.rates import coverage_sections
-from leadline.coverage.regression import regression
+from leadline.coverage.regression import compared_days, regression
 from leadline.coverage.report import COVERAGE_REPORT, coverage_documents
 from leadline.funnel.daily import daily_funnel
 from leadline.funnel.report import FUNNEL_REPORT, funnel_documents
+from leadline.periods import Period
 from leadline.session import checkpointed
 from leadline.settings import Settings
 from leadline.sources.schemas import (
@@ -97,7 +98,9 @@ class _Run:
         return team_documents(people, self.tenants, self.settings)
 
     def coverage(self) -> DataFrame:
-        sections = coverage_sections(self.tables.deals, self.settings)
+        recent, history = self.settings.coverage_period, self.settings.history_period
+        deals = self.tables.during(DEALS, Period.spanning(recent.start, history.start, history.end))
+        sections = coverage_sections(deals, self.settings)
         return coverage_documents(sections, self.tenants, self.settings)
 
     def dataset(self) -> DataFrame:
@@ -105,7 +108,8 @@ class _Run:
 
     def snapshot(self) -> DataFrame:
         rows = weekly.snapshots(self.ad_data, [self.settings.as_of])
-        coverage = regression(self.tables.deals, self.settings)
+        deals = self.tables.during(DEALS, compared_days(self.settings))
+        coverage = regression(deals, self.settings)
         return ad_reports.snapshot_documents(rows, coverage, self.tenants, self.settings)
 
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.functions.sql import literal
+from leadline.functions.sql import array_of, literal
 from leadline.sources.schemas import SourceSchema
 
 # A CSV file with line breaks inside values is read by one task, so files are kept short.
@@ -28,6 +28,7 @@ _DIALECTS = {
     "json": {"ignoreNullFields": False},
 }
 FORMATS = tuple(_DIALECTS)
+_QUOTED = ("string", "date", "timestamp_ntz")
 
 
 def write_extract(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -45,15 +46,29 @@ def read_extract(
     spark: SparkSession, folder: str, file_format: str, schema: SourceSchema
 ) -> DataFrame:
     """Load an extract by the declared schema. A record that does not fit fails the job."""
-    rows = spark.read.load(
-        folder,
-        format=file_format,
-        schema=schema.ddl,
-        mode="FAILFAST",
-        # With a marker that no value equals, only an unquoted empty CSV field is read as null.
-        nullValue=uuid.uuid4().hex,
-        **_DIALECTS[file_format],
-    )
+    read = {"csv": _read_csv, "json": _read_json}[file_format]
+    rows = read(spark, folder, schema)
     filled = " AND ".join(f"{column} IS NOT NULL" for column in schema.required)
     message = f"a record of {schema.name} lacks one of {', '.join(schema.required)}"
     return rows.where(f"assert_true({filled}, {literal(message)}) IS NULL")
+
+
+def _read_csv(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFrame:
+    # With a marker that no value equals, only an unquoted empty field is read as null.
+    options = {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **_DIALECTS["csv"]}
+    return spark.read.load(folder, "csv", schema.ddl, **options)
+
+
+def _read_json(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFrame:
+    """Spark's reader takes a missing field for null and any value for text, so check both first."""
+    fits = [f"sort_array(json_object_keys(value)) = {array_of(sorted(schema.columns))}"]
+    for column, kind in schema.columns.items():
+        found = f"coalesce(schema_of_variant(variant_get(parsed, '$.{column}')), 'VOID')"
+        fits.append(f"{found} IN ('STRING', 'VOID')" if kind in _QUOTED else f"{found} <> 'STRING'")
+    message = literal(f"a record of {schema.name} has a missing, unknown or mistyped field")
+    checked = f"if({' AND '.join(fits)}, value, raise_error({message}))"
+    record = f"from_json({checked}, {literal(schema.ddl)}, map('mode', 'FAILFAST'))"
+    lines = spark.read.text(folder).where("trim(value) <> ''")
+    return lines.selectExpr("value", "explode(array(parse_json(value))) AS parsed").selectExpr(
+        f"inline(array({record}))"
+    )

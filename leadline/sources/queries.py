@@ -20,8 +20,8 @@ def source_ingest(
 ) -> DataFrame:
     """Land the fact tables in a lake by tenant and month, and total what the lake then holds."""
     output = output or scratch_folder(spark, "lake")
-    lake.ingest(spark, Tables.open(spark, source, settings), output)
-    return lake.control_totals(lake.open_lake(spark, output))
+    lake.ingest(spark, Tables.open(spark, source, settings), output, lake.offered(spark, source))
+    return lake.control_totals(Tables.open(spark, output))
 
 
 def source_validation(
@@ -58,7 +58,7 @@ def deal_upsert(
 ) -> DataFrame:
     """Store one row per deal, merge its changes in batches, and return the current deals."""
     tables = Tables.open(spark, source, settings)
-    current = CurrentDeals(spark, output or scratch_folder(spark, "current-deals"))
+    current = CurrentDeals(spark, output or scratch_folder(spark, "current-deals"), settings.layout)
     current.load(tables.deals)
     for batch in in_batches(tables.deal_updates, batches):
         current.merge(batch)

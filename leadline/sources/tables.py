@@ -1,38 +1,54 @@
 """The source tables of a run."""
 
 from collections.abc import Callable
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import array_of
 from leadline.operators.rows import slice_by, stack
+from leadline.periods import Period
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources import schemas
 from leadline.sources.schemas import SourceSchema
+from leadline.storage.store import Store, Table
 
 
 class Tables:
     """Source tables, each opened on first use, checked, and restricted to the run's tenants."""
 
     def __init__(
-        self, open_table: Callable[[SourceSchema], DataFrame], settings: Settings = DEFAULTS
+        self,
+        open_table: Callable[[SourceSchema], DataFrame],
+        settings: Settings = DEFAULTS,
+        by_month: bool = False,
     ) -> None:
-        self._open_table = open_table
+        self._open_table = cache(open_table)
+        self._by_month = by_month
         self._tenants = settings.tenants
         self._opened: dict[SourceSchema, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Self:
-        """The tables of a folder that holds a file or folder ``<table>.parquet`` for each."""
+        """The tables of a lake, or of a folder that holds ``<table>.parquet`` for each."""
+        lake = Store(spark, folder)
+        if lake.version:
+            return cls(lambda schema: lake.read(landed(schema)), settings, by_month=True)
         return cls(lambda schema: spark.read.parquet(f"{folder}/{schema.name}.parquet"), settings)
 
     def __getitem__(self, schema: SourceSchema) -> DataFrame:
         if schema not in self._opened:
-            rows = schema.conform(self._open_table(schema))
-            self._opened[schema] = slice_by(rows, tenant=self._tenants)
+            self._opened[schema] = self._checked(schema, self._open_table(schema))
         return self._opened[schema]
 
+    def during(self, schema: SourceSchema, period: Period) -> DataFrame:
+        """The rows of a table that are dated in a period. A lake opens only those months."""
+        rows = self._open_table(schema)
+        if self._by_month:
+            rows = rows.where(period.whole_months().contains("month"))
+        return self._checked(schema, rows).where(period.contains(schema.date_column))
+
     @property
     def deals(self) -> DataFrame:
         """One row per lead, carrying its later outcomes."""
@@ -69,3 +85,11 @@ class Tables:
             return stack(rows.select("tenant") for rows in found_in).distinct()
         named = f"CAST({array_of(sorted(set(self._tenants)))} AS ARRAY<STRING>)"
         return found_in[0].sparkSession.sql(f"SELECT explode({named}) AS tenant")
+
+    def _checked(self, schema: SourceSchema, rows: DataFrame) -> DataFrame:
+        return slice_by(schema.conform(rows), tenant=self._tenants)
+
+
+def landed(schema: SourceSchema) -> Table:
+    """How a lake stores a source table: by tenant and, if its rows are dated, by month."""
+    return Table(schema.name, ("tenant", "month") if schema.date_column else ("tenant",))

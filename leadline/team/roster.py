@@ -11,6 +11,7 @@ from leadline.functions.text import strip
 from leadline.operators.ordering import number_rows
 from leadline.operators.rows import stack
 from leadline.settings import Settings, TeamRules
+from leadline.sources.schemas import APPOINTMENTS, DEALS, SALES_ORDERS
 from leadline.sources.tables import Tables
 from leadline.team import monthly
 
@@ -73,10 +74,14 @@ def qualified_staff(records: DataFrame, role: Role, settings: Settings) -> DataF
 
 def all_staff(tables: Tables, settings: Settings) -> DataFrame:
     """The qualified people of all three roles."""
+    orders, deals, visits = (
+        tables.during(table, settings.history_period)
+        for table in (SALES_ORDERS, DEALS, APPOINTMENTS)
+    )
     records = {
-        SELLER: monthly.seller_monthly(tables.sales_orders, settings),
-        SDR: monthly.sdr_monthly(tables.deals, settings),
-        EVALUATOR: monthly.evaluator_monthly(tables.appointments, tables.sales_orders, settings),
+        SELLER: monthly.seller_monthly(orders, settings),
+        SDR: monthly.sdr_monthly(deals, settings),
+        EVALUATOR: monthly.evaluator_monthly(visits, tables.sales_orders, settings),
     }
     return stack(qualified_staff(rows, role, settings) for role, rows in records.items())
 

@@ -1,3 +1,5 @@
+import json
+import re
 import uuid
 from collections import Counter
 from decimal import Decimal
@@ -6,11 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from leadline import Period, Settings, Tables
+from leadline import Period, Settings, Tables, catalog
+from leadline.settings import Layout
 from leadline.sources import extracts, queries, validation, warehouse
 from leadline.sources.changes import CurrentDeals
 from leadline.sources.schemas import AD_SPEND, DEALS, FACT_TABLES, SchemaError
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import day, deal, order, spend, update, values, visit
 
 
@@ -36,6 +39,15 @@ def test_reloading_replaces_only_the_tenant_months_of_the_input(spark, source, o
     assert values(queries.source_ingest(spark, july, output=output)) == expected
 
 
+def test_a_query_on_the_lake_opens_only_its_months(spark, awkward, output, capsys):
+    queries.source_ingest(spark, awkward, output=output)
+    for name, first in (("coverage_daily", "06-01"), ("ad_daily_series", "03-01")):
+        result = catalog.named_queries()[name](spark, output)
+        result.explain("formatted")
+        assert re.search(f"PartitionFilters: .*month#\\d+ >= 2026-{first}", capsys.readouterr().out)
+        assert_matches_sql(result, catalog.definition(name), awkward)
+
+
 def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, source, awkward, output):
     queries.source_validation(spark, source(deals=[deal(tenant="earlier run")]), output=output)
     queries.source_validation(spark, awkward, output=output)
@@ -77,12 +89,27 @@ def test_extracts_keep_every_value(spark, source, output, file_format):
 
 # Records that are corrupt on purpose, made up for the test.
 HEADER = ",".join(AD_SPEND.columns)
+FITTING = dict.fromkeys(AD_SPEND.columns) | {"tenant": "t"}
 MISFITS = [
     ("csv", f"{HEADER}\nt,a,1,n,c,yesterday,1.00,2\n"),
     ("csv", f"{HEADER}\nt,a,1\n"),
     ("csv", f"{HEADER.replace('tenant', 'clinic')}\nt,a,1,n,c,2026-07-01,1.00,2\n"),
     ("json", '{"tenant": "t", "started_messages": "many"}\n'),
     ("json", '{"source_id": "a"}\n'),
+    ("json", json.dumps(FITTING).replace("source_id", "source")),
+    ("json", json.dumps(FITTING).replace('"ad_name": null, ', "")),
+    ("json", json.dumps(FITTING)[:-1]),
+    *(
+        ("json", json.dumps(FITTING | flaw))
+        for flaw in (
+            {"extra": 1},
+            {"tenant": None},
+            {"source_id": 1.2e17},
+            {"source_id": {"x": 1}},
+            {"total_spent": "1.00"},
+            {"started_messages": 1.5},
+        )
+    ),
 ]
 
 
@@ -121,6 +148,19 @@ def test_update_batches_may_repeat_and_come_in_any_order(spark, source, output):
     assert values(current.read(), "deal_id", "total_price") == [(2, None), (3, 3), (6, 60)]
 
 
+def test_one_update_reads_one_file_of_the_stored_deals(spark, source, output, files_read):
+    changed = [update(1, deal(42, price=5))]
+    tables = Tables.open(spark, source(deals=map(deal, range(200)), deal_updates=changed))
+    current = CurrentDeals(spark, output, Layout(ids_per_range=10))
+    current.load(tables.deals)
+    current.merge(tables.deal_updates)
+    assert len(files_read) == 1
+    assert values(current.read(), "total_price") == [None] * 199 + [5]
+    assert len(files_read) == 21
+    with pytest.raises(ValueError, match="layout"):
+        CurrentDeals(spark, output).merge(tables.deal_updates)
+
+
 def test_warehouse_extract_by_tenant_and_period(spark, source, output):
     times = ["06-30 23:59:59.999999", "07-01", "07-04 12:00", "07-10 23:59:59.999999"]
     times += ["07-11", None]

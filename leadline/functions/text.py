@@ -27,6 +27,15 @@ def classify(
     return label(*branches, otherwise=otherwise)
 
 
+def spelled_like(text: str, spellings: Iterable[str]) -> str:
+    """The first of the spellings that the text equals but for case, accents and white space."""
+
+    def folded(value: str) -> str:
+        return f"collate({remove(value, r'\p{IsWhite_Space}')}, 'UNICODE_CI_AI')"
+
+    return label(*((f"{folded(text)} = {folded(literal(known))}", known) for known in spellings))
+
+
 def remove(text: str, regex: str) -> str:
     """The text without any match of the regular expression."""
     return f"regexp_replace({text}, {literal(regex)}, '')"

@@ -1,5 +1,7 @@
 """Spending better: where an account's budget should go, and where its thresholds should lie."""
 
+from math import copysign
+
 from pyspark.sql import DataFrame
 
 from leadline.ads.catalog import ACCOUNT_KEY
@@ -20,7 +22,7 @@ _ACCOUNT_PRIOR_VISITS = 30
 _MIN_ADS_FOR_MEDIAN = 5
 # Each search pass narrows the bracket to one of this many steps.
 _SEARCH_STEPS = 64
-_SEARCH_PASSES = 2
+_TOLERANCE = 1e-9
 
 
 def track_records(data: AdData) -> DataFrame:
@@ -41,19 +43,43 @@ def track_records(data: AdData) -> DataFrame:
     )
 
 
-def reallocate(
-    records: DataFrame,
-    settings: Settings,
-    elasticity: float = 0.7,
-    limits: tuple[float, float] = (0.5, 2.0),
-) -> DataFrame:
+def fit_elasticity(days: DataFrame, settings: Settings) -> float:
+    """The power of its spend by which an ad's daily leads grow, from all ads' matured days.
+
+    This is a Poisson regression in which every ad has its own level, so only changes of spend
+    within an ad count. Without any such change it is the lower of the settings' limits.
+    """
+    lowest, highest = settings.ads.elasticity_limits
+    matured = days.where(f"spend > 0 AND day <= {literal(settings.matured_period.end)}")
+    points = checkpointed(matured.selectExpr(*AD_KEY, "leads", "ln(spend) AS x"))
+    elasticity, step = lowest, 1.0
+    while abs(step) > 1e-4:
+        weight = f"exp({literal(elasticity)} * x)"
+        moments = (f"sum({weight} * pow(x, {n})) / sum({weight}) AS moment{n}" for n in (1, 2))
+        slope, curvature = (
+            points.groupBy(*AD_KEY)
+            .agg(*exprs("sum(leads) AS leads", "sum(leads * x) AS seen", *moments))
+            .selectExpr("sum(seen - leads * moment1)", "sum(leads * (moment2 - pow(moment1, 2)))")
+            .first()
+        )
+        if (curvature or 0) < _TOLERANCE:
+            break
+        # Newton's step, kept shorter than the last one so that the search cannot cycle.
+        step = copysign(min(abs(slope / curvature), 0.9 * abs(step)), slope)
+        step = min(max(elasticity + step, lowest), highest) - elasticity
+        elasticity += step
+    return elasticity
+
+
+def reallocate(records: DataFrame, elasticity: float, settings: Settings) -> DataFrame:
     """The daily budgets that bring each account the most visits for what it spends now.
 
     An ad's visits grow as its budget to the power ``elasticity``, so the optimum is where one more
-    unit buys the same everywhere. Each running ad stays within ``limits`` times its budget, since
-    its response is known only near what it has spent. The optimal budgets are one ``level`` per
-    account times a weight per ad, so only that level has to be searched for.
+    unit buys the same everywhere. ``held_at`` names the limit, if any, that stops an ad short of
+    that. The optimal budgets are one ``level`` per account times a weight per ad. A bracket around
+    that level is narrowed until no ad reaches a limit inside it, which makes the rest linear.
     """
+    limits = settings.ads.budget_limits
     if not (0 < elasticity < 1 and 0 < limits[0] <= 1 <= limits[1]):
         raise ValueError("elasticity must lie between 0 and 1, and the limits around 1")
     ads = checkpointed(_response_curves(records, settings, elasticity, limits))
@@ -64,22 +90,29 @@ def reallocate(
             "max(ln(highest) - log_weight) + 1 AS high",
         )
     )
-    for _ in range(_SEARCH_PASSES):
-        bracket = _narrow(ads, checkpointed(bracket))
+    bends = " OR ".join(
+        f"ln({limit}) - log_weight BETWEEN low AND high" for limit in ("lowest", "highest")
+    )
+    while True:
+        bracket = checkpointed(_narrow(ads, bracket))
+        bracketed = ads.join(broadcast_if_small(bracket), ACCOUNT_KEY)
+        if bracketed.where(f"high - low > {_TOLERANCE} AND ({bends})").isEmpty():
+            break
     # The budget lies between the totals at the bracket's ends; the same blend spends it exactly.
     blend = "coalesce(try_divide(budget - low_total, high_total - low_total), 0)"
     planned = f"{_budget_at('low')} + {blend} * ({_budget_at('high')} - {_budget_at('low')})"
-    return (
-        ads.join(broadcast_if_small(checkpointed(bracket)), ACCOUNT_KEY)
-        .selectExpr("*", f"{planned} AS planned_daily")
-        .selectExpr(
-            *ACCOUNT_KEY,
-            "source_id",
-            "current_daily",
-            "planned_daily",
-            f"scale * pow(current_daily, {literal(elasticity)}) AS current_visits",
-            f"scale * pow(planned_daily, {literal(elasticity)}) AS planned_visits",
-        )
+    held_at = label(("planned_daily <= lowest", "lower"), ("planned_daily >= highest", "upper"))
+    return bracketed.selectExpr("*", f"{planned} AS planned_daily").selectExpr(
+        *ACCOUNT_KEY,
+        "source_id",
+        "current_daily",
+        "planned_daily",
+        f"scale * pow(current_daily, {literal(elasticity)}) AS current_visits",
+        f"scale * pow(planned_daily, {literal(elasticity)}) AS planned_visits",
+        f"{literal(elasticity)} AS elasticity",
+        "lowest AS lowest_daily",
+        "highest AS highest_daily",
+        f"{held_at} AS held_at",
     )
 
 

@@ -14,22 +14,24 @@ from leadline.operators.rows import stack
 from leadline.session import checkpointed
 
 _BUCKETS_PER_VALUE = 8
-_MIN_BUCKETS, _MAX_BUCKETS = 1 << 11, 1 << 20
+_MIN_BUCKETS = 1 << 11
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A model's features, by name and SQL expression, and how it is fitted.
 
-    Features are hashed, so the model's size is bounded and an unseen value needs no handling.
-    Null is a value like any other. ``prior_precision`` is that of a normal prior on each weight:
-    it holds rare values near the average however large the training set is.
+    Features are hashed into a space that grows with their number of values, so an unseen value
+    needs no handling. Null is a value like any other. ``prior_precision`` is that of a normal prior
+    on each weight: it holds rare values near the average however large the training set is. A fit
+    ends at its ``tolerance``; one that has not after ``max_iterations`` is an error.
     """
 
     features: Mapping[str, str]
     classes: int = 2
     prior_precision: float = 10.0
-    iterations: int = 40
+    tolerance: float = 1e-5
+    max_iterations: int = 1000
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
         """Learn a label from 0 to ``classes - 1``, and save the model to a new folder."""
@@ -42,7 +44,7 @@ class Classifier:
         cells = checkpointed(stack([cells, prior]))
         distinct = " + ".join(f"hll_sketch_estimate(hll_sketch_agg({n}))" for n in self._names())
         total_weight, values = cells.selectExpr("sum(weight)", distinct).first()
-        buckets = min(max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS), _MAX_BUCKETS)
+        buckets = max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS)
         hasher = FeatureHasher(inputCols=self._names(), outputCol="_features", numFeatures=buckets)
         regression = LogisticRegression(
             featuresCol="_features",
@@ -52,10 +54,13 @@ class Classifier:
             predictionCol="",
             regParam=self.prior_precision / total_weight,
             standardization=False,
-            maxIter=self.iterations,
-            tol=1e-5,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
-        PipelineModel([hasher, regression.fit(hasher.transform(cells))]).save(folder)
+        model = regression.fit(hasher.transform(cells))
+        if model.summary.totalIterations >= self.max_iterations:
+            raise RuntimeError(f"the fit did not converge in {self.max_iterations} iterations")
+        PipelineModel([hasher, model]).save(folder)
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add ``chances``, the probability of each class, by the model saved in the folder."""

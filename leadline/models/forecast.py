@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from leadline.functions.sql import exprs, literal
 from leadline.session import checkpointed
 
-_HISTORY_DAYS = 56
-_HALF_LIFE_DAYS = 4
+# A tenant's share of the leads shifts within days; the shape of the week lasts far longer.
+_SHARE_HALF_LIFE_DAYS = 4
+_SHAPE_HALF_LIFE_WEEKS = 8
 # The part of last week's growth that is expected to go on.
 _TREND_DAMPING = 0.5
 
@@ -17,8 +18,8 @@ def lead_forecast(deals: DataFrame, last_known_day: date) -> DataFrame:
     """The seven days after ``last_known_day``, beside what came and the same weekday a week before.
 
     Most tenants are too small to show a pattern, so the weekly shape and the trend are learned
-    from all of them together. A tenant's forecast is its share of that pooled forecast, with
-    recent days counting more.
+    from all of them together. A tenant's forecast is its share of that pooled forecast. Every
+    known day counts, and recent ones count more.
     """
     known = literal(last_known_day)
     daily = checkpointed(
@@ -26,9 +27,8 @@ def lead_forecast(deals: DataFrame, last_known_day: date) -> DataFrame:
         .groupBy(*exprs("tenant", f"datediff({known}, created_at) AS age"))
         .agg(*exprs("count(*) AS leads"))
     )
-    in_history = f"age BETWEEN 0 AND {_HISTORY_DAYS - 1}"
-    recent_leads = f"sum(if({in_history}, leads * pow(0.5, age / {_HALF_LIFE_DAYS}), 0))"
-    pooled = daily.where(in_history).selectExpr(_pooled_forecast(per=recent_leads))
+    recent_leads = f"sum(if(age >= 0, leads * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS}), 0))"
+    pooled = daily.where("age >= 0").selectExpr(_pooled_forecast(per=recent_leads))
     return (
         daily.selectExpr("*", "explode(sequence(1, 7)) AS ahead")
         .groupBy("tenant", "ahead")
@@ -58,8 +58,9 @@ def _pooled_forecast(per: str) -> str:
     week_before = "sum(if(age BETWEEN 7 AND 13, leads, 0))"
     growth = f"least(greatest(({last_week} + 1) / ({week_before} + 1), 0.5D), 2D)"
     coming_week = f"{last_week} * pow({growth}, {_TREND_DAMPING})"
+    faded = f"leads * pow(0.5, (age div 7) / {_SHAPE_HALF_LIFE_WEEKS})"
     days = (
-        f"try_divide({coming_week} * sum(if(age % 7 = {7 - ahead}, leads, 0)), sum(leads) * {per})"
-        for ahead in range(1, 8)
+        f"try_divide({coming_week} * sum(if(age % 7 = {back}, {faded}, 0)), sum({faded}) * {per})"
+        for back in reversed(range(7))
     )
     return f"array({', '.join(days)})"

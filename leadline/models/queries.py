@@ -12,7 +12,7 @@ from leadline.ads import board
 from leadline.ads.series import AdData
 from leadline.funnel import daily
 from leadline.models import ad_quality, budget, forecast, outcomes, recovery, sdr_skill
-from leadline.periods import calendar_presets
+from leadline.periods import Period, calendar_presets
 from leadline.session import checkpointed, scratch_folder
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tables import Tables
@@ -28,7 +28,7 @@ def lead_attendance_model(
     """The chance that each lead since the start of last month attends, from the leads before."""
     cutoff = cutoff or calendar_presets(settings.as_of)["last_month"].start
     output = output or scratch_folder(spark, "lead-attendance-model")
-    leads = outcomes.leads(Tables.open(spark, source, settings).deals, settings)
+    leads = checkpointed(outcomes.leads(Tables.open(spark, source, settings).deals, settings))
     outcomes.train_lead_attendance(leads, cutoff, output)
     return outcomes.score_lead_attendance(leads, cutoff, output)
 
@@ -102,7 +102,9 @@ def budget_reallocation(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each account's daily budget, shifted among its running ads to bring the most visits."""
-    return budget.reallocate(budget.track_records(AdData.open(spark, source, settings)), settings)
+    data = AdData.open(spark, source, settings)
+    elasticity = budget.fit_elasticity(data.days(settings.retained_period), settings)
+    return budget.reallocate(budget.track_records(data), elasticity, settings)
 
 
 def account_threshold_calibration(
@@ -115,10 +117,10 @@ def account_threshold_calibration(
 
 
 def untracked_lead_recovery(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, period: Period | None = None
 ) -> DataFrame:
     """Untracked paid leads, assigned to the ads that most likely brought them."""
-    return recovery.recover_leads(AdData.open(spark, source, settings))
+    return recovery.recover_leads(AdData.open(spark, source, settings), period)
 
 
 def recovered_ad_costs(
@@ -126,4 +128,4 @@ def recovered_ad_costs(
 ) -> DataFrame:
     """Each ad's matured unit costs before and after it gets its untracked leads back."""
     data = AdData.open(spark, source, settings)
-    return recovery.corrected_costs(board.ad_totals(data), recovery.recover_leads(data), settings)
+    return recovery.corrected_costs(board.ad_totals(data), data)

@@ -1,64 +1,59 @@
 """Giving back to ads the paid leads that lost their tracking."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from leadline.ads.catalog import known_ads
 from leadline.ads.series import AdData
 from leadline.crm import AD_KEY, DEAL_KEY, LEAD_TRACKED, lead_attended
 from leadline.functions.ratios import unit_cost
-from leadline.functions.sql import array_of, exprs, literal, one_of, sums
-from leadline.operators.joins import with_group_totals
-from leadline.operators.ordering import as_of_join, running_share
+from leadline.functions.sql import array_of, exprs, literal, sums
+from leadline.functions.text import spelled_like
+from leadline.operators.joins import lookup, with_group_totals
 from leadline.operators.rows import stack
+from leadline.periods import ALL_DAYS, Period
 from leadline.session import checkpointed
-from leadline.settings import Settings
 
 _POOL = ["tenant", "day", "origin"]
 # How many leads a tenant's average counts for beside an ad's own.
 _PRIOR_LEADS = 5
-_OFFSETS = 1 << 20
 
 
-def recover_leads(data: AdData) -> DataFrame:
-    """Each retained untracked lead of a paid origin, with an ad and the ``probability`` of that ad.
+def recover_leads(data: AdData, period: Period | None = None) -> DataFrame:
+    """Each untracked lead of a paid origin, with its likeliest ad and that ad's ``probability``.
 
-    Candidates are the ads that spent on the lead's day. Sending every lead to the likeliest one
-    would make that ad look free, so a day's leads are dealt out in proportion to the
-    probabilities, likeliest ad first; no ad is more than one lead off its share. A lead without
-    candidates keeps a null ad.
+    Without a period all leads count, even undated ones. Candidates are the ads that spent on the
+    lead's day, and a lead without any keeps a null ad.
     """
-    settings = data.settings
-    paid = one_of("deal_origin_name", settings.coverage.paid_origins)
-    lost = (
-        data.tables.deals.where(settings.retained_period.contains("created_at"))
-        .where(f"NOT {LEAD_TRACKED} AND {paid}")
-        .selectExpr(
-            *DEAL_KEY,
-            "created_at",
-            "date(created_at) AS day",
-            "deal_origin_name AS origin",
-            f"{lead_attended(settings)} AS attended",
+    likeliest = (
+        _candidates(data, period)
+        .groupBy(*_POOL)
+        .agg(
+            *exprs(
+                "min_by(source_id, struct(-weight, source_id)) AS source_id",
+                "max(weight) / sum(weight) AS probability",
+            )
         )
     )
-    # Leads stand at even steps along the unit interval, and each ad owns a stretch of it. The
-    # steps start at another point in each pool, so that small ads get their leads over time.
-    offset = f"pmod(xxhash64({', '.join(_POOL)}), {_OFFSETS}) / {_OFFSETS}"
-    leads = running_share(lost, _POOL, ["created_at", "deal_id", "attended"], "1").selectExpr(
-        *lost.columns, f"share_before + share * {offset} AS point"
-    )
-    stretches = running_share(_candidates(data), _POOL, [F.desc("weight"), "source_id"], "weight")
-    ads = stretches.selectExpr(
-        *_POOL, "share_before AS point", "struct(source_id, share AS probability) AS ad"
-    )
-    return as_of_join(leads, ads, _POOL, "point", "ad").selectExpr(
-        *DEAL_KEY, "created_at", "origin", "attended", "ad.*"
+    return lookup(_lost_leads(data, period), likeliest, _POOL).select(
+        *DEAL_KEY, "created_at", "origin", "attended", "source_id", "probability"
     )
 
 
-def corrected_costs(totals: DataFrame, recovered: DataFrame, settings: Settings) -> DataFrame:
-    """Each ad's unit costs over the matured window, without and with its recovered leads."""
-    gained = recovered.where(settings.matured_period.contains("created_at")).selectExpr(
-        *AD_KEY, "1L AS recovered_leads", "bigint(attended) AS recovered_attended"
+def corrected_costs(totals: DataFrame, data: AdData) -> DataFrame:
+    """Each ad's unit costs over the matured window, without and with its recovered leads.
+
+    Sending every lead to its likeliest ad would make that ad look free. So each candidate gets the
+    fraction of the lead that is its probability, and these add up to the whole lead.
+    """
+    window = data.settings.matured_period
+    lost = _lost_leads(data, window).groupBy(*_POOL)
+    pools = lost.agg(*exprs("count(*) AS lost", "count_if(attended) AS came"))
+    candidates = checkpointed(stack([_candidates(data).where(window.contains("day")), pools]))
+    per_weight = (f"sum({n}) / sum(weight) AS {n}_per_weight" for n in ("lost", "came"))
+    gained = with_group_totals(candidates, _POOL, "source_id", *per_weight).selectExpr(
+        *AD_KEY,
+        "weight * lost_per_weight AS recovered_leads",
+        "weight * came_per_weight AS recovered_attended",
     )
     measures = ["spend", "leads", "attended"]
     all_leads, all_attended = "leads + recovered_leads", "attended + recovered_attended"
@@ -66,7 +61,7 @@ def corrected_costs(totals: DataFrame, recovered: DataFrame, settings: Settings)
         stack([totals.selectExpr(*AD_KEY, *measures), gained])
         .groupBy(*AD_KEY)
         .agg(*exprs(*sums(*measures, "recovered_leads", "recovered_attended")))
-        .where("spend > 0")
+        .where("spend > 0 OR recovered_leads > 0")
         .selectExpr(
             "*",
             f"{unit_cost('spend', 'leads')} AS cost_per_lead",
@@ -77,20 +72,42 @@ def corrected_costs(totals: DataFrame, recovered: DataFrame, settings: Settings)
     )
 
 
-def _candidates(data: AdData) -> DataFrame:
+def _leads(data: AdData, period: Period | None) -> DataFrame:
+    """The deals with their paid ``origin``, however it is spelled, or null if they have another."""
+    deals = data.tables.deals.where(period.contains("created_at") if period else "true")
+    origin = spelled_like("deal_origin_name", data.settings.coverage.paid_origins)
+    return deals.selectExpr("*", f"string({origin}) AS origin")
+
+
+def _lost_leads(data: AdData, period: Period | None) -> DataFrame:
+    return (
+        _leads(data, period)
+        .where(f"NOT {LEAD_TRACKED} AND origin IS NOT NULL")
+        .selectExpr(
+            *DEAL_KEY,
+            "created_at",
+            "date(created_at) AS day",
+            "origin",
+            f"{lead_attended(data.settings)} AS attended",
+        )
+    )
+
+
+def _candidates(data: AdData, period: Period | None = None) -> DataFrame:
     """A whole-number ``weight`` for each ad, day of spend and paid origin.
 
     An ad's day should have brought leads in line with its spend or its conversations. Those leads
     count once, the ones that are missing count again, and the sum is split among the origins like
     the ad's tracked leads.
     """
-    days = checkpointed(data.series().where("spend > 0").drop("booked", "sales", "revenue"))
+    spent = data.days(period or ALL_DAYS).where("spend > 0").join(known_ads(data.listed), AD_KEY)
+    days = checkpointed(spent.select(*AD_KEY, "day", "spend", "conversations", "leads"))
     origins = data.settings.coverage.paid_origins
     expected = "greatest(spend * leads_per_unit, conversations * leads_per_chat)"
     affinity = f"(coalesce(by_origin[index], 0) + 0.5) / (coalesce(tracked, 0) + {len(origins)})"
     weight = f"ceil(1000 * {affinity} * (expected + greatest(expected - leads, 0)))"
     return (
-        days.join(_lead_rates(days).join(_origin_counts(data), AD_KEY, "left"), AD_KEY)
+        days.join(_lead_rates(days).join(_origin_counts(data, period), AD_KEY, "left"), AD_KEY)
         .selectExpr(
             "*", f"{expected} AS expected", f"posexplode({array_of(origins)}) AS (index, origin)"
         )
@@ -111,12 +128,11 @@ def _lead_rates(days: DataFrame) -> DataFrame:
     )
 
 
-def _origin_counts(data: AdData) -> DataFrame:
-    """Each ad's retained leads, in all and for each paid origin."""
-    settings = data.settings
-    counts = (f"count_if(deal_origin_name = {literal(o)})" for o in settings.coverage.paid_origins)
+def _origin_counts(data: AdData, period: Period | None) -> DataFrame:
+    """Each ad's leads, in all and for each paid origin."""
+    counts = (f"count_if(origin = {literal(o)})" for o in data.settings.coverage.paid_origins)
     return (
-        data.tables.deals.where(settings.retained_period.contains("created_at"))
+        _leads(data, period)
         .groupBy(*AD_KEY)
         .agg(*exprs("count(*) AS tracked", f"array({', '.join(counts)}) AS by_origin"))
     )

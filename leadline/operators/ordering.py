@@ -55,31 +55,6 @@ def number_rows(
     )
 
 
-def running_share(rows: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Lay each group's rows end to end on the unit interval, in proportion to a positive weight.
-
-    Adds ``share``, a row's fraction of its group's weight, and ``share_before``, where it starts.
-    """
-    sliced = _sliced(rows, groups, order)
-    keys = [*groups, "_slice"]
-    group = f"PARTITION BY {', '.join(groups)}"
-    summary = (
-        sliced.groupBy(*keys)
-        .agg(*exprs(f"sum({weight}) AS _weight"))
-        .selectExpr(
-            *keys,
-            f"coalesce(sum(_weight) OVER ({group} ORDER BY _slice {_EARLIER}), 0) AS _before",
-            f"sum(_weight) OVER ({group}) AS _total",
-        )
-    )
-    within = f"coalesce(sum({weight}) OVER ({group}, _slice ORDER BY _row {_EARLIER}), 0)"
-    return sliced.join(summary, keys).selectExpr(
-        *rows.columns,
-        f"({weight}) / _total AS share",
-        f"(_before + {within}) / _total AS share_before",
-    )
-
-
 def carry_forward(rows: DataFrame, groups: Sequence[str], order: Order, column: str) -> DataFrame:
     """Add ``previous``: the last non-null value of the column in the group's earlier rows.
 

@@ -4,10 +4,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from leadline import Settings, Tables
 from leadline.ads.series import AdData
 from leadline.models import queries, recovery, sdr_skill
+from leadline.models.classifier import Classifier
+from leadline.settings import AdRules
 from leadline.sources.schemas import DEALS
 from leadline.team.monthly import sdr_leads
 from tests.comparison import assert_same_rows
@@ -75,7 +78,32 @@ def test_the_forecast_ignores_the_week_that_it_forecasts(spark, source):
         values(queries.lead_volume_forecast(spark, source(deals=rows)), "tenant", "forecast_leads")
         for rows in (past, past + later)
     )
-    assert before == after == [("main", pytest.approx(1))] * 7 + [("quiet", 0)] * 7
+    assert before == after
+    assert [tenant for tenant, _ in after] == ["main"] * 7 + ["quiet"] * 7
+    assert sum(leads for _, leads in after[:7]) == pytest.approx(7)
+    assert sum(leads for _, leads in after[7:]) == pytest.approx(0)
+
+
+def test_leads_of_long_ago_still_shape_the_week(spark, source):
+    def forecast(rows):
+        week = queries.lead_volume_forecast(spark, source(deals=rows))
+        return [leads for _, leads in values(week, "day", "forecast_leads")]
+
+    recent = [deal(n, f"07-{n:02d}") for n in range(1, 15)]
+    assert forecast(recent) == pytest.approx([1] * 7)
+    wednesday, *others = forecast(recent + [deal(created="03-04")] * 5)
+    assert wednesday > 1.1 > 1 > max(others)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, output):
+    examples = spark.range(500).selectExpr("id % 50 AS kind", "id % 50 < id % 37 AS outcome")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        Classifier({"kind": "kind"}, max_iterations=2).train(examples, "outcome", output)
+
+
+def test_the_feature_space_grows_with_the_values(spark, output):
+    Classifier({"id": "id"}, tolerance=0.5).train(spark.range(150_000), "id % 2", output)
+    assert PipelineModel.load(output).stages[0].getNumFeatures() > 1 << 20
 
 
 def test_the_prior_strength_maximises_the_likelihood(spark, sample):
@@ -142,12 +170,31 @@ def test_no_shift_of_budget_brings_more_visits(spark, sample):
         assert sum(ad.planned_daily - ad.current_daily for ad in ads) == pytest.approx(0, abs=1e-6)
         assert sum(ad.planned_visits - ad.current_visits for ad in ads) >= -1e-9
         marginal = {ad: ad.planned_visits / ad.planned_daily for ad in ads}
-        can_grow = [m for ad, m in marginal.items() if ad.planned_daily < 1.99 * ad.current_daily]
-        can_shrink = [m for ad, m in marginal.items() if ad.planned_daily > 0.51 * ad.current_daily]
-        assert max(can_grow) <= 1.01 * min(can_shrink)
+        can_grow = [gain for ad, gain in marginal.items() if ad.held_at != "upper"]
+        can_shrink = [gain for ad, gain in marginal.items() if ad.held_at != "lower"]
+        assert max(can_grow) <= (1 + 1e-9) * min(can_shrink)
+        for ad in ads:
+            held = {"lower": ad.lowest_daily, "upper": ad.highest_daily, None: ad.planned_daily}
+            assert ad.planned_daily == pytest.approx(held[ad.held_at])
     assert any(ad.planned_daily > 1.1 * ad.current_daily for ads in accounts.values() for ad in ads)
 
 
+def test_the_elasticity_is_fitted_and_the_limits_can_be_set(spark, source):
+    # Four times the spend brings each ad twice the leads.
+    days = [("a", "07-01", 100, 2), ("a", "07-02", 400, 4), ("b", "07-01", 10, 30)]
+    days += [("b", "07-02", 40, 60), ("a", "07-20", 80, 0), ("b", "07-20", 160, 0)]
+    tables = source(
+        ad_accounts=ACCOUNTS,
+        ad_spend=[spend(*row[:3]) for row in days],
+        deals=[deal(1, on, source_id=ad, status=5) for ad, on, _, n in days for _ in range(n)],
+    )
+    plan = queries.budget_reallocation(spark, tables, Settings(ads=AdRules(budget_limits=(0.2, 3))))
+    assert values(plan, "source_id", "elasticity", "planned_daily", "held_at") == [
+        ("a", pytest.approx(0.5), pytest.approx(2), "lower"),
+        ("b", pytest.approx(0.5), pytest.approx(28), None),
+    ]
+
+
 def test_thresholds_follow_what_an_accounts_visits_are_worth(spark, source):
     cheap_ads = [f"cheap{n}" for n in range(5)]
     tables = source(
@@ -164,7 +211,7 @@ def test_thresholds_follow_what_an_accounts_visits_are_worth(spark, source):
     ]
 
 
-def test_recovery_restores_the_lead_counts_of_ads_whose_ids_were_hidden(spark, sample):
+def test_recovery_finds_hidden_ads_more_often_than_the_days_top_spender_does(spark, sample):
     tables = Tables.open(spark, sample)
     hidden = "deal_id % 4 = 0"
     masked = tables.deals.where("source_id IS NOT NULL").selectExpr(
@@ -174,10 +221,14 @@ def test_recovery_restores_the_lead_counts_of_ads_whose_ids_were_hidden(spark, s
     )
     data = AdData(Tables(lambda schema: masked if schema is DEALS else tables[schema]), SETTINGS)
     truth = {(row.tenant, row.deal_id): row.source_id for row in tables.deals.collect()}
-    assigned = recovery.recover_leads(data).where("source_id IS NOT NULL").collect()
-    found = Counter((lead.tenant, lead.source_id) for lead in assigned)
-    true = Counter((lead.tenant, truth[lead.tenant, lead.deal_id]) for lead in assigned)
-    assert (found & true).total() >= 0.8 * len(assigned) > 500
+    recovered = recovery.recover_leads(data, SETTINGS.retained_period)
+    assigned = recovered.where("source_id IS NOT NULL").collect()
+    by_spend = values(data.series(), "spend", "tenant", "day", "source_id")
+    top = {(tenant, on): ad for _, tenant, on, ad in by_spend}
+    hits = sum(lead.source_id == truth[lead[:2]] for lead in assigned)
+    naive = sum(top[lead.tenant, lead.created_at.date()] == truth[lead[:2]] for lead in assigned)
+    assert len(assigned) > 500
+    assert hits > 1.1 * naive
 
 
 def test_recovered_leads_go_to_the_ad_that_is_missing_them(spark, source):
@@ -188,15 +239,18 @@ def test_recovered_leads_go_to_the_ad_that_is_missing_them(spark, source):
         deals=[
             *[deal(created="07-01", source_id="broken", **paid)] * 20,
             *[deal(created=on, source_id="fine", **paid) for on in ("07-01", "07-02")] * 10,
-            *[deal(created="07-02", **paid)] * 30,
-            deal(created="07-03", **paid),
+            *[deal(created="07-02", **paid)] * 28,
+            deal(created="07-02", deal_origin_name=" WHATSAPP  trafego pago"),
+            deal(created="07-02", deal_origin_name="Whatsapp Tra\u0301fego\u00a0Pago"),
+            *(deal(created=on, **paid) for on in ("07-03", "01-01", None)),
             deal(created="07-02", deal_origin_name="Indicação"),
         ],
     )
-    assigned = Counter(values(queries.untracked_lead_recovery(spark, tables), "source_id"))
-    assert assigned == {"broken": 20, "fine": 10, None: 1}
+    assigned = values(queries.untracked_lead_recovery(spark, tables), "source_id", "probability")
+    assert assigned == [(None, None)] * 3 + [("broken", pytest.approx(2 / 3, 0.01))] * 30
     costs = queries.recovered_ad_costs(spark, tables)
     assert values(costs, "source_id", "cost_per_lead", "corrected_cost_per_lead") == [
-        ("broken", 10, 5),
-        ("fine", 10, pytest.approx(200 / 30)),
+        ("broken", 10, pytest.approx(5, 0.01)),
+        ("fine", 10, pytest.approx(200 / 30, 0.01)),
     ]
+    assert sum(values(costs, "recovered_leads")) == pytest.approx(30)

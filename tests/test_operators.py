@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators.components import connected_components
 from leadline.operators.joins import KeySet, broadcast_if_small, lookup, with_group_totals
-from leadline.operators.ordering import as_of_join, carry_forward, number_rows, running_share
+from leadline.operators.ordering import as_of_join, carry_forward, number_rows
 from leadline.operators.rows import repeat_rows
 from tests.comparison import assert_same_rows
 from tests.rows import values
@@ -87,15 +87,6 @@ def test_equal_rows_get_different_numbers(uncoalesced):
     assert values(number_rows(copies, ["key"], ["amount"]), "position") == list(range(1, 501))
 
 
-def test_running_share_equals_a_window(skewed):
-    total = "sum(amount + 1) OVER (PARTITION BY key)"
-    before = "(sum(amount + 1) OVER (PARTITION BY key ORDER BY id) - amount - 1)"
-    assert_same_rows(
-        values(running_share(skewed, ["key"], ["id"], "amount + 1"), "id", "share", "share_before"),
-        values(skewed, "id", f"(amount + 1) / {total}", f"{before} / {total}"),
-    )
-
-
 @pytest.mark.parametrize("value", ["amount", "if(id IN (10, 11), id, NULL)"])
 def test_carry_forward_crosses_slices_even_those_without_a_value(skewed, value):
     rows = skewed.selectExpr("id", "key", f"{value} AS value")

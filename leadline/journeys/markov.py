@@ -1,8 +1,8 @@
 """How much of the chance of a sale depends on each lead origin.
 
-Customers' sequences of origins are the paths of an absorbing Markov chain. With N its fundamental
-matrix, a journey reaches origin o with probability N[start, o] / N[o, o], and removing o loses
-exactly the sales of the journeys that reach it. One inverse per tenant thus serves all origins.
+Customers' sequences of origins are the paths of an absorbing Markov chain. Removing an origin
+leaves a sparse linear system for the chance of a sale from every other one. A task solves those of
+a few origins against its tenant's counted steps, so no dense matrix is ever formed.
 """
 
 import numpy as np
@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 
 from leadline.crm import CUSTOMER_KEY, LEAD_SOLD
 from leadline.functions.sql import exprs, fan_out, sums
-from leadline.operators.joins import lookup, with_group_totals
+from leadline.operators.joins import with_group_totals
 from leadline.operators.ordering import carry_forward
 from leadline.operators.rows import stack
 from leadline.session import checkpointed
 
-# The most origins whose matrix one task inverts (32 MB). Larger chains are solved by joins.
-DENSE_STATE_LIMIT = 2000
-_NEGLIGIBLE = 1e-14
+_ORIGINS_PER_TASK = 64
+_TOLERANCE = 1e-13
 
 
-def origin_removal_effects(deals: DataFrame, dense_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
+def origin_removal_effects(deals: DataFrame) -> DataFrame:
     """Per origin, the journeys through it and the chance of a sale with and without it."""
     # The prefix makes the null origin a state like any other: the empty one.
     state = "coalesce('=' || deal_origin_name, '')"
@@ -30,44 +29,27 @@ def origin_removal_effects(deals: DataFrame, dense_limit: int = DENSE_STATE_LIMI
         f"struct(false AS ends, created_at, deal_id, {state} AS state) AS touch",
         f"{LEAD_SOLD} AS sold",
     )
-    chain = _chain(touches)
-    small, large = chain.where(f"states <= {dense_limit}"), chain.where(f"states > {dense_limit}")
-    solved = [_solve_dense(small), *([] if large.isEmpty() else [_solve_by_squaring(large)])]
-    base = "all_sales / all_journeys"
-    reached = "visits / all_journeys / returns"
-    return (
-        chain.where("next IS NULL")
-        .join(stack(solved), ["tenant", "state"])
-        .selectExpr(
-            "tenant",
-            "if(state = '', NULL, substr(state, 2)) AS origin",
-            "journeys",
-            f"{base} AS base_probability",
-            f"least(greatest({base} - {reached} * sale_chance, 0), {base}) AS removed_probability",
-        )
-    )
-
-
-def _chain(touches: DataFrame) -> DataFrame:
-    """The ``chance`` of each step from ``state`` to ``next``.
-
-    Every state also has a row with a null ``next``, which holds its counts and the chance of
-    stepping from it straight to a sale.
-    """
     counts = checkpointed(_count_steps(touches))
-    counts = with_group_totals(counts, ["tenant", "state"], "next", "sum(arrivals) AS visits")
-    counts = with_group_totals(
+    chain = with_group_totals(
         counts,
         ["tenant"],
         "state, next",
-        "count_if(next IS NULL) AS states",
-        "sum(starts) AS all_journeys",
-        "sum(if(next IS NULL, steps, 0)) AS all_sales",
+        f"ceil(count_if(next IS NULL) / {_ORIGINS_PER_TASK}) AS tasks",
+    )
+    return _solve(chain.selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")).selectExpr(
+        "tenant",
+        "if(state = '', NULL, substr(state, 2)) AS origin",
+        "journeys",
+        "base AS base_probability",
+        "least(greatest(removed, 0), base) AS removed_probability",
     )
-    return checkpointed(counts.selectExpr("*", "steps / visits AS chance"))
 
 
 def _count_steps(touches: DataFrame) -> DataFrame:
+    """The ``steps`` from each ``state`` to each ``next``.
+
+    Every state also has a row with a null ``next``, with its counts and its steps to a sale.
+    """
     # A sale is one more touch, without a state, that sorts after all real ones.
     sale = "named_struct('ends', true, 'created_at', NULL, 'deal_id', NULL, 'state', NULL)"
     with_sales = touches.selectExpr(
@@ -92,54 +74,44 @@ def _count_steps(touches: DataFrame) -> DataFrame:
     )
 
 
-def _solve_dense(chain: DataFrame) -> DataFrame:
-    """Per state, its expected ``returns`` (N[o, o]) and its ``sale_chance``."""
+def _solve(chain: DataFrame) -> DataFrame:
+    """Per state, the chance of a sale as it is, ``base``, and with the state ``removed``.
+
+    The systems are solved by conjugate residuals. As many steps enter a state as leave it, which
+    makes them positive definite once scaled by those counts, so the method cannot break down.
+    """
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        states, steps = rows[rows["next"].isna()].sort_values("state"), rows[rows["next"].notna()]
-        index = pd.Index(states["state"])
-        system = np.eye(len(index))
-        cells = index.get_indexer(steps["state"]), index.get_indexer(steps["next"])
-        system[cells] -= steps["chance"].to_numpy()
-        fundamental = np.linalg.inv(system)
-        return states[["tenant", "state"]].assign(
-            returns=fundamental.diagonal(), sale_chance=fundamental @ states["chance"].to_numpy()
+        rows = rows.sort_values(["state", "next"])
+        states, steps = rows[rows["next"].isna()], rows[rows["next"].notna()]
+        here, there = map(pd.Index(states["state"]).get_indexer, (steps["state"], steps["next"]))
+        scale = states["arrivals"].to_numpy() ** -0.5
+        flows = steps["steps"].to_numpy() * scale[here] * scale[there]
+        sales, starts = (states[name].to_numpy() * scale for name in ("steps", "starts"))
+
+        def sales_without(removed: int) -> float:
+            remains = np.arange(len(states)) != removed
+            residual, sold, earlier = sales * remains, 0.0, []
+            while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(sales):
+                onward = np.bincount(here, flows * residual[there], len(states))
+                image, gain = (residual - onward) * remains, starts @ residual
+                for old_image, old_gain in earlier:
+                    overlap = image @ old_image
+                    image, gain = image - overlap * old_image, gain - overlap * old_gain
+                length = np.linalg.norm(image)
+                image, gain = image / length, gain / length
+                earlier.append((image, gain))
+                stride = residual @ image
+                residual, sold = residual - stride * image, sold + stride * gain
+            return sold
+
+        ours = slice(rows["task"].iloc[0], None, rows["tasks"].iloc[0])
+        journeys = states["starts"].sum()
+        return states[["tenant", "state", "journeys"]][ours].assign(
+            base=states["steps"].sum() / journeys,
+            removed=[sales_without(state) / journeys for state in range(len(states))[ours]],
         )
 
-    return (
-        chain.select("tenant", "state", "next", "chance")
-        .groupBy("tenant")
-        .applyInPandas(solve, "tenant STRING, state STRING, returns DOUBLE, sale_chance DOUBLE")
-    )
-
-
-def _solve_by_squaring(chain: DataFrame) -> DataFrame:
-    """The same as ``_solve_dense`` on sparse tables, from N = (I + Q)(I + Q^2)(I + Q^4)..."""
-    to_sale = chain.where("next IS NULL").selectExpr("tenant", "state", "next", "chance")
-    fundamental = to_sale.selectExpr("tenant", "state", "state AS next", "1D AS chance")
-    power = chain.where("next IS NOT NULL").select("tenant", "state", "next", "chance")
-    while not power.where(f"chance > {_NEGLIGIBLE}").isEmpty():
-        fundamental = checkpointed(_added(fundamental, _paths(fundamental, power)))
-        power = checkpointed(_added(_paths(power, power)))
-    return (
-        stack([fundamental.where("state = next"), _paths(fundamental, to_sale)])
-        .groupBy("tenant", "state")
-        .agg(
-            *exprs(
-                "sum(chance) FILTER (WHERE next IS NOT NULL) AS returns",
-                "sum(chance) FILTER (WHERE next IS NULL) AS sale_chance",
-            )
-        )
-    )
-
-
-def _paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The terms of the product of two sparse matrices."""
-    onward = second.selectExpr("tenant", "state AS via", "next", "chance AS onward")
-    joined = lookup(first.withColumnRenamed("next", "via"), onward, ["tenant", "via"], "inner")
-    return joined.selectExpr("tenant", "state", "next", "chance * onward AS chance")
-
-
-def _added(*terms: DataFrame) -> DataFrame:
-    return stack(terms).groupBy("tenant", "state", "next").agg(*exprs("sum(chance) AS chance"))
+    schema = "tenant STRING, state STRING, journeys BIGINT, base DOUBLE, removed DOUBLE"
+    return chain.groupBy("tenant", "task").applyInPandas(solve, schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.journeys import last_touch, markov, timing
+from leadline.journeys import last_touch, markov, no_shows, timing
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tables import Tables
 
@@ -41,3 +41,8 @@ def approx_ad_sale_percentiles(
 ) -> DataFrame:
     """Each ad's typical time to a sale and sale value over all history, estimated."""
     return timing.ad_sale_percentiles(Tables.open(spark, source, settings).deals)
+
+
+def no_show_follow_up(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What became of every missed quote visit, and which customers still need a call."""
+    return no_shows.follow_up(Tables.open(spark, source, settings).appointments, settings)

@@ -9,6 +9,8 @@ from leadline.settings import Settings
 
 # Ranks of the estimated percentiles are off by at most one part in this many.
 _ACCURACY = 1000
+# Sketches hold doubles, which tell all cents apart only below this price.
+_EXACT_BELOW = 10**13
 
 
 def maturation_curve(deals: DataFrame, settings: Settings, max_age: int = 30) -> DataFrame:
@@ -87,24 +89,33 @@ def cycle_percentiles(deals: DataFrame, settings: Settings) -> DataFrame:
 
 
 def ad_sale_percentiles(deals: DataFrame) -> DataFrame:
-    """Each ad's typical hours to a sale and sale value, from quantile sketches of bounded size."""
+    """Each ad's typical hours to a sale and sale value, from quantile sketches of bounded size.
+
+    Every estimate is a value of the ad's. Prices too large for a double are looked up again.
+    """
     hours = "bigint(converted_at - created_at) div 3600"
-    return (
-        deals.where("converted_at >= created_at AND total_price > 0")
-        .groupBy(*AD_KEY)
+    sales = deals.where("converted_at >= created_at AND total_price > 0")
+    ad = f"struct({', '.join(AD_KEY)}) AS ad"
+    estimates = (
+        sales.groupBy(*AD_KEY)
         .agg(
             *exprs(
                 "count(*) AS sales",
                 f"approx_percentile({hours}, array(0.5, 0.75), {_ACCURACY}) AS hours",
-                f"approx_percentile(total_price, array(0.5, 0.9), {_ACCURACY}) AS prices",
+                f"approx_percentile(double(total_price), array(0.5, 0.9), {_ACCURACY}) AS prices",
             )
         )
-        .selectExpr(
-            *AD_KEY,
-            "sales",
-            "hours[0] AS p50_hours",
-            "hours[1] AS p75_hours",
-            "prices[0] AS p50_price",
-            "prices[1] AS p90_price",
-        )
+        .selectExpr("*", ad, "prices[0] AS p50", "prices[1] AS p90")
+    )
+    huge = (
+        sales.where(f"total_price >= {_EXACT_BELOW}")
+        .groupBy(*exprs(ad, "double(total_price) AS near"))
+        .max("total_price")
+    )
+    prices = []
+    for name in ("p50", "p90"):
+        estimates = estimates.join(huge.toDF("ad", name, f"exact_{name}"), ["ad", name], "left")
+        prices.append(f"coalesce(exact_{name}, CAST({name} AS DECIMAL(18,2))) AS {name}_price")
+    return estimates.selectExpr(
+        *AD_KEY, "sales", "hours[0] AS p50_hours", "hours[1] AS p75_hours", *prices
     )

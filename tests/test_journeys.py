@@ -1,6 +1,8 @@
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise
 
 import numpy as np
@@ -55,15 +57,17 @@ def test_removal_effects_equal_one_solved_chain_per_origin(request, uncoalesced,
     assert_same_rows(queries.origin_markov_attribution(uncoalesced, tables).collect(), expected)
 
 
-def test_chains_too_large_for_one_task_give_the_same_effects(spark, source):
-    paths = {1: "aab", 2: "ba", 3: "c", 4: "ca", 5: "b", 6: "a"}
+def test_a_chain_of_hundreds_of_origins_with_a_long_journey(spark, source):
+    draw = random.Random(0)
+    paths = [draw.choices(range(200), k=draw.randrange(1, 6)) for _ in range(600)]
+    paths.append([0, *range(200, 230)] * 100)
     rows = [
-        deal(step, customer_id=who, deal_origin_name=origin, sold="07-02" if who % 2 else None)
-        for who, path in paths.items()
+        deal(step, customer_id=who, deal_origin_name=str(origin), sold=None if who % 3 else "07-02")
+        for who, path in enumerate(paths)
         for step, origin in enumerate(path)
     ]
     deals = Tables.open(spark, source(deals=[*rows, deal(tenant="small", sold="07-02")])).deals
-    found = markov.origin_removal_effects(deals, dense_limit=2)
+    found = markov.origin_removal_effects(deals)
     assert_same_rows(found.collect(), removal_effects(deals.collect()))
 
 
@@ -112,3 +116,10 @@ def test_estimated_percentiles_hold_a_place_near_the_true_one(spark, sample):
             places = range(bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate) + 1)
             target = percent / 100 * row.sales
             assert any(abs(place - target) <= 0.01 * row.sales + 1 for place in places)
+
+
+def test_an_estimated_price_occurs_even_if_no_double_can_hold_it(spark, source):
+    prices = [Decimal("1234567890123456.78")] * 2 + [Decimal("9999999999999999.99")]
+    tables = source(deals=[deal(sold="07-02", price=price) for price in prices])
+    estimates = queries.approx_ad_sale_percentiles(spark, tables)
+    assert values(estimates, "p50_price", "p90_price") == [(prices[0], prices[2])]

@@ -1,8 +1,8 @@
 """A stored ad series that is advanced from one run date to the next."""
 
-from collections.abc import Callable
-from datetime import date, timedelta
-from functools import partial
+from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +16,22 @@ from leadline.ads.series import (
     media_rows,
     merge_days,
 )
-from leadline.crm import AD_KEY, DEAL_KEY
-from leadline.functions.sql import literal
-from leadline.operators.joins import KeySet
+from leadline.crm import AD_KEY
+from leadline.functions.sql import exprs
 from leadline.operators.rows import stack
+from leadline.periods import Period
 from leadline.sources.changes import apply_updates
 from leadline.storage.store import Store, Table
 
-_AD_DAYS = Table("ad_days", key=tuple(DAY_KEY))
+AD_DAYS = Table("ad_days", partition_by=("day",))
 _KNOWN_ADS = Table("known_ads")
 
 
 class StoredSeries:
-    """The retained days of every known ad, of which an advance recomputes only the stale ones.
+    """The retained days of every ad id, of which an advance rewrites only those that changed.
 
-    Dormant ads are stored too, and hidden on reading, so one that wakes up has its earlier days.
+    Unknown and dormant ads are stored too, and hidden on reading, so that an ad that turns up or
+    wakes up has its earlier days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,66 +39,69 @@ class StoredSeries:
 
     def exists(self) -> bool:
         """Whether a series has been stored."""
-        return Store(self._spark, self._folder).has(_AD_DAYS)
+        return Store(self._spark, self._folder).has(AD_DAYS)
 
-    def advance(self, data: AdData, updates: DataFrame | None = None, late_days: int = 0) -> None:
-        """Bring the series to the run date of ``data``, with the deal updates applied.
+    def advance(self, data: AdData, updates: DataFrame | None = None) -> list[date]:
+        """Bring the series to the run date of ``data``, and return the days that changed.
 
-        Stale are the days from the stored run date on, the expired ones, those that an updated
-        deal left or entered, and all days of an ad that became known or unknown. If source rows
-        also arrive late, ``late_days`` adds that many days before the stored run date.
+        The sources do not say which rows are new, and rows come weeks late. So one narrow scan
+        sums a checksum per day, with next to no shuffle. Only the days whose checksum differs from
+        the stored one are then read again, aggregated by ad and rewritten, or removed.
         """
         store = Store(self._spark, self._folder)
         store.pin(tenants=data.settings.tenants)
-        known_before = store.read(_KNOWN_ADS) if store.has(_KNOWN_ADS) else None
-        store.replace(_KNOWN_ADS, known_ads(data.listed))
-        known = store.read(_KNOWN_ADS)
-
         retained = data.settings.retained_period
-        media = media_rows(data.listed.where(retained.contains("date")))
-        deals, leads = data.tables.deals, partial(_retained_leads, data)
-        outcomes = leads(deals) if updates is None else apply_updates(deals, updates, leads)
-
-        if known_before is None:
-            store.replace(_AD_DAYS, _known_days(media, outcomes, known))
-        else:
-            stored_as_of = date.fromisoformat(store.notes["as_of"])
-            if retained.end < stored_as_of:
-                raise ValueError(f"the series cannot go back from {stored_as_of} to {retained.end}")
-            on_one_side = stack([known_before, known]).groupBy(*AD_KEY).count().where("count = 1")
-            stale = _stale(data, stored_as_of - timedelta(late_days), on_one_side, updates)
-            recomputed = _known_days(stale(media), stale(outcomes), known)
-            store.merge(_AD_DAYS, recomputed, removed=stale(store.read(_AD_DAYS)))
-        store.commit(as_of=retained.end.isoformat())
+        if (stored := store.notes.get("as_of", "")) > retained.end.isoformat():
+            raise ValueError(f"the series cannot go back from {stored} to {retained.end}")
+        checksums = _checksums(_inputs(data, updates, [retained]))
+        differences = checksums.items() ^ store.notes.get("checksums", {}).items()
+        changed = sorted({date.fromisoformat(day) for day, _ in differences})
+        if changed or not store.has(AD_DAYS):
+            stale = _runs(day for day in changed if day >= retained.start)
+            days = merge_days(*_inputs(data, updates, stale)).select(*DAY_KEY, *MEASURES)
+            emptied = tuple(f"day={day}" for day in changed)
+            store.replace_partitions(AD_DAYS, days.hint("rebalance", "day"), emptied)
+        store.replace(_KNOWN_ADS, known_ads(data.listed))
+        store.commit(as_of=retained.end.isoformat(), checksums=checksums)
+        return changed
 
     def read(self) -> DataFrame:
-        """The days of the active ads."""
-        return active_ads(Store(self._spark, self._folder).read(_AD_DAYS))
+        """The days of the known, active ads."""
+        store = Store(self._spark, self._folder)
+        days = active_ads(store.read(AD_DAYS)).join(store.read(_KNOWN_ADS), AD_KEY)
+        return days.select(*DAY_KEY, *MEASURES)
+
+
+def _inputs(
+    data: AdData, updates: DataFrame | None, periods: Sequence[Period]
+) -> tuple[DataFrame, DataFrame]:
+    """The spend rows and the updated leads of some periods, which are pushed into the scans."""
+
+    def within(column: str) -> str:
+        return " OR ".join(period.contains(column) for period in periods) or "false"
 
+    def leads(deals: DataFrame) -> DataFrame:
+        dated = deals.where(within("created_at"))
+        return lead_outcomes(dated, data.settings.retained_period, data.settings)
 
-def _retained_leads(data: AdData, deals: DataFrame) -> DataFrame:
-    return lead_outcomes(deals, data.settings.retained_period, data.settings)
+    deals = data.tables.deals
+    outcomes = leads(deals) if updates is None else apply_updates(deals, updates, leads)
+    return media_rows(data.listed.where(within("date"))), outcomes
 
 
-def _known_days(media: DataFrame, outcomes: DataFrame, known: DataFrame) -> DataFrame:
-    return merge_days(media, outcomes).join(known, AD_KEY).selectExpr(*DAY_KEY, *MEASURES)
+def _checksums(inputs: Iterable[DataFrame]) -> dict[str, str]:
+    """Per day, the sum of a hash of everything in its rows that the series depends on."""
 
+    def hashed(rows: DataFrame) -> DataFrame:
+        columns = sorted(set(rows.columns) - {"deal_id", "revenue"})
+        values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+        return rows.selectExpr("day", f"CAST(xxhash64({values}) AS DECIMAL(28,0)) AS hash")
 
-def _stale(
-    data: AdData, first_unsettled: date, changed_ads: DataFrame, updates: DataFrame | None
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of the ad days that have to be recomputed or removed."""
-    changed = {"ad_changed": KeySet(changed_ads.select(*AD_KEY))}
-    if updates is not None:
-        left = KeySet(updates.select(*DEAL_KEY)).keep(_retained_leads(data, data.tables.deals))
-        entered = _retained_leads(data, updates)
-        changed["day_changed"] = KeySet(stack([left, entered]).select(*DAY_KEY))
-    expired = f"day < {literal(data.settings.retained_period.start)}"
-    unsettled = f"day >= {literal(first_unsettled)}"
+    days = stack(map(hashed, inputs)).groupBy("day").agg(*exprs("string(sum(hash))"))
+    return {day.isoformat(): checksum for day, checksum in days.collect()}
 
-    def keep(rows: DataFrame) -> DataFrame:
-        for reason, keys in changed.items():
-            rows = keys.mark(rows, reason)
-        return rows.where(" OR ".join([expired, unsettled, *changed])).drop(*changed)
 
-    return keep
+def _runs(days: Iterable[date]) -> list[Period]:
+    """Sorted days as the fewest periods."""
+    runs = groupby(enumerate(days), lambda numbered: numbered[1].toordinal() - numbered[0])
+    return [Period.spanning(*(day for _, day in run)) for _, run in runs]

@@ -6,7 +6,7 @@ import pytest
 from leadline import Period, Settings, Tables, catalog
 from leadline.ads import board, queries, verdicts
 from leadline.ads.board import View
-from leadline.ads.incremental import StoredSeries
+from leadline.ads.incremental import AD_DAYS, StoredSeries
 from leadline.ads.series import AdData
 from leadline.functions.ratios import Rounding
 from leadline.storage.store import Store
@@ -191,22 +191,29 @@ def test_advancing_the_series_expires_moves_and_wakes(spark, source, output):
     assert Store(spark, output).notes["as_of"] == "2026-07-21"
 
 
-def test_an_advance_takes_in_newly_known_ads_and_rows_within_the_late_days(spark, source, output):
-    def data(as_of, *ad_spend):
-        deals = [deal(1, "05-01", source_id="new")]
-        tables = source(ad_accounts=ACCOUNTS, ad_spend=ad_spend, deals=deals)
-        return AdData.open(spark, tables, Settings(day(as_of)))
+def test_an_advance_takes_in_late_rows_and_rewrites_only_their_days(spark, source, output):
+    def tables(ad_spend, deals):
+        settled = [spend("a", "06-02"), spend("a", "07-01")]
+        deals = [deal(1, "05-01", source_id="new"), *deals]
+        return source(ad_accounts=ACCOUNTS, ad_spend=settled + ad_spend, deals=deals)
 
     series = StoredSeries(spark, output)
-    series.advance(data("07-14", spend("gone", "06-01"), spend("a", "06-01")))
-    late = [spend("a", "06-01"), spend("a", "07-10"), spend("a", "07-11"), spend("new", "07-20")]
-    series.advance(data("07-21", *late), late_days=3)
-    assert values(series.read(), "source_id", "day") == [
-        ("a", day("06-01")),
-        ("a", day("07-11")),
-        ("new", day("05-01")),
-        ("new", day("07-20")),
+    series.advance(AdData.open(spark, tables([spend("gone", "06-01")], []), Settings(day("07-14"))))
+    stored_files = set(Store(spark, output).read(AD_DAYS).inputFiles())
+    credit, lead = spend("a", "07-01", -40), deal(2, "07-10", source_id="a")
+    late = tables([credit, spend("new", "07-20")], [lead])
+    changed = series.advance(AdData.open(spark, late, SETTINGS))
+    assert changed == [day("06-01"), day("07-01"), day("07-10"), day("07-20")]
+    assert values(series.read(), "source_id", "day", "spend", "leads") == [
+        ("a", day("06-02"), 100, 0),
+        ("a", day("07-01"), 60, 0),
+        ("a", day("07-10"), 0, 1),
+        ("new", day("05-01"), 0, 1),
+        ("new", day("07-20"), 100, 0),
     ]
+    assert values(series.read()) == values(queries.ad_daily_series(spark, late))
+    assert len(stored_files & set(Store(spark, output).read(AD_DAYS).inputFiles())) == 2
+    assert series.advance(AdData.open(spark, late, SETTINGS)) == []
 
 
 def test_families_across_many_partitions(uncoalesced, source):

@@ -4,42 +4,55 @@ Spark's stateful operators cannot retract, so these keep what they need in store
 committed together with the result.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from leadline.crm import DEAL_KEY
-from leadline.functions.sql import exprs
+from leadline.functions.sql import exprs, fan_out, literal, money, sums
 from leadline.funnel import daily
 from leadline.funnel.daily import FUNNEL_KEY, VISIT_KEY
-from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.session import checkpointed
 from leadline.sources.changes import VERSION, latest_updates
-from leadline.sources.schemas import APPOINTMENTS, DEAL_UPDATES, DEALS
+from leadline.sources.schemas import APPOINTMENTS, DEAL_UPDATES, DEALS, SALES_ORDERS
 from leadline.storage.store import Store, Table
-from leadline.streaming.runtime import StoredJob
-from leadline.team.monthly import MONTH_KEY, SDR_MEASURES, sdr_leads
+from leadline.streaming.runtime import DatedJob
+from leadline.team.monthly import MONTH_KEY, SDR_MEASURES, sdr_leads, seller_orders
 
 _IS_VISIT, _IS_DEAL = "deal_id IS NULL", "deal_id IS NOT NULL"
+_PERSON_DAY = (*MONTH_KEY, "day")
+_PERSON_DAY_DDL = "tenant STRING, name STRING, month DATE, day DATE"
 
 
-class DailyFunnel(StoredJob):
+class DailyFunnel(DatedJob):
     """Keeps the daily funnel from streams of appointments and deals.
 
-    Quote visits and closed deals are stored as they come. A batch affects its own deals and the
-    earlier ones whose visit has only now arrived. What those deals counted for before the batch
-    is subtracted and what they count for now is added; the rest of the history is only scanned.
+    Quote visits and closed deals are stored by customer. For the customers' days that a batch
+    touches, what their deals counted for before is subtracted and what they count for now is added.
+    These movements are stored by deal, which tells whether a deal has closed on that day already.
     """
 
     streamed = (APPOINTMENTS, DEALS)
-    output_mode = "append"
     result = Table(
         "daily_funnel",
+        key=("tenant", "day"),
         schema="""tenant STRING, day DATE, product STRING, evaluations BIGINT, attended BIGINT,
             attendance_pct DOUBLE, closed BIGINT, conversion_pct DOUBLE, revenue DECIMAL(28,2)""",
     )
-    _facts = Table("funnel_facts")
+
+    @cached_property
+    def _facts(self) -> Table:
+        schema = """tenant STRING, customer_id BIGINT, visit_day DATE, start_date TIMESTAMP_NTZ,
+            service_name STRING, service_budget BOOLEAN, status_id INT, deal_id BIGINT, day DATE,
+            total_price DECIMAL(18,2)"""
+        return Table("facts", schema=schema, bucket=self.settings.layout.bucket_of("customer_id"))
+
+    @cached_property
+    def _movements(self) -> Table:
+        schema = "tenant STRING, deal_id BIGINT, day DATE, product STRING, pairs BIGINT"
+        return Table("movements", schema=schema, bucket=self.settings.layout.bucket_of("deal_id"))
 
     def period(self) -> Period:
         return self.settings.funnel_period
@@ -48,82 +61,148 @@ class DailyFunnel(StoredJob):
         visits = daily.product_visits(self.arriving.appointments, self.settings).selectExpr(
             "* EXCEPT (order_id, employee_name)", "date(start_date) AS visit_day"
         )
-        return stack([visits, daily.converted_deals(self.arriving.deals, self.settings)])
+        deals = daily.converted_deals(self.arriving.deals, self.settings.open_ended())
+        return stack([visits, deals])
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        arrived = store.append(self._facts, batch.selectExpr("*", f"{store.version}L AS since"))
-        affected = self._affected(store.read(self._facts), arrived)
-        before = self._closings(affected.where(f"since < {store.version}"))
-        taken_back = before.selectExpr(*FUNNEL_KEY, "-closed AS closed", "-revenue AS revenue")
-        funnel = daily.align_stages(
-            stack([self.result_in(store), daily.attendance_daily(arrived, self.settings)]),
-            stack([self._closings(affected), taken_back]),
+        matchable = batch.dropna(subset=VISIT_KEY)
+        earlier = checkpointed(self.held(store, self._facts, matchable.select(*VISIT_KEY)))
+        moved = checkpointed(
+            stack([self._pairs(stack([earlier, batch]), 1), self._pairs(earlier, -1)])
+            .groupBy(*FUNNEL_KEY, "deal_id")
+            .agg(*exprs(*sums("pairs", "revenue")))
+            .where(f"(pairs <> 0 OR revenue <> 0) AND day >= {literal(self.period().start)}")
         )
-        store.replace(self.result, funnel.where("evaluations > 0 OR closed > 0 OR product IS NULL"))
-
-    @staticmethod
-    def _affected(facts: DataFrame, arrived: DataFrame) -> DataFrame:
-        """All rows of the deals that the new facts touch, and the visits that they can match."""
-        deals = facts.where(_IS_DEAL)
-        rematched = KeySet(arrived.where(_IS_VISIT).select(*VISIT_KEY)).keep(deals)
-        deals = KeySet(stack([arrived.where(_IS_DEAL), rematched]).select(*DEAL_KEY)).keep(deals)
-        visits = KeySet(deals.select(*VISIT_KEY)).keep(facts.where(_IS_VISIT))
-        return checkpointed(stack([deals, visits]))
-
-    def _closings(self, facts: DataFrame) -> DataFrame:
+        attendance = daily.attendance_daily(batch, self.settings.open_ended())
+        before = self.held(store, self.result, stack([attendance, moved]).select("tenant", "day"))
+        funnel = daily.align_stages(stack([before, attendance]), self._closings(store, moved))
+        store.merge(self.result, funnel.where("evaluations > 0 OR closed > 0 OR product IS NULL"))
+        store.append(self._facts, matchable)
+        store.append(self._movements, moved.drop("revenue"))
+
+    def _pairs(self, facts: DataFrame, sign: int) -> DataFrame:
         deals = facts.where(_IS_DEAL).select(*VISIT_KEY, "deal_id", "day", "total_price")
-        attributed = daily.attribute_deals(deals, facts.where(_IS_VISIT), self.settings)
-        return daily.closings_daily(attributed)
+        return daily.attribute_deals(deals, facts.where(_IS_VISIT), self.settings).selectExpr(
+            *FUNNEL_KEY,
+            "deal_id",
+            f"{sign} * matches AS pairs",
+            f"{money(f'{sign} * matches * total_price')} AS revenue",
+        )
+
+    def _closings(self, store: Store, moved: DataFrame) -> DataFrame:
+        """A deal closes with its first pair for a day and product, and is gone with its last."""
+        earlier = self.held(store, self._movements, moved.select(*DEAL_KEY))
+        closed = "bigint(had + pairs > 0) - bigint(had > 0) AS closed"
+        return (
+            stack([moved, earlier.withColumnRenamed("pairs", "had")])
+            .groupBy(*FUNNEL_KEY, "deal_id")
+            .agg(*exprs(*sums("pairs", "had", "revenue")))
+            .selectExpr(*FUNNEL_KEY, closed, "revenue")
+        )
+
+
+class SellerMonthly(DatedJob):
+    """Keeps each seller's monthly orders, revenue and customers.
+
+    Distinct counts do not add up. So an order or customer is counted on its first day in a seller's
+    month, which is stored by id, and moves if a late row shows an earlier one.
+    """
+
+    streamed = (SALES_ORDERS,)
+    result = Table(
+        "seller_days",
+        key=_PERSON_DAY,
+        schema=f"{_PERSON_DAY_DDL}, sales BIGINT, revenue DECIMAL(28,2), customers BIGINT",
+    )
 
+    @cached_property
+    def _first_days(self) -> Table:
+        schema = f"{_PERSON_DAY_DDL}, is_order BOOLEAN, id BIGINT"
+        return Table("first_days", schema=schema, bucket=self.settings.layout.bucket_of("id"))
 
-class SdrCohorts(StoredJob):
+    def period(self) -> Period:
+        return self.settings.history_period
+
+    def changes(self) -> DataFrame:
+        orders = seller_orders(self.arriving.sales_orders, self.settings.open_ended())
+        return orders.selectExpr("*", "date(created_at) AS day")
+
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        key = [*MONTH_KEY, "is_order", "id"]
+        both = [{"is_order": "true", "id": "order_id"}, {"is_order": "false", "id": "customer_id"}]
+        seen = batch.selectExpr(*_PERSON_DAY, fan_out(both)).where("id IS NOT NULL")
+        stored = self.held(store, self._first_days, seen.select(key))
+        earlier = checkpointed(
+            stack([seen, stored.withColumnRenamed("day", "counted_on")])
+            .groupBy(key)
+            .agg(*exprs("min(day) AS day", "min(counted_on) AS counted_on"))
+            .where("counted_on IS NULL OR day < counted_on")
+        )
+        ends = [{"on": "day", "sign": "1L"}, {"on": "counted_on", "sign": "-1L"}]
+        counts = earlier.selectExpr(*key, fan_out(ends)).selectExpr(
+            *MONTH_KEY,
+            "`on` AS day",
+            "if(is_order, sign, 0) AS sales",
+            "if(is_order, 0, sign) AS customers",
+        )
+        revenue = batch.selectExpr(*_PERSON_DAY, "total_price AS revenue")
+        self.add_to_result(store, stack([counts.where("day IS NOT NULL"), revenue]))
+        store.append(self._first_days, earlier.drop("counted_on"))
+
+    def read(self) -> DataFrame:
+        days = super().read()
+        return days.groupBy(*MONTH_KEY).agg(*exprs(*sums("sales", "revenue", "customers")))
+
+
+class SdrCohorts(DatedJob):
     """Keeps each SDR's monthly lead outcomes from the feed of deal changes.
 
-    It starts from the fixed ``deals`` and remembers what each deal adds to which cohort. A newer
-    change subtracts that and adds the deal's new state, so only the cohorts touched are rewritten.
+    It starts from the fixed ``deals`` and stores by deal what each adds to which SDR's day. A newer
+    change subtracts that and adds the deal's new state, so only the days touched are rewritten.
     """
 
     streamed = (DEAL_UPDATES,)
-    output_mode = "append"
     result = Table(
-        "sdr_cohorts",
-        key=tuple(MONTH_KEY),
-        schema="""tenant STRING, name STRING, month DATE, leads BIGINT, booked BIGINT,
-            attended BIGINT, converted BIGINT""",
+        "sdr_days",
+        key=_PERSON_DAY,
+        schema=f"{_PERSON_DAY_DDL}, leads BIGINT, booked BIGINT, attended BIGINT, converted BIGINT",
     )
-    _contributions = Table("deal_contributions", key=tuple(DEAL_KEY))
+
+    @cached_property
+    def _contributions(self) -> Table:
+        bucket = self.settings.layout.bucket_of("deal_id")
+        return Table("contributions", key=tuple(DEAL_KEY), bucket=bucket)
 
     def period(self) -> Period:
         return self.settings.history_period
 
-    def writer(self) -> DataStreamWriter:
-        store = self.store_to_write()
+    def prepare(self, store: Store) -> None:
+        super().prepare(store)
         if not store.has(self.result):
             initial = self._counted(self.fixed.deals).selectExpr(
                 "*", "CAST(NULL AS STRUCT<updated_at: TIMESTAMP_NTZ, update_id: BIGINT>) AS version"
             )
             store.replace(self._contributions, initial)
-            store.replace(self.result, _totals(store.read(self._contributions), MONTH_KEY))
-            store.commit()
-        return super().writer()
+            store.replace(self.result, _totals(store.read(self._contributions), *_PERSON_DAY))
 
     def changes(self) -> DataFrame:
         return self.arriving.deal_updates
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        held = store.read(self._contributions, KeySet(batch.select(*DEAL_KEY)))
+        held = self.held(store, self._contributions, batch.select(*DEAL_KEY))
         movements = checkpointed(self._movements(held, latest_updates(batch)))
-        moved = movements.where("name IS NOT NULL")
-        before = store.read(self.result, KeySet(moved.select(*MONTH_KEY)))
-        cohorts = _totals(stack([before, moved]), MONTH_KEY, sign="coalesce(sign, 1)")
-        store.merge(self.result, cohorts)
+        counted = movements.where(f"day >= {literal(self.period().start)}")
+        gains = (f"sign * {measure} AS {measure}" for measure in SDR_MEASURES)
+        self.add_to_result(store, counted.selectExpr(*_PERSON_DAY, *gains))
         store.merge(self._contributions, movements.where("sign > 0").selectExpr(*held.columns))
 
     def read(self) -> DataFrame:
-        return super().read().where("leads > 0")
+        return _totals(super().read(), *MONTH_KEY).where("leads > 0")
 
     def _counted(self, deals: DataFrame, *keep: str) -> DataFrame:
-        return _totals(sdr_leads(deals, self.settings), [*MONTH_KEY, "deal_id", *keep])
+        leads = sdr_leads(deals, self.settings.open_ended())
+        dated = leads.selectExpr("*", "date(created_at) AS day")
+        return _totals(dated, *_PERSON_DAY, "deal_id", *keep)
 
     def _movements(self, held: DataFrame, latest: DataFrame) -> DataFrame:
         """The old (``sign`` -1) and new (+1) contributions of the deals whose change is newer.
@@ -142,5 +221,5 @@ class SdrCohorts(StoredJob):
         return stack([old, new]).selectExpr("*", *versions).where("held IS NULL OR offered > held")
 
 
-def _totals(rows: DataFrame, keys: list[str], sign: str = "1") -> DataFrame:
-    return rows.groupBy(*keys).agg(*exprs(*(f"sum({sign} * {m}) AS {m}" for m in SDR_MEASURES)))
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*exprs(*sums(*SDR_MEASURES)))

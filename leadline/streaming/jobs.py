@@ -1,71 +1,93 @@
-"""Streaming jobs whose state Spark keeps: aggregations and a join of two streams."""
+"""Streaming jobs that add to what they have: landed rows, pairs and running totals."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from leadline.ads.catalog import listed_spend
 from leadline.ads.series import DAY_KEY, media_daily
 from leadline.coverage.rates import COVERAGE_PCT, below_alert, daily_counts
 from leadline.coverage.regression import regression_alerts
-from leadline.crm import ORDER_KEY, valid_orders, visit_attended
-from leadline.functions.sql import exprs, fan_out, money
-from leadline.periods import Period
+from leadline.crm import DEAL_KEY, ORDER_KEY, valid_orders, visit_attended
+from leadline.functions.sql import exprs
+from leadline.operators.joins import broadcast_if_small, lookup
+from leadline.operators.rows import repeat_rows, stack
+from leadline.session import checkpointed
 from leadline.sources.schemas import AD_SPEND, APPOINTMENTS, DEALS, SALES_ORDERS
 from leadline.storage.store import Store, Table
-from leadline.streaming.runtime import StoredJob, StreamJob
-from leadline.team.monthly import MONTH_KEY, seller_orders
-
-# All rows of a batch share one current timestamp, also when the batch is run again, so a group is
-# new if all its rows have the same one. Unlike dropDuplicates, an aggregation combines copies
-# before the shuffle, so a flood of them does not land on one task.
-_BATCH_TIME = "current_timestamp() AS batch_time"
-_FIRST_SEEN = "min(batch_time) = max(batch_time) AS first_seen"
+from leadline.streaming.runtime import StreamJob
 
 
-class DealLanding(StoredJob):
+class DealLanding(StreamJob):
     """Lands each distinct deal row once, however late a repeat of it comes."""
 
     streamed = (DEALS,)
-    result = Table("landed_deals", schema=DEALS.ddl)
+    output_mode = "append"
+
+    @cached_property
+    def result(self) -> Table:
+        return Table("landed", schema=DEALS.ddl, bucket=self.settings.layout.bucket_of("deal_id"))
 
     def changes(self) -> DataFrame:
-        rows = self.arriving.deals.selectExpr("*", _BATCH_TIME)
-        return rows.groupBy(*DEALS.columns).agg(*exprs(_FIRST_SEEN))
+        return self.arriving.deals
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.append(self.result, batch.where("first_seen").drop("first_seen"))
+        landed = self.held(store, self.result, batch.select(*DEAL_KEY))
+        rows = stack([batch, landed.selectExpr("*", "true AS landed")]).groupBy(*DEALS.columns)
+        new = rows.agg(*exprs("count(landed) = 0 AS is_new")).where("is_new")
+        store.append(self.result, new.drop("is_new"))
 
 
 class VisitConversions(StreamJob):
     """Emits each pair of an attended quote visit and its valid order once both have arrived.
 
-    Visits are salted and orders sent to every salt, so that the visits of a catch-all order are
-    not all held by one task. ``salts`` cannot change once a job has state.
+    Both sides are kept once, as counts of distinct rows. A batch's visits meet all their orders,
+    and its orders the earlier visits.
     """
 
     streamed = (APPOINTMENTS, SALES_ORDERS)
-    salts = 8
-
-    def writer(self) -> DataStreamWriter:
-        return self._pairs().writeStream.format("parquet").option("path", f"{self.folder}/result")
+    output_mode = "append"
+    result = Table(
+        "conversions",
+        schema="""tenant STRING, order_id BIGINT, employee_name STRING, start_date TIMESTAMP_NTZ,
+            created_at TIMESTAMP_NTZ, total_price DECIMAL(18,2)""",
+    )
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._pairs().schema).parquet(f"{self.folder}/result")
+    @cached_property
+    def _sides(self) -> Table:
+        schema = f"{self.result.schema}, copies BIGINT"
+        return Table("sides", schema=schema, bucket=self.settings.layout.bucket_of("order_id"))
 
-    def _pairs(self) -> DataFrame:
-        salt = f"pmod(hash(spark_partition_id(), customer_id, start_date), {self.salts}) AS salt"
-        each_salt = f"explode(sequence(0, {self.salts - 1})) AS salt"
+    def changes(self) -> DataFrame:
         visits = self.arriving.appointments.where(
             f"service_budget AND {visit_attended(self.settings)}"
             " AND employee_name IS NOT NULL AND order_id IS NOT NULL"
-        ).selectExpr(*ORDER_KEY, "employee_name", "start_date", salt)
-        orders = valid_orders(self.arriving.sales_orders, self.settings).selectExpr(
-            *ORDER_KEY, "created_at", "total_price", each_salt
-        )
-        return visits.join(orders, [*ORDER_KEY, "salt"]).drop("salt")
-
+        ).select(*ORDER_KEY, "employee_name", "start_date")
+        orders = valid_orders(self.arriving.sales_orders, self.settings)
+        return stack([visits, orders.select(*ORDER_KEY, "created_at", "total_price")])
 
-class CoverageDaily(StoredJob):
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        def visits(sides: DataFrame) -> DataFrame:
+            found = sides.where("employee_name IS NOT NULL")
+            return found.selectExpr(*ORDER_KEY, "employee_name", "start_date", "copies AS visits")
+
+        def orders(sides: DataFrame) -> DataFrame:
+            found = sides.where("employee_name IS NULL")
+            return found.selectExpr(*ORDER_KEY, "created_at", "total_price", "copies AS orders")
+
+        new = checkpointed(batch.groupBy(*batch.columns).agg(*exprs("count(*) AS copies")))
+        old = self.held(store, self._sides, new.select(*ORDER_KEY))
+        pairs = stack(
+            [
+                lookup(visits(new), orders(stack([old, new])), ORDER_KEY, "inner"),
+                lookup(visits(old), orders(new), ORDER_KEY, "inner"),
+            ]
+        ).selectExpr(*batch.columns, "visits * orders AS copies")
+        store.append(self.result, repeat_rows(pairs, "copies"))
+        store.append(self._sides, new)
+
+
+class CoverageDaily(StreamJob):
     """Keeps each day's tracking coverage, and whether it is under the alert line."""
 
     streamed = (DEALS,)
@@ -82,16 +104,18 @@ class CoverageDaily(StoredJob):
         )
 
 
-class CoverageAlerts(StoredJob):
+class CoverageAlerts(StreamJob):
     """Keeps the week-on-week regression alerts that hold, withdrawing any that late leads disprove.
 
     The state has one row per tenant and day, so the alerts are derived from all of it each time.
+    Only those that changed are written.
     """
 
     streamed = (DEALS,)
     output_mode = "complete"
     result = Table(
         "coverage_alerts",
+        key=("tenant", "run_date"),
         schema="tenant STRING, run_date DATE, current_pct DOUBLE, previous_pct DOUBLE",
     )
 
@@ -99,10 +123,12 @@ class CoverageAlerts(StoredJob):
         return daily_counts(self.arriving.deals.where("created_at IS NOT NULL"))
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.replace(self.result, regression_alerts(batch, self.settings))
+        now = checkpointed(regression_alerts(batch, self.settings))
+        before = self.held(store, self.result)
+        store.merge(self.result, now.subtract(before), removed=before.subtract(now))
 
 
-class AdSpendDaily(StoredJob):
+class AdSpendDaily(StreamJob):
     """Keeps each ad's daily spend and conversations as spend rows and late credits arrive."""
 
     streamed = (AD_SPEND,)
@@ -114,52 +140,5 @@ class AdSpendDaily(StoredJob):
     )
 
     def changes(self) -> DataFrame:
-        return media_daily(listed_spend(self.arriving.ad_spend, self.fixed.ad_accounts))
-
-
-class SellerMonthly(StoredJob):
-    """Keeps each seller's monthly orders, revenue and customers.
-
-    A stream cannot count distinct values. So the state has an entry for each order and customer
-    of a seller's month, and one for its revenue; new entries are added to the stored counts.
-    """
-
-    streamed = (SALES_ORDERS,)
-    result = Table(
-        "seller_monthly",
-        key=tuple(MONTH_KEY),
-        schema="""tenant STRING, name STRING, month DATE, sales BIGINT, revenue DECIMAL(28,2),
-            customers BIGINT""",
-    )
-
-    def period(self) -> Period:
-        return self.settings.history_period
-
-    def changes(self) -> DataFrame:
-        entries = [
-            {"sale": "order_id", "customer": "NULL", "amount": "NULL"},
-            {"sale": "NULL", "customer": "customer_id", "amount": "NULL"},
-            {"sale": "NULL", "customer": "NULL", "amount": "total_price"},
-        ]
-        return (
-            seller_orders(self.arriving.sales_orders, self.settings)
-            .selectExpr(*MONTH_KEY, _BATCH_TIME, fan_out(entries))
-            .groupBy(*MONTH_KEY, "sale", "customer")
-            .agg(*exprs("sum(amount) AS amount", _FIRST_SEEN))
-        )
-
-    def apply(self, store: Store, batch: DataFrame) -> None:
-        gains = batch.groupBy(*MONTH_KEY).agg(
-            *exprs(
-                "count(sale) FILTER (WHERE first_seen) AS new_sales",
-                "count(customer) FILTER (WHERE first_seen) AS new_customers",
-                "sum(amount) AS amount",
-            )
-        )
-        totals = gains.join(self.result_in(store), MONTH_KEY, "left").selectExpr(
-            *MONTH_KEY,
-            "coalesce(sales, 0) + new_sales AS sales",
-            f"{money('amount')} AS revenue",
-            "coalesce(customers, 0) + new_customers AS customers",
-        )
-        store.merge(self.result, totals)
+        accounts = broadcast_if_small(self.fixed.ad_accounts)
+        return media_daily(listed_spend(self.arriving.ad_spend, accounts))

@@ -3,12 +3,24 @@
 The job's inbox, checkpoint and result go to ``output``, or to a new scratch folder.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.functions.sql import literal
+from leadline.operators.rows import stack
+from leadline.session import for_each, scratch_folder
 from leadline.settings import DEFAULTS, Settings
 from leadline.streaming import corrections, jobs
 from leadline.streaming.replay import replay
 
+_DATED_JOBS = {
+    "funnel": corrections.DailyFunnel,
+    "seller": corrections.SellerMonthly,
+    "sdr": corrections.SdrCohorts,
+}
+
 
 def stream_deal_landing(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
@@ -42,7 +54,7 @@ def stream_seller_monthly(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Each seller's monthly orders, revenue and customers, kept current as orders arrive."""
-    return replay(jobs.SellerMonthly, spark, source, settings, output)
+    return replay(corrections.SellerMonthly, spark, source, settings, output)
 
 
 def stream_visit_conversions(
@@ -64,3 +76,34 @@ def stream_sdr_cohorts(
 ) -> DataFrame:
     """Each SDR's monthly lead outcomes, kept current through reassignments and deletions."""
     return replay(corrections.SdrCohorts, spark, source, settings, output)
+
+
+def stream_day_rollover(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    days: int = 2,
+) -> DataFrame:
+    """The live funnel, seller and SDR figures, resumed each day as their run date moves on.
+
+    The rows arrive over ``days`` run dates, and the result is that of the day after.
+    """
+    output = output or scratch_folder(spark, "streams")
+    names = {"day": "period", "month": "period", "product": "label", "name": "label"}
+    results = {}
+
+    def roll(report: str) -> None:
+        job, folder = _DATED_JOBS[report], f"{output}/{report}"
+        reached = job(spark, f"{folder}/inbox", folder, settings).stored_period().end
+        for passed in range(days + 1):
+            today = replace(settings, as_of=max(settings.as_of + timedelta(passed), reached))
+            due = min(passed + 1, days), days
+            rows = replay(job, spark, source, today, folder, batches=2, instalment=due)
+        results[report] = rows.selectExpr(f"{literal(report)} AS report", "*")
+
+    for_each(spark, roll, _DATED_JOBS)
+    stages = ["leads", "booked", "evaluations", "attended", "converted", "closed"]
+    amounts = ["sales", "customers", "revenue", "attendance_pct", "conversion_pct"]
+    reports = stack(rows.withColumnsRenamed(names) for rows in results.values())
+    return reports.select("report", "tenant", "period", "label", *stages, *amounts)

@@ -19,25 +19,33 @@ def replay(
     settings: Settings,
     folder: str | None = None,
     batches: int = 3,
+    instalment: tuple[int, int] = (1, 1),
 ) -> DataFrame:
     """Deliver a job's source tables in about ``batches`` batches, and return its result.
 
     The rows are copied unchanged to ``<folder>/inbox``, where live files can follow them. Tables
     that were delivered before are not delivered again, so a stopped replay can be resumed.
+    With an ``instalment`` of ``(2, 3)``, this call delivers the second third of the rows.
     """
     folder = folder or scratch_folder(spark, "stream")
     tables = Tables.open(spark, source, settings)
     inbox = Folder(spark, f"{folder}/inbox")
+    delivery, deliveries = instalment
+    name = f"history-{delivery}-of-{deliveries}"
 
     def deliver(table: SourceSchema) -> None:
-        if inbox.glob(f"{table.name}/history"):
+        if inbox.exists(f"{table.name}/{name}"):
             return
+        rows = tables[table]
+        if deliveries > 1:
+            dealt = f"pmod(hash({', '.join(table.columns)}), {deliveries}) + 1"
+            rows = rows.where(f"{dealt} = {delivery}")
         part = f"monotonically_increasing_id() % {batches} AS part"
-        with inbox.creating(f"{table.name}/history") as pending:
-            tables[table].selectExpr("*", part).write.partitionBy("part").parquet(pending)
+        with inbox.creating(f"{table.name}/{name}") as pending:
+            rows.selectExpr("*", part).write.partitionBy("part").parquet(pending)
 
     for_each(spark, deliver, job.streamed)
-    files = max(len(inbox.glob(f"{table.name}/history/*/*.parquet")) for table in job.streamed)
+    files = max(len(inbox.glob(f"{table.name}/{name}/*/*.parquet")) for table in job.streamed)
     files_per_batch = max(math.ceil(files / batches), 1)
     running = job(spark, inbox.path, folder, settings, tables, files_per_batch)
     running.catch_up()

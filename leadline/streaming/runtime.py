@@ -1,23 +1,31 @@
 """What all streaming jobs share: arriving files, checkpoints and exactly-once commits.
 
-Rows count however late they come, so there are no watermarks. State is kept in RocksDB, and the
-size of a batch is bounded by ``files_per_batch``.
+Rows count however late they come, so there are no watermarks. Spark keeps small aggregates in
+RocksDB. What grows with the rows is kept in stored tables, filed by id, of which a batch reads only
+the buckets that it touches. The size of a batch is bounded by ``files_per_batch``.
 """
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from leadline.functions.sql import exprs, literal, sums
+from leadline.operators.joins import KeySet
+from leadline.operators.rows import stack
 from leadline.periods import Period
-from leadline.session import SHUFFLE_PARTITIONS, shuffle_width
+from leadline.session import SHUFFLE_PARTITIONS, checkpointed, for_each, shuffle_width
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import SourceSchema
 from leadline.sources.tables import Tables
+from leadline.storage.files import Folder
 from leadline.storage.store import Store, Table
 
 _STATE_DEFAULTS = {
@@ -34,9 +42,15 @@ class StreamJob(ABC):
 
     ``folder`` holds its checkpoint and its result; a new job on the same folder resumes where the
     last one stopped. ``fixed`` supplies the tables that do not stream, for jobs that need any.
+
+    A batch's changes are committed together with its number, so a batch that Spark delivers again
+    after a stop is recognised and not applied twice. A file that lacks a declared column, or has it
+    with another type, fails its batch before anything of it is kept.
     """
 
     streamed: ClassVar[tuple[SourceSchema, ...]]
+    output_mode: ClassVar[str] = "update"
+    result: Table
 
     def __init__(
         self,
@@ -48,7 +62,7 @@ class StreamJob(ABC):
         files_per_batch: int = 1000,
     ) -> None:
         self.spark, self.folder, self.settings = spark, folder, settings
-        self._fixed = fixed
+        self._inbox, self._fixed = Folder(spark, inbox), fixed
         options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
         self.arriving = Tables(
             lambda table: spark.readStream.load(
@@ -67,7 +81,13 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        store = self.store()
+        noted = dict(store.notes)
+        self.prepare(store)
+        if store.notes != noted:
+            store.commit()
+        writer = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         with _session_defaults(self.spark, defaults):
             return writer.trigger(**trigger).start()
@@ -76,70 +96,103 @@ class StreamJob(ABC):
         """Process every file that has arrived so far, and stop."""
         self.start().awaitTermination()
 
-    @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The stream and its sink."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
-
-
-class StoredJob(StreamJob):
-    """A job that keeps its result in a store.
-
-    A batch's changes are committed together with its number, so a batch that Spark delivers again
-    after a stop is recognised and not applied twice.
-    """
-
-    result: ClassVar[Table]
-    output_mode: ClassVar[str] = "update"
-
     @abstractmethod
     def changes(self) -> DataFrame:
         """The stream whose batches ``apply`` receives."""
 
+    def prepare(self, store: Store) -> None:
+        """Stage and note what has to hold before the next batch."""
+        store.pin(layout=self.settings.layout)
+
     def apply(self, store: Store, batch: DataFrame) -> None:
         """Stage a batch. By default its rows replace the stored rows with their keys."""
         store.merge(self.result, batch)
 
-    def period(self) -> Period | None:
-        """The days that the job counts, if not all. They cannot change once it has a result."""
-        return None
-
-    def writer(self) -> DataStreamWriter:
-        self.store_to_write()
-        return self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
-
     def read(self) -> DataFrame:
-        return self.result_in(self.store())
+        """The result as of the last finished batch."""
+        return self.held(self.store(), self.result)
 
-    def result_in(self, store: Store) -> DataFrame:
-        """The result in a version of the store; empty before the first batch."""
-        if store.has(self.result):
-            return store.read(self.result)
-        return self.spark.createDataFrame([], self.result.schema).limit(0)
+    def held(self, store: Store, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """A stored table, or its rows with some keys; empty before it is first written."""
+        if not store.has(table):
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return store.read(table, None if keys is None else KeySet(keys))
 
     def store(self) -> Store:
         """The newest version of the job's stored tables."""
         return Store(self.spark, f"{self.folder}/result")
 
-    def store_to_write(self) -> Store:
-        """Like ``store``, but fails if what it holds was counted over another period."""
-        store = self.store()
-        if period := self.period():
-            store.pin(days=f"{period.start} to {period.end}")
-        return store
-
     def _commit(self, batch: DataFrame, number: int) -> None:
-        store = self.store_to_write()
+        store = self.store()
         if number <= store.notes.get("batch", -1):
             # The batch still has to run, for its stateful operators to save their state.
             batch.write.format("noop").mode("append").save()
             return
+        for_each(self.spark, self._check_columns, self._files_of(number))
         self.apply(store, batch)
         store.commit(batch=number)
 
+    def _files_of(self, batch: int) -> Iterator[str]:
+        """The files that the checkpoint lists for a batch. An aggregated batch no longer knows."""
+        checkpoint = Folder(self.spark, f"{self.folder}/checkpoint")
+        for source, line in enumerate(checkpoint.read_text(f"offsets/{batch}").splitlines()[2:]):
+            if line != "-":
+                offset = json.loads(line)["logOffset"]
+                log = f"sources/{source}/{offset}"
+                text = checkpoint.read_text(log if checkpoint.exists(log) else f"{log}.compact")
+                entries = map(json.loads, text.splitlines()[1:])
+                yield from (unquote(file["path"]) for file in entries if file["batchId"] == offset)
+
+    def _check_columns(self, path: str) -> None:
+        """The stream reads a missing column as null, so look at the file's own schema."""
+        file = Folder(self.spark, path).path
+        for table in self.streamed:
+            if file.startswith(self._inbox.resolve(f"{table.name}/")):
+                table.conform(self.spark.read.parquet(file))
+
+
+class DatedJob(StreamJob):
+    """A job that reports on a period that moves with the run date.
+
+    Its result is stored by ``day``, from the period's start on. Days after the run date wait there.
+    Resuming under a later run date brings those that are due into view and removes the expired.
+    """
+
+    output_mode = "append"
+
+    @abstractmethod
+    def period(self) -> Period:
+        """The days to report on under the job's settings."""
+
+    def prepare(self, store: Store) -> None:
+        super().prepare(store)
+        start, end = self.period().start, self.period().end
+        stored_start = store.notes.get("start", start.isoformat())
+        if stored_start > start.isoformat():
+            raise ValueError(f"{self.folder} no longer holds the days before {stored_start}")
+        if stored_start < start.isoformat() and store.has(self.result):
+            expired = store.read(self.result).where(f"day < {literal(start)}")
+            store.merge(self.result, expired.limit(0), removed=expired)
+        store.notes.update(start=start.isoformat(), end=end.isoformat())
+
+    def stored_period(self) -> Period:
+        """The days of the run date that the job was last started under, or else of its settings."""
+        notes = self.store().notes
+        if "start" not in notes:
+            return self.period()
+        return Period(date.fromisoformat(notes["start"]), date.fromisoformat(notes["end"]))
+
+    def read(self) -> DataFrame:
+        return super().read().where(self.stored_period().contains("day"))
+
+    def add_to_result(self, store: Store, gains: DataFrame) -> None:
+        """Add measures, which may be negative, to the stored ones with the same keys."""
+        key = list(self.result.key)
+        totals = exprs(*sums(*(column for column in gains.columns if column not in key)))
+        gains = checkpointed(gains.groupBy(key).agg(*totals))
+        before = self.held(store, self.result, gains.select(key))
+        store.merge(self.result, stack([before, gains]).groupBy(key).agg(*totals))
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:

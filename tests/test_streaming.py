@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadline import Settings, Tables
-from leadline.settings import DEFAULTS
+from leadline.funnel.daily import daily_funnel
+from leadline.settings import DEFAULTS, Layout
+from leadline.sources.changes import apply_updates
 from leadline.sources.schemas import SOURCE_TABLES
 from leadline.storage.store import Store
 from leadline.streaming import corrections, jobs, queries
+from leadline.team import monthly
 from tests.rows import account, day, deal, order, spend, update, values, visit, write_table
 
 
@@ -21,7 +24,7 @@ def deliver(spark, tmp_path, source):
     session.conf.set("spark.sql.shuffle.partitions", "2")
     inbox, numbers = tmp_path / "inbox", count()
 
-    def run(job, fixed=None, settings=DEFAULTS, **arrivals):
+    def run(job, fixed=None, settings=DEFAULTS, read=True, **arrivals):
         for table in SOURCE_TABLES:
             Path(inbox, table.name).mkdir(parents=True, exist_ok=True)
             if table.name in arrivals:
@@ -30,7 +33,7 @@ def deliver(spark, tmp_path, source):
         tables = Tables.open(session, source(**(fixed or {})))
         running = job(session, str(inbox), str(tmp_path / "job"), settings, tables)
         running.catch_up()
-        return running.read()
+        return running.read() if read else None
 
     return run
 
@@ -59,15 +62,80 @@ def test_spend_is_rounded_on_its_running_total(deliver):
 
 
 def test_an_order_seen_again_adds_revenue_but_no_sale(deliver):
-    deliver(jobs.SellerMonthly, sales_orders=[order(1)])
-    months = deliver(jobs.SellerMonthly, sales_orders=[order(1), order(2, customer_id=None)])
+    deliver(corrections.SellerMonthly, sales_orders=[order(1)])
+    again = [order(1), order(2, customer_id=None)]
+    months = deliver(corrections.SellerMonthly, sales_orders=again)
     assert values(months, "sales", "revenue", "customers") == [(2, 300, 1)]
 
 
-def test_a_job_is_not_resumed_for_another_period(deliver):
-    deliver(jobs.SellerMonthly, sales_orders=[order(1)])
-    with pytest.raises(ValueError, match="kept for 2026-01-01 to 2026-07-21"):
-        deliver(jobs.SellerMonthly, settings=Settings(as_of=day("07-22")))
+def test_orders_wait_for_their_day_and_count_from_their_earliest(deliver):
+    job, columns = corrections.SellerMonthly, ["sales", "revenue", "customers"]
+    assert values(deliver(job, sales_orders=[order(1, "07-22"), order(2, "07-23")])) == []
+    assert values(deliver(job, sales_orders=[order(2, "07-21")]), *columns) == [(1, 100, 1)]
+    assert values(deliver(job, settings=Settings(day("07-23"))), *columns) == [(2, 300, 2)]
+
+
+def test_the_funnel_moves_with_the_run_date_but_never_back(deliver):
+    job, tomorrow = corrections.DailyFunnel, Settings(day("07-22"))
+    closings = [deal(1, booked="04-22", sold=on, price=10) for on in ("04-22", "07-22")]
+    today = deliver(job, appointments=[visit(1, "04-22")], deals=closings)
+    assert values(today, "day", "product") == [(day("04-22"), "Lentes")]
+    assert values(deliver(job, settings=tomorrow), "day", "product") == [(day("07-22"), "Lentes")]
+    again = deliver(job, settings=tomorrow, appointments=[visit(1, "04-22")])
+    assert values(again, "day", "closed", "revenue") == [(day("07-22"), 1, 20)]
+    with pytest.raises(ValueError, match="no longer holds the days before 2026-04-23"):
+        deliver(job)
+
+
+def test_streams_resumed_day_by_day_equal_the_batch_queries(spark, awkward):
+    rolled, later = queries.stream_day_rollover(spark, awkward), Settings(day("07-23"))
+    tables = Tables.open(spark, awkward)
+    batch = {
+        "funnel": daily_funnel(tables.appointments, tables.deals, later),
+        "seller": monthly.seller_monthly(tables.sales_orders, later),
+        "sdr": monthly.sdr_monthly(apply_updates(tables.deals, tables.deal_updates), later),
+    }
+    names = {"day": "period", "month": "period", "product": "label", "name": "label"}
+    for report, rows in batch.items():
+        expected = rows.withColumnsRenamed(names)
+        assert values(rolled.where(f"report = '{report}'"), *expected.columns) == values(expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.DealLanding,
+        jobs.VisitConversions,
+        corrections.DailyFunnel,
+        corrections.SellerMonthly,
+        corrections.SdrCohorts,
+    ],
+)
+def test_a_batch_of_one_key_reads_only_its_own_bucket(deliver, files_read, job):
+    def rows(ids):
+        deals = [deal(n, booked="07-01", sold="07-02", employee_name="Ana") for n in ids]
+        return {
+            "deals": deals,
+            "deal_updates": [update(len(ids), changed) for changed in deals],
+            "appointments": [visit(n, order_id=n, employee_name="Eva") for n in ids],
+            "sales_orders": [order(n) for n in ids],
+        }
+
+    settings = Settings(layout=Layout(ids_per_range=10))
+    deliver(job, settings=settings, **rows(range(100)))
+    files_read.clear()
+    deliver(job, settings=settings, read=False, **rows([42]))
+    assert {Path(file).parent.name for file in files_read} == {"_bucket=4"}
+
+
+def test_a_file_that_lacks_a_column_fails_its_batch(spark, deliver, source, tmp_path):
+    deliver(jobs.CoverageDaily, deals=[deal(source_id="a")])
+    narrow = Tables.open(spark, source(deals=[deal()])).deals.drop("source_id")
+    narrow.write.parquet(str(tmp_path / "inbox" / "deals" / "narrow files"))
+    with pytest.raises(StreamingQueryException, match="source_id is missing"):
+        deliver(jobs.CoverageDaily, deals=[deal()])
+    stored = jobs.CoverageDaily(spark, str(tmp_path / "inbox"), str(tmp_path / "job")).read()
+    assert values(stored, "leads", "tracked") == [(1, 1)]
 
 
 def test_late_leads_withdraw_an_alert(deliver):
@@ -106,6 +174,7 @@ def test_a_stop_around_the_commit_neither_loses_nor_doubles(deliver, monkeypatch
             commit(store, **notes)
         raise OSError("stopped")
 
+    assert values(deliver(corrections.DailyFunnel)) == []
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Store, "commit", stop)
         deliver(corrections.DailyFunnel, deals=[deal(sold="07-03", price=10)])
@@ -131,4 +200,4 @@ def test_replaying_again_delivers_nothing_twice(spark, source, output):
     tables = source(deals=[deal()] * 6)
     for _ in range(2):
         assert values(queries.stream_coverage_daily(spark, tables, output=output), "leads") == [6]
-    assert Store(spark, f"{output}/result").notes == {"batch": 2}
+    assert Store(spark, f"{output}/result").notes["batch"] == 2

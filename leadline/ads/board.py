@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from leadline.ads import verdicts
-from leadline.ads.series import MEASURES, AdData
+from leadline.ads.series import MEASURES, PERIOD, AdData, ad_presets
 from leadline.ads.verdicts import BY_URGENCY, CUT, SCALE
 from leadline.crm import AD_KEY
 from leadline.functions.ratios import Rounding, ratio
 from leadline.functions.sql import array_of, exprs, fan_out, literal, sums
+from leadline.operators.joins import broadcast_if_small
 from leadline.operators.ordering import number_rows
 from leadline.operators.rows import slice_by, stack
 from leadline.periods import Period
@@ -35,9 +36,13 @@ _BLENDED_COST = f"{ratio('spend', 'attended')} AS cost_per_attendance"
 
 @dataclass(frozen=True)
 class View:
-    """What a reader chose to see. ``None`` means all, and for the period the matured window."""
+    """What a reader chose to see. ``None`` means all, and for the period the matured window.
+
+    A ``preset`` names a period in place of dates. It counts from the run date of the data shown.
+    """
 
     period: Period | None = None
+    preset: str | None = None
     account_id: str | None = None
     funnel_type: str | None = None
     min_spend: float = 100
@@ -46,6 +51,10 @@ class View:
     sort_key: str = "spend"
     descending: bool = True
 
+    def days(self, settings: Settings) -> Period | None:
+        """The chosen period for data of the settings' run date."""
+        return ad_presets(settings)[self.preset] if self.preset else self.period
+
     @property
     def row_id(self) -> str:
         """The column that identifies a row of the board within its tenant."""
@@ -70,7 +79,7 @@ def ad_totals(data: AdData, period: Period | None = None) -> DataFrame:
     first_day = min(period.start, settings.as_of - timedelta(settings.ads.recent_days_back))
     days = data.days(Period(max(first_day, settings.retained_period.start), settings.as_of))
     dated = days.selectExpr("*", f"{literal(settings.as_of)} AS run_date")
-    return verdicts.window_totals(dated, settings, period).join(data.ads, AD_KEY)
+    return verdicts.window_totals(dated, settings, period.contains("day")).join(data.ads, AD_KEY)
 
 
 def scoreboard(totals: DataFrame, settings: Settings, view: View = DEFAULT_VIEW) -> DataFrame:
@@ -123,9 +132,13 @@ def rankings(board: DataFrame) -> DataFrame:
     )
 
 
-def verdict_totals(board: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Rows, spend and results per verdict and for ``all``; every tenant gets every verdict."""
-    counted = "shown IN (verdict, 'all')"
+def verdict_totals(board: DataFrame, tenants: DataFrame, chosen: str | None = None) -> DataFrame:
+    """Rows, spend and results per verdict and for ``all``; every tenant gets every verdict.
+
+    A ``chosen`` verdict narrows only the row ``all``, so a reader still sees what else there is.
+    """
+    selected = f"verdict = {literal(chosen)}" if chosen else "true"
+    counted = f"shown = verdict OR shown = 'all' AND {selected}"
     return (
         stack([board.selectExpr("tenant", "verdict", "1L AS ads", *_RESULTS), tenants])
         .selectExpr("*", f"explode({array_of([*BY_URGENCY, 'all'])}) AS shown")
@@ -164,6 +177,27 @@ def slices(totals: DataFrame, settings: Settings, min_spend: float) -> DataFrame
     )
 
 
+def all_views(totals: DataFrame, settings: Settings, min_spend: float) -> DataFrame:
+    """The ordered board of each period of the totals, for each ``selected_account`` and for all."""
+    rows = _judge(totals.where("spend > 0"), min_spend, settings).selectExpr(
+        "*", f"{_URGENCY} AS urgency", "explode(array(account_id, NULL)) AS selected_account"
+    )
+    keyed = rows.selectExpr("*", "-spend AS sort_value", "struct(selected_account) AS choice")
+    order = ["sort_value", "urgency", "source_id"]
+    return number_rows(keyed, ["tenant", *PERIOD, "choice"], order).drop(*order[:2], "choice")
+
+
+def with_directional(rows: DataFrame, ad_accounts: DataFrame | None) -> DataFrame:
+    """Mark verdicts as only ``directional`` unless the ``selected_account`` is calibrated."""
+    if ad_accounts is None:
+        return rows.selectExpr("*", "true AS directional")
+    flags = ad_accounts.selectExpr(
+        "tenant", "account_id AS selected_account", "NOT calibrated AS directional"
+    )
+    marked = rows.join(broadcast_if_small(flags), ["tenant", "selected_account"], "left")
+    return marked.selectExpr(*rows.columns, "coalesce(directional, true) AS directional")
+
+
 def _judge(rows: DataFrame, min_spend: float, settings: Settings) -> DataFrame:
     shown = rows.where(f"spend >= {literal(min_spend)} OR leads > 0")
     is_chat = f"funnel_type = {literal(settings.ads.chat_funnel)}"

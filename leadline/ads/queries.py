@@ -93,15 +93,16 @@ def scoreboard_verdict_totals(
 ) -> DataFrame:
     """Ads, spend and results per verdict, with the blended cost per attendance."""
     data = AdData.open(spark, source, settings)
-    rows = board.scoreboard(board.ad_totals(data, view.period), settings, view)
-    return board.verdict_totals(rows, data.tables.ad_accounts.select("tenant"))
+    totals = board.ad_totals(data, view.days(settings))
+    rows = board.scoreboard(totals, settings, replace(view, verdict=None))
+    return board.verdict_totals(rows, data.tables.ad_accounts.select("tenant"), view.verdict)
 
 
 def scoreboard_slices(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, view: View = DEFAULT_VIEW
 ) -> DataFrame:
     """The creative scoreboard summarised for every choice of account and funnel type."""
-    totals = board.ad_totals(AdData.open(spark, source, settings), view.period)
+    totals = board.ad_totals(AdData.open(spark, source, settings), view.days(settings))
     return board.slices(totals, settings, view.min_spend)
 
 
@@ -137,6 +138,11 @@ def two_red_weeks_pause(
     return weekly.red_streaks(weekly.snapshots(data, settings.history_period.mondays()))
 
 
+def verdict_follow_up(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per rule, whether spend followed its verdicts, and what a visit cost the week after."""
+    return weekly.follow_up(AdData.open(spark, source, settings))
+
+
 def budget_plan(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This week's verdicts as a daily budget per ad."""
     return weekly.budget_plan(AdData.open(spark, source, settings))
@@ -188,5 +194,5 @@ def approx_top_ads(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 
 def _board(spark: SparkSession, source: str, settings: Settings, view: View) -> DataFrame:
-    totals = board.ad_totals(AdData.open(spark, source, settings), view.period)
+    totals = board.ad_totals(AdData.open(spark, source, settings), view.days(settings))
     return board.scoreboard(totals, settings, view)

@@ -1,15 +1,16 @@
-"""The two ad reports: the dataset behind the interactive board, and the weekly snapshot.
+"""The two ad reports: the dataset behind the interactive board, and the weekly snapshot."""
 
-A tenant with more ads than fit on a page gets several documents, each with the full header.
-"""
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from leadline.ads import verdicts
 from leadline.ads.catalog import funnel_type
-from leadline.ads.series import ACTIVE_DAY, MEASURES, AdData
+from leadline.ads.series import ACTIVE_DAY, MEASURES, PERIOD, AdData, ad_presets
 from leadline.crm import AD_KEY
-from leadline.functions.sql import exprs, literal, record, sums
+from leadline.functions.sql import case, exprs, literal, record, sums
 from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.session import checkpointed
@@ -21,6 +22,7 @@ AD_DATASET = report(
     """gerado_em DATE, base DATE, retain INT, accounts ARRAY<STRUCT<id: STRING, nome: STRING>>,
     ads ARRAY<STRUCT<id: STRING, acc: STRING, ad: STRING, camp: STRING, cr: STRING, pg: DATE,
         ug: DATE, d: MAP<STRING, ARRAY<BIGINT>>>>""",
+    paged=["ads"],
 )
 SNAPSHOT = report(
     "scoreboard",
@@ -32,6 +34,7 @@ SNAPSHOT = report(
         gasto_7d: BIGINT, leads: BIGINT, compareceu: BIGINT, vendas: BIGINT, pct_agendou: DOUBLE,
         pct_compareceu: DOUBLE, cobertura: DOUBLE, cpl: DOUBLE, custo_comp: DOUBLE,
         idade_dias: INT, cor: STRING, acao: STRING>>""",
+    paged=["anuncios"],
 )
 
 # The field names that the dashboards read, and the columns that they stand for.
@@ -105,13 +108,14 @@ def dataset_documents(data: AdData, tenants: DataFrame) -> DataFrame:
     account = record({"id": "account_id", "nome": "account_name"})
     accounts = data.tables.ad_accounts.selectExpr("tenant", f"{account} AS account")
     headers = (
-        stack([tenants, accounts, data.ads.select(*AD_KEY)])
+        stack([tenants, accounts])
         .groupBy("tenant")
-        .agg(*exprs("sort_array(collect_list(account)) AS accounts", "count(source_id) AS size"))
+        .agg(*exprs("sort_array(collect_list(account)) AS accounts"))
     )
     entries = ads.selectExpr("tenant", f"{record(_DATASET_AD_FIELDS)} AS entry")
     return paginate(headers, entries, settings.page_size).selectExpr(
         "tenant",
+        "first_position",
         f"{literal(settings.as_of)} AS gerado_em",
         f"{literal(period.start)} AS base",
         f"{literal(settings.ads.retention_days)} AS retain",
@@ -133,10 +137,22 @@ def dataset_ads(documents: DataFrame) -> DataFrame:
 
 def dataset_totals(documents: DataFrame, settings: Settings, period: Period | None) -> DataFrame:
     """The labelled totals that a board is made of, from a published dataset."""
-    described = ["account_id", "ad_name", "campaign", "creative_key", "first_spend_day"]
     days = unpack_series(dataset_ads(documents))
-    totals = verdicts.window_totals(days, settings, period, keep=described)
-    return totals.selectExpr("*", f"{funnel_type(settings)} AS funnel_type")
+    return _labelled_totals(days, settings, period and period.contains("day"))
+
+
+def preset_totals(documents: DataFrame, settings: Settings, presets: Sequence[str]) -> DataFrame:
+    """The same for each named ``period``, dated from each tenant's dataset and not from today."""
+
+    def periods(run_date: date) -> str:
+        dated = ad_presets(replace(settings, as_of=run_date))
+        bounds = ((name, dated[name].start, dated[name].end) for name in presets)
+        return f"array({', '.join(record(dict(zip(PERIOD, map(literal, b)))) for b in bounds)})"
+
+    run_dates = {row[0] for row in documents.select("gerado_em").distinct().collect()}
+    dated = ((f"run_date = {literal(day)}", periods(day)) for day in run_dates or [settings.as_of])
+    days = unpack_series(dataset_ads(documents)).selectExpr("*", f"inline({case(*dated)})")
+    return _labelled_totals(days, settings, "day BETWEEN start_day AND end_day", PERIOD)
 
 
 def snapshot_documents(
@@ -149,12 +165,13 @@ def snapshot_documents(
         stack([tenants, rows, regression])
         .groupBy("tenant")
         .agg(*exprs("count(source_id) AS ads", *sums("spend", "attended", "sales"), *coverage))
-        .selectExpr("tenant", "ads AS size", f"{record(_SUMMARY_FIELDS)} AS resumo")
+        .selectExpr("tenant", f"{record(_SUMMARY_FIELDS)} AS resumo")
     )
     entries = rows.selectExpr("tenant", f"{record(_SNAPSHOT_AD_FIELDS)} AS entry")
     window = settings.matured_period
     return paginate(headers, entries, settings.page_size).selectExpr(
         "tenant",
+        "first_position",
         f"{literal(settings.as_of)} AS gerado_em",
         f"{record({'inicio': literal(window.start), 'fim': literal(window.end)})} AS janela",
         "resumo",
@@ -176,3 +193,11 @@ def snapshot_summaries(documents: DataFrame) -> DataFrame:
         "janela.fim AS window_end",
         *fields_of("resumo", _SUMMARY_FIELDS),
     ).distinct()
+
+
+def _labelled_totals(
+    days: DataFrame, settings: Settings, counted: str | None, keep: Sequence[str] = ()
+) -> DataFrame:
+    described = ["account_id", "ad_name", "campaign", "creative_key", "first_spend_day", *keep]
+    totals = verdicts.window_totals(days, settings, counted, described)
+    return totals.selectExpr("*", f"{funnel_type(settings)} AS funnel_type")

@@ -12,7 +12,6 @@ from leadline.ads.series import ACTIVE_DAY, MEASURES
 from leadline.crm import AD_KEY
 from leadline.functions.ratios import Rounding, percent, unit_cost
 from leadline.functions.sql import array_of, case, exprs, label, literal, sums
-from leadline.periods import Period
 from leadline.settings import AdRules, Settings
 
 # The verdicts as the dashboards name them: cut, fix tracking, scale, hold, still learning.
@@ -43,16 +42,16 @@ def for_run_dates(days: DataFrame, run_dates: Iterable[date], settings: Settings
 
 
 def window_totals(
-    days: DataFrame, settings: Settings, period: Period | None = None, keep: Sequence[str] = ()
+    days: DataFrame, settings: Settings, counted: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Each active ad's measures over the period, by default the run date's matured window.
+    """Each active ad's measures over the days ``counted``, by default the matured window.
 
     ``recent_spend`` covers the last days whatever the period. ``keep`` names columns that
     describe the ad.
     """
     recent, window = settings.ads.recent_days_back, settings.ads.window_days_back
     age = "datediff(run_date, day)"
-    counted = period.contains("day") if period else f"{age} BETWEEN {recent + 1} AND {window}"
+    counted = counted or f"{age} BETWEEN {recent + 1} AND {window}"
     return (
         days.groupBy(*AD_KEY, "run_date", *keep)
         .agg(

@@ -10,9 +10,10 @@ from leadline.ads import verdicts
 from leadline.ads.series import AdData
 from leadline.ads.verdicts import CUT, SCALE
 from leadline.crm import AD_KEY
-from leadline.functions.ratios import Rounding
-from leadline.functions.sql import label, literal
+from leadline.functions.ratios import Rounding, unit_cost
+from leadline.functions.sql import exprs, label, literal, sums
 from leadline.operators.calendar import number_runs
+from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.settings import Settings
 from leadline.storage.store import Store, Table
@@ -132,6 +133,54 @@ def budget_plan(data: AdData) -> DataFrame:
     )
 
 
+def follow_up(data: AdData) -> DataFrame:
+    """Per rule, its decisions beside the weeks before and after them, once those have matured."""
+    settings = data.settings
+    last_judged = settings.matured_period.end - timedelta(7)
+    mondays = settings.history_period.mondays() or [settings.as_of]
+    decisions = snapshots(data, mondays).where(f"run_date <= {literal(last_judged)}")
+    judged = ["rule", "verdict", "spend AS judged_spend", "attended AS judged_attended"]
+    near = "sequence(next_day(day - 8, 'Monday'), day + 7, INTERVAL 7 DAYS)"
+    days = data.days(Period(mondays[0] - timedelta(7), settings.as_of))
+    after = ["spend", "leads", "attended", "sales"]
+    weeks = ["spend_before", *(f"{measure}_after" for measure in after)]
+    changes = {"raised": ">", "lowered": "<", "unchanged": "="}
+    return (
+        stack(
+            [
+                decisions.selectExpr(*AD_KEY, "run_date", *judged),
+                days.selectExpr("*", f"explode({near}) AS run_date"),
+            ]
+        )
+        .groupBy(*AD_KEY, "run_date")
+        .agg(
+            *exprs(
+                "max(rule) AS rule",
+                "max(verdict) AS verdict",
+                *sums("judged_spend", "judged_attended"),
+                "sum(if(day < run_date, spend, 0)) AS spend_before",
+                *(f"sum(if(day > run_date, {measure}, 0)) AS {measure}_after" for measure in after),
+            )
+        )
+        .where("rule IS NOT NULL")
+        .groupBy("tenant", "rule", "verdict")
+        .agg(
+            *exprs(
+                "count(*) AS decisions",
+                "count(DISTINCT source_id) AS ads",
+                "count_if(spend_after <= 0) AS stopped",
+                *(
+                    f"count_if(spend_after > 0 AND spend_after {sign} spend_before) AS {name}"
+                    for name, sign in changes.items()
+                ),
+                *sums(*weeks),
+                f"{unit_cost('sum(judged_spend)', 'sum(judged_attended)')} AS judged_cost",
+            )
+        )
+        .selectExpr("*", f"{unit_cost('spend_after', 'attended_after')} AS cost_after")
+    )
+
+
 def _judge(days: DataFrame, data: AdData) -> DataFrame:
     totals = verdicts.window_totals(days, data.settings).join(data.ads, AD_KEY)
     return verdicts.with_verdict(verdicts.with_metrics(totals, Rounding.HALF_EVEN), data.settings)

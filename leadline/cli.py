@@ -12,7 +12,6 @@ from leadline.ads.board import SORT_VALUES, View
 from leadline.ads.series import ad_presets
 from leadline.ads.verdicts import BY_URGENCY
 from leadline.catalog import named_queries
-from leadline.operators.rows import slice_by
 from leadline.periods import Period, calendar_presets
 from leadline.plans.dashboards import LEADERBOARDS, Dashboards
 from leadline.plans.refresh import (
@@ -23,10 +22,9 @@ from leadline.plans.refresh import (
 )
 from leadline.session import build_session
 from leadline.settings import Settings
-from leadline.sources import warehouse
+from leadline.sources import lake, warehouse
 from leadline.sources.tables import Tables
-from leadline.storage.reports import read_lines
-from leadline.storage.store import Store
+from leadline.storage.reports import stream_document
 from leadline.streaming import corrections, jobs
 
 _REPORTS = {report.name: report for report in (*COMMERCIAL_REPORTS, *AD_REPORTS)}
@@ -36,11 +34,11 @@ _STREAMS = {
     "coverage-daily": jobs.CoverageDaily,
     "coverage-alerts": jobs.CoverageAlerts,
     "ad-spend-daily": jobs.AdSpendDaily,
-    "seller-monthly": jobs.SellerMonthly,
+    "seller-monthly": corrections.SellerMonthly,
     "daily-funnel": corrections.DailyFunnel,
     "sdr-cohorts": corrections.SdrCohorts,
 }
-_SOURCE_HELP = "folder that holds <table>.parquet for each source table"
+_SOURCE_HELP = "a lake, or a folder that holds <table>.parquet for each source table"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -78,7 +76,9 @@ def _dashboard(options: argparse.Namespace) -> None:
     if options.preset and options.preset not in presets:
         raise SystemExit(f"the presets of {options.name} are {', '.join(presets)}")
     period = presets[options.preset] if options.preset else _period(options)
-    dashboards = Dashboards(build_session(), options.reports, settings)
+    spark = build_session()
+    accounts = Tables.open(spark, options.source, settings).ad_accounts if options.source else None
+    dashboards = Dashboards(spark, options.reports, settings, accounts)
     match options.name:
         case "funnel":
             table = dashboards.funnel(period, options.product).sort("tenant", "level", "first_day")
@@ -89,15 +89,23 @@ def _dashboard(options: argparse.Namespace) -> None:
         case "coverage":
             table = dashboards.coverage().sort("tenant", "period")
         case _:
-            table = dashboards.scoreboard(_view(options, period)).sort("tenant", "position")
+            table = dashboards.scoreboard(_view(options)).sort("tenant", "position")
     _deliver(table, options)
 
 
 def _document(options: argparse.Namespace) -> None:
-    """Print one tenant's published JSON documents of a report, one per line."""
-    lines = read_lines(Store(build_session(), options.reports), _REPORTS[options.name])
-    for line in slice_by(lines, tenant=options.tenant).toLocalIterator():
-        print(line.value)
+    """Print one tenant's published report as one JSON document."""
+    report = _REPORTS[options.name]
+    for text in stream_document(build_session(), options.reports, report, options.tenant):
+        print(text, end="")
+    print()
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Land the source tables in a lake, which every other command then takes as its --source."""
+    spark = build_session()
+    tables = Tables.open(spark, options.source, _settings(options))
+    lake.ingest(spark, tables, options.output, lake.offered(spark, options.source))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -147,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("name", choices=["funnel", "team", "coverage", "ads"])
     dashboard.add_argument("--reports", required=True, help="folder of the published reports")
 
+    ingest = command("ingest", _ingest, _run_options)
+    ingest.add_argument("--source", required=True, help="folder of the tables to land")
+    ingest.add_argument("--output", required=True, help="folder of the lake")
+
     document = command("document", _document)
     document.add_argument("name", choices=_REPORTS)
     document.add_argument("--reports", required=True, help="folder of the published reports")
@@ -193,6 +205,7 @@ def _view_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument_group("team").add_argument("--role", choices=LEADERBOARDS)
     board = parser.add_argument_group("ads")
     board.add_argument("--account")
+    board.add_argument("--source", help="tables that say which ad accounts are calibrated")
     board.add_argument("--funnel-type")
     board.add_argument("--min-spend", type=float, default=View.min_spend)
     board.add_argument("--verdict", choices=BY_URGENCY)
@@ -211,9 +224,10 @@ def _period(options: argparse.Namespace) -> Period | None:
     return Period.spanning(*options.period) if options.period else None
 
 
-def _view(options: argparse.Namespace, period: Period | None) -> View:
+def _view(options: argparse.Namespace) -> View:
     return View(
-        period=period,
+        period=_period(options),
+        preset=options.preset,
         account_id=options.account,
         funnel_type=options.funnel_type,
         min_spend=options.min_spend,

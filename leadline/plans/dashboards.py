@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.ads import board
 from leadline.ads.board import DEFAULT_VIEW, View
-from leadline.ads.reports import AD_DATASET, dataset_totals
+from leadline.ads.reports import AD_DATASET, dataset_totals, preset_totals
+from leadline.ads.series import ad_presets
 from leadline.coverage.rates import coverage_kpis
 from leadline.coverage.report import COVERAGE_REPORT, coverage_rows
+from leadline.functions.sql import literal
 from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
 from leadline.funnel.views import rollup, with_bands
 from leadline.periods import Period
@@ -25,10 +27,21 @@ LEADERBOARDS = {
 
 
 class Dashboards:
-    """Views of the newest published reports. A missing or damaged report is an error."""
+    """Views of the newest published reports. A missing or damaged report is an error.
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+    Reports do not say which accounts are calibrated. Without ``ad_accounts`` to tell, every board
+    is marked as only directional.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        ad_accounts: DataFrame | None = None,
+    ) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings
+        self._ad_accounts = ad_accounts
 
     def documents(self, report: Table) -> DataFrame:
         """The documents of a report, as published."""
@@ -56,6 +69,20 @@ class Dashboards:
 
     def scoreboard(self, view: View = DEFAULT_VIEW) -> DataFrame:
         """The board of a view with each row's ``position``, as of the dataset's own run date."""
-        totals = dataset_totals(self.documents(AD_DATASET), self._settings, view.period)
-        rows = board.scoreboard(totals, self._settings, view)
-        return board.in_order(rows.selectExpr(*view.columns), view)
+        dataset, settings = self.documents(AD_DATASET), self._settings
+        if view.preset:
+            totals = preset_totals(dataset, settings, [view.preset])
+        else:
+            totals = dataset_totals(dataset, settings, view.period)
+        rows = board.scoreboard(totals, settings, view).selectExpr(
+            *view.columns, f"string({literal(view.account_id)}) AS selected_account"
+        )
+        marked = board.with_directional(board.in_order(rows, view), self._ad_accounts)
+        return marked.drop("selected_account")
+
+    def scoreboard_views(self, min_spend: float = DEFAULT_VIEW.min_spend) -> DataFrame:
+        """The boards of every preset and choice of account, as of the dataset's own run date."""
+        presets = list(ad_presets(self._settings))
+        totals = preset_totals(self.documents(AD_DATASET), self._settings, presets)
+        views = board.all_views(totals, self._settings, min_spend)
+        return board.with_directional(views, self._ad_accounts)

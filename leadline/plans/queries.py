@@ -3,6 +3,11 @@
 Each publishes to ``output``, or to a new scratch folder.
 """
 
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import timedelta
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.ads import reports as ad_reports
@@ -13,24 +18,37 @@ from leadline.ads.verdicts import METRICS
 from leadline.coverage import report as coverage_report
 from leadline.coverage.report import COVERAGE_REPORT
 from leadline.crm import AD_KEY
-from leadline.functions.sql import exprs, fan_out, literal
+from leadline.functions.sql import exprs, fan_out, literal, money
 from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
 from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.plans.dashboards import Dashboards
-from leadline.plans.refresh import refresh, refresh_commercial, refresh_scoreboard
+from leadline.plans.refresh import (
+    COMMERCIAL_REPORTS,
+    refresh,
+    refresh_commercial,
+    refresh_scoreboard,
+)
 from leadline.session import scratch_folder
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.lake import ingest
 from leadline.sources.tables import Tables
 from leadline.storage.store import Table
 from leadline.team import report as team_report
 from leadline.team.report import TEAM_REPORT
 from leadline.team.roster import MEASURE_TYPES
 
-_COMMERCIAL_SECTIONS = {
-    FUNNEL_REPORT: ["rows"],
-    TEAM_REPORT: team_report.SECTIONS.values(),
-    COVERAGE_REPORT: coverage_report.SECTIONS.values(),
+# The lists of each report, each with the values that its control total adds up.
+_SECTIONS = {
+    FUNNEL_REPORT: {"rows": "rows.fatur"},
+    TEAM_REPORT: {
+        "vendedores": "flatten(vendedores.meses).faturamento",
+        "sdrs": "flatten(sdrs.meses).leads",
+        "avaliadores": "flatten(avaliadores.meses).faturamento",
+    },
+    COVERAGE_REPORT: {name: f"{name}.leads" for name in coverage_report.SECTIONS.values()},
+    AD_DATASET: {"ads": "transform(flatten(transform(ads, ad -> map_values(ad.d))), d -> d[0])"},
+    SNAPSHOT: {"anuncios": "anuncios.gasto_janela"},
 }
 
 
@@ -49,7 +67,8 @@ def commercial_refresh(
     states = []
     for run in range(1, runs + 1):
         published = refresh_commercial(spark, source, output, settings)
-        sizes = _section_sizes(Dashboards(spark, output, settings))
+        totals = _section_totals(Dashboards(spark, output, settings), COMMERCIAL_REPORTS)
+        sizes = totals.drop("total")
         states.append(sizes.selectExpr(f"{run} AS run", "*", f"{literal(published)} AS published"))
     return stack(states)
 
@@ -68,6 +87,22 @@ def scoreboard_refresh(
     return summaries.join(sizes, "tenant").selectExpr(*dict.fromkeys(leading + summaries.columns))
 
 
+def lake_report_refresh(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    lake: str | None = None,
+) -> DataFrame:
+    """Land the source in a lake, run both refreshes from the lake alone, and total each list."""
+    output, lake = output or scratch_folder(spark, "reports"), lake or scratch_folder(spark, "lake")
+    ingest(spark, Tables.open(spark, source, settings), lake)
+    refresh_commercial(spark, lake, output, settings)
+    refresh_scoreboard(spark, lake, output, settings)
+    totals = _section_totals(Dashboards(spark, output, settings), _SECTIONS)
+    return totals.replace(SNAPSHOT.name, "snapshot", "report")
+
+
 def funnel_refresh(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -174,6 +209,26 @@ def scoreboard_dashboard(
     return board.selectExpr(*identity, *METRICS, "rule", "verdict")
 
 
+def archived_scoreboard_views(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    days_old: int = 7,
+) -> DataFrame:
+    """Publish an earlier day's ad dataset, and judge its ads in every view by that day's clock."""
+    output = output or scratch_folder(spark, "reports")
+    earlier = replace(settings, as_of=settings.as_of - timedelta(days_old))
+    _publish(spark, source, earlier, output, AD_DATASET)
+    ad_accounts = Tables.open(spark, source, settings).ad_accounts
+    views = Dashboards(spark, output, settings, ad_accounts).scoreboard_views()
+    key = ["tenant", "period", "selected_account", "source_id"]
+    dates = ["run_date AS dataset_date", "start_day", "end_day"]
+    measures = ["spend", "recent_spend", "leads", "attended", "sales", "age_days"]
+    judged = ["coverage_pct", "cost_per_attendance", "rule", "verdict", "directional"]
+    return views.selectExpr(*key, *dates, "position", *measures, *judged)
+
+
 def _publish(
     spark: SparkSession, source: str, settings: Settings, output: str | None, report: Table
 ) -> Dashboards:
@@ -182,13 +237,18 @@ def _publish(
     return Dashboards(spark, output, settings)
 
 
-def _section_sizes(published: Dashboards) -> DataFrame:
+def _section_totals(published: Dashboards, reports: Iterable[Table]) -> DataFrame:
+    def summary(name: str, values: str) -> dict[str, str]:
+        total = f"aggregate({values}, {money('0')}, (total, value) -> {money('total + value')})"
+        return {"section": literal(name), "entries": f"size({name})", "total": total}
+
     pages = stack(
         published.documents(report).selectExpr(
             "tenant",
             f"{literal(report.name)} AS report",
-            fan_out({"section": literal(name), "entries": f"size({name})"} for name in sections),
+            fan_out(starmap(summary, _SECTIONS[report].items())),
         )
-        for report, sections in _COMMERCIAL_SECTIONS.items()
+        for report in reports
     )
-    return pages.groupBy("tenant", "report", "section").agg(*exprs("sum(entries) AS entries"))
+    totals = exprs("sum(entries) AS entries", f"{money('sum(total)')} AS total")
+    return pages.groupBy("tenant", "report", "section").agg(*totals)

@@ -1,20 +1,40 @@
-"""Publishing reports: JSON documents, one per line, in a folder per tenant."""
+"""Publishing reports as JSON, in a folder per tenant.
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
+A report is stored as numbered pages, one line each, so that no task holds a large tenant's lists.
+Every page is a document of the report's shape, and its folder names the ``first_position`` at which
+its long lists go on. ``stream_document`` puts them back together as one document.
+"""
+
+import json
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import exprs, literal
-from leadline.operators.joins import broadcast_if_small
+from leadline.operators.ordering import number_rows
 from leadline.operators.rows import slice_by, stack
-from leadline.session import checkpointed, for_each, shuffle_width
+from leadline.session import for_each, shuffle_width
 from leadline.storage.store import Store, Table
 
 
-def report(name: str, schema: str) -> Table:
-    """Declare a report by the DDL of its documents. The tenant is the name of their folder."""
-    return Table(name, ("tenant",), file_format="json", schema=f"{schema}, tenant STRING")
+@dataclass(frozen=True)
+class Report(Table):
+    """A table of pages. ``paged`` names the lists that go on from one page to the next."""
+
+    paged: tuple[str, ...] = ()
+
+
+def report(name: str, schema: str, paged: Collection[str] = ()) -> Report:
+    """Declare a report by the DDL of its documents."""
+    return Report(
+        name,
+        partition_by=("tenant",),
+        nested_by=("first_position",),
+        file_format="json",
+        schema=f"{schema}, tenant STRING, first_position INT",
+        paged=tuple(paged),
+    )
 
 
 def publish(
@@ -31,8 +51,8 @@ def publish(
     previous, staged = Store(spark, folder), Store(spark, folder)
     stage = staged.replace_partitions if partial else staged.replace
     try:
-        for_each(spark, lambda table: stage(table, builders[table]()), builders)
-        if all(map(previous.has, builders)) and _same_text(previous, staged, list(builders)):
+        for_each(spark, lambda table: stage(table, _as_pages(builders[table]())), builders)
+        if all(map(previous.has, builders)) and _same_text(spark, previous, staged, builders):
             return False
         staged.commit()
         return True
@@ -47,11 +67,29 @@ def read_report(
     return _recognised(slice_by(Store(spark, folder).read(table), tenant=tenants), table)
 
 
-def read_lines(store: Store, table: Table) -> DataFrame:
-    """A report's documents as unparsed text, in the column ``value``."""
-    lines = store.read(replace(table, file_format="text", schema="value STRING, tenant STRING"))
-    # Without files Spark cannot know that the tenant is a folder name, and rejects the schema.
-    return lines if lines.inputFiles() else lines.limit(0)
+def stream_document(spark: SparkSession, folder: str, table: Report, tenant: str) -> Iterator[str]:
+    """The text of a tenant's report as one JSON document, fetched a page at a time."""
+    pages = read_report(spark, folder, table, [tenant])
+    fields = pages.drop("tenant", "first_position").columns
+
+    def as_json(field: str) -> str:
+        elements = f"`{field}`" if field in table.paged else f"array(`{field}`)"
+        return f"to_json({elements}, map('ignoreNullFields', 'false'))"
+
+    first = pages.where("first_position = 1").selectExpr(*map(as_json, fields)).first()
+    if first is None:
+        raise LookupError(f"{table.name} has not been published for {tenant}")
+    for number, (field, bracketed) in enumerate(zip(fields, first, strict=True)):
+        yield f"{',' if number else '{'}{json.dumps(field)}:"
+        if field not in table.paged:
+            yield bracketed[1:-1]
+            continue
+        yield bracketed[:-1]
+        further = pages.where(f"first_position > 1 AND size({field}) > 0").sort("first_position")
+        for page in further.selectExpr(as_json(field)).toLocalIterator():
+            yield f",{page[0][1:-1]}"
+        yield "]"
+    yield "}"
 
 
 def read_report_file(spark: SparkSession, path: str, table: Table, tenant: str) -> DataFrame:
@@ -77,27 +115,38 @@ def fields_of(struct: str, fields: Mapping[str, str]) -> list[str]:
     return [f"{struct}.`{field}` AS {column}" for field, column in fields.items()]
 
 
+def page_start(page_size: int) -> str:
+    """The ``first_position`` of the page that holds a ``position``."""
+    return f"position - (position - 1) % {literal(page_size)} AS first_position"
+
+
 def paginate(headers: DataFrame, entries: DataFrame, page_size: int) -> DataFrame:
-    """Deal each tenant's entries out to pages of about ``page_size``, each with the header.
+    """Cut each tenant's entries, in the order of their ids, into pages that each have the header.
 
-    ``headers`` has a row per tenant whose ``size`` is at least its number of entries. ``entries``
-    has ``tenant`` and a struct ``entry`` with a unique ``id``. A tenant always gets a page, and
-    the page of an entry does not depend on the order of the rows.
+    ``headers`` has a row per tenant, who always gets a page. ``entries`` has ``tenant`` and a
+    struct ``entry`` with a unique ``id``.
     """
-    pages = f"greatest(ceil(size / {literal(page_size)}), 1) AS pages"
-    headers = checkpointed(headers.selectExpr("*", pages))
-    dealt = entries.join(broadcast_if_small(headers.select("tenant", "pages")), "tenant")
-    dealt = dealt.selectExpr("tenant", "pmod(xxhash64(entry.id), pages) AS page", "entry")
-    blank = headers.selectExpr(
-        "tenant", "struct(*) AS header", "explode(sequence(0L, pages - 1)) AS page"
+    dealt = number_rows(entries, ["tenant"], ["entry.id"]).selectExpr("*", page_start(page_size))
+    starts = f"sequence(1, coalesce(max(position), 1), {literal(page_size)})"
+    blank = (
+        stack([headers.selectExpr("tenant", "struct(*) AS header"), dealt.drop("entry")])
+        .groupBy("tenant")
+        .agg(*exprs("any_value(header, true) AS header", f"{starts} AS starts"))
+        .selectExpr("tenant", "header", "explode(starts) AS first_position")
     )
     by_id = "(a, b) -> CASE WHEN a.id < b.id THEN -1 WHEN a.id > b.id THEN 1 ELSE 0 END"
     return gather(
         stack([dealt, blank]),
-        ["tenant", "page"],
+        ["tenant", "first_position"],
         "any_value(header, true) AS header",
         f"array_sort(collect_list(entry), {by_id}) AS entries",
-    ).select("header.*", "entries")
+    ).select("header.*", "first_position", "entries")
+
+
+def _as_pages(documents: DataFrame) -> DataFrame:
+    """A document without long lists is its own first page."""
+    paged = "first_position" in documents.columns
+    return documents if paged else documents.selectExpr("*", "1 AS first_position")
 
 
 def _recognised(documents: DataFrame, table: Table) -> DataFrame:
@@ -112,14 +161,17 @@ def _recognised(documents: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _same_text(previous: Store, staged: Store, tables: list[Table]) -> bool:
+def _same_text(
+    spark: SparkSession, previous: Store, staged: Store, tables: Collection[Table]
+) -> bool:
     """Compare raw lines, so that a damaged previous report counts as changed and is replaced."""
+    page = "regexp_extract(_metadata.file_path, '.*/(tenant=.*)/') AS page"
     lines = stack(
-        read_lines(store, table)
-        .selectExpr(f"{literal(table.name)} AS report", "tenant", "sha2(value, 256) AS line")
-        .selectExpr("*", f"{sign} AS sign")
+        spark.read.text(store.paths(table), recursiveFileLookup=True).selectExpr(
+            f"{literal(table.name)} AS report", page, "sha2(value, 256) AS line", f"{sign} AS sign"
+        )
         for store, sign in ((previous, -1), (staged, 1))
         for table in tables
     )
-    balance = lines.groupBy("report", "tenant", "line").agg(*exprs("sum(sign) AS surplus"))
+    balance = lines.groupBy("report", "page", "line").agg(*exprs("sum(sign) AS surplus"))
     return balance.where("surplus <> 0").isEmpty()

@@ -1,20 +1,16 @@
-"""The team report: three ordered rosters, with each person's monthly records.
-
-A tenant with more people in a role than fit on a page gets several documents. Each says in
-``first_position`` where its rosters continue.
-"""
+"""The team report: three ordered rosters, with each person's monthly records."""
 
 from pyspark.sql import DataFrame
 
 from leadline.functions.sql import literal, record
 from leadline.operators.rows import stack
 from leadline.settings import Settings
-from leadline.storage.reports import gather, report, sorted_list
+from leadline.storage.reports import gather, page_start, report, sorted_list
 from leadline.team.roster import EVALUATOR, MEASURE_TYPES, SDR, SELLER, Role
 
 TEAM_REPORT = report(
     "team",
-    """updated_at DATE, start DATE, end DATE, first_position INT,
+    """updated_at DATE, start DATE, end DATE,
     vendedores ARRAY<STRUCT<nome: STRING, meses: ARRAY<STRUCT<
         mes: STRING, vendas: BIGINT, faturamento: DECIMAL(28,2), clientes: BIGINT>>>>,
     sdrs ARRAY<STRUCT<nome: STRING, meses: ARRAY<STRUCT<
@@ -22,6 +18,7 @@ TEAM_REPORT = report(
     avaliadores ARRAY<STRUCT<nome: STRING, meses: ARRAY<STRUCT<
         mes: STRING, avaliacoes: BIGINT, compareceram: BIGINT, converteram: BIGINT,
         faturamento: DECIMAL(28,2)>>>>""",
+    paged=["vendedores", "sdrs", "avaliadores"],
 )
 
 # The section and field names that the dashboards read, and the measures that they stand for.
@@ -45,8 +42,7 @@ _MONTH_FIELDS = {
 
 def team_documents(roster: DataFrame, tenants: DataFrame, settings: Settings) -> DataFrame:
     """The roster as documents. A tenant without qualified people gets one with empty rosters."""
-    size = literal(settings.page_size)
-    people = roster.selectExpr("*", f"position - (position - 1) % {size} AS first_position")
+    people = roster.selectExpr("*", page_start(settings.page_size))
     pages = stack([people, tenants.selectExpr("tenant", "1 AS first_position")])
     rosters = (f"{_published_roster(role)} AS {section}" for role, section in SECTIONS.items())
     period = settings.history_period

@@ -7,7 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from leadline import Settings, catalog
+from leadline import Settings, Tables, catalog
+from leadline.ads.board import View
 from leadline.ads.reports import AD_DATASET, SNAPSHOT
 from leadline.coverage.report import COVERAGE_REPORT, coverage_rows
 from leadline.funnel.report import FUNNEL_REPORT
@@ -15,7 +16,7 @@ from leadline.plans import queries
 from leadline.plans.dashboards import LEADERBOARDS, Dashboards
 from leadline.plans.refresh import refresh_commercial, refresh_scoreboard
 from leadline.sources.schemas import SchemaError
-from leadline.storage.reports import publish, read_lines, read_report, read_report_file, report
+from leadline.storage.reports import publish, read_report, read_report_file, report, stream_document
 from leadline.storage.store import Store
 from leadline.team.report import TEAM_REPORT
 from tests.comparison import assert_matches_sql
@@ -25,8 +26,9 @@ JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
 def documents(spark, output, table, tenant=TENANT):
-    lines = values(read_lines(Store(spark, output), table))
-    return [json.loads(line) for line, owner in lines if owner == tenant]
+    [written] = Store(spark, output).paths(table)
+    files = Path(written.removeprefix("file:"), f"tenant={tenant}").glob("*/*.json")
+    return [json.loads(file.read_text(encoding="utf-8")) for file in files]
 
 
 def test_commercial_documents(spark, source, output):
@@ -59,7 +61,7 @@ def test_commercial_documents(spark, source, output):
     [coverage] = documents(spark, output, COVERAGE_REPORT)
     assert coverage["dias"] == [{"dia": "2026-07-01", "leads": 4, "com_lastro": 1, "pct": 25.0}]
     assert [cause["leads"] for cause in coverage["causas_30d"]] == [2, 1]
-    [file] = Path(output).glob(f"coverage/*/tenant={TENANT}/*.json")
+    [file] = Path(output).glob(f"coverage/*/tenant={TENANT}/first_position=1/*.json")
     assert "Orgânico" in file.read_text(encoding="utf-8")
     assert documents(spark, output, FUNNEL_REPORT, "orders only")[0]["rows"] == []
 
@@ -162,6 +164,17 @@ def test_the_board_takes_its_run_date_from_the_dataset(spark, source, output):
     queries.ad_dataset_refresh(spark, tables, Settings(as_of=day("05-20")), output)
     board = Dashboards(spark, output, Settings(as_of=day("07-21"))).scoreboard()
     assert values(board, "spend", "recent_spend", "age_days") == [(100, 7, 19)]
+    yesterday = Dashboards(spark, output).scoreboard(View(preset="yesterday", min_spend=0))
+    assert values(yesterday, "spend") == [7]
+
+
+def test_a_board_is_directional_unless_its_one_account_is_calibrated(spark, source, output):
+    accounts = [account("1"), account("2", calibrated=False)]
+    tables = source(ad_accounts=accounts, ad_spend=[spend("a"), spend("b", account_id="2")])
+    queries.ad_dataset_refresh(spark, tables, output=output)
+    dashboards = Dashboards(spark, output, ad_accounts=Tables.open(spark, tables).ad_accounts)
+    for chosen, expected in (("1", [False]), ("2", [True]), (None, [True, True])):
+        assert values(dashboards.scoreboard(View(account_id=chosen)), "directional") == expected
 
 
 def test_leaderboards_can_be_computed_from_the_published_report(spark, awkward, output):
@@ -191,3 +204,21 @@ def test_paging_splits_documents_but_not_results(uncoalesced, awkward, output, n
     result = catalog.named_queries()[name](uncoalesced, awkward, Settings(page_size=2), output)
     assert_matches_sql(result, catalog.definition(name), awkward)
     assert len(documents(uncoalesced, output, table)) > 1
+    streamed = "".join(stream_document(uncoalesced, output, table, TENANT))
+    catalog.named_queries()[name](uncoalesced, awkward, Settings(page_size=2000), output)
+    assert "".join(stream_document(uncoalesced, output, table, TENANT)) == streamed
+    assert documents(uncoalesced, output, table) == [json.loads(streamed)]
+
+
+def test_reports_from_the_lake_equal_those_from_the_source(spark, awkward, output):
+    totals = queries.lake_report_refresh(spark, awkward, output=output)
+    assert not refresh_commercial(spark, awkward, output, Settings())
+    assert not refresh_scoreboard(spark, awkward, output, Settings()).published
+    found = {row[1:3]: row[3:] for row in values(totals) if row[0] == TENANT}
+    [team], [dataset] = (documents(spark, output, table) for table in (TEAM_REPORT, AD_DATASET))
+    assert list(team) == ["updated_at", "start", "end", "vendedores", "sdrs", "avaliadores"]
+    leads = sum(month["leads"] for person in team["sdrs"] for month in person["meses"])
+    spent = sum(measures[0] for ad in dataset["ads"] for measures in ad["d"].values())
+    assert found["team", "sdrs"] == (len(team["sdrs"]), leads)
+    assert found["ad_dataset", "ads"] == (len(dataset["ads"]), spent)
+    assert len(found) == 9 and ("snapshot", "anuncios") in found

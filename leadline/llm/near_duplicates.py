@@ -9,9 +9,10 @@ A list may hold a third of the corpus, so it is never expanded into pairs:
 1. A node is listed only under its rarest values, as many as it takes to meet every node whose
    sketch could pass the estimate. A passage that many documents share is thus rarely listed.
 2. Each member is compared with its list's most typical one, which joins up a family of copies.
-3. Lists that still span several components are finished exactly. Members with too many shingles of
-   their own to reach the limit with anyone leave. Those outside the list's largest component become
-   pivots, in growing numbers per round, and meet only members of other components.
+3. Lists that still span several components are finished exactly. Their nodes are listed anew under
+   the rarest shingles of their full sets, where a shingle's rank bounds the overlap, and so the
+   size of any partner. Nodes outside a list's largest component become pivots, in growing numbers
+   per round, and meet only those members of other components that this bound allows.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from leadline.operators.joins import broadcast_if_small, lookup, with_group_tota
 from leadline.session import checkpointed
 from leadline.storage.scratch import Keep, scratch_tables
 
-_ENTRY = ["value", "node", "size"]
+_ENTRY = ["value", "node", "size", "max_partner"]
 _LINKS_PER_TASK = 250_000
 
 
@@ -111,24 +112,24 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(texts, schema, sketch).drop("text")
 
 
+def _shared_values(nodes: DataFrame, values: str) -> DataFrame:
+    """Each node's values that others have too, ``commonest`` first, and the sum of their counts."""
+    postings = nodes.selectExpr("node", f"explode({values}) AS value")
+    shared = postings.groupBy("value").agg(*exprs("count(*) AS holders")).where("holders > 1")
+    commonest = "sort_array(collect_list(struct(holders, value)), false).value AS commonest"
+    counted = lookup(postings, shared, ["value"], "inner")
+    return counted.groupBy("node").agg(*exprs(commonest, "sum(holders) AS company"))
+
+
 def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``values`` to list a node under: its sketch's rarest, less those that it alone has.
 
     Two sketches that share ``m`` values share one outside the ``m - 1`` commonest of each.
     """
-    postings = nodes.selectExpr("node", "explode(sketch) AS value")
-    shared = postings.groupBy("value").agg(*exprs("count(*) AS holders")).where("holders > 1")
     sampled = f"least(size, {similarity.sketch_size})"
     needed = f"int(ceil({sampled} * {similarity.min_matches} / {similarity.sketch_size}))"
     return (
-        lookup(postings, shared, ["value"], "inner")
-        .groupBy("node")
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(holders, value)), false).value AS commonest",
-                "sum(holders) AS company",
-            )
-        )
+        _shared_values(nodes, "sketch")
         .join(nodes.select("node", "key", "size"), "node")
         .where(f"size(commonest) >= {needed}")
         .selectExpr(
@@ -166,13 +167,9 @@ class _LinkSearch:
         led = with_group_totals(entries, ["value"], "node", leader, "count(*) AS members")
         followers = self.keep(led.where("node <> leader.node"))
         labels = _components(self.keep(self.verifier.links(self._leader_requests(followers))))
-        lists = followers.where("members > 2")
+        lists = self._relisted(_labelled(followers.where("members > 2"), labels))
         while not lists.isEmpty():
             lists = self._unsettled(_labelled(lists.select(_ENTRY), labels))
-            if not lists.isEmpty():
-                lists = self._unsettled(self._within_reach(lists))
-            if lists.isEmpty():
-                break
             drawn = f"shiftrightunsigned(xxhash64(node, {pivots}), 1) / pow(2, 63) * outsiders"
             lists = lists.selectExpr("*", f"component <> largest AND {drawn} <= {pivots} AS pivot")
             links = self.keep(self.verifier.links(self._pivot_requests(lists)))
@@ -183,21 +180,44 @@ class _LinkSearch:
         return labels
 
     def _leader_requests(self, followers: DataFrame) -> DataFrame:
+        close = f"100 * least(size, leader.size) >= {self.percent} * greatest(size, leader.size)"
         return (
-            followers.where(self._close_in_size("leader"))
+            followers.where(close)
             .selectExpr("leader.node AS asker", "node", self.verifier.bucket)
             .groupBy("bucket", "asker")
             .agg(*exprs("collect_set(struct(node, node AS component)) AS partners"))
             .withColumnRenamed("asker", "node")
         )
 
+    def _relisted(self, followers: DataFrame) -> DataFrame:
+        """Entries by full shingles for the nodes of lists that span several components.
+
+        If the rarest shingle that two sets share is the n-th commonest of one, they share at most
+        n shingles, which suffices only for a partner of up to ``max_partner`` shingles.
+        """
+        mixed = "min(component) < max(component) AS mixed"
+        entries = self.keep(followers.select("value", "node", "component"))
+        nodes = with_group_totals(entries, ["value"], "node", mixed).where("mixed")
+        sets = self.keep(self.verifier.sets.join(nodes, "node", "left_semi"))
+        needed = f"int(ceil(size * {self.percent} / 100))"
+        max_partner = f"{100 + self.percent}L * ({needed} + rarer) div {self.percent} - size"
+        return self.keep(
+            _shared_values(sets, "shingles")
+            .join(sets.selectExpr("node", "bigint(size(shingles)) AS size"), "node")
+            .selectExpr("*", f"posexplode(slice(commonest, {needed}, int(size))) AS (rarer, value)")
+            .selectExpr("value", "node", "size", f"{max_partner} AS max_partner")
+        )
+
     def _pivot_requests(self, lists: DataFrame) -> DataFrame:
-        by_bucket = lists.groupBy("value", *exprs(self.verifier.bucket)).agg(
-            *exprs("collect_list(struct(node, size, component, pivot)) AS others")
+        by_bucket = lists.groupBy("value", *exprs(self.verifier.bucket, "size AS their_size")).agg(
+            *exprs(
+                "max(max_partner) AS their_max_partner",
+                "collect_list(struct(node, max_partner, component, pivot)) AS others",
+            )
         )
         wanted = (
-            "other.component <> component AND (other.node > node OR NOT other.pivot)"
-            f" AND {self._close_in_size('other')}"
+            "size <= other.max_partner AND other.component <> component"
+            " AND (other.node > node OR NOT other.pivot)"
         )
         partner = "named_struct('node', other.node, 'component', other.component)"
         # On structs, array_distinct would compare every element with every other.
@@ -209,6 +229,7 @@ class _LinkSearch:
         return (
             lists.where("pivot")
             .join(by_bucket, "value")
+            .where("their_size <= max_partner AND size <= their_max_partner")
             .selectExpr("bucket", "node", f"filter(others, other -> {wanted}) AS others")
             .where("size(others) > 0")
             .groupBy("bucket", "node")
@@ -216,28 +237,6 @@ class _LinkSearch:
             .selectExpr("bucket", "node", f"{distinct} AS partners")
         )
 
-    def _within_reach(self, lists: DataFrame) -> DataFrame:
-        """The entries whose node shares enough shingles with the lists' others to have a link."""
-        own = (
-            self.verifier.sets.join(lists.select("node").distinct(), "node")
-            .selectExpr("node", "explode(shingles) AS shingle")
-            .groupBy("shingle")
-            .agg(*exprs("count(*) AS holders", "min(node) AS node"))
-            .where("holders = 1")
-            .groupBy("node")
-            .agg(*exprs("count(*) AS own"))
-        )
-        shared = "(size - coalesce(own, 0))"
-        return (
-            lists.join(own, "node", "left")
-            .where(f"100 * {shared} >= {self.percent} * size")
-            .where(f"{100 + self.percent} * {shared} >= {self.percent} * (size + smallest)")
-            .select(*_ENTRY, "component")
-        )
-
-    def _close_in_size(self, other: str) -> str:
-        return f"100 * least(size, {other}.size) >= {self.percent} * greatest(size, {other}.size)"
-
     def _unsettled(self, entries: DataFrame) -> DataFrame:
         """The entries of lists that span several components, with a summary of their list."""
         entries = self.keep(entries)

@@ -49,7 +49,8 @@ def write_packages(pages: DataFrame, folder: str, packaging: Packaging = Packagi
 
     Of pages with equal payloads, that with the least id is a response and the others revisit it.
     Rows that tie on that id are all responses, and a null id comes after all others. Null html is
-    empty, a null or empty url becomes ``about:blank``, and other columns are ignored.
+    empty and long html is stored whole. A null or empty url becomes ``about:blank``, and other
+    columns are ignored.
 
     Every attempt of a task writes files of its own. Only those of attempts that succeeded are in
     the manifest, which is also stored as the Parquet table ``manifest`` in the folder. A folder

@@ -120,7 +120,7 @@ def format_conversations(
 
     Turns go by number, null last, then by role and parts; repeated rows are repeated turns. A null
     role, text or list of parts is empty, and rows with a null ``conv_id`` are one conversation.
-    Other columns are ignored, and no turns give no rows.
+    No text is ever shortened, other columns are ignored, and no turns give no rows.
     """
     segment = f"floor(turn / {segment_turns})" if segment_turns else "0L"
     conversation = "PARTITION BY conv_id, segment"

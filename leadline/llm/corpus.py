@@ -3,6 +3,7 @@
 A table of documents has a ``text`` column and, for most operators, a whole-number ``doc_id``.
 Neither has to be filled or unique. A null text counts as empty, and bytes that are not UTF-8 as
 replacement characters. Operators that add columns replace input columns of the same names.
+Texts are always read whole, however long, and a table without rows gives a result without rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

@@ -71,7 +71,8 @@ def scan_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     by start, then in the order of the rules. A weak match with a strong one's span is left out.
 
     Every row is returned, repeated or not, and only its text is read. A null or empty text has no
-    findings. Rows that cannot hold one pass straight through; only the others are shuffled.
+    findings, a long one is scanned whole, and no rows give no rows. Rows that cannot hold a finding
+    pass straight through; only the others are shuffled.
     """
     telling = (rule for rule in rules if rule.strong or rule.role == "secret")
     suspect = " OR ".join(f"text RLIKE {literal(rule.pattern)}" for rule in telling)

@@ -59,7 +59,8 @@ def find_contamination(
     Words are runs of ASCII letters and digits and of other scripts' characters, with A-Z lowered.
     A null or empty text has none, on either side. Rows with a null or repeated ``doc_id`` each get
     their own result. Items that share an id count as one, and an item with a null id hits words but
-    is not listed. Other columns are ignored; an empty benchmark hits nothing.
+    is not listed. Texts of any length are read whole and other columns are ignored. No documents
+    give no rows, and an empty benchmark hits nothing.
     """
     documents, hits = _occurrences(docs, benchmark, matching)
     in_order = "PARTITION BY row ORDER BY start, end"

@@ -79,7 +79,7 @@ class Profiles:
 def learn_profiles(docs: DataFrame, space: Space = Space(), max_languages: int = 1000) -> Profiles:
     """Bundle all ``text`` of each ``lang``. Rows with a null ``lang`` or no letter teach nothing.
 
-    Repeated rows count as often as they occur. Only the prototypes reach the driver, and more than
+    Repeated rows count as often as they occur. Only the prototypes are collected, and more than
     ``max_languages`` of them are an error.
     """
 
@@ -122,8 +122,9 @@ def learn_profiles(docs: DataFrame, space: Space = Space(), max_languages: int =
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add ``lang_pred`` and its cosine as ``score``, from 0 to 1, replacing columns so named.
 
-    Every row is judged by its whole text alone. A text that is null or has no letter is ``und``
-    with score 0, as is any text if nothing was learned. A tie goes to the first language by name.
+    Every row, repeated or not, is judged by its whole text alone. A text that is null or has no
+    letter is ``und`` with score 0, as is any text if nothing was learned. A tie goes to the first
+    language by name. No rows give no rows.
     """
 
     def predict(texts: pa.Array) -> Columns:

@@ -45,7 +45,8 @@ def measure_repetition(docs: DataFrame, min_repeat_words: int = 5) -> DataFrame:
     first counts too. Adds ``n_words`` and ``word_chars``, the same inside repeats as
     ``n_repeat_words`` and ``repeat_chars``, the words of the ``longest_repeat``, and the
     ``repeat_spans`` in code points; columns of these names are replaced. Every row is measured on
-    its own text alone, and a null or empty text measures zero.
+    its own whole text alone, so repeated rows measure alike and a null or empty text measures zero.
+    No rows give no rows.
     """
 
     def measure(texts: pa.Array) -> Columns:

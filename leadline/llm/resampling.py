@@ -57,7 +57,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     ``round(share * n)`` of the ``n`` rows with an n-gram are kept; null and empty texts rank last
     and never are. The noise depends on seed, id and text alone, so any partitioning gives the same
     sample. Repeated rows tie and take consecutive ranks, null ids are ids like others, and other
-    columns are ignored. The ranking is a range-partitioned sort, so no task holds the sample.
+    columns are ignored. Texts of any length are weighed whole, and no rows give no rows. The
+    ranking is a range-partitioned sort, so no task holds the sample.
     """
     bits = f"shiftrightunsigned(xxhash64({seed}, key), {64 - _RANDOM_BITS})"
     gumbel = f"-ln(-ln(({bits} + 0.5D) / {1 << _RANDOM_BITS}))"

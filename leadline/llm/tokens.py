@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunking: Chunking = Chunking(
     """Add ``n_bytes`` and ``n_tokens``, replacing columns of those names.
 
     Every row is counted, repeated or not, and only its text is read. A null or empty text has no
-    bytes and no tokens. Any chunking gives the count of the whole text encoded at once.
+    bytes and no tokens. Any chunking gives the count of the whole text encoded at once, however
+    long it is. No rows give no rows.
     """
     encoder = ship_encoder(docs.sparkSession, tokenizer)
 

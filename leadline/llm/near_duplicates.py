@@ -44,8 +44,8 @@ def group_near_duplicates(
     Words are parted by ASCII white space, with A-Z lowered. A text of fewer words than a shingle is
     one shingle. A null or empty text has none and is a group of its own. ``kept`` marks the rows
     whose id is the group's, so repeated rows share a verdict. Rows that share only an id are
-    separate documents. A null id names a group only if it has no other. Texts of any length are read
-    whole, other columns are ignored, and no rows give no rows.
+    separate documents. A null id names a group only if it has no other. Texts of any length are
+    read whole, other columns are ignored, and no rows give no rows.
 
     ``pivots`` is the number per list in the first exact round; it does not change the result.
     """

@@ -31,6 +31,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 # A task works on this much text at a time, or on one document if that is longer.
 _BATCH_BYTES = 1 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -45,6 +46,7 @@ def annotate(
     batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes for a batch of texts."""
+    _limit_transfers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -62,6 +64,7 @@ def map_batches(
     rows: DataFrame, schema: str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows of ``schema``."""
+    _limit_transfers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
     return rows.mapInArrow(
@@ -104,3 +107,12 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in the ``key`` column of ``keys``."""
     unwanted = broadcast_if_small(checkpointed(keys.select("key").distinct()))
     return keyed(docs).join(unwanted, "key", "left_anti").select("doc.*")
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has chosen their size.
+
+    Its default suits numbers. With texts, the copies on both sides take hundreds of MB per task.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)

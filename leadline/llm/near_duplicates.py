@@ -11,8 +11,9 @@ A list may hold a third of the corpus, so it is never expanded into pairs:
 2. Each member is compared with its list's most typical one, which joins up a family of copies.
 3. Lists that still span several components are finished exactly. Their nodes are listed anew under
    the rarest shingles of their full sets, where a shingle's rank bounds the overlap, and so the
-   size of any partner. Nodes outside a list's largest component become pivots, in growing numbers
-   per round, and meet only those members of other components that this bound allows.
+   size of any partner. Pivots meet those members of other components that this bound allows, and
+   leave the list. They are a growing sample of it, until so few members lie outside its largest
+   component that these can all be pivots.
 """
 
 from dataclasses import dataclass
@@ -171,8 +172,9 @@ class _LinkSearch:
         lists = self._relisted(_labelled(followers.where("members > 2"), labels))
         while not lists.isEmpty():
             lists = self._unsettled(_labelled(lists.select(_ENTRY), labels))
-            drawn = f"shiftrightunsigned(xxhash64(node, {pivots}), 1) / pow(2, 63) * outsiders"
-            lists = lists.selectExpr("*", f"component <> largest AND {drawn} <= {pivots} AS pivot")
+            drawn = f"shiftrightunsigned(xxhash64(node, {pivots}), 1) / pow(2, 63) * members"
+            pivot = f"if(outsiders > {pivots}, {drawn} <= {pivots}, component <> largest)"
+            lists = lists.selectExpr("*", f"{pivot} AS pivot")
             links = self.keep(self.verifier.links(self._pivot_requests(lists)))
             if not links.isEmpty():
                 labels = _components(links.union(labels))
@@ -249,6 +251,7 @@ class _LinkSearch:
                 *exprs(
                     "max_by(component, struct(members, component)) AS largest",
                     "sum(members) - max(members) AS outsiders",
+                    "sum(members) AS members",
                 )
             )
             .where("outsiders > 0")

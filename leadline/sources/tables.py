@@ -49,6 +49,11 @@ class Tables:
             rows = rows.where(period.whole_months().contains("month"))
         return self._checked(schema, rows).where(period.contains(schema.date_column))
 
+    @property
+    def partial(self) -> bool:
+        """Whether the run is restricted to some tenants."""
+        return self._tenants is not None
+
     @property
     def deals(self) -> DataFrame:
         """One row per lead, carrying its later outcomes."""

@@ -123,6 +123,12 @@ class SellerMonthly(DatedJob):
     def period(self) -> Period:
         return self.settings.history_period
 
+    def prepare(self, store: Store) -> None:
+        start = self.period().start
+        if start != self.stored_period().start and start.day > 1:
+            raise ValueError("distinct counts can move their start only to the first of a month")
+        super().prepare(store)
+
     def changes(self) -> DataFrame:
         orders = seller_orders(self.arriving.sales_orders, self.settings.open_ended())
         return orders.selectExpr("*", "date(created_at) AS day")

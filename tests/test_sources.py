@@ -14,7 +14,7 @@ from leadline.sources import extracts, queries, validation, warehouse
 from leadline.sources.changes import CurrentDeals
 from leadline.sources.schemas import AD_SPEND, DEALS, FACT_TABLES, SchemaError
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import day, deal, order, spend, update, values, visit
+from tests.rows import account, day, deal, order, spend, update, values, visit
 
 
 def test_a_wrong_type_is_rejected_and_extra_columns_are_dropped(spark, source):
@@ -39,6 +39,12 @@ def test_reloading_replaces_only_the_tenant_months_of_the_input(spark, source, o
     assert values(queries.source_ingest(spark, july, output=output)) == expected
 
 
+def test_accounts_that_are_no_longer_listed_leave_the_lake(spark, source, output):
+    for accounts in ([account("1"), account("2", tenant="other")], [account("3")]):
+        queries.source_ingest(spark, source(ad_accounts=accounts), output=output)
+    assert values(Tables.open(spark, output).ad_accounts, "account_id") == ["3"]
+
+
 def test_a_query_on_the_lake_opens_only_its_months(spark, awkward, output, capsys):
     queries.source_ingest(spark, awkward, output=output)
     for name, first in (("coverage_daily", "06-01"), ("ad_daily_series", "03-01")):

@@ -73,6 +73,8 @@ def test_orders_wait_for_their_day_and_count_from_their_earliest(deliver):
     assert values(deliver(job, sales_orders=[order(1, "07-22"), order(2, "07-23")])) == []
     assert values(deliver(job, sales_orders=[order(2, "07-21")]), *columns) == [(1, 100, 1)]
     assert values(deliver(job, settings=Settings(day("07-23"))), *columns) == [(2, 300, 2)]
+    with pytest.raises(ValueError, match="first of a month"):
+        deliver(job, settings=Settings(day("07-23"), history_start=day("07-22")))
 
 
 def test_the_funnel_moves_with_the_run_date_but_never_back(deliver):

@@ -30,7 +30,7 @@ DOCUMENT_KEY = (
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 # A task works on this much text at a time, or on one document if that is longer.
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 19
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
@@ -81,12 +81,14 @@ def text_batches(
             yield batch[rows]
 
 
-def small_batches(texts: pa.Array, batch_bytes: int) -> list[slice]:
+def small_batches(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of rows, each with about that much text."""
     sizes = pc.binary_length(texts).to_numpy()
     numbers = (np.cumsum(sizes) - sizes) // batch_bytes
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
-    return list(map(slice, cuts, cuts[1:]))
+    yield from map(slice, cuts, cuts[1:])
+    # A worker lives as long as its executor, and would hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -19,9 +19,9 @@ from leadline.llm.words import NON_SPACE, byte_runs, split_words, utf8_bytes
 
 ID_BYTES = 4
 # In larger batches, fewer words are new to the batch.
-ENCODING_BATCH_BYTES = 4 << 20
+ENCODING_BATCH_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 200_000
 _REMEMBERED_LENGTH = 40
 _LATIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[!-&(-/:;?]*)$"
 _LOWER_LATIN = re.compile("[a-zß-öø-ÿ]+")

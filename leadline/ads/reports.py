@@ -11,9 +11,9 @@ from leadline.ads.catalog import funnel_type
 from leadline.ads.series import ACTIVE_DAY, MEASURES, PERIOD, AdData, ad_presets
 from leadline.crm import AD_KEY
 from leadline.functions.sql import case, exprs, literal, record, sums
+from leadline.operators.ordering import number_rows
 from leadline.operators.rows import stack
 from leadline.periods import Period
-from leadline.session import checkpointed
 from leadline.settings import Settings
 from leadline.storage.reports import fields_of, paginate, report
 
@@ -104,15 +104,16 @@ def unpack_series(ads: DataFrame) -> DataFrame:
 def dataset_documents(data: AdData, tenants: DataFrame) -> DataFrame:
     """Every active ad with its labels and packed series, under the tenant's listed accounts."""
     settings, period = data.settings, data.settings.retained_period
-    ads = pack_series(data.days(period), period).join(data.ads, AD_KEY)
+    known = number_rows(data.ads, ["tenant"], ["source_id"])
+    ads = pack_series(data.days(period), period).join(known, AD_KEY)
     account = record({"id": "account_id", "nome": "account_name"})
     accounts = data.tables.ad_accounts.selectExpr("tenant", f"{account} AS account")
     headers = (
-        stack([tenants, accounts])
+        stack([tenants, accounts, known.select(*AD_KEY)])
         .groupBy("tenant")
-        .agg(*exprs("sort_array(collect_list(account)) AS accounts"))
+        .agg(*exprs("sort_array(collect_list(account)) AS accounts", "count(source_id) AS size"))
     )
-    entries = ads.selectExpr("tenant", f"{record(_DATASET_AD_FIELDS)} AS entry")
+    entries = ads.selectExpr("tenant", "position", f"{record(_DATASET_AD_FIELDS)} AS entry")
     return paginate(headers, entries, settings.page_size).selectExpr(
         "tenant",
         "first_position",
@@ -159,15 +160,16 @@ def snapshot_documents(
     snapshot: DataFrame, regression: DataFrame, tenants: DataFrame, settings: Settings
 ) -> DataFrame:
     """The week's scoreboard under its window and a summary that carries the coverage alert."""
-    rows = checkpointed(snapshot.selectExpr("tenant", *_SNAPSHOT_AD_FIELDS.values()))
+    published = snapshot.selectExpr("tenant", *_SNAPSHOT_AD_FIELDS.values())
+    rows = number_rows(published, ["tenant"], ["source_id"])
     coverage = (f"max({column}) AS {column}" for column in ("current_pct", "previous_pct", "alert"))
     headers = (
         stack([tenants, rows, regression])
         .groupBy("tenant")
         .agg(*exprs("count(source_id) AS ads", *sums("spend", "attended", "sales"), *coverage))
-        .selectExpr("tenant", f"{record(_SUMMARY_FIELDS)} AS resumo")
+        .selectExpr("tenant", "ads AS size", f"{record(_SUMMARY_FIELDS)} AS resumo")
     )
-    entries = rows.selectExpr("tenant", f"{record(_SNAPSHOT_AD_FIELDS)} AS entry")
+    entries = rows.selectExpr("tenant", "position", f"{record(_SNAPSHOT_AD_FIELDS)} AS entry")
     window = settings.matured_period
     return paginate(headers, entries, settings.page_size).selectExpr(
         "tenant",

@@ -74,7 +74,7 @@ def refresh(
     if len(recipes) > 1:
         tenants = checkpointed(tenants)
     run = _Run(tables, AdData(tables, settings), tenants, settings)
-    if AD_DATASET in recipes:
+    if recipes.keys() >= set(AD_REPORTS):
         run.ad_data.checkpoint_ads()
     builders = {report: partial(recipe.build, run) for report, recipe in recipes.items()}
     return publish(spark, output, builders, partial=settings.tenants is not None)

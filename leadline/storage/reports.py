@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import exprs, literal
-from leadline.operators.ordering import number_rows
 from leadline.operators.rows import slice_by, stack
 from leadline.session import for_each, shuffle_width
 from leadline.storage.store import Store, Table
@@ -84,10 +83,10 @@ def stream_document(spark: SparkSession, folder: str, table: Report, tenant: str
         if field not in table.paged:
             yield bracketed[1:-1]
             continue
-        yield bracketed[:-1]
-        further = pages.where(f"first_position > 1 AND size({field}) > 0").sort("first_position")
-        for page in further.selectExpr(as_json(field)).toLocalIterator():
-            yield f",{page[0][1:-1]}"
+        yield "["
+        filled = pages.where(f"size({field}) > 0").sort("first_position")
+        for later, page in enumerate(filled.selectExpr(as_json(field)).toLocalIterator()):
+            yield f"{',' if later else ''}{page[0][1:-1]}"
         yield "]"
     yield "}"
 
@@ -123,17 +122,13 @@ def page_start(page_size: int) -> str:
 def paginate(headers: DataFrame, entries: DataFrame, page_size: int) -> DataFrame:
     """Cut each tenant's entries, in the order of their ids, into pages that each have the header.
 
-    ``headers`` has a row per tenant, who always gets a page. ``entries`` has ``tenant`` and a
-    struct ``entry`` with a unique ``id``.
+    ``entries`` has ``tenant``, a struct ``entry`` with a unique ``id``, and a ``position`` that
+    rises with the id and may have gaps. ``headers`` has a row per tenant, who always gets a page,
+    with the greatest possible position as ``size``.
     """
-    dealt = number_rows(entries, ["tenant"], ["entry.id"]).selectExpr("*", page_start(page_size))
-    starts = f"sequence(1, coalesce(max(position), 1), {literal(page_size)})"
-    blank = (
-        stack([headers.selectExpr("tenant", "struct(*) AS header"), dealt.drop("entry")])
-        .groupBy("tenant")
-        .agg(*exprs("any_value(header, true) AS header", f"{starts} AS starts"))
-        .selectExpr("tenant", "header", "explode(starts) AS first_position")
-    )
+    dealt = entries.selectExpr("tenant", "entry", page_start(page_size))
+    starts = f"explode(sequence(1, int(greatest(size, 1)), {literal(page_size)}))"
+    blank = headers.selectExpr("tenant", "struct(*) AS header", f"{starts} AS first_position")
     by_id = "(a, b) -> CASE WHEN a.id < b.id THEN -1 WHEN a.id > b.id THEN 1 ELSE 0 END"
     return gather(
         stack([dealt, blank]),

@@ -43,11 +43,11 @@ _WORDWISE_PRE_TOKENIZERS = [
 
 
 class Tokens(NamedTuple):
-    """Token ids, and where each word, a run that is merged on its own, starts in ids and text."""
+    """Token ids, the first token of each word that is merged on its own, and a token's span."""
 
     ids: list[int]
-    word_tokens: np.ndarray
-    word_chars: np.ndarray
+    word_tokens: list[int]
+    span_of: Callable[[int], tuple[int, int]]
 
 
 class Encoder:
@@ -85,7 +85,7 @@ class JsonEncoder(Encoder):
     def encode_with_offsets(self, text: str) -> Tokens:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
-        return _tokens(encoding.ids, encoding.offsets, firsts.tolist())
+        return Tokens(encoding.ids, firsts.tolist(), encoding.token_to_chars)
 
 
 class WordwiseEncoder(JsonEncoder):
@@ -138,7 +138,7 @@ class PieceEncoder(Encoder):
         found = self._processor.encode(text, out_type="offset_mapping")
         neighbours = enumerate(zip(["", *found["pieces"]], found["pieces"], strict=False))
         firsts = [n for n, (last, piece) in neighbours if piece[0] == "▁" and last[-1:] != "▁"]
-        return _tokens(found["ids"], found["offsets"], firsts)
+        return Tokens(found["ids"], firsts, found["offsets"].__getitem__)
 
 
 def load_encoder(name: str, definition: bytes) -> Encoder:
@@ -175,7 +175,3 @@ def ship_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], Encoder]:
 def packed(ids: list[int]) -> bytes:
     """Ids as unsigned 32-bit numbers, end to end."""
     return array("I", ids).tobytes()
-
-
-def _tokens(ids: list[int], offsets: list[tuple[int, int]], firsts: list[int]) -> Tokens:
-    return Tokens(ids, np.array(firsts, int), np.array([offsets[n][0] for n in firsts], int))

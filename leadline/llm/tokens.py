@@ -11,10 +11,10 @@ nothing over from one word to the next. If the overlap holds no such boundary it
 most until the right chunk takes the left one's place.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -91,15 +91,18 @@ class _Chunk:
 
     def __init__(self, encoder: Encoder, text: str, start: int, end: int) -> None:
         self.start, self.end = start, end
-        self.ids, self._tokens, chars = encoder.encode_with_offsets(text[start:end])
-        self._chars = chars + start
+        self.ids, self._tokens, self._span_of = encoder.encode_with_offsets(text[start:end])
 
     def boundaries(self, start: int, end: int) -> dict[tuple, int]:
         """Map the places and ids of every two words in a range to the token between them."""
-        inside = slice(*np.searchsorted(self._chars, [start, end]))
-        chars, tokens = self._chars[inside].tolist(), self._tokens[inside].tolist()
+        first, last = (bisect_left(self._tokens, char, key=self._char_of) for char in (start, end))
+        tokens = self._tokens[first:last]
+        chars = list(map(self._char_of, tokens))
         return {
             (*chars[n - 1 : n + 2], *self.ids[tokens[n - 1] : tokens[n + 1]]): tokens[n]
             for n in range(1, len(chars) - 1)
             if chars[n - 1] < chars[n] < chars[n + 1]
         }
+
+    def _char_of(self, token: int) -> int:
+        return self.start + self._span_of(token)[0]

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import one_of
-from leadline.llm import chat, language, resampling
+from leadline.llm import chat, language, resampling, target_selection
 from leadline.llm.archive_reader import read_index, read_records, with_originals
 from leadline.llm.archive_writer import write_packages
 from leadline.llm.corpus import read_table
 from leadline.llm.credentials import STRONG_RULES, scan_credentials
 from leadline.llm.decontamination import find_contamination
+from leadline.llm.filter_audit import audit_filters
 from leadline.llm.near_duplicates import group_near_duplicates
 from leadline.llm.packing import cut_documents, pack_pieces
 from leadline.llm.repetition import apply_quality_rules
@@ -159,5 +160,18 @@ def quality_sample(spark: SparkSession, source: str, share: float | None = None)
     return resampling.resample(docs, resampling.fit_log_ratios(good, docs), share)
 
 
+def target_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's weight toward the benchmark, and its rank if it is among the 5% drawn."""
+    docs = _texts(spark, source)
+    model = target_selection.fit_importance(docs, read_table(spark, source, "benchmark"))
+    drawn = target_selection.draw(docs, model)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of each of their orders."""
+    return audit_filters(*(read_table(spark, source, name) for name in ("documents", "labels")))
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")

@@ -1,16 +1,21 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import zlib
 from collections import Counter
 from collections.abc import Iterable
+from importlib import resources
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.comparison import assert_same_rows
+
 # Names that the operators use inside or in their results, and some that need quoting.
 CLASHING = [
     *"doc key row node value findings score lang_pred n_words n_tokens kept length piece".split(),
@@ -71,3 +76,18 @@ def stored(source: str, name: str, *columns: str) -> list[tuple]:
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.selectExpr(*columns) if columns else rows).collect()))
+
+
+def assert_matches_definition(result: DataFrame, name: str, source: str) -> None:
+    """The result equals that of the DuckDB statement of that name in the package's SQL folder."""
+    with duckdb.connect() as connection:
+        for used in ("documents", "benchmark", "labels"):
+            connection.read_parquet(f"{source}/{used}.parquet").create_view(used)
+        connection.create_function("crc32", _crc32, ["VARCHAR"], "BIGINT", type="arrow")
+        expected = connection.sql(resources.read_text("leadline.llm", f"sql/{name}.sql"))
+        assert result.columns == expected.columns
+        assert_same_rows(result.collect(), expected.fetchall())
+
+
+def _crc32(texts: pa.ChunkedArray) -> pa.Array:
+    return pa.array([zlib.crc32(text.encode()) for text in texts.to_pylist()], pa.int64())

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,13 @@ from pyspark.sql.types import StructType
 from leadline.operators.joins import broadcast_if_small
 from leadline.session import checkpointed
 
-TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
+
+def valid_text(column: str) -> str:
+    """A column as the operators read it: never null, and well-formed."""
+    return f"make_valid_utf8(coalesce(CAST({column} AS STRING), ''))"
+
+
+TEXT = valid_text("text")
 # Rows that agree in this are the same document. Its fields compare equal when both are null, and
 # it sorts by id with null ids last.
 DOCUMENT_KEY = (
@@ -46,7 +52,20 @@ def annotate(
     batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes for a batch of texts."""
-    _limit_transfers(docs.sparkSession)
+    measured = text_function(docs.sparkSession, schema, measure, batch_bytes)
+    names = StructType.fromDDL(schema).names
+    # As a generator it runs once per row, however many filters later refer to its fields.
+    return docs.drop(*names).select("*", F.inline(F.array(measured(F.expr(TEXT)))))
+
+
+def text_function(
+    spark: SparkSession,
+    schema: str,
+    measure: Callable[[pa.Array], Columns],
+    batch_bytes: int = _BATCH_BYTES,
+) -> Callable[[Column], Column]:
+    """``measure`` as a function from a column of ``valid_text`` to a struct of ``schema``."""
+    _limit_transfers(spark)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -56,8 +75,7 @@ def annotate(
         results = [record_batch(measure(texts[rows]), layout) for rows in batches]
         return pa.concat_batches(results).to_struct_array()
 
-    # As a generator it runs once per row, however many filters later refer to its fields.
-    return docs.drop(*fields.names).select("*", F.inline(F.array(measured(F.expr(TEXT)))))
+    return measured
 
 
 def map_batches(

@@ -16,16 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs, record
-from leadline.llm.corpus import Columns, annotate
+from leadline.llm.corpus import Columns, text_function, valid_text
 from leadline.llm.spans import let
 from leadline.llm.words import bounds_of, lists, utf8_bytes
 from leadline.operators.joins import lookup
 from leadline.session import checkpointed
 
-FINGERPRINT = "STRUCT<scale: INT, least: BIGINT, hashes: ARRAY<BIGINT>>"
-
+_FIELDS = "scale INT, least BIGINT, hashes ARRAY<BIGINT>"
 _GREATEST_HASH = (1 << 63) - 1
 _BLANK, _PADDING = ord(" "), 0xFF
 _FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
@@ -46,8 +46,12 @@ class Scaling:
             raise ValueError("the scale must be positive, and a shingle a multiple of 8 bytes")
 
 
-def fingerprint_documents(docs: DataFrame, scaling: Scaling = Scaling()) -> DataFrame:
-    """Add the ``fingerprint`` of every row's whole text, replacing a column of that name.
+def fingerprint_documents(
+    docs: DataFrame, scaling: Scaling = Scaling(), **columns: str
+) -> DataFrame:
+    """Add the ``fingerprint`` of every row's whole ``text``, replacing a column of that name.
+
+    ``columns`` may name other results instead, each with its text column; all take one pass.
 
     A-Z is lowered and a run of ASCII white space is one blank. A text shorter than a shingle is one
     shingle. A null or empty text has none, and a null ``least``. A fingerprint depends on its text
@@ -55,11 +59,12 @@ def fingerprint_documents(docs: DataFrame, scaling: Scaling = Scaling()) -> Data
     """
 
     def sketch(texts: pa.Array) -> Columns:
-        least, hashes = _sketch(texts, scaling)
-        scales = pa.repeat(pa.scalar(scaling.scale, pa.int32()), len(texts))
-        return [pa.StructArray.from_arrays([scales, least, hashes], ["scale", "least", "hashes"])]
+        return np.full(len(texts), scaling.scale), *_sketch(texts, scaling)
 
-    return annotate(docs, f"fingerprint {FINGERPRINT}", sketch)
+    columns = columns or {"fingerprint": "text"}
+    sketched = text_function(docs.sparkSession, _FIELDS, sketch)
+    results = (sketched(F.expr(valid_text(text))).alias(name) for name, text in columns.items())
+    return docs.drop(*columns).select("*", F.inline(F.array(F.struct(*results))))
 
 
 def containment(part: str, whole: str) -> str:

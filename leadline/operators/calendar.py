@@ -3,11 +3,12 @@
 The calendar bounds such a group whatever the volume of facts, so plain windows are safe here.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from leadline.functions.sql import exprs, fan_out, literal, sums
+from leadline.functions.sql import exprs, fan_out, label, literal, sums
 from leadline.periods import Period
 
 PERIOD_COLUMNS = ["period", "start_day", "end_day"]
@@ -23,6 +24,20 @@ def with_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     return rows.selectExpr("*", fan_out(variants))
 
 
+def fold_days(
+    daily: DataFrame, keys: Sequence[str], measures: Sequence[str], periods: Iterable[Period]
+) -> DataFrame:
+    """Total each key's stretches of days that none of the periods tells apart, as one ``day`` each.
+
+    The periods have the same totals as before. A day is added once, however many of them hold it,
+    and only a few stretches per key are left to be repeated for each.
+    """
+    starts = sorted({day for span in periods for day in (span.start, span.end + timedelta(1))})
+    latest_first = ((f"day >= {literal(start)}", start) for start in reversed(starts))
+    stretch = label(*latest_first, otherwise=starts[0] - timedelta(1))
+    return daily.groupBy(*keys, *exprs(f"{stretch} AS day")).agg(*exprs(*sums(*measures)))
+
+
 def period_totals(
     daily: DataFrame,
     keys: Sequence[str],

@@ -4,12 +4,13 @@ The salt is always the first join key. Spark's sort compares the leading bytes o
 before it looks at whole rows, which is of no use if that key is a tenant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
+from leadline.operators.bloom import USEFUL_KEYS, BloomFilter
 from leadline.operators.skew import KeyHistogram, share_count
 from leadline.session import checkpointed
 
@@ -26,37 +27,46 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
 
 
 class KeySet:
-    """The distinct rows of some key columns, for picking rows out of much larger tables.
+    """The distinct ``rows`` of some key columns, for picking rows out of much larger tables.
 
     Spark would shuffle the large table before learning that the keys are few. Here they are
-    counted first, and broadcast if they are within ``row_limit``; beyond it the join is salted.
+    counted first, and broadcast if they are within ``row_limit``. Beyond it only the rows that may
+    match are shuffled, and that join is salted.
     """
 
     def __init__(self, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> None:
-        self._keys = checkpointed(keys.distinct())
-        self._few = self._keys.count() <= row_limit
-
-    def values_of(self, expression: str) -> list:
-        """The distinct results of an expression over the keys. It must have few."""
-        return [row[0] for row in self._keys.selectExpr(expression).distinct().collect()]
+        self.rows = checkpointed(keys.distinct())
+        self._size, self._row_limit = self.rows.count(), row_limit
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return self._join(rows, self._keys, "left_semi")
+        return self._join(rows, self.rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return self._join(rows, self._keys, "left_anti")
+        return self._join(rows, self.rows, "left_anti")
 
     def mark(self, rows: DataFrame, column: str) -> DataFrame:
         """Add a column that says whether a row's key is in the set."""
-        marked = self._keys.selectExpr("*", f"true AS {column}")
+        marked = self.rows.selectExpr("*", f"true AS {column}")
         return self._join(rows, marked, "left").fillna({column: False})
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        if self._few:
-            return rows.join(F.broadcast(table), self._keys.columns, how)
-        return lookup(rows, table, self._keys.columns, how)
+        if self._size <= self._row_limit:
+            return rows.join(F.broadcast(table), self.rows.columns, how)
+        return _screened(lookup, rows, table, self.rows.columns, how, self._size)
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join wide rows to a narrow, stored table that most of them do not match.
+
+    A table within the broadcast limit is broadcast. Beyond it only the rows that may match are
+    shuffled, at the price of scanning them twice if the others are wanted too.
+    """
+    size = table.count()
+    if size <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(table), keys, how)
+    return _screened(type(rows).join, rows, table, keys, how, size)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -99,3 +109,16 @@ def with_group_totals(
         .selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     )
     return salted.join(totals, ["_salt", *keys]).drop("_salt")
+
+
+def _screened(
+    join: Callable, rows: DataFrame, table: DataFrame, keys: list[str], how: str, size: int
+) -> DataFrame:
+    """Join only the rows that pass a Bloom filter of the table, unless nearly all would."""
+    if size > USEFUL_KEYS:
+        return join(rows, table, keys, how)
+    possible = BloomFilter(table, keys).may_hold()
+    joined = join(rows.where(possible), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.where(~possible), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Inclusive ranges of days, and the calendar presets that dashboards offer."""
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -51,6 +52,12 @@ class Period:
 ALL_DAYS = Period(date.min, date(9998, 12, 31))
 
 
+def within(column: str, periods: Iterable[Period], or_null: bool = False) -> str:
+    """A condition that a date or timestamp column lies in any of the periods."""
+    conditions = [period.contains(column) for period in dict.fromkeys(periods)]
+    return " OR ".join([*conditions, f"{column} IS NULL" if or_null else "false"])
+
+
 def calendar_presets(as_of: date) -> dict[str, Period]:
     """The named periods of the funnel and team views. Weeks start on Sunday."""
     since_sunday = as_of.isoweekday() % 7

@@ -25,16 +25,18 @@ class SourceSchema:
         """The columns as Spark DDL."""
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of the rows, in order. Nothing is cast: a mismatch is an error."""
-        found = dict(rows.dtypes)
-        problems = [
+    def problems(self, found: Mapping[str, str]) -> str:
+        """How the types of some columns differ from the declared ones; empty if they do not."""
+        return "; ".join(
             f"{column} is {found.get(column, 'missing')}, expected {kind}"
             for column, kind in self.columns.items()
             if found.get(column) != kind
-        ]
-        if problems:
-            raise SchemaError(f"{self.name}: {'; '.join(problems)}")
+        )
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of the rows, in order. Nothing is cast: a mismatch is an error."""
+        if problems := self.problems(dict(rows.dtypes)):
+            raise SchemaError(f"{self.name}: {problems}")
         return rows.selectExpr(*self.columns)
 
 

@@ -6,11 +6,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from leadline.operators.bloom import BloomFilter
 from leadline.operators.components import connected_components
-from leadline.operators.joins import KeySet, broadcast_if_small, lookup, with_group_totals
+from leadline.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    KeySet,
+    broadcast_if_small,
+    lookup,
+    sparse_join,
+    with_group_totals,
+)
 from leadline.operators.ordering import as_of_join, carry_forward, number_rows
 from leadline.operators.rows import repeat_rows
 from tests.comparison import assert_same_rows
+from tests.plans import rows_shuffled
 from tests.rows import values
 
 ROWS = 6000
@@ -71,6 +80,22 @@ def test_a_key_set_picks_the_same_rows_on_either_side_of_its_limit(uncoalesced,
     assert values(keys.drop(skewed), "id") == values(skewed.where("key >= 3"), "id")
 
 
+@pytest.mark.parametrize("size", [0, 1, 20_000])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, size):
+    keys = spark.range(size).selectExpr("nullif(string(id % 3), '0') AS tenant", "id - 7 AS id")
+    rows = spark.range(60_000).selectExpr("nullif(string(id % 3), '0') AS tenant", "int(id) AS n")
+    passed = values(rows.where(BloomFilter(keys, keys.columns).may_hold("tenant", "n - 7")), "n")
+    assert passed[:size] == list(range(size)) and len(passed) < size + 40
+
+
+def test_beyond_the_broadcast_limit_only_possible_matches_are_shuffled(uncoalesced):
+    table = uncoalesced.range(BROADCAST_ROW_LIMIT + 1).selectExpr("id * 100 AS id")
+    rows = uncoalesced.range(20_000).selectExpr("id", "uuid() AS payload")
+    others = sparse_join(rows, table, ["id"], "left_anti")
+    assert 200 <= rows_shuffled(others, "payload") < 250
+    assert sorted(row.id for row in others.collect()) == [n for n in range(20_000) if n % 100]
+
+
 def test_numbering_equals_a_window_and_is_spread(skewed):
     found = number_rows(skewed, ["key"], [F.desc("amount"), "id"], greatest="amount")
     assert values(found, "id", "position", "greatest") == values(

@@ -20,25 +20,37 @@ def known_ads(listed: DataFrame) -> DataFrame:
     return listed.select(*AD_KEY).distinct()
 
 
-def ad_dimension(listed: DataFrame) -> DataFrame:
-    """One row per known ad, over all history.
+def namings(ad_spend: DataFrame, *per: str) -> DataFrame:
+    """Each account, name and campaign that an ad has had, with its first and last day of spend.
+
+    Namings of different rows, such as those ``per`` month, can simply be stacked. Collapsing the
+    days first also keeps the maximum of text, which sorts, off the raw rows.
+    """
+    return (
+        ad_spend.where("source_id IS NOT NULL")
+        .groupBy(*AD_KEY, "account_id", "ad_name", "ad_campaign_name", *exprs(*per))
+        .agg(
+            *exprs(
+                "min(date) FILTER (WHERE total_spent > 0) AS first_day",
+                "max(date) FILTER (WHERE total_spent > 0) AS last_day",
+            )
+        )
+    )
+
+
+def ad_dimension(named: DataFrame, ad_accounts: DataFrame) -> DataFrame:
+    """One row per known ad, from its ``namings`` over all history.
 
     An ad that moved between accounts is described by the one with the greatest id. Its name and
     campaign are the greatest that it had there, which does not depend on the order of the rows.
     """
     account = ["account_id", "account_name", "calibrated"]
-    # Collapsing the days first keeps the maximum of text, which sorts, off the raw rows.
-    namings = listed.groupBy(*AD_KEY, *account, "ad_name", "ad_campaign_name").agg(
-        *exprs(
-            "min(date) FILTER (WHERE total_spent > 0) AS first_day",
-            "max(date) FILTER (WHERE total_spent > 0) AS last_day",
-        )
-    )
 
     def in_last_account(value: str) -> str:
         return f"max(struct(account_id, {value} AS value)).value"
 
-    return namings.groupBy(*AD_KEY).agg(
+    listed = listed_spend(named, ad_accounts)
+    return listed.groupBy(*AD_KEY).agg(
         *exprs(
             *(f"{in_last_account(column)} AS {column}" for column in (*account, "ad_name")),
             f"{in_last_account('ad_campaign_name')} AS campaign",

@@ -1,12 +1,13 @@
-"""A stored ad series that is advanced from one run date to the next."""
+"""The ad catalog and the ad series as stored tables, advanced by what changed in their sources."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.ads.catalog import known_ads
+from leadline.ads import catalog
 from leadline.ads.series import (
     DAY_KEY,
     MEASURES,
@@ -17,16 +18,32 @@ from leadline.ads.series import (
     merge_days,
 )
 from leadline.crm import AD_KEY
-from leadline.functions.sql import exprs
+from leadline.functions.sql import checksum, exprs
 from leadline.operators.rows import stack
-from leadline.periods import Period
+from leadline.periods import Period, within
 from leadline.sources.changes import apply_updates
+from leadline.sources.manifest import Manifest, changed_months, month_partition
+from leadline.sources.schemas import AD_SPEND, DEAL_UPDATES, DEALS
+from leadline.sources.tables import Tables
 from leadline.storage.store import Store, Table
 
 AD_DAYS = Table("ad_days", partition_by=("day",))
+AD_NAMINGS = Table("ad_namings", partition_by=("month",))
 _KNOWN_ADS = Table("known_ads")
 
 
+def stored_namings(spark: SparkSession, folder: str, tables: Tables) -> DataFrame:
+    """The ``catalog.namings`` of all history, reading only the months that changed since last time.
+
+    They are kept in the folder by month. They merge across months into the ad dimension, and do not
+    depend on the account list or on any rule.
+    """
+    store = Store(spark, folder)
+    if _stage_namings(store, tables, tables.manifest(AD_SPEND)):
+        store.commit()
+    return store.read(AD_NAMINGS)
+
+
 class StoredSeries:
     """The retained days of every ad id, of which an advance rewrites only those that changed.
 
@@ -41,28 +58,39 @@ class StoredSeries:
         """Whether a series has been stored."""
         return Store(self._spark, self._folder).has(AD_DAYS)
 
-    def advance(self, data: AdData, updates: DataFrame | None = None) -> list[date]:
+    def advance(self, data: AdData, with_updates: bool = False) -> list[date]:
         """Bring the series to the run date of ``data``, and return the days that changed.
 
-        The sources do not say which rows are new, and rows come weeks late. So one narrow scan
-        sums a checksum per day, with next to no shuffle. Only the days whose checksum differs from
-        the stored one are then read again, aggregated by ad and rewritten, or removed.
+        The sources do not say which rows are new, and rows come weeks late. Their manifests tell
+        which months may have changed; on the same files, only days not yet stored are read at all.
+        One narrow scan of those days sums a checksum for each. Only the days whose checksum differs
+        from the stored one are then aggregated by ad and rewritten, or removed.
         """
         store = Store(self._spark, self._folder)
         store.pin(tenants=data.settings.tenants)
         retained = data.settings.retained_period
         if (stored := store.notes.get("as_of", "")) > retained.end.isoformat():
             raise ValueError(f"the series cannot go back from {stored} to {retained.end}")
-        checksums = _checksums(_inputs(data, updates, [retained]))
-        differences = checksums.items() ^ store.notes.get("checksums", {}).items()
-        changed = sorted({date.fromisoformat(day) for day, _ in differences})
+        before, basis = store.notes.get("basis", {}), _basis(data, with_updates)
+        if basis == before:
+            return []
+
+        held, unsure = store.notes.get("checksums", {}), _unsure_days(retained, before, basis)
+        sure = {day.isoformat() for day in retained.days() if day not in unsure}
+        checksums = {day: held[day] for day in sure & held.keys()}
+        if unsure:
+            checksums |= _checksums(_inputs(data, with_updates, _runs(unsure)))
+        changed = sorted({date.fromisoformat(day) for day, _ in checksums.items() ^ held.items()})
         if changed or not store.has(AD_DAYS):
             stale = _runs(day for day in changed if day >= retained.start)
-            days = merge_days(*_inputs(data, updates, stale)).select(*DAY_KEY, *MEASURES)
+            days = merge_days(*_inputs(data, with_updates, stale)).select(*DAY_KEY, *MEASURES)
             emptied = tuple(f"day={day}" for day in changed)
             store.replace_partitions(AD_DAYS, days.hint("rebalance", "day"), emptied)
-        store.replace(_KNOWN_ADS, known_ads(data.listed))
-        store.commit(as_of=retained.end.isoformat(), checksums=checksums)
+        renamed = _stage_namings(store, data.tables, basis[AD_SPEND.name])
+        if renamed or basis["all_days"] != before.get("all_days"):
+            listed = catalog.listed_spend(store.read(AD_NAMINGS), data.accounts)
+            store.replace(_KNOWN_ADS, catalog.known_ads(listed))
+        store.commit(as_of=retained.end.isoformat(), checksums=checksums, basis=basis)
         return changed
 
     def read(self) -> DataFrame:
@@ -72,33 +100,70 @@ class StoredSeries:
         return days.select(*DAY_KEY, *MEASURES)
 
 
+def _stage_namings(store: Store, tables: Tables, files: Manifest) -> bool:
+    """Stage the namings of the months whose files changed, and say whether there were any."""
+
+    def monthly(spend: DataFrame) -> DataFrame:
+        return catalog.namings(spend, "trunc(date, 'month') AS month").hint("rebalance", "month")
+
+    months = changed_months(store.notes.get("named_from"), files)
+    if months is None:
+        store.replace(AD_NAMINGS, monthly(tables.ad_spend))
+    elif months:
+        emptied = tuple(map(month_partition, months))
+        store.replace_partitions(AD_NAMINGS, monthly(tables.in_months(AD_SPEND, months)), emptied)
+    store.notes["named_from"] = files
+    return months != set()
+
+
+def _basis(data: AdData, with_updates: bool) -> dict[str, Any]:
+    """All that the series is made from, found without reading a fact."""
+    tables, retained = data.tables, data.settings.retained_period
+    accounts = tables.ad_accounts.selectExpr(checksum(catalog.ACCOUNT_KEY)).first()[0]
+    # An update can take a lead away from any day.
+    updates = tables.manifest(DEAL_UPDATES) if with_updates else None
+    return {
+        "period": [retained.start.isoformat(), retained.end.isoformat()],
+        "all_days": [accounts, updates, data.settings.crm.attended],
+        **{schema.name: tables.manifest(schema) for schema in (AD_SPEND, DEALS)},
+    }
+
+
+def _unsure_days(retained: Period, before: dict[str, Any], now: dict[str, Any]) -> list[date]:
+    """The retained days that were not stored before, or whose basis is no longer the same."""
+    if before.get("all_days") != now["all_days"]:
+        return retained.days()
+    changes = [changed_months(before[name], now[name]) for name in (AD_SPEND.name, DEALS.name)]
+    first, last = map(date.fromisoformat, before["period"])
+    return [
+        day
+        for day in retained.days()
+        if not first <= day <= last
+        or any(months is None or day.replace(day=1) in months for months in changes)
+    ]
+
+
 def _inputs(
-    data: AdData, updates: DataFrame | None, periods: Sequence[Period]
+    data: AdData, with_updates: bool, periods: Sequence[Period]
 ) -> tuple[DataFrame, DataFrame]:
-    """The spend rows and the updated leads of some periods, which are pushed into the scans."""
-
-    def within(column: str) -> str:
-        return " OR ".join(period.contains(column) for period in periods) or "false"
+    """The spend rows and the leads of some periods, which are pushed into the scans."""
 
     def leads(deals: DataFrame) -> DataFrame:
-        dated = deals.where(within("created_at"))
+        dated = deals.where(within("created_at", periods))
         return lead_outcomes(dated, data.settings.retained_period, data.settings)
 
-    deals = data.tables.deals
-    outcomes = leads(deals) if updates is None else apply_updates(deals, updates, leads)
-    return media_rows(data.listed.where(within("date"))), outcomes
+    spend, deals = (data.tables.during(schema, *periods) for schema in (AD_SPEND, DEALS))
+    media = media_rows(catalog.listed_spend(spend, data.accounts))
+    if with_updates:
+        return media, apply_updates(deals, data.tables.deal_updates, leads)
+    return media, leads(deals)
 
 
 def _checksums(inputs: Iterable[DataFrame]) -> dict[str, str]:
-    """Per day, the sum of a hash of everything in its rows that the series depends on."""
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        columns = sorted(set(rows.columns) - {"deal_id", "revenue"})
-        values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
-        return rows.selectExpr("day", f"CAST(xxhash64({values}) AS DECIMAL(28,0)) AS hash")
-
-    days = stack(map(hashed, inputs)).groupBy("day").agg(*exprs("string(sum(hash))"))
-    return {day.isoformat(): checksum for day, checksum in days.collect()}
+    """Per day, a checksum of everything in its rows that the series depends on."""
+    rows = stack(inputs).drop("deal_id", "revenue")
+    days = rows.groupBy("day").agg(*exprs(checksum(rows.columns)))
+    return {day.isoformat(): total for day, total in days.collect()}
 
 
 def _runs(days: Iterable[date]) -> list[Period]:

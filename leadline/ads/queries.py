@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.ads import board, families, insights, series, weekly
 from leadline.ads.board import DEFAULT_VIEW, View
+from leadline.ads.catalog import listed_spend
 from leadline.ads.incremental import StoredSeries
 from leadline.ads.series import DAY_KEY, MEASURES, AdData, ad_presets
 from leadline.ads.verdicts import METRICS
 from leadline.crm import AD_KEY
-from leadline.operators.calendar import period_totals
+from leadline.operators.calendar import fold_days, period_totals
 from leadline.session import scratch_folder
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.schemas import AD_SPEND, DEALS
 from leadline.sources.tables import Tables
 
 
@@ -30,15 +32,16 @@ def ad_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
 
 def media_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each listed ad's spend, exact and in whole units, and conversations per retained day."""
-    listed = AdData.open(spark, source, settings).listed
-    return series.media_daily(listed.where(settings.retained_period.contains("date")))
+    data = AdData.open(spark, source, settings)
+    spend = data.tables.during(AD_SPEND, settings.retained_period)
+    return series.media_daily(listed_spend(spend, data.accounts))
 
 
 def lead_cohorts_daily(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each ad id's leads per retained day, with the bookings, visits and sales that they led to."""
-    deals = Tables.open(spark, source, settings).deals
+    deals = Tables.open(spark, source, settings).during(DEALS, settings.retained_period)
     return series.lead_cohorts(series.lead_outcomes(deals, settings.retained_period, settings))
 
 
@@ -49,8 +52,9 @@ def ad_daily_series(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def ad_period_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ad's spend and lead outcomes for all the scoreboard's date presets at once."""
-    days = AdData.open(spark, source, settings).series()
-    return period_totals(days, AD_KEY, MEASURES, ad_presets(settings))
+    days, presets = AdData.open(spark, source, settings).series(), ad_presets(settings)
+    stretches = fold_days(days, AD_KEY, MEASURES, presets.values())
+    return period_totals(stretches, AD_KEY, MEASURES, presets)
 
 
 def ad_series_incremental(
@@ -64,7 +68,7 @@ def ad_series_incremental(
     stored = StoredSeries(spark, output or scratch_folder(spark, "ad-series"))
     if not stored.exists():
         stored.advance(AdData(tables, replace(settings, as_of=settings.as_of - timedelta(7))))
-    stored.advance(AdData(tables, settings), tables.deal_updates)
+    stored.advance(AdData(tables, settings), with_updates=True)
     return stored.read()
 
 

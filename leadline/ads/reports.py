@@ -11,6 +11,7 @@ from leadline.ads.catalog import funnel_type
 from leadline.ads.series import ACTIVE_DAY, MEASURES, PERIOD, AdData, ad_presets
 from leadline.crm import AD_KEY
 from leadline.functions.sql import case, exprs, literal, record, sums
+from leadline.operators.calendar import IN_PERIOD, fold_days
 from leadline.operators.ordering import number_rows
 from leadline.operators.rows import stack
 from leadline.periods import Period
@@ -75,6 +76,7 @@ _SUMMARY_FIELDS = {
     "cobertura_semana_anterior": "previous_pct",
     "alerta_cobertura": "alert",
 }
+_DESCRIPTION = ["account_id", "ad_name", "campaign", "creative_key", "first_spend_day"]
 
 
 def pack_series(days: DataFrame, period: Period) -> DataFrame:
@@ -145,15 +147,24 @@ def dataset_totals(documents: DataFrame, settings: Settings, period: Period | No
 def preset_totals(documents: DataFrame, settings: Settings, presets: Sequence[str]) -> DataFrame:
     """The same for each named ``period``, dated from each tenant's dataset and not from today."""
 
-    def periods(run_date: date) -> str:
+    def periods(run_date: date) -> dict[str, Period]:
         dated = ad_presets(replace(settings, as_of=run_date))
-        bounds = ((name, dated[name].start, dated[name].end) for name in presets)
+        return {name: dated[name] for name in presets}
+
+    def listed(run_date: date) -> str:
+        bounds = ((name, span.start, span.end) for name, span in periods(run_date).items())
         return f"array({', '.join(record(dict(zip(PERIOD, map(literal, b)))) for b in bounds)})"
 
-    run_dates = {row[0] for row in documents.select("gerado_em").distinct().collect()}
-    dated = ((f"run_date = {literal(day)}", periods(day)) for day in run_dates or [settings.as_of])
-    days = unpack_series(dataset_ads(documents)).selectExpr("*", f"inline({case(*dated)})")
-    return _labelled_totals(days, settings, "day BETWEEN start_day AND end_day", PERIOD)
+    run_dates = [row[0] for row in documents.select("gerado_em").distinct().collect()]
+    run_dates = run_dates or [settings.as_of]
+    spans = [span for day in run_dates for span in periods(day).values()]
+    spans += [Period.days_back(day, settings.ads.recent_days_back) for day in run_dates]
+    # The ads are shuffled while their series are packed, and never again.
+    days = unpack_series(dataset_ads(documents).repartition(*AD_KEY))
+    stretches = fold_days(days, [*AD_KEY, "run_date", *_DESCRIPTION], MEASURES, spans)
+    dated = case(*((f"run_date = {literal(day)}", listed(day)) for day in run_dates))
+    repeated = stretches.selectExpr("*", f"inline({dated})")
+    return _labelled_totals(repeated, settings, IN_PERIOD, PERIOD)
 
 
 def snapshot_documents(
@@ -200,6 +211,5 @@ def snapshot_summaries(documents: DataFrame) -> DataFrame:
 def _labelled_totals(
     days: DataFrame, settings: Settings, counted: str | None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    described = ["account_id", "ad_name", "campaign", "creative_key", "first_spend_day", *keep]
-    totals = verdicts.window_totals(days, settings, counted, described)
+    totals = verdicts.window_totals(days, settings, counted, [*_DESCRIPTION, *keep])
     return totals.selectExpr("*", f"{funnel_type(settings)} AS funnel_type")

@@ -85,10 +85,15 @@ def ad_presets(settings: Settings) -> dict[str, Period]:
 
 
 class AdData:
-    """The ad catalog and the ad days of one run, from which every ad job starts."""
+    """The ad catalog and the ad days of one run, from which every ad job starts.
 
-    def __init__(self, tables: Tables, settings: Settings) -> None:
-        self.tables, self.settings = tables, settings
+    With stored ``namings``, the catalog is made without reading the history of spend.
+    """
+
+    def __init__(
+        self, tables: Tables, settings: Settings, namings: DataFrame | None = None
+    ) -> None:
+        self.tables, self.settings, self._namings = tables, settings, namings
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, settings: Settings) -> Self:
@@ -108,7 +113,8 @@ class AdData:
     @cached_property
     def ads(self) -> DataFrame:
         """Every known ad with its description and labels."""
-        return catalog.with_labels(catalog.ad_dimension(self.listed), self.settings)
+        named = catalog.namings(self.tables.ad_spend) if self._namings is None else self._namings
+        return catalog.with_labels(catalog.ad_dimension(named, self.accounts), self.settings)
 
     def checkpoint_ads(self) -> None:
         """Compute ``ads`` now, for a job that would otherwise scan all history at each use."""

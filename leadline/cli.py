@@ -20,6 +20,7 @@ from leadline.plans.refresh import (
     refresh_commercial,
     refresh_scoreboard,
 )
+from leadline.plans.sync import sync
 from leadline.session import build_session
 from leadline.settings import Settings
 from leadline.sources import lake, warehouse
@@ -108,6 +109,15 @@ def _ingest(options: argparse.Namespace) -> None:
     lake.ingest(spark, tables, options.output, lake.offered(spark, options.source))
 
 
+def _sync(options: argparse.Namespace) -> None:
+    """Make a lake mirror the source, refresh all reports from it, and print what changed."""
+    spark, settings = build_session(), _settings(options)
+    source = Tables.open(spark, options.source, settings)
+    changes = sync(spark, source, options.lake, options.output, settings)
+    for table, change, slices in sorted(changes.groupBy("table_name", "change").count().collect()):
+        print(f"{table}: {slices} {change}")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query."""
     query = named_queries()[options.name]
@@ -159,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source", required=True, help="folder of the tables to land")
     ingest.add_argument("--output", required=True, help="folder of the lake")
 
+    syncing = command("sync", _sync, _run_options)
+    syncing.add_argument("--source", required=True, help="folder of the whole source tables")
+    syncing.add_argument("--lake", required=True, help="folder of the lake")
+    syncing.add_argument("--output", required=True, help="folder of the published reports")
+
     document = command("document", _document)
     document.add_argument("name", choices=_REPORTS)
     document.add_argument("--reports", required=True, help="folder of the published reports")

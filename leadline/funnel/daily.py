@@ -6,6 +6,7 @@ from leadline.crm import visit_attended, visit_missed
 from leadline.functions.ratios import Rounding, percent
 from leadline.functions.sql import exprs, literal, money, sums
 from leadline.functions.text import classify, mentions
+from leadline.operators.bloom import BloomFilter
 from leadline.operators.joins import lookup
 from leadline.operators.rows import repeat_rows, stack
 from leadline.settings import Settings
@@ -68,9 +69,21 @@ def attribute_deals(
 ) -> DataFrame:
     """Give each converted deal row the products of its customer's visits on the booked day.
 
+    Visits of any age count, since a deal can close long after its visit. Few of them belong to a
+    deal that closed in the period, and a Bloom filter of the deals drops the rest at the scan.
+    """
+    booked = BloomFilter(converted, VISIT_KEY).may_hold("tenant", "customer_id", "date(start_date)")
+    return match_visits(converted, appointments.where(booked), settings, per_visit)
+
+
+def match_visits(
+    converted: DataFrame, appointments: DataFrame, settings: Settings, per_visit: bool = False
+) -> DataFrame:
+    """The join of ``attribute_deals``, for visits that are already narrowed down to the deals.
+
     A row stands for ``matches`` pairs of deal and visit: visits are counted before the join, so
-    repeats on both sides do not multiply. Visits of any age count, since a deal can close long
-    after its visit. ``per_visit`` keeps visits at different times apart, as ``visit_at``.
+    repeats on both sides do not multiply. ``per_visit`` keeps visits at different times apart, as
+    ``visit_at``.
     """
     visits = product_visits(appointments, settings).selectExpr(
         "tenant",

@@ -11,6 +11,7 @@ from leadline.operators.rows import slice_by
 from leadline.periods import Period, calendar_presets
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.changes import apply_updates
+from leadline.sources.schemas import APPOINTMENTS
 from leadline.sources.tables import Tables
 
 # The hand-picked range that is fitted along with the presets when the caller names no periods.
@@ -25,7 +26,8 @@ def daily_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
 def attendance_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Evaluation visits, attendances and no-shows per day and product."""
-    return daily.attendance_daily(Tables.open(spark, source, settings).appointments, settings)
+    visits = Tables.open(spark, source, settings).during(APPOINTMENTS, settings.funnel_period)
+    return daily.attendance_daily(visits, settings)
 
 
 def deal_product_attribution(

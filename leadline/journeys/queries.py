@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.journeys import last_touch, markov, no_shows, timing
+from leadline.ads.series import AdData
+from leadline.journeys import last_touch, markov, no_shows, payback, timing
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tables import Tables
 
@@ -15,6 +16,13 @@ def order_ad_attribution(
     return last_touch.credit_orders(tables.sales_orders, tables.deals, settings)
 
 
+def acquisition_payback(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The customers first brought in by each account's ads, followed until they repay the spend."""
+    return payback.payback(AdData.open(spark, source, settings))
+
+
 def origin_markov_attribution(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

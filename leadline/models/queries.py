@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.ads import board
 from leadline.ads.series import AdData
 from leadline.funnel import daily
-from leadline.models import ad_quality, budget, forecast, outcomes, recovery, sdr_skill
+from leadline.models import ad_quality, budget, forecast, open_quotes, outcomes, recovery, sdr_skill
 from leadline.periods import Period, calendar_presets
 from leadline.session import checkpointed, scratch_folder
 from leadline.settings import DEFAULTS, Settings
@@ -129,3 +129,10 @@ def recovered_ad_costs(
     """Each ad's matured unit costs before and after it gets its untracked leads back."""
     data = AdData.open(spark, source, settings)
     return recovery.corrected_costs(board.ad_totals(data), data)
+
+
+def open_quote_forecast(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each attended but unsold lead's chance of still closing, and its expected revenue."""
+    return open_quotes.forecast(Tables.open(spark, source, settings).deals, settings)

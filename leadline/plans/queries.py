@@ -29,9 +29,9 @@ from leadline.plans.refresh import (
     refresh_commercial,
     refresh_scoreboard,
 )
+from leadline.plans.sync import sync
 from leadline.session import scratch_folder
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.lake import ingest
 from leadline.sources.tables import Tables
 from leadline.storage.store import Table
 from leadline.team import report as team_report
@@ -94,11 +94,9 @@ def lake_report_refresh(
     output: str | None = None,
     lake: str | None = None,
 ) -> DataFrame:
-    """Land the source in a lake, run both refreshes from the lake alone, and total each list."""
+    """Mirror the source in a lake, run both refreshes from the lake alone, and total each list."""
     output, lake = output or scratch_folder(spark, "reports"), lake or scratch_folder(spark, "lake")
-    ingest(spark, Tables.open(spark, source, settings), lake)
-    refresh_commercial(spark, lake, output, settings)
-    refresh_scoreboard(spark, lake, output, settings)
+    sync(spark, Tables.open(spark, source, settings), lake, output, settings)
     totals = _section_totals(Dashboards(spark, output, settings), _SECTIONS)
     return totals.replace(SNAPSHOT.name, "snapshot", "report")
 

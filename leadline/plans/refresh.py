@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.ads import reports as ad_reports
 from leadline.ads import weekly
+from leadline.ads.incremental import stored_namings
 from leadline.ads.reports import AD_DATASET, SNAPSHOT
 from leadline.ads.series import AdData
 from leadline.coverage.rates import coverage_sections
@@ -66,14 +67,17 @@ def refresh(
     """Build the reports and publish all or none of them; return whether anything changed.
 
     Every tenant in any of their inputs gets every report. A run that names its tenants leaves the
-    reports of the others in place.
+    reports of the others in place. From a lake, the ads' names are kept beside the reports, so that
+    of the months before the retained days only those that changed are read again.
     """
     recipes = {report: _RECIPES[report] for report in reports}
     inputs = dict.fromkeys(schema for recipe in recipes.values() for schema in recipe.inputs)
-    tenants = tables.tenants(*(tables[schema] for schema in inputs))
+    tenants = tables.tenants(*inputs)
     if len(recipes) > 1:
         tenants = checkpointed(tenants)
-    run = _Run(tables, AdData(tables, settings), tenants, settings)
+    incremental = tables.by_month and AD_SPEND in inputs
+    namings = stored_namings(spark, f"{output}/ad_catalog", tables) if incremental else None
+    run = _Run(tables, AdData(tables, settings, namings), tenants, settings)
     if recipes.keys() >= set(AD_REPORTS):
         run.ad_data.checkpoint_ads()
     builders = {report: partial(recipe.build, run) for report, recipe in recipes.items()}

@@ -4,6 +4,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
+from fractions import Fraction
 from pathlib import Path
 from typing import Any, Self
 
@@ -138,7 +139,7 @@ class AdRules:
 
 @dataclass(frozen=True)
 class Layout:
-    """How stored tables are filed by id. A folder keeps the layout that it was started with."""
+    """How stored tables are dealt into folders by id. A store keeps the layout it started with."""
 
     ids_per_range: int = 1 << 20
     buckets: int = 4096
@@ -147,6 +148,11 @@ class Layout:
         """Neighbouring ids share a bucket, so the recent ids of a batch fall in few of them."""
         return f"pmod({column} div {self.ids_per_range}, {self.buckets})"
 
+    def buckets_between(self, low: int, high: int) -> set[int]:
+        """The buckets of all ids from ``low`` to ``high``."""
+        first, last = (int(Fraction(end, self.ids_per_range)) for end in (low, high))
+        return {number % self.buckets for number in range(first, last + 1)[: self.buckets]}
+
 
 @dataclass(frozen=True)
 class Settings:

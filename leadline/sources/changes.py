@@ -10,12 +10,18 @@ from leadline.functions.sql import array_of, exprs, literal
 from leadline.operators.joins import KeySet
 from leadline.settings import Layout
 from leadline.sources.schemas import DEAL_UPDATES, DEALS
+from leadline.storage.clustering import Clustering
 from leadline.storage.store import Store, Table
 
 # Of two changes to a deal, the one with the greater version is the newer.
 VERSION = "struct(updated_at, update_id)"
 
 
+def most_advanced(deals: DataFrame) -> DataFrame:
+    """One row per deal. Nothing says which of its rows is newer, so the furthest on is kept."""
+    return _greatest_row(deals, "converted_at", "customer_appointment_date")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest change to each deal, deletions included."""
     return _greatest_row(updates, "updated_at", "update_id")
@@ -50,7 +56,7 @@ class CurrentDeals:
 
     Each row remembers the version that produced it, and a deleted deal stays as a hidden row.
     So batches may be repeated or come in any order: an older change never undoes a newer one.
-    Deals are filed by ranges of their ids, and a batch reads only the ranges that it touches.
+    Deals are stored in the order of their keys, and a batch reads only the pages around its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()) -> None:
@@ -59,19 +65,15 @@ class CurrentDeals:
             "current_deals",
             key=tuple(DEAL_KEY),
             schema=DEAL_UPDATES.ddl,
-            bucket=layout.bucket_of("deal_id"),
+            clustering=Clustering.by_id("deal_id", layout),
         )
 
     def load(self, deals: DataFrame) -> None:
-        """Start the table from a copy of the deals, unless it has been started already.
-
-        Nothing says which of a deal's differing rows is newer, so the most advanced one is kept.
-        """
+        """Start the table from each deal's most advanced row, unless that has been done."""
         store = self._store_to_write()
         if store.has(self._table):
             return
-        advanced = _greatest_row(deals, "converted_at", "customer_appointment_date")
-        store.replace(self._table, advanced)
+        store.replace(self._table, most_advanced(deals))
         store.commit()
 
     def merge(self, updates: DataFrame) -> None:

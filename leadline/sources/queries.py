@@ -11,6 +11,7 @@ from leadline.session import for_each, scratch_folder
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources import extracts, lake, validation
 from leadline.sources.changes import CurrentDeals, in_batches
+from leadline.sources.history import DealHistory
 from leadline.sources.schemas import DEALS
 from leadline.sources.tables import Tables
 
@@ -63,3 +64,22 @@ def deal_upsert(
     for batch in in_batches(tables.deal_updates, batches):
         current.merge(batch)
     return current.read()
+
+
+def deal_history(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Store every version of each deal with the time in which it held, and return them all.
+
+    The newest batch of changes is merged first, as in a backfill, and the older ones slot in.
+    """
+    tables = Tables.open(spark, source, settings)
+    history = DealHistory(spark, output or scratch_folder(spark, "deal-history"), settings.layout)
+    history.load(tables.deals)
+    for batch in reversed(in_batches(tables.deal_updates, batches)):
+        history.merge(batch)
+    return history.read()

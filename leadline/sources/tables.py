@@ -1,16 +1,18 @@
 """The source tables of a run."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cache
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.functions.sql import array_of
 from leadline.operators.rows import slice_by, stack
-from leadline.periods import Period
+from leadline.periods import Period, within
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources import schemas
+from leadline.sources import manifest, schemas
+from leadline.sources.manifest import Manifest, Slice
 from leadline.sources.schemas import SourceSchema
 from leadline.storage.store import Store, Table
 
@@ -18,41 +20,51 @@ from leadline.storage.store import Store, Table
 class Tables:
     """Source tables, each opened on first use, checked, and restricted to the run's tenants."""
 
+    by_month = False
+
     def __init__(
-        self,
-        open_table: Callable[[SourceSchema], DataFrame],
-        settings: Settings = DEFAULTS,
-        by_month: bool = False,
+        self, open_table: Callable[[SourceSchema], DataFrame], settings: Settings = DEFAULTS
     ) -> None:
+        self.named_tenants = settings.tenants
         self._open_table = cache(open_table)
-        self._by_month = by_month
-        self._tenants = settings.tenants
         self._opened: dict[SourceSchema, DataFrame] = {}
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Self:
+    @staticmethod
+    def open(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Tables":
         """The tables of a lake, or of a folder that holds ``<table>.parquet`` for each."""
         lake = Store(spark, folder)
         if lake.version:
-            return cls(lambda schema: lake.read(landed(schema)), settings, by_month=True)
-        return cls(lambda schema: spark.read.parquet(f"{folder}/{schema.name}.parquet"), settings)
+            return LakeTables(spark, lake, settings)
+        return _Files(spark, folder, settings)
 
     def __getitem__(self, schema: SourceSchema) -> DataFrame:
         if schema not in self._opened:
             self._opened[schema] = self._checked(schema, self._open_table(schema))
         return self._opened[schema]
 
-    def during(self, schema: SourceSchema, period: Period) -> DataFrame:
-        """The rows of a table that are dated in a period. A lake opens only those months."""
+    def during(self, schema: SourceSchema, *periods: Period, undated: bool = False) -> DataFrame:
+        """The rows of a table that are dated in any of the periods, and the undated if asked for.
+
+        A lake opens only those months.
+        """
         rows = self._open_table(schema)
-        if self._by_month:
-            rows = rows.where(period.whole_months().contains("month"))
-        return self._checked(schema, rows).where(period.contains(schema.date_column))
+        if self.by_month:
+            rows = rows.where(within("month", [span.whole_months() for span in periods], undated))
+        return self._checked(schema, rows).where(within(schema.date_column, periods, undated))
+
+    def in_months(self, schema: SourceSchema, months: Collection[date | None]) -> DataFrame:
+        """The rows of some months, where ``None`` stands for the undated."""
+        periods = (Period(month, month).whole_months() for month in sorted(filter(None, months)))
+        return self.during(schema, *periods, undated=None in months)
+
+    def manifest(self, schema: SourceSchema) -> Manifest:
+        """What tells a later run where the table changed. Without files, all may have."""
+        return {manifest.ALL_MONTHS: uuid.uuid4().hex}
 
     @property
     def partial(self) -> bool:
         """Whether the run is restricted to some tenants."""
-        return self._tenants is not None
+        return self.named_tenants is not None
 
     @property
     def deals(self) -> DataFrame:
@@ -84,17 +96,57 @@ class Tables:
         """The ad accounts that the scoreboard covers."""
         return self[schemas.AD_ACCOUNTS]
 
-    def tenants(self, *found_in: DataFrame) -> DataFrame:
-        """The tenants to report on: those that the run names, else those with any of the rows."""
-        if self._tenants is None:
-            return stack(rows.select("tenant") for rows in found_in).distinct()
-        named = f"CAST({array_of(sorted(set(self._tenants)))} AS ARRAY<STRING>)"
-        return found_in[0].sparkSession.sql(f"SELECT explode({named}) AS tenant")
+    def tenants(self, *found_in: SourceSchema) -> DataFrame:
+        """The tenants to report on: those that the run names, else those in any of the tables."""
+        if self.partial:
+            return _listed(self[found_in[0]].sparkSession, self.named_tenants)
+        return stack(self[schema].select("tenant") for schema in found_in).distinct()
 
     def _checked(self, schema: SourceSchema, rows: DataFrame) -> DataFrame:
-        return slice_by(schema.conform(rows), tenant=self._tenants)
+        return slice_by(schema.conform(rows), tenant=self.named_tenants)
+
+
+class LakeTables(Tables):
+    """One version of a lake, whose folder names already say what tenants and months it holds."""
+
+    by_month = True
+
+    def __init__(self, spark: SparkSession, lake: Store, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lambda schema: lake.read(landed(schema)), settings)
+        self._spark = spark
+        self._partitions = cache(lambda schema: lake.partitions(landed(schema)))
+
+    def slices(self, schema: SourceSchema) -> dict[Slice, str]:
+        """The folder of each slice of the run's tenants."""
+        folders = {Slice.named(name): folder for name, folder in self._partitions(schema).items()}
+        ours = (held for held in folders if not self.partial or held.tenant in self.named_tenants)
+        return {held: folders[held] for held in ours}
+
+    def manifest(self, schema: SourceSchema) -> Manifest:
+        return manifest.of_lake(self.slices(schema))
+
+    def tenants(self, *found_in: SourceSchema) -> DataFrame:
+        held = (tenant for schema in found_in for tenant, _ in self.slices(schema))
+        return _listed(self._spark, self.named_tenants if self.partial else set(held))
+
+
+class _Files(Tables):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
+        super().__init__(lambda schema: spark.read.parquet(self._path(schema)), settings)
+        self._folder = folder
+
+    def manifest(self, schema: SourceSchema) -> Manifest:
+        return manifest.of_folder(self._open_table(schema), self._path(schema), self.named_tenants)
+
+    def _path(self, schema: SourceSchema) -> str:
+        return f"{self._folder}/{schema.name}.parquet"
 
 
 def landed(schema: SourceSchema) -> Table:
     """How a lake stores a source table: by tenant and, if its rows are dated, by month."""
     return Table(schema.name, ("tenant", "month") if schema.date_column else ("tenant",))
+
+
+def _listed(spark: SparkSession, tenants: Collection[str]) -> DataFrame:
+    named = f"CAST({array_of(sorted(set(tenants)))} AS ARRAY<STRING>)"
+    return spark.sql(f"SELECT explode({named}) AS tenant")

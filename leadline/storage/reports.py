@@ -7,15 +7,20 @@ its long lists go on. ``stream_document`` puts them back together as one documen
 
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from leadline.functions.sql import exprs, literal
+from leadline.functions.sql import checksum, exprs, literal
 from leadline.operators.rows import slice_by, stack
 from leadline.session import for_each, shuffle_width
 from leadline.storage.store import Store, Table
 
+_PAGE_KEY = ("tenant", "first_position")
+_PAGE_DDL = "tenant STRING, first_position INT"
+
 
 @dataclass(frozen=True)
 class Report(Table):
@@ -31,7 +36,7 @@ def report(name: str, schema: str, paged: Collection[str] = ()) -> Report:
         partition_by=("tenant",),
         nested_by=("first_position",),
         file_format="json",
-        schema=f"{schema}, tenant STRING, first_position INT",
+        schema=f"{schema}, {_PAGE_DDL}",
         paged=tuple(paged),
     )
 
@@ -46,12 +51,24 @@ def publish(
 
     A ``partial`` publication replaces only the tenants that it has documents for. If anything
     fails the error is raised and the previous reports stay in place.
+
+    The new pages are digested while they are written, and never read again. The previous ones are
+    digested from their raw lines, so that a damaged report counts as changed and is replaced.
     """
     previous, staged = Store(spark, folder), Store(spark, folder)
     stage = staged.replace_partitions if partial else staged.replace
+    comparable = all(map(previous.has, builders))
+    written = {table: Observation() for table in builders}
+
+    def write(table: Table) -> None:
+        pages = _as_pages(builders[table]())
+        if comparable:
+            pages = pages.observe(written[table], *_summary(pages, partial))
+        stage(table, pages)
+
     try:
-        for_each(spark, lambda table: stage(table, _as_pages(builders[table]())), builders)
-        if all(map(previous.has, builders)) and _same_text(spark, previous, staged, builders):
+        for_each(spark, write, builders)
+        if comparable and all(_holds(previous, table, **written[table].get) for table in builders):
             return False
         staged.commit()
         return True
@@ -156,17 +173,21 @@ def _recognised(documents: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _same_text(
-    spark: SparkSession, previous: Store, staged: Store, tables: Collection[Table]
-) -> bool:
-    """Compare raw lines, so that a damaged previous report counts as changed and is replaced."""
-    page = "regexp_extract(_metadata.file_path, '.*/(tenant=.*)/') AS page"
-    lines = stack(
-        spark.read.text(store.paths(table), recursiveFileLookup=True).selectExpr(
-            f"{literal(table.name)} AS report", page, "sha2(value, 256) AS line", f"{sign} AS sign"
-        )
-        for store, sign in ((previous, -1), (staged, 1))
-        for table in tables
-    )
-    balance = lines.groupBy("report", "page", "line").agg(*exprs("sum(sign) AS surplus"))
-    return balance.where("surplus <> 0").isEmpty()
+def _summary(pages: DataFrame, partial: bool) -> list[Column]:
+    """Aggregates for the checksum of the lines that the pages become, and for their few tenants."""
+    fields = ", ".join(f"`{field}`" for field in pages.columns if field not in _PAGE_KEY)
+    line = f"coalesce(to_json(struct({fields}), map('ignoreNullFields', 'false')), '')"
+    tenants = "to_json(collect_set(tenant))" if partial else "'null'"
+    return exprs(f"{checksum([*_PAGE_KEY, line])} AS digest", f"{tenants} AS tenants")
+
+
+def _holds(store: Store, table: Table, digest: str, tenants: str) -> bool:
+    """Whether the stored pages have that summary. Those that cannot be read do not."""
+    raw = replace(table, file_format="text", schema=f"value STRING, {_PAGE_DDL}")
+    try:
+        lines = slice_by(store.read(raw), tenant=json.loads(tenants))
+        # Without files, Spark cannot tell that the page's key is not a part of the text.
+        lines = lines if lines.inputFiles() else lines.limit(0)
+        return lines.selectExpr(checksum([*_PAGE_KEY, "value"])).first()[0] == digest
+    except (PySparkException, Py4JJavaError):
+        return False

@@ -13,6 +13,7 @@ two overlapping writers fails at its commit.
 
 import json
 from bisect import bisect_left
+from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.operators.joins import KeySet, broadcast_if_small
 from leadline.operators.rows import stack
+from leadline.storage.clustering import Clustering, Selection
 from leadline.storage.files import Folder
 
 # How many additions or sets of changes a table may have before they are compacted.
@@ -34,9 +36,8 @@ class Table:
     """How a stored table is laid out.
 
     ``key`` is needed only to ``merge``, and its columns must not be null. Without a declared
-    ``schema`` (DDL) a table is read by the schema that it was written with. ``bucket`` is an
-    expression with a bounded number of whole values. Rows are filed by it, and reading some keys
-    lists and opens only the files of their buckets.
+    ``schema`` (DDL) a table is read by the schema that it was written with. With a
+    ``clustering``, reading some keys skips the folders and pages that cannot have them.
     """
 
     name: str
@@ -44,10 +45,15 @@ class Table:
     key: tuple[str, ...] = ()
     file_format: str = "parquet"
     schema: str | None = None
-    bucket: str | None = None
+    clustering: Clustering | None = None
     # Further levels of folders inside a partition, which are replaced together with it.
     nested_by: tuple[str, ...] = ()
 
+    @property
+    def bucket(self) -> str | None:
+        """The expression that deals rows into folders by id, if any does."""
+        return self.clustering and self.clustering.bucket
+
     @property
     def partition_columns(self) -> tuple[str, ...]:
         """The columns that name a partition."""
@@ -73,13 +79,17 @@ class Store:
         """The folders that hold a table that is never merged, for tools other than Spark."""
         return [self._folder.resolve(path) for path in self._entry(table)["paths"]]
 
+    def partitions(self, table: Table) -> dict[str, str]:
+        """The folder of each partition of a table that is only ever replaced, by its name."""
+        return dict(ChainMap(*(self._partitions(table, p) for p in self._entry(table)["paths"])))
+
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table's rows, or those with the given keys.
 
         A missing table raises here, and a damaged file when it is scanned.
         """
-        buckets = keys.values_of(table.bucket) if keys and table.bucket else None
-        return self._read(table, buckets, keys)
+        chosen = keys and (table.clustering.locate(keys) if table.clustering else Selection(keys))
+        return self._read(table, chosen and chosen.buckets, chosen)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Stage the rows as the whole table."""
@@ -174,9 +184,7 @@ class Store:
             raise FileNotFoundError(f"{self._folder.path} has no committed {table.name}")
         return self._tables[table.name]
 
-    def _read(
-        self, table: Table, buckets: Collection | None, keys: KeySet | None = None
-    ) -> DataFrame:
+    def _read(self, table: Table, buckets: Collection | None, keys: Selection | None) -> DataFrame:
         entry = self._entry(table)
         wanted = keys.keep if keys else lambda rows: rows
         rows = wanted(self._scan(table, entry["paths"], buckets).drop("write", "_removed"))
@@ -193,7 +201,7 @@ class Store:
         entry = self._entry(table)
         if table.bucket:
             touched = {name for path in entry["changes"] for name in self._partitions(table, path)}
-            rows = self._read(table, [name.removeprefix("_bucket=") for name in touched])
+            rows = self._read(table, [name.removeprefix("_bucket=") for name in touched], None)
             self.replace_partitions(table, rows, emptied=tuple(touched))
             entry["changes"] = []
         elif 4 * self._size(entry["changes"]) >= self._size(entry["paths"]):
@@ -208,11 +216,9 @@ class Store:
         entry = entry or {"schema": rows.schema.toDDL(), "writes": 0, "paths": [], "changes": []}
         entry["writes"] += 1
         path = self._folder.new_subfolder(f"{table.name}/write={entry['writes']:010d}")
-        if table.bucket:
-            rows = rows.selectExpr("*", f"{table.bucket} AS _bucket").hint("rebalance", "_bucket")
-        writer = rows.write.format(table.file_format).option("ignoreNullFields", False)
-        levels = [*table.partition_columns, *table.nested_by]
-        writer.partitionBy(*levels).save(self._folder.resolve(path))
+        writer = table.clustering.writer(rows) if table.clustering else rows.write
+        writer = writer.partitionBy(*table.partition_columns, *table.nested_by)
+        writer.save(self._folder.resolve(path), table.file_format, ignoreNullFields=False)
         self._tables[table.name] = entry
         return path
 

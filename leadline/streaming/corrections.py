@@ -17,6 +17,7 @@ from leadline.periods import Period
 from leadline.session import checkpointed
 from leadline.sources.changes import VERSION, latest_updates
 from leadline.sources.schemas import APPOINTMENTS, DEAL_UPDATES, DEALS, SALES_ORDERS
+from leadline.storage.clustering import Clustering
 from leadline.storage.store import Store, Table
 from leadline.streaming.runtime import DatedJob
 from leadline.team.monthly import MONTH_KEY, SDR_MEASURES, sdr_leads, seller_orders
@@ -40,6 +41,7 @@ class DailyFunnel(DatedJob):
         key=("tenant", "day"),
         schema="""tenant STRING, day DATE, product STRING, evaluations BIGINT, attended BIGINT,
             attendance_pct DOUBLE, closed BIGINT, conversion_pct DOUBLE, revenue DECIMAL(28,2)""",
+        clustering=Clustering.by_day(),
     )
 
     @cached_property
@@ -47,12 +49,12 @@ class DailyFunnel(DatedJob):
         schema = """tenant STRING, customer_id BIGINT, visit_day DATE, start_date TIMESTAMP_NTZ,
             service_name STRING, service_budget BOOLEAN, status_id INT, deal_id BIGINT, day DATE,
             total_price DECIMAL(18,2)"""
-        return Table("facts", schema=schema, bucket=self.settings.layout.bucket_of("customer_id"))
+        return Table("facts", schema=schema, clustering=self.by_id("customer_id"))
 
     @cached_property
     def _movements(self) -> Table:
         schema = "tenant STRING, deal_id BIGINT, day DATE, product STRING, pairs BIGINT"
-        return Table("movements", schema=schema, bucket=self.settings.layout.bucket_of("deal_id"))
+        return Table("movements", schema=schema, clustering=self.by_id("deal_id"))
 
     def period(self) -> Period:
         return self.settings.funnel_period
@@ -82,7 +84,7 @@ class DailyFunnel(DatedJob):
 
     def _pairs(self, facts: DataFrame, sign: int) -> DataFrame:
         deals = facts.where(_IS_DEAL).select(*VISIT_KEY, "deal_id", "day", "total_price")
-        return daily.attribute_deals(deals, facts.where(_IS_VISIT), self.settings).selectExpr(
+        return daily.match_visits(deals, facts.where(_IS_VISIT), self.settings).selectExpr(
             *FUNNEL_KEY,
             "deal_id",
             f"{sign} * matches AS pairs",
@@ -113,12 +115,13 @@ class SellerMonthly(DatedJob):
         "seller_days",
         key=_PERSON_DAY,
         schema=f"{_PERSON_DAY_DDL}, sales BIGINT, revenue DECIMAL(28,2), customers BIGINT",
+        clustering=Clustering.by_day(),
     )
 
     @cached_property
     def _first_days(self) -> Table:
         schema = f"{_PERSON_DAY_DDL}, is_order BOOLEAN, id BIGINT"
-        return Table("first_days", schema=schema, bucket=self.settings.layout.bucket_of("id"))
+        return Table("first_days", schema=schema, clustering=self.by_id("id"))
 
     def period(self) -> Period:
         return self.settings.history_period
@@ -172,12 +175,12 @@ class SdrCohorts(DatedJob):
         "sdr_days",
         key=_PERSON_DAY,
         schema=f"{_PERSON_DAY_DDL}, leads BIGINT, booked BIGINT, attended BIGINT, converted BIGINT",
+        clustering=Clustering.by_day(),
     )
 
     @cached_property
     def _contributions(self) -> Table:
-        bucket = self.settings.layout.bucket_of("deal_id")
-        return Table("contributions", key=tuple(DEAL_KEY), bucket=bucket)
+        return Table("contributions", key=tuple(DEAL_KEY), clustering=self.by_id("deal_id"))
 
     def period(self) -> Period:
         return self.settings.history_period

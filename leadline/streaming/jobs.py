@@ -26,7 +26,7 @@ class DealLanding(StreamJob):
 
     @cached_property
     def result(self) -> Table:
-        return Table("landed", schema=DEALS.ddl, bucket=self.settings.layout.bucket_of("deal_id"))
+        return Table("landed", schema=DEALS.ddl, clustering=self.by_id("deal_id"))
 
     def changes(self) -> DataFrame:
         return self.arriving.deals
@@ -56,7 +56,7 @@ class VisitConversions(StreamJob):
     @cached_property
     def _sides(self) -> Table:
         schema = f"{self.result.schema}, copies BIGINT"
-        return Table("sides", schema=schema, bucket=self.settings.layout.bucket_of("order_id"))
+        return Table("sides", schema=schema, clustering=self.by_id("order_id"))
 
     def changes(self) -> DataFrame:
         visits = self.arriving.appointments.where(

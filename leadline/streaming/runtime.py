@@ -1,18 +1,16 @@
 """What all streaming jobs share: arriving files, checkpoints and exactly-once commits.
 
 Rows count however late they come, so there are no watermarks. Spark keeps small aggregates in
-RocksDB. What grows with the rows is kept in stored tables, filed by id, of which a batch reads only
-the buckets that it touches. The size of a batch is bounded by ``files_per_batch``.
+RocksDB. What grows with the rows is kept in stored tables, clustered by key, of which a batch reads
+only the pages that it touches. The size of a batch is bounded by ``files_per_batch``.
 """
 
-import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from typing import ClassVar
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +19,13 @@ from leadline.functions.sql import exprs, literal, sums
 from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.periods import Period
-from leadline.session import SHUFFLE_PARTITIONS, checkpointed, for_each, shuffle_width
+from leadline.session import SHUFFLE_PARTITIONS, checkpointed, shuffle_width
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import SourceSchema
 from leadline.sources.tables import Tables
-from leadline.storage.files import Folder
+from leadline.storage.clustering import Clustering
 from leadline.storage.store import Store, Table
+from leadline.streaming.arrivals import Arrivals
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,14 +61,9 @@ class StreamJob(ABC):
         files_per_batch: int = 1000,
     ) -> None:
         self.spark, self.folder, self.settings = spark, folder, settings
-        self._inbox, self._fixed = Folder(spark, inbox), fixed
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-        self.arriving = Tables(
-            lambda table: spark.readStream.load(
-                f"{inbox}/{table.name}", "parquet", table.ddl, **options
-            ),
-            settings,
-        )
+        self._fixed = fixed
+        self._arrivals = Arrivals(spark, inbox, self.streamed, files_per_batch)
+        self.arriving = Tables(self._arrivals.rows, settings)
 
     @property
     def fixed(self) -> Tables:
@@ -86,7 +80,8 @@ class StreamJob(ABC):
         self.prepare(store)
         if store.notes != noted:
             store.commit()
-        writer = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        stream = self._arrivals.with_files(self.changes())
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         with _session_defaults(self.spark, defaults):
@@ -118,6 +113,10 @@ class StreamJob(ABC):
             return self.spark.createDataFrame([], table.schema).limit(0)
         return store.read(table, None if keys is None else KeySet(keys))
 
+    def by_id(self, column: str) -> Clustering:
+        """The clustering of a stored table that batches read by a tenant's ids."""
+        return Clustering.by_id(column, self.settings.layout)
+
     def store(self) -> Store:
         """The newest version of the job's stored tables."""
         return Store(self.spark, f"{self.folder}/result")
@@ -128,28 +127,13 @@ class StreamJob(ABC):
             # The batch still has to run, for its stateful operators to save their state.
             batch.write.format("noop").mode("append").save()
             return
-        for_each(self.spark, self._check_columns, self._files_of(number))
-        self.apply(store, batch)
+        batch.persist()
+        try:
+            self.apply(store, self._arrivals.checked(batch))
+        finally:
+            batch.unpersist()
         store.commit(batch=number)
 
-    def _files_of(self, batch: int) -> Iterator[str]:
-        """The files that the checkpoint lists for a batch. An aggregated batch no longer knows."""
-        checkpoint = Folder(self.spark, f"{self.folder}/checkpoint")
-        for source, line in enumerate(checkpoint.read_text(f"offsets/{batch}").splitlines()[2:]):
-            if line != "-":
-                offset = json.loads(line)["logOffset"]
-                log = f"sources/{source}/{offset}"
-                text = checkpoint.read_text(log if checkpoint.exists(log) else f"{log}.compact")
-                entries = map(json.loads, text.splitlines()[1:])
-                yield from (unquote(file["path"]) for file in entries if file["batchId"] == offset)
-
-    def _check_columns(self, path: str) -> None:
-        """The stream reads a missing column as null, so look at the file's own schema."""
-        file = Folder(self.spark, path).path
-        for table in self.streamed:
-            if file.startswith(self._inbox.resolve(f"{table.name}/")):
-                table.conform(self.spark.read.parquet(file))
-
 
 class DatedJob(StreamJob):
     """A job that reports on a period that moves with the run date.

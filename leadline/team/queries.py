@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.periods import Period
 from leadline.session import scratch_folder
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.schemas import APPOINTMENTS, DEALS, SALES_ORDERS
 from leadline.sources.tables import Tables
 from leadline.storage.store import Store
 from leadline.team import customers, leaderboards, monthly
@@ -13,18 +14,21 @@ from leadline.team.roster import EVALUATOR, SDR, SELLER, all_staff, qualified_st
 
 def seller_monthly(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each seller's valid orders, revenue and customers per month."""
-    return monthly.seller_monthly(Tables.open(spark, source, settings).sales_orders, settings)
+    orders = Tables.open(spark, source, settings).during(SALES_ORDERS, settings.history_period)
+    return monthly.seller_monthly(orders, settings)
 
 
 def sdr_monthly(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each SDR's leads and their outcomes, by the month in which the lead came in."""
-    return monthly.sdr_monthly(Tables.open(spark, source, settings).deals, settings)
+    deals = Tables.open(spark, source, settings).during(DEALS, settings.history_period)
+    return monthly.sdr_monthly(deals, settings)
 
 
 def evaluator_monthly(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each evaluator's quote visits, attendances, conversions and order revenue per month."""
     tables = Tables.open(spark, source, settings)
-    return monthly.evaluator_monthly(tables.appointments, tables.sales_orders, settings)
+    visits = tables.during(APPOINTMENTS, settings.history_period)
+    return monthly.evaluator_monthly(visits, tables.sales_orders, settings)
 
 
 def seller_leaderboard(

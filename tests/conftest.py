@@ -10,6 +10,7 @@ from leadline import build_session
 from leadline.operators.joins import KeySet
 from leadline.storage.store import Store, Table
 from tests.awkward import awkward_tables
+from tests.plans import rows_scanned
 from tests.rows import write_source
 
 # The tests run many tiny jobs, so start-up time matters more than peak speed.
@@ -80,3 +81,18 @@ def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
 
     monkeypatch.setattr(Store, "read", noting)
     return files
+
+
+@pytest.fixture
+def shares_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, float]:
+    """Collects, per table, the greatest share of its stored rows that a read by keys scanned."""
+    shares, read = {}, Store.read
+
+    def measuring(store: Store, table: Table, keys: KeySet | None = None) -> DataFrame:
+        if keys and (stored := read(store, table).count()):
+            share = rows_scanned(read(store, table, keys)) / stored
+            shares[table.name] = max(share, shares.get(table.name, 0))
+        return read(store, table, keys)
+
+    monkeypatch.setattr(Store, "read", measuring)
+    return shares

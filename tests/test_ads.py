@@ -181,7 +181,7 @@ def test_advancing_the_series_expires_moves_and_wakes(spark, source, output):
     series.advance(AdData(tables, last_week))
     assert values(series.read(), "source_id") == ["left", "old"]
     for _ in range(2):
-        series.advance(AdData(tables, SETTINGS), tables.deal_updates)
+        series.advance(AdData(tables, SETTINGS), with_updates=True)
         assert values(series.read(), "source_id", "day", "conversations", "leads") == [
             ("dormant", day("06-01"), 2, 0),
             ("dormant", day("07-20"), 0, 1),

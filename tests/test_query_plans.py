@@ -5,6 +5,8 @@ import re
 import pytest
 
 from leadline import catalog
+from tests.plans import rows_shuffled
+from tests.rows import deal, visit
 
 
 @pytest.fixture
@@ -51,3 +53,10 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 @pytest.mark.parametrize("name", ["daily_funnel", "sdr_monthly", "ad_verdicts"])
 def test_the_widest_column_is_read_only_where_it_is_needed(plan_of, name):
     assert "click_id" not in plan_of(name)
+
+
+def test_visits_that_no_deal_can_match_are_not_shuffled(uncoalesced, source):
+    closed = [deal(n, booked="07-01", sold="07-02") for n in range(2000)]
+    tables = source(deals=closed, appointments=map(visit, range(20_000)))
+    pairs = catalog.named_queries()["deal_product_attribution"](uncoalesced, tables)
+    assert 2000 <= rows_shuffled(pairs, "visit_at") < 2050

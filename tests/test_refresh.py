@@ -222,3 +222,23 @@ def test_reports_from_the_lake_equal_those_from_the_source(spark, awkward, outpu
     assert found["team", "sdrs"] == (len(team["sdrs"]), leads)
     assert found["ad_dataset", "ads"] == (len(dataset["ads"]), spent)
     assert len(found) == 9 and ("snapshot", "anuncios") in found
+
+
+def test_only_the_previous_pages_are_read_to_tell_whether_any_changed(spark, output, monkeypatch):
+    table, read, opened = report("notes", "n INT, note STRING"), Store.read, set()
+
+    def run(partial=False, **numbers):
+        listed = ", ".join(f"('{tenant}+é/', {n})" for tenant, n in numbers.items())
+        pages = spark.sql(f"SELECT *, string(NULL) AS note FROM VALUES {listed} AS t(tenant, n)")
+        return publish(spark, output, {table: lambda: pages}, partial)
+
+    def noting(store, wanted):
+        opened.update(store.paths(wanted))
+        return read(store, wanted)
+
+    assert run(a=1, b=2)
+    first = Store(spark, output).paths(table)
+    monkeypatch.setattr(Store, "read", noting)
+    assert [run(a=1, b=2), run(partial=True, b=2), run(a=2, b=1)] == [False, False, True]
+    assert opened == set(first)
+    assert [run(partial=True, c=1), run(a=2, b=1), run(a=2, b=1)] == [True, True, False]

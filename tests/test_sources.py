@@ -47,7 +47,13 @@ def test_accounts_that_are_no_longer_listed_leave_the_lake(spark, source, output
 
 def test_a_query_on_the_lake_opens_only_its_months(spark, awkward, output, capsys):
     queries.source_ingest(spark, awkward, output=output)
-    for name, first in (("coverage_daily", "06-01"), ("ad_daily_series", "03-01")):
+    first_months = {
+        "coverage_daily": "06-01",
+        "attendance_daily": "04-01",
+        **dict.fromkeys(["ad_daily_series", "media_daily", "lead_cohorts_daily"], "03-01"),
+        **dict.fromkeys(["seller_monthly", "sdr_monthly", "evaluator_monthly"], "01-01"),
+    }
+    for name, first in first_months.items():
         result = catalog.named_queries()[name](spark, output)
         result.explain("formatted")
         assert re.search(f"PartitionFilters: .*month#\\d+ >= 2026-{first}", capsys.readouterr().out)
@@ -167,6 +173,16 @@ def test_one_update_reads_one_file_of_the_stored_deals(spark, source, output, fi
         CurrentDeals(spark, output).merge(tables.deal_updates)
 
 
+def test_by_default_one_update_reads_under_a_tenth_of_the_deals(spark, sample, output, shares_read):
+    deals, current = Tables.open(spark, sample).deals, CurrentDeals(spark, output)
+    stamp = ["1L AS update_id", "TIMESTAMP_NTZ'2026-07-25' AS updated_at", "false AS deleted"]
+    current.load(deals)
+    current.merge(deals.selectExpr(*stamp, "*"))
+    shares_read.clear()
+    current.merge(deals.selectExpr(*stamp, "*").sort("click_id", ascending=False).limit(1))
+    assert 0 < shares_read["current_deals"] < 0.1
+
+
 def test_warehouse_extract_by_tenant_and_period(spark, source, output):
     times = ["06-30 23:59:59.999999", "07-01", "07-04 12:00", "07-10 23:59:59.999999"]
     times += ["07-11", None]

@@ -4,7 +4,9 @@ import pytest
 
 from leadline.functions.sql import literal
 from leadline.operators.joins import KeySet
+from leadline.settings import Layout
 from leadline.storage import store as store_module
+from leadline.storage.clustering import Clustering
 from leadline.storage.store import Store, Table
 from tests.rows import values
 
@@ -99,17 +101,21 @@ def test_merges_survive_compaction(spark, output, frame, monkeypatch, bystanders
 
 
 def test_changes_are_folded_into_their_own_buckets_alone(spark, output, frame, monkeypatch):
+    def numbered(*rows):
+        return frame(*rows).selectExpr("*", "length(tenant) AS id")
+
     monkeypatch.setattr(store_module, "MAX_PIECES", 1)
-    table = Table("bucketed", key=("tenant",), bucket="length(tenant)")
+    clustering = Clustering.by_id("id", Layout(ids_per_range=1))
+    table = Table("bucketed", key=("tenant", "id"), clustering=clustering)
     store = Store(spark, output)
-    store.merge(table, frame(("a", 1), ("b", 1), ("cc", 1), ("ddd", 1)))
+    store.merge(table, numbered(("a", 1), ("b", 1), ("cc", 1), ("ddd", 1)))
     first_files = set(store.read(table).inputFiles())
-    store.merge(table, frame(("a", 2)), removed=frame(("cc", 0)))
-    store.merge(table, frame(("eeee", 2)))
-    assert values(store.read(table)) == [("a", 2), ("b", 1), ("ddd", 1), ("eeee", 2)]
+    store.merge(table, numbered(("a", 2)), removed=numbered(("cc", 0)))
+    store.merge(table, numbered(("eeee", 2)))
+    assert values(store.read(table).drop("id")) == [("a", 2), ("b", 1), ("ddd", 1), ("eeee", 2)]
     assert len(first_files & set(store.read(table).inputFiles())) == 1
     for tenant, expected in (("ddd", [1]), ("cc", []), ("fffff", [])):
-        keys = KeySet(frame((tenant, 0)).select("tenant"))
+        keys = KeySet(numbered((tenant, 0)).drop("amount"))
         assert values(store.read(table, keys), "amount") == expected
 
 

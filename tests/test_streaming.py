@@ -1,8 +1,10 @@
 """Each delivery here is processed by a new job on the same folder, so every step is a restart."""
 
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,12 +12,20 @@ from leadline import Settings, Tables
 from leadline.funnel.daily import daily_funnel
 from leadline.settings import DEFAULTS, Layout
 from leadline.sources.changes import apply_updates
-from leadline.sources.schemas import SOURCE_TABLES
+from leadline.sources.schemas import DEALS, SOURCE_TABLES
 from leadline.storage.store import Store
 from leadline.streaming import corrections, jobs, queries
 from leadline.team import monthly
 from tests.rows import account, day, deal, order, spend, update, values, visit, write_table
 
+KEYED_JOBS = [
+    jobs.DealLanding,
+    jobs.VisitConversions,
+    corrections.DailyFunnel,
+    corrections.SellerMonthly,
+    corrections.SdrCohorts,
+]
+
 
 @pytest.fixture
 def deliver(spark, tmp_path, source):
@@ -103,16 +113,26 @@ def test_streams_resumed_day_by_day_equal_the_batch_queries(spark, awkward):
         assert values(rolled.where(f"report = '{report}'"), *expected.columns) == values(expected)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.DealLanding,
-        jobs.VisitConversions,
-        corrections.DailyFunnel,
-        corrections.SellerMonthly,
-        corrections.SdrCohorts,
-    ],
-)
+@pytest.mark.parametrize("job", KEYED_JOBS)
+def test_by_default_a_batch_of_one_key_reads_under_a_tenth(deliver, shares_read, job):
+    def rows(keys):
+        ours = [(n, {"tenant": tenant, "employee_name": f"Eva {n}"}) for tenant, n in keys]
+        deals = [deal(n, days[n % 50], booked="07-01", sold="07-02", **own) for n, own in ours]
+        return {
+            "deals": deals,
+            "deal_updates": [update(-len(keys), changed) for changed in deals],
+            "appointments": [visit(n, order_id=n, **own) for n, own in ours],
+            "sales_orders": [order(n, days[n % 50], 9, f"Ana {n}", tenant=t) for t, n in keys],
+        }
+
+    days = [f"{month:02d}-{number:02d}" for month in (5, 6) for number in range(1, 26)]
+    deliver(job, read=False, **rows(list(product("abcde", range(4000)))))
+    deliver(job, read=False, **rows([("c", 2042)]))
+    shares_read.pop("daily_funnel", None)  # That is ten rows.
+    assert shares_read and all(0 < share < 0.1 for share in shares_read.values()), shares_read
+
+
+@pytest.mark.parametrize("job", KEYED_JOBS)
 def test_a_batch_of_one_key_reads_only_its_own_bucket(deliver, files_read, job):
     def rows(ids):
         deals = [deal(n, booked="07-01", sold="07-02", employee_name="Ana") for n in ids]
@@ -140,6 +160,41 @@ def test_a_file_that_lacks_a_column_fails_its_batch(spark, deliver, source, tmp_
     assert values(stored, "leads", "tracked") == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "options", "found"),
+    [
+        (pa.timestamp("us", "UTC"), {}, "timestamp"),
+        (pa.timestamp("us"), {"use_deprecated_int96_timestamps": True}, "timestamp"),
+        (pa.string(), {}, "string"),
+    ],
+)
+def test_a_mistyped_file_is_named_though_the_job_ignores_its_column_and_its_rows(
+    deliver, tmp_path, kind, options, found
+):
+    faulty = tmp_path / "inbox" / "deals" / "100% faulty.parquet"
+    write_table(faulty, DEALS, [deal(tenant="not ours")])
+    rows = pq.read_table(faulty).drop_columns("converted_at")
+    pq.write_table(rows.append_column("converted_at", pa.nulls(1, kind)), faulty, **options)
+    complaint = f"100% faulty.parquet: .*converted_at is {found},"
+    with pytest.raises(StreamingQueryException, match=complaint):
+        deliver(jobs.CoverageAlerts, settings=Settings(tenants=("main",)), deals=[deal()])
+
+
+def test_a_batch_of_many_files_starts_no_job_per_file(spark, tmp_path):
+    def jobs_started(files):
+        inbox = tmp_path / f"inbox-{files}"
+        for number in range(files):
+            write_table(inbox / "deals" / f"{number}.parquet", DEALS, [deal(number)])
+        job = jobs.CoverageDaily(spark, str(inbox), str(tmp_path / f"job-{files}"))
+        query = job.start()
+        query.awaitTermination()
+        assert values(job.read(), "leads") == [files]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    # Spark itself lists many files by one more job.
+    assert 0 < jobs_started(60) <= jobs_started(1) + 1
+
+
 def test_late_leads_withdraw_an_alert(deliver):
     alerts = deliver(jobs.CoverageAlerts, deals=[deal(1, "07-01", click_id="c"), deal(2, "07-09")])
     assert values(alerts, "run_date") == [day("07-09")]

@@ -10,8 +10,10 @@ from collections.abc import Iterable
 import numpy as np
 
 _LOOSE = -1
-_INJECTED_BINS = 16
-_DISSOLVED_BINS = 48
+# A crossover injects this many of the donor's better bins, and one in this many on top.
+_INJECTED = 16
+# A mutation repacks its bins in groups of about this many, so its cost is linear in their number.
+_GROUP_BINS = 48
 
 
 class Island:
@@ -21,7 +23,7 @@ class Island:
         self._lengths = lengths.astype(np.int64)
         self._capacity = capacity
         self._random = np.random.default_rng(list(seed))
-        self._fewest = fewest_bins(self._lengths, capacity)
+        self.fewest = fewest_bins(self._lengths, capacity)
 
     def founder(self) -> np.ndarray:
         """The packing that best-fit decreasing gives."""
@@ -31,11 +33,12 @@ class Island:
         """The fittest packings, best first. Breeding stops early once one is provably optimal."""
         population = self._fittest(population, size)
         for _ in range(generations):
-            if population[0].max() < self._fewest:
+            if population[0].max() < self.fewest:
                 break
             donor = population[self._random.integers(len(population))]
             receiver = population[self._random.integers(len(population), size=2).min()]
-            children = [self.mutate(self.cross(receiver, donor)), self.mutate(population[0])]
+            crossed = self.cross(receiver, donor)
+            children = [self.mutate(crossed, shuffled=True), self.mutate(population[0])]
             population = self._fittest([*children, *population], size)
         return population
 
@@ -47,24 +50,42 @@ class Island:
         offered = self._loads(donor)
         gains = np.bincount(donor, offered[donor] - self._loads(receiver)[receiver])
         better = np.flatnonzero((gains > 0) & (offered >= np.median(offered)))
-        injected = np.isin(donor, self._random.permutation(better)[:_INJECTED_BINS])
+        chosen = self._random.permutation(better)[: _INJECTED + len(better) // _INJECTED]
+        injected = np.isin(donor, chosen)
         child = np.where(np.isin(receiver, receiver[injected]), _LOOSE, receiver)
         child[injected] = donor[injected] + receiver.max() + 1
         return self._best_fit(child)
 
-    def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve some bins, mostly wasteful ones, and form full bins from their items."""
-        waste = self._capacity - self._loads(packing)
+    def mutate(self, packing: np.ndarray, shuffled: bool = False) -> np.ndarray:
+        """Dissolve about as many bins as have room left, mostly those, and form full bins anew.
+
+        Each group of bins is kept or put back by its own fitness, so one's loss hides no gain.
+        Its items are taken longest first, or ``shuffled`` to find what that order never would.
+        """
+        loads = self._loads(packing)
+        waste = self._capacity - loads
         odds = waste + waste.mean() + 1e-9
-        chosen = self._random.choice(len(waste), _DISSOLVED_BINS, p=odds / odds.sum())
-        child = np.where(np.isin(packing, chosen), _LOOSE, packing)
-        loose = self._longest_first(child)
-        for number, items in enumerate(self._full_bins(loose), len(waste)):
-            child[items] = number
+        draws = _GROUP_BINS + np.count_nonzero(waste)
+        chosen = np.unique(self._random.choice(len(waste), draws, p=odds / odds.sum()))
+        groups = np.array_split(self._random.permutation(chosen), len(chosen) // _GROUP_BINS + 1)
+        group_of = np.full(len(loads), len(groups))
+        for number, bins in enumerate(groups):
+            group_of[bins] = number
+        turns = self._random.random(len(packing)) if shuffled else -self._lengths
+        by_group = np.lexsort([turns, group_of[packing]])
+        members = np.split(by_group, np.cumsum(np.bincount(group_of[packing])))
+        child = packing.copy()
+        for bins, items in zip(groups, members, strict=False):
+            lengths = dict(zip(items.tolist(), self._lengths[items].tolist(), strict=True))
+            formed = list(self._full_bins(dict(lengths)))
+            filled = np.array([sum(map(lengths.get, held)) for held in formed])
+            if _fitness(filled) <= _fitness(loads[bins]):
+                for number, held in zip(bins, formed, strict=False):
+                    child[held] = number
         return self._best_fit(child)
 
     def _full_bins(self, loose: dict[int, int]) -> Iterable[list[int]]:
-        """Complete each of the longest items with the subset of the others that fills most room."""
+        """Complete each item in turn with the subset of the others that fills most room."""
         while loose:
             first = next(iter(loose))
             room = self._capacity - loose.pop(first)
@@ -107,11 +128,9 @@ class Island:
         return dict(zip(loose.tolist(), self._lengths[loose].tolist(), strict=True))
 
     def _fittest(self, packings: list[np.ndarray], size: int) -> list[np.ndarray]:
-        """Fewer bins are fitter, then more uneven loads, which are closer to emptying a bin."""
         by_fitness = {}
         for packing in packings:
-            loads = self._loads(packing)
-            by_fitness.setdefault((len(loads), -int(loads @ loads)), packing)
+            by_fitness.setdefault(_fitness(self._loads(packing)), packing)
         return [by_fitness[fitness] for fitness in sorted(by_fitness)[:size]]
 
     def _loads(self, packing: np.ndarray) -> np.ndarray:
@@ -131,3 +150,8 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     sharing = np.searchsorted(ordered, capacity - limits, side="right")
     bounds = len(ordered) - sharing - (before[small] - before[sharing]) // capacity
     return int(max(bounds.max(), np.count_nonzero(2 * ordered > capacity)))
+
+
+def _fitness(loads: np.ndarray) -> tuple[int, int]:
+    """Less is fitter: fewer bins, then more uneven loads, which are closer to emptying a bin."""
+    return len(loads), -int(loads @ loads)

@@ -3,7 +3,8 @@
 Only documents longer than a sequence are cut. A piece that fills a sequence needs no search. The
 others are dealt at random into shards of bounded size, so every shard has the same mix of lengths
 whatever the skew of the input. Several islands breed packings of each shard in separate tasks, and
-between epochs a shuffle moves each island's best packing to the next island of the ring.
+between epochs a shuffle moves each island's best packing to the next island of the ring. A shard
+is done once it meets its lower bound, or an epoch saves no island a sequence.
 """
 
 from collections.abc import Iterator
@@ -20,20 +21,24 @@ from leadline.llm.encoders import ENCODING_BATCH_BYTES, ID_BYTES, ship_encoder
 from leadline.llm.genetic import Island
 from leadline.llm.tokens import Chunking, encode_documents
 from leadline.llm.words import bounds_of, byte_runs, lists, ranges, utf8_bytes
+from leadline.operators.rows import stack
 from leadline.session import checkpointed, shuffle_width
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
-_PACKINGS = "shard BIGINT, island INT, lengths ARRAY<INT>, packings ARRAY<ARRAY<INT>>"
+_PACKINGS = """shard BIGINT, island INT, lengths ARRAY<INT>, packings ARRAY<ARRAY<INT>>,
+    gained BOOLEAN, optimal BOOLEAN"""
 
 
 @dataclass(frozen=True)
 class Search:
-    """The effort of the genetic search. A shard costs half a sequence on average in rounding."""
+    """The shape of the genetic search, with ``generations`` between two migrations.
+
+    A shard costs half a sequence on average in rounding.
+    """
 
     shard_pieces: int = 32_768
     islands: int = 3
-    epochs: int = 3
-    generations: int = 8
+    generations: int = 12
     population: int = 6
     seed: int = 0
 
@@ -73,7 +78,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
 
     Other columns are carried along, but for those two names. Repeated rows are separate pieces and
     no pieces give no rows. A length that is not between 1 and the capacity is an error. No shard
-    needs more sequences than best-fit decreasing would.
+    needs more sequences than best-fit decreasing would. Pieces of equal length are taken in the
+    order of the input, so the same rows in the same partitions always get the same places.
     """
     rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece")
     items = checkpointed(rows.selectExpr("piece", "monotonically_increasing_id() AS item"))
@@ -120,11 +126,17 @@ def _search_places(items: DataFrame, shards: int, capacity: int, search: Search)
         "CAST(array() AS ARRAY<ARRAY<INT>>) AS packings",
     )
     tasks = min(shards * search.islands, shuffle_width(items.sparkSession))
-    for epoch in range(search.epochs):
-        islands = _evolve(_migrate(islands, search.islands, tasks), epoch, capacity, search)
+    finished, in_shard = [], "OVER (PARTITION BY shard)"
+    going_on = f"bool_or(gained) {in_shard} AND NOT bool_or(optimal) {in_shard} AS going_on"
+    while not finished or not islands.isEmpty():
+        bred = _evolve(_migrate(islands, search.islands, tasks), len(finished), capacity, search)
+        judged = checkpointed(bred.selectExpr("*", going_on))
+        finished.append(judged.where("NOT going_on"))
+        islands = judged.where("going_on")
     in_bin = "OVER (PARTITION BY shard, bin ORDER BY item)"
     return (
-        islands.groupBy("shard")
+        stack(finished)
+        .groupBy("shard")
         .agg(*exprs("min_by(packings[0], (array_max(packings[0]), island)) AS bins"))
         .join(problems, "shard")
         .selectExpr("shard", "inline(arrays_zip(items, lengths, bins)) AS (item, length, bin)")
@@ -162,6 +174,8 @@ def _evolve(islands: DataFrame, epoch: int, capacity: int, search: Search) -> Da
                 parents = [packing.values.to_numpy() for packing in packings] or [island.founder()]
                 bred = island.evolve(parents, search.population, search.generations)
                 each = lists(np.full(len(bred), len(lengths)), np.concatenate(bred))
-                yield [shard], [number], [lengths], lists(np.array([len(bred)]), each)
+                last_bin = bred[0].max()
+                progress = [last_bin < min(map(np.max, parents))], [last_bin < island.fewest]
+                yield [shard], [number], [lengths], lists(np.array([len(bred)]), each), *progress
 
     return map_batches(islands, _PACKINGS, breed)

@@ -9,7 +9,7 @@ import pytest
 from leadline.llm import queries
 from leadline.llm.genetic import Island, fewest_bins
 from leadline.llm.packing import Search, assemble_sequences, cut_documents, pack_pieces
-from tests.llm.corpora import bag, documents, odd_rows, stored, table
+from tests.llm.corpora import bag, documents, odd_rows, stored, table, with_clashes
 from tests.llm.test_tokens import library
 
 
@@ -56,6 +56,34 @@ def test_islands_beat_best_fit_decreasing_and_repeat_themselves(uncoalesced):
     assert sorted(pack_pieces(pieces, 150, search).collect()) == sorted(packed)
 
 
+def test_tiny_cases_reach_the_exhaustive_optimum():
+    def fewest(lengths, loads=()):
+        if not lengths:
+            return len(loads)
+        first, *rest = lengths
+        fitting = (n for n, load in enumerate(loads) if load + first <= 30)
+        grown = ((*loads[:n], loads[n] + first, *loads[n + 1 :]) for n in fitting)
+        return min(fewest(rest, choice) for choice in (*grown, (*loads, first)))
+
+    improved = 0
+    for lengths in np.random.default_rng(0).integers(6, 17, (100, 9)):
+        island = Island(lengths, 30, [0])
+        best = island.evolve([island.founder()], Search.population, Search.generations)[0]
+        assert np.bincount(best, lengths).max() <= 30
+        assert best.max() + 1 == fewest(lengths.tolist())
+        improved += best.max() < island.founder().max()
+    assert improved >= 5
+
+
+def test_a_full_shard_of_hard_lengths_ends_at_its_bound_by_default(spark):
+    lengths = np.random.default_rng(0).integers(273, 1366, Search.shard_pieces)
+    pieces = with_clashes(table(spark, zip(lengths.tolist()), "given BIGINT"))
+    pieces = pieces.select(pieces.given.alias("length"), "offset", "sequence_id", "piece")
+    packed = pack_pieces(pieces)
+    assert packed.columns == ["length", "piece", "sequence_id", "offset"]
+    assert count_sequences(packed.collect(), 2048) <= fewest_bins(lengths, 2048) + 1
+
+
 def test_sequences_of_odd_rows_give_back_every_piece(spark):
     rows = [*odd_rows(), *[(7, "one hot document")] * 500]
     pieces = cut_documents(documents(spark, rows), queries.TOKENIZER, 512)

@@ -9,14 +9,16 @@ secret.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.functions.sql import exprs, literal, record
+from leadline.functions.sql import case, exprs, literal, record
 from leadline.llm.corpus import TEXT
-from leadline.llm.spans import gaps, slices
+from leadline.llm.spans import gaps, slices, span
+from leadline.operators.bloom import BloomFilter
 from leadline.session import checkpointed
 
 
@@ -24,18 +26,25 @@ from leadline.session import checkpointed
 class Rule:
     """A kind of part. Its span is the pattern's one group, which has to end the match.
 
-    Matches are leftmost and do not overlap. Those with too short a group are then dropped.
+    Matches are leftmost and do not overlap. Those with too short a group are then dropped. A group
+    that is wholly ``harmless``, by that pattern, is reported, but not redacted on its own evidence.
     """
 
     kind: str
-    role: Literal["identifier", "secret", "endpoint", "scope"]
+    role: Literal["identifier", "secret", "endpoint", "scope", "value"]
     pattern: str
     min_length: int = 1
     strong: bool = False
+    harmless: str | None = None
 
 
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
+# A whole value is all between its quotes. Without any it goes on to white space, or to punctuation
+# that ends a phrase or leads to another field.
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'")
+_BARE = r"""(?:[^\s"',;&]|["',;&]++(?=[^\s)\]}>])(?!\w++["']? *[:=]))++"""
+_WHOLE_VALUE = rf"""({_QUOTED}|(?!["']){_BARE})"""
 _BASE64 = "[A-Za-z0-9+/]"
 _MIXED = "".join(f"(?={_BASE64}*?[{needed}])" for needed in ("a-z", "A-Z", "0-9"))
 _ACCOUNT = r"user(?:_?name)?|login|client_?id|account_?(?:id|name|sid)|access_?key(?:_?id)?"
@@ -45,11 +54,11 @@ _HOST = r"([A-Za-z0-9-]++\.[A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"
 STRONG_RULES = (
     Rule("assign", "secret", rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}", 12, True),
     Rule("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong=True),
-    Rule("hex", "secret", r"([0-9a-f]{16,})", strong=True),
+    Rule("hex", "secret", r"([0-9a-f]{16,})", strong=True, harmless=r"[0-9]+(e[0-9]{0,3})?"),
 )
 WEAK_RULES = (
     Rule("key", "secret", rf"(?<![A-Za-z0-9+/.:])(?={_BASE64}{{32}}){_MIXED}({_BASE64}++={{0,2}})"),
-    Rule("password", "secret", rf"(?i:password|passwd|pwd|secret){_IS}([^\s\"',;\[]+)", 4),
+    Rule("password", "secret", rf"(?i:password|passwd|pwd|secret){_IS}(?!\[){_WHOLE_VALUE}", 4),
     Rule("user", "identifier", rf"(?i:{_ACCOUNT}){_IS}([A-Za-z0-9_.@-]+)", 3),
     Rule("host", "endpoint", rf"(?i:host(?:name)?|server|endpoint){_IS}{_HOST}"),
     Rule("url_user", "identifier", rf"://({_USERINFO})(?=:{_USERINFO}@)"),
@@ -59,7 +68,9 @@ WEAK_RULES = (
 RULES = STRONG_RULES + WEAK_RULES
 
 _PARAGRAPH_BREAK = Rule("break", "scope", r"(\n[ \t\r]*+\n)")
-_SET_ASIDE = "findings of the input"
+_SECRET_VALUE = Rule(
+    "value", "value", rf"(?i:password|passwd|pwd|secret|token|api_?key){_IS}{_WHOLE_VALUE}"
+)
 _FINDINGS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, linked_with: ARRAY<STRING>>>"
 
 
@@ -74,19 +85,8 @@ def scan_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     findings, a long one is scanned whole, and no rows give no rows. Rows that cannot hold a finding
     pass straight through; only the others are shuffled.
     """
-    telling = (rule for rule in rules if rule.strong or rule.role == "secret")
-    suspect = " OR ".join(f"text RLIKE {literal(rule.pattern)}" for rule in telling)
-    rows = docs.drop("findings").selectExpr("struct(*) AS doc", f"{TEXT} AS text")
-    held = checkpointed(
-        rows.where(suspect).selectExpr("doc", "monotonically_increasing_id() AS row")
-    )
-    texts = held.select("row", "doc.text").selectExpr("row", f"{TEXT} AS text")
-    found = held.join(_findings(checkpointed(_parts(texts, rules)), reach), "row", "left")
-    return (
-        rows.where(f"NOT ({suspect})")
-        .unionByName(found, allowMissingColumns=True)
-        .selectExpr("doc.*", f"coalesce(findings, CAST(array() AS {_FINDINGS})) AS findings")
-    )
+    findings = f"coalesce(findings, CAST(array() AS {_FINDINGS})) AS findings"
+    return _scan(docs.drop("findings"), rules, reach).selectExpr("doc.*", findings)
 
 
 def redact_credentials(
@@ -98,33 +98,54 @@ def redact_credentials(
 ) -> DataFrame:
     """The same rows and columns, with each run of findings in ``text`` replaced by the marker.
 
-    ``length_column`` is set to the new text's length. A row without findings, as one with a null
-    text, stays exactly as it is.
+    A finding in the value of a password, token or key takes that whole value with it. A long plain
+    number that is neither in such a value nor linked stays. ``length_column`` is set to the new
+    text's length. A row with nothing to hide, as one with a null text, stays exactly as it is.
     """
-    scanned = scan_credentials(docs.withColumnRenamed("findings", _SET_ASIDE), rules, reach)
-    found = F.expr("size(findings) > 0")
-    redacted = F.array_join(F.expr(slices(TEXT, gaps(TEXT, "findings"))), marker)
-    result = scanned.withColumn("text", F.when(found, redacted).otherwise(F.col("text")))
+    found = F.expr("size(hidden) > 0")
+    scanned = _scan(docs, rules, reach).select("doc", "hidden", "doc.text")
+    redacted = F.array_join(F.expr(slices(TEXT, gaps(TEXT, "hidden"))), marker)
+    texts = scanned.withColumn("text", F.when(found, redacted).otherwise(F.col("text")))
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": F.col("text")}
     if length_column:
-        length = F.when(found, F.length("text")).otherwise(F.col(length_column))
-        result = result.withColumn(length_column, length)
-    return result.drop("findings").withColumnRenamed(_SET_ASIDE, "findings")
+        columns[length_column] = F.when(found, F.length("text")).otherwise(columns[length_column])
+    return texts.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _scan(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
+    """Each row as the struct ``doc``, with what ``_findings`` lists for it or else nulls.
+
+    The patterns that pick out the suspect rows run over the corpus once. To leave these out of the
+    other rows, they run again only on what passes a Bloom filter of the suspects' texts.
+    """
+    telling = (rule for rule in rules if rule.strong or rule.role == "secret")
+    suspect = F.expr(" OR ".join(f"text RLIKE {literal(rule.pattern)}" for rule in telling))
+    rows = docs.selectExpr("struct(*) AS doc", f"{TEXT} AS text")
+    held = checkpointed(
+        rows.where(suspect).selectExpr("doc", "monotonically_increasing_id() AS row")
+    )
+    texts = held.select("row", "doc.text").selectExpr("row", f"{TEXT} AS text")
+    found = held.join(_findings(checkpointed(_parts(texts, rules)), reach), "row", "left")
+    others = rows.where(~(BloomFilter(texts, ["text"]).may_hold() & suspect)).drop("text")
+    return others.unionByName(found, allowMissingColumns=True)
 
 
 def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every match with its span and the number of its paragraph, its ``scope``."""
-    matches = ", ".join(map(_matches, range(len(rules) + 1), [*rules, _PARAGRAPH_BREAK]))
+    """Every match with its span, its paragraph as ``scope``, and the last ``value`` begun."""
+    matches = ", ".join(starmap(_matches, enumerate([*rules, _PARAGRAPH_BREAK, _SECRET_VALUE])))
     end = "int(sum(advance) OVER (PARTITION BY row, rule ORDER BY n))"
-    scope = "count_if(role = 'scope') OVER (PARTITION BY row ORDER BY end)"
+    so_far = "OVER (PARTITION BY row ORDER BY start)"
+    scope = f"count_if(role = 'scope') {so_far} AS scope"
+    value = f"max(if(role = 'value', {span('start', 'end')}, NULL)) {so_far} AS value"
     return (
         texts.selectExpr("row", f"posexplode(concat({matches})) AS (n, found)")
         .select("row", "n", "found.*")
         .repartition("row")
         .selectExpr("*", f"{end} AS end")
         .where("long_enough")
-        .selectExpr("*", "end - size AS start", f"{scope} AS scope")
-        .where("role <> 'scope'")
-        .select("row", "scope", "rule", "kind", "role", "strong", "start", "end")
+        .selectExpr("*", "end - size AS start")
+        .selectExpr("* EXCEPT (n, advance, size, long_enough)", scope, value)
+        .where("role NOT IN ('scope', 'value')")
     )
 
 
@@ -139,13 +160,14 @@ def _matches(number: int, rule: Rule) -> str:
         "strong": literal(rule.strong),
         "advance": "length(passed)",
         "size": "length(part)",
+        "harmless": f"part RLIKE {literal(f'^(?:{rule.harmless})$')}" if rule.harmless else "false",
         "long_enough": f"length(part) >= {rule.min_length}",
     }
     return f"zip_with({up_to_each}, {groups}, (passed, part) -> {record(found)})"
 
 
 def _findings(parts: DataFrame, reach: int) -> DataFrame:
-    """Link the parts and list the reported ones per ``row``.
+    """Link the parts, and list per ``row`` the reported ones and the spans to be ``hidden``.
 
     Intervals meet on the blocks of text that they touch, so a part is compared only with those
     near it however many a paragraph holds.
@@ -163,6 +185,11 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     shadowed = "bool_or(strong) OVER (PARTITION BY row, start, end)"
     in_order = "sort_array(collect_list(struct(start, rule, kind, end, linked_with)))"
     finding = record({name: f"part.{name}" for name in ("kind", "start", "end", "linked_with")})
+    hidden = case(
+        ("value.end > start", span("value.start", "greatest(end, value.end)")),
+        ("NOT harmless OR size(linked_with) > 0", span("start", "end")),
+    )
+    findings = f"transform({in_order}, part -> {finding}) AS findings"
     return (
         parts.selectExpr("*", f"explode({nearby}) AS block")
         .join(others, complements, "left")
@@ -172,5 +199,5 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
         .selectExpr("*", f"{shadowed} AS shadowed")
         .where("strong OR size(linked_with) > 0 AND NOT shadowed")
         .groupBy("row")
-        .agg(*exprs(f"transform({in_order}, part -> {finding}) AS findings"))
+        .agg(*exprs(findings, f"collect_list({hidden}) AS hidden"))
     )

@@ -76,6 +76,12 @@ def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
         f"{HEX}\ufeff!": "[REDACTED]\ufeff!",
         "sql://ana:h2@db.example.org/x": "sql://[REDACTED]:[REDACTED]@[REDACTED]/x",
         "login=ana password: hunter2": "login=[REDACTED] password: [REDACTED]",
+        "password=abcdefghijkl!secretTail99 ok": "password=[REDACTED] ok",
+        'user=ana password="correct horse battery" ok': 'user=[REDACTED] password="[REDACTED]" ok',
+        r"user=ana pwd='a b\'c d', ok": "user=[REDACTED] pwd='[REDACTED]', ok",
+        f"token=x!{HEX};&y&page=2": "token=[REDACTED]&page=2",
+        '{"secret": "abcdefghijkl$, never closed': '{"secret": "[REDACTED], never closed',
+        "pwd=1234567890123456": "pwd=[REDACTED]",
         "pwd: alone": "pwd: alone",
         "": "",
         None: None,
@@ -89,6 +95,14 @@ def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     assert scan_credentials(redacted).where("size(findings) > 0").isEmpty()
 
 
+def test_long_plain_numbers_are_reported_but_stay_unless_linked(spark):
+    numbers = ["pi = 3.14159265358979323846", "6.0221407600000000000e23 per mole"]
+    docs = documents(spark, enumerate([*numbers, "user=ana 1234567890123456"]))
+    assert scan_credentials(docs).where("array_contains(findings.kind, 'hex')").count() == 3
+    redacted = redact_credentials(docs).sort("doc_id").collect()
+    assert [row.text for row in redacted] == [*numbers, "user=[REDACTED] [REDACTED]"]
+
+
 def test_the_sample_has_the_matches_of_plain_regular_expressions(spark, sample):
     texts = dict(stored(sample, "documents", "doc_id", "text"))
     found = queries.credential_findings(spark, sample).collect()

@@ -5,7 +5,8 @@ stretch of a document as long as the window contains it if enough of those shing
 places. If a window may miss ``m`` shingles, then any ``m + 1`` of them, its prefix, include one
 that is there. The join therefore needs only the prefixes, and takes the shingles that are rarest in
 the corpus for them. A joined shingle fixes where the window would have to lie; places that leave
-the document are dropped, and the rest are verified word by word.
+the document are dropped, and the rest are verified word by word. A window that many items share,
+such as their instruction, is joined and verified once; its items are looked up afterwards.
 
 The corpus is read twice, to count shingles and to probe, and is never shuffled: a Bloom filter of
 bounded size keeps all but the shingles of interest inside the task.
@@ -62,25 +63,33 @@ def find_contamination(
     is not listed. Texts of any length are read whole and other columns are ignored. No documents
     give no rows, and an empty benchmark hits nothing.
     """
-    documents, hits = _occurrences(docs, benchmark, matching)
+    windows = _distinct_windows(benchmark, matching)
+    documents, hits = _occurrences(docs, windows, matching)
     in_order = "PARTITION BY row ORDER BY start, end"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    spans = (
+    spans = checkpointed(
         hits.repartition("row")
         .selectExpr("*", f"coalesce(start > max(end) OVER ({earlier}), true) AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS run")
         .groupBy("row", "run")
-        .agg(*exprs("min(start) AS start", "max(end) AS end", "collect_set(item_id) AS item_ids"))
+        .agg(*exprs("min(start) AS start", "max(end) AS end", "collect_set(item_set) AS sets"))
         .groupBy("row")
         .agg(
             *exprs(
                 "sort_array(collect_list(struct(start, end))) AS hit_spans",
                 "sum(end - start) AS n_hit",
-                "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids",
+                "array_distinct(flatten(collect_list(sets))) AS sets",
             )
         )
     )
-    return documents.join(spans, "row", "left").selectExpr(
+    members = windows.select("item_set", "item_ids").dropDuplicates(["item_set"]).hint("merge")
+    items = (
+        lookup(spans.selectExpr("row", "explode(sets) AS item_set"), members, ["item_set"])
+        .groupBy("row")
+        .agg(*exprs("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"))
+    )
+    found = spans.join(items.hint("merge"), "row").hint("merge")
+    return documents.join(found, "row", "left").selectExpr(
         "key.doc_id",
         "n_words",
         "coalesce(hit_spans, array()) AS hit_spans",
@@ -93,15 +102,22 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    _, hits = _occurrences(docs, benchmark, matching)
+    windows = _distinct_windows(benchmark.selectExpr("NULL AS item_id", "text"), matching)
+    _, hits = _occurrences(docs, windows, matching)
     return without(docs, hits)
 
 
 def _occurrences(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching
+    docs: DataFrame, windows: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame]:
     """Each document ``row``, and each verified occurrence of a window in one."""
-    shingles = checkpointed(_window_shingles(benchmark, matching))
+    shingles = windows.selectExpr(
+        "item_set",
+        "words",
+        f"least(size(words), {matching.shingle_words}) AS width",
+        "size(hashes) AS n_shingles",
+        "posexplode(hashes) AS (place, shingle)",
+    )
     longest, widths = shingles.selectExpr("max(size(words))", "collect_set(width)").first()
     widths = widths or [matching.shingle_words]
     counts = _corpus_counts(docs, bloom_filter(shingles.select("shingle")), widths)
@@ -118,13 +134,13 @@ def _occurrences(
             "CASE WHEN size(words) > n_words OR start < 0 OR end > n_words THEN false"
             f" ELSE size(filter(sequence(1, n_shingles), n -> {agrees})) >= needed END"
         )
-        .select("row", "key", "item_id", "start", "end")
+        .select("row", "key", "item_set", "start", "end")
     )
     return scanned.where("shingle IS NULL").select("row", "key", "n_words"), hits
 
 
-def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per distinct window of an item and ``shingle`` of it, at its ``place`` there."""
+def _distinct_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each window's ``words``, shingle ``hashes``, ``item_ids`` and their digest, ``item_set``."""
     size, width = matching.window_words, matching.shingle_words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -138,16 +154,11 @@ def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
             yield batch["item_id"].take(owners[starts]), words.spell(starts, starts + sizes), hashes
 
     items = benchmark.selectExpr("string(item_id) AS item_id", f"{TEXT} AS text")
-    return (
+    return checkpointed(
         map_batches(items, "item_id STRING, words ARRAY<STRING>, hashes ARRAY<BIGINT>", cut)
-        .distinct()
-        .selectExpr(
-            "item_id",
-            "words",
-            f"least(size(words), {width}) AS width",
-            "size(hashes) AS n_shingles",
-            "posexplode(hashes) AS (place, shingle)",
-        )
+        .groupBy("hashes", "words")
+        .agg(*exprs("sort_array(collect_set(item_id)) AS item_ids"))
+        .selectExpr("*", "md5(to_json(item_ids)) AS item_set")
     )
 
 
@@ -169,7 +180,7 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, matching: Matching) -> Dat
     """The rarest shingles of each window: one more than it may miss."""
     share = Fraction(str(matching.containment))
     needed = f"ceil(bigint(n_shingles) * {share.numerator} / {share.denominator})"
-    rank = "row_number() OVER (PARTITION BY item_id, words ORDER BY frequency NULLS FIRST, place)"
+    rank = "row_number() OVER (PARTITION BY words ORDER BY frequency NULLS FIRST, place)"
     return (
         lookup(shingles, counts, ["shingle"])
         .selectExpr("*", f"{needed} AS needed", f"{rank} AS rank")

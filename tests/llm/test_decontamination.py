@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from leadline.llm import bloom, queries
+from leadline.llm import bloom, decontamination, queries
 from leadline.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm.corpora import bag, documents, odd_rows, prose, stored, table, with_clashes
 
@@ -59,6 +59,20 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(clean, "doc_id", "text") == Counter(r for r, e in zip(rows, expected) if not e[2])
 
 
+def test_an_instruction_that_all_items_share_is_verified_once_per_place(spark, monkeypatch):
+    occurrences, verified = decontamination._occurrences, []
+
+    def counting(*arguments):
+        rows, hits = occurrences(*arguments)
+        verified.append(hits.count())
+        return rows, hits
+
+    monkeypatch.setattr(decontamination, "_occurrences", counting)
+    rows, items = ([(n, f"{prose(1, 13)} {side}{n}") for n in range(1000)] for side in "ab")
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert (bag(found, "n_hit", "size(item_ids)"), verified) == ({(13, 1000): 1000}, [4000])
+
+
 def test_either_table_may_be_empty(spark):
     one = [(1, "a b")]
     assert summary(find_contamination(documents(spark, one), benchmark(spark, []))) == {

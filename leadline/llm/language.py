@@ -10,16 +10,18 @@ others. Weights are whole numbers, which makes sums independent of batching and
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import shake_128
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from leadline.functions.sql import exprs
+from leadline.functions.sql import exprs, one_of
 from leadline.llm.corpus import TEXT, Columns, annotate, map_batches, text_batches
+from leadline.session import checkpointed
 
 UNDETERMINED = "und"
 
@@ -29,6 +31,8 @@ _WEIGHT_STEPS = 4
 # Bundles are summed over blocks of this many texts and distinct trigrams.
 _BLOCK_TEXTS, _BLOCK_TRIGRAMS = 512, 512
 _CHARS_AT_ONCE = 1 << 21
+# A text's size class is the number of binary digits of its count of distinct trigrams.
+_SIZE_CLASSES = 32
 
 
 @dataclass(frozen=True)
@@ -69,11 +73,15 @@ class Space:
 
 @dataclass(frozen=True)
 class Profiles:
-    """The sorted ``languages`` and a row of unit length for each in ``prototypes``."""
+    """The sorted ``languages`` and a row of unit length for each in ``prototypes``.
+
+    Once calibrated, ``typical`` has a row for each too: the usual score of its texts by size class.
+    """
 
     space: Space
     languages: list[str]
     prototypes: np.ndarray
+    typical: np.ndarray | None = None
 
 
 def learn_profiles(docs: DataFrame, space: Space = Space(), max_languages: int = 1000) -> Profiles:
@@ -119,6 +127,47 @@ def learn_profiles(docs: DataFrame, space: Space = Space(), max_languages: int =
     return Profiles(space, [row.lang for row in learned], prototypes)
 
 
+def calibrate(
+    profiles: Profiles, docs: DataFrame, max_rows: int = 20_000, min_texts: int = 5
+) -> Profiles:
+    """Add what a text of each language and size class typically scores, from held-out texts.
+
+    A cosine rises with a text's length, even for random letters, so no single floor suits all. Of
+    the rows with a ``lang``, about ``max_rows`` at most are drawn by a hash of their text, repeated
+    ones once. Half of them teach profiles, which score the other half. Each size class's median is
+    scaled by how a language's texts compare with all. A class with fewer than ``min_texts`` takes
+    the median of shorter texts, and a language without any scored text typically scores 0.
+    """
+    labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "text")
+    fold = f"pmod(xxhash64(text), {max(2, ceil(2 * labelled.count() / max_rows))})"
+    drawn = checkpointed(labelled.where(f"{fold} < 2").distinct())
+    taught = learn_profiles(drawn.where(f"{fold} = 0"), profiles.space)
+
+    def predict(texts: pa.Array) -> Columns:
+        choices, scores, size_classes = _predict(texts, taught)
+        return pa.array([None, *taught.languages], pa.string()).take(choices), scores, size_classes
+
+    medians = (
+        annotate(drawn.where(f"{fold} = 1"), "lang_pred STRING, score DOUBLE, size INT", predict)
+        .where(f"lang_pred = lang AND {one_of('lang', profiles.languages)}")
+        .rollup("size", "lang")
+        .agg(*exprs("median(score) AS median", "count(*) AS texts"))
+        .where(f"lang IS NOT NULL OR size IS NOT NULL AND texts >= {min_texts}")
+        .collect()
+    )
+    by_size = np.zeros(_SIZE_CLASSES)
+    for row in medians:
+        if row.lang is None:
+            by_size[row.size] = row.median
+    scored, expected = np.zeros((2, len(profiles.languages)))
+    for row in medians:
+        if row.lang is not None and by_size[row.size]:
+            scored[profiles.languages.index(row.lang)] += row.texts * row.median
+            expected[profiles.languages.index(row.lang)] += row.texts * by_size[row.size]
+    levels = scored / np.maximum(expected, 1e-9)
+    return replace(profiles, typical=np.outer(levels, np.maximum.accumulate(by_size)))
+
+
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add ``lang_pred`` and its cosine as ``score``, from 0 to 1, replacing columns so named.
 
@@ -128,32 +177,49 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """
 
     def predict(texts: pa.Array) -> Columns:
-        blocks = (texts[at : at + _BLOCK_TEXTS] for at in range(0, len(texts), _BLOCK_TEXTS))
-        cosines = np.concatenate([_cosines(block, profiles) for block in blocks])
-        names = pa.array([UNDETERMINED, *profiles.languages])
-        return names.take(cosines.argmax(axis=1)), cosines.max(axis=1).clip(0, 1)
+        choices, scores, _ = _predict(texts, profiles)
+        return pa.array([UNDETERMINED, *profiles.languages]).take(choices), scores
 
     return annotate(docs, "lang_pred STRING, score DOUBLE", predict)
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float = 0.05, min_share: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, whose text resembles a learned language.
 
-    Texts that are null, have no letter or score below ``min_score`` go; an unrelated text scores
-    about ``1 / sqrt(dimensions)``. If nothing was learned, every text with a letter stays.
+    Texts that are null, have no letter or score below ``min_score`` go, which rules out other
+    scripts. It takes ``calibrate`` to rule out noise and other languages in a known script: they
+    score below ``min_share`` of what is typical. If nothing was learned, all with a letter stay.
     """
     if not profiles.languages:
         return docs.where(rf"{TEXT} RLIKE '\\p{{L}}'")
-    judged = identify_language(docs.selectExpr("struct(*) AS doc", "text"), profiles)
-    return judged.where(f"score > 0 AND score >= {min_score}").select("doc.*")
+
+    def resembles(texts: pa.Array) -> Columns:
+        choices, scores, size_classes = _predict(texts, profiles)
+        typical = 0 if profiles.typical is None else profiles.typical[choices - 1, size_classes]
+        return [(scores > 0) & (scores >= np.maximum(min_score, min_share * typical))]
+
+    judged = annotate(docs.selectExpr("struct(*) AS doc", "text"), "known BOOLEAN", resembles)
+    return judged.where("known").select("doc.*")
+
+
+def _predict(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language, counted from 1 or else 0, its score and its size class."""
+    blocks = (texts[at : at + _BLOCK_TEXTS] for at in range(0, len(texts), _BLOCK_TEXTS))
+    compared = zip(*(_cosines(block, profiles) for block in blocks), strict=True)
+    cosines, sizes = map(np.concatenate, compared)
+    return cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1), np.frexp(sizes)[1]
 
 
-def _cosines(texts: pa.Array, profiles: Profiles) -> np.ndarray:
-    """Each text's cosine with each prototype, after a column that wins if there is no answer."""
-    bundles = profiles.space.bundle(*_count_trigrams(texts, np.arange(len(texts))), len(texts))
+def _cosines(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's cosines, after one that wins if there is no answer, and distinct trigrams."""
+    trigrams, owners, counts = _count_trigrams(texts, np.arange(len(texts)))
+    bundles = profiles.space.bundle(trigrams, owners, counts, len(texts))
     lengths = np.linalg.norm(bundles, axis=1, keepdims=True)
     cosines = bundles @ profiles.prototypes.T / np.maximum(lengths, 1)
-    return np.hstack([np.where(lengths > 0, -2, 0), cosines.round(9)])
+    sizes = np.bincount(owners, minlength=len(texts))
+    return np.hstack([np.where(lengths > 0, -2, 0), cosines.round(9)]), sizes
 
 
 def _count_trigrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,13 +1,17 @@
 """The sentences here are made up for the tests."""
 
+import random
 import zlib
+from base64 import b64encode
 from collections import Counter
 from hashlib import shake_128
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from leadline.llm import language, queries
+from leadline.llm.corpus import read_table
 from leadline.llm.language import Space, identify_language, keep_known_languages, learn_profiles
 from tests.llm.corpora import bag, documents, odd_rows, stored, table
 
@@ -79,6 +83,22 @@ def test_the_filter_drops_what_resembles_no_learned_language(spark):
     assert bag(identify_language(docs, unlearned), "lang_pred", "score") == {("und", 0): 4}
 
 
+def test_calibrated_profiles_reject_noise_and_other_languages_in_their_script(spark, sample):
+    draw, docs = random.Random(0), read_table(spark, sample, "documents")
+    noise = ["".join(draw.choices(ascii_lowercase, k=6)) for _ in range(5000)]
+    strangers = [
+        " ".join(noise[:9]),
+        " ".join(noise),
+        b64encode(draw.randbytes(9000)).decode(),
+        "Tänään on kaunis päivä ja lapset leikkivät puutarhassa. Illalla menemme järvelle uimaan.",
+        "Hoje o tempo está bonito e as crianças brincam no jardim. À noite vamos nadar no lago.",
+    ]
+    taught, held_out = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
+    profiles = language.calibrate(learn_profiles(taught), taught)
+    assert keep_known_languages(documents(spark, enumerate(strangers)), profiles).isEmpty()
+    assert keep_known_languages(held_out, profiles).count() >= 0.99 * held_out.count()
+
+
 def test_held_out_documents_of_the_sample(spark, sample):
     truth = dict(stored(sample, "documents", "doc_id", "lang"))
     held_out = [row for row in queries.document_languages(spark, sample).collect() if row.held_out]

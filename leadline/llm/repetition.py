@@ -100,7 +100,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def _maximal_repeats(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The first words and ends of the occurrences of repeats that no longer one contains."""
     order, common = suffix_array(words)
-    depth = np.zeros(len(order), np.int64)
+    depth = np.zeros_like(common)
     depth[order] = np.maximum(common, np.roll(common, -1))
     starts = np.flatnonzero((depth >= min_words) & (depth >= np.roll(depth, 1)))
     return starts, starts + depth[starts]

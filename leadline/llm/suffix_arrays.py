@@ -1,50 +1,84 @@
-"""Suffix arrays over the words of a batch of texts, by prefix doubling."""
+"""Suffix arrays over the words of a batch of texts, in a few 32-bit arrays of their length."""
 
 import numpy as np
 
 from leadline.llm.words import Words
 
+_WORDS_AT_ONCE = 1 << 18
+
 
 def suffix_array(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order, text by text, and the words that each shares with the one before.
 
-    A suffix is the index of its first word and ends with its text. Each round sorts only the
-    suffixes that are still tied, by the rank of the suffix half their known length further on.
+    A suffix is the index of its first word and ends with its text.
+    """
+    remaining = words.remaining.astype(np.int32)
+    order = _sort_suffixes(words, remaining)
+    return order, _common_prefixes(words, order, remaining)
+
+
+def _sort_suffixes(words: Words, remaining: np.ndarray) -> np.ndarray:
+    """Prefix doubling: each round sorts the suffixes still tied, by the rank of one further on.
+
+    Groups of tied suffixes are refined in place, a few at a time. Ranks that have been refined
+    early only tell more, as Larsson and Sadakane show in "Faster Suffix Sorting" (2007).
     """
-    size, remaining = len(words.codes), words.remaining
-    order, slots = np.arange(size), np.arange(size)
-    rank = np.zeros(size + 1, np.int32)
-    keys = words.owners * max(len(words.vocabulary), 1) + words.codes
-    ranks_by_level = []
-    while len(slots):
-        sorting = np.argsort(keys)
-        suffixes, keys = order[slots][sorting], keys[sorting]
-        order[slots] = suffixes
-        opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        rank = rank.copy()
-        rank[suffixes] = np.maximum.accumulate(np.where(opens[:-1], slots, 0)) + 1
-        known = 1 << len(ranks_by_level)
-        ranks_by_level.append(rank)
-        tied = ~(opens[:-1] & opens[1:])
-        slots, suffixes = slots[tied], suffixes[tied]
-        further = np.where(remaining[suffixes] > known, suffixes + known, size)
-        keys = rank[suffixes].astype(np.int64) << 32 | rank[further]
-    return order, _common_prefixes(order, ranks_by_level, remaining)
-
-
-def _common_prefixes(
-    order: np.ndarray, ranks_by_level: list[np.ndarray], remaining: np.ndarray
+    size = len(words.codes)
+    order, rank = np.arange(size, dtype=np.int32), np.zeros(size + 1, np.int32)
+    rank[:size] = np.repeat(words.bounds[:-1].astype(np.int32) + 1, words.counts)
+    tied, known = np.ones(size, bool), 0
+    while tied.any():
+        cuts = np.unique([*rank[order[::_WORDS_AT_ONCE]] - 1, size])
+        for first, beyond in zip(cuts, cuts[1:], strict=False):
+            slots = np.arange(first, beyond, dtype=np.int32)[tied[first:beyond]]
+            suffixes = order[slots]
+            keys = rank[suffixes].astype(np.int64)
+            keys <<= 32
+            if known:
+                keys |= rank[np.where(remaining[suffixes] > known, suffixes + known, size)]
+            else:
+                keys |= words.codes[suffixes]
+            order[slots] = suffixes = suffixes[np.argsort(keys)]
+            keys.sort()
+            opens = np.ones(len(slots) + 1, bool)
+            opens[1:-1] = keys[1:] != keys[:-1]
+            del keys
+            rank[suffixes] = np.maximum.accumulate(np.where(opens[:-1], slots, 0)) + 1
+            tied[slots] = ~(opens[:-1] & opens[1:])
+        known = max(2 * known, 1)
+    return order
+
+
+def _common_prefixes(words: Words, order: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """After Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009).
+
+    Neighbours that follow equal words share one word less than the suffixes that start there. Only
+    the others are compared word by word, which takes at most ``2 n log n`` steps in all.
+    """
+    codes, size = words.codes, len(order)
+    opens_text = np.zeros(size + 1, bool)
+    opens_text[words.bounds] = True
+    preceding = np.where(opens_text[order], -1, codes[order - 1])
+    slots = np.flatnonzero((preceding != np.roll(preceding, 1)) & ~opens_text[:-1])
+    ends = np.arange(size, dtype=np.int32)
+    for done in range(0, len(slots), _WORDS_AT_ONCE):
+        ours, theirs = (order[slots[done : done + _WORDS_AT_ONCE] - back] for back in (0, 1))
+        limits = np.minimum(remaining[ours], remaining[theirs])
+        ends[ours] += _matching_words(codes, ours, theirs, limits)
+    return np.maximum.accumulate(ends)[order] - order
+
+
+def _matching_words(
+    codes: np.ndarray, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """Equal ranks at level ``n`` mean ``2 ** n`` equal words, so a length is found bit by bit."""
-    common = np.zeros(len(order), np.int64)
-    if not ranks_by_level:
-        return common
-    first_words = ranks_by_level[0][order]
-    slots = np.flatnonzero(first_words[1:] == first_words[:-1]) + 1
-    ours, theirs = order[slots], order[slots - 1]
-    limit = np.minimum(remaining[ours], remaining[theirs])
-    shared = np.zeros(len(slots), np.int64)
-    for level, rank in reversed(list(enumerate(ranks_by_level[:-1]))):
-        shared[(shared < limit) & (rank[ours + shared] == rank[theirs + shared])] += 1 << level
-    common[slots] = shared
-    return common
+    """For how many words pairs of suffixes agree. Steps grow as fewer pairs are left."""
+    shared, going, step = np.zeros(len(ours), np.int32), np.arange(len(ours)), 1
+    while len(going):
+        ahead = shared[going, None] + np.arange(step, dtype=np.int32)
+        mine, other = (codes.take(at[going, None] + ahead, mode="clip") for at in (ours, theirs))
+        agree = (mine == other) & (ahead < limits[going, None])
+        throughout = agree.all(axis=1)
+        shared[going] += np.where(throughout, step, agree.argmin(axis=1)).astype(np.int32)
+        going = going[throughout]
+        step = min(4 * step, _WORDS_AT_ONCE // max(len(going), 1))
+    return shared

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 
 from leadline.llm import queries
 from leadline.llm.repetition import QualityRules, apply_quality_rules, measure_repetition
@@ -31,7 +33,9 @@ def base_measures(doc_id, text):
     return doc_id, *counts, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_the_suffix_array_is_that_of_a_plain_sort():
+@pytest.mark.parametrize("words_at_once", [16, 1 << 18])
+def test_the_suffix_array_is_that_of_a_plain_sort(monkeypatch, words_at_once):
+    monkeypatch.setattr("leadline.llm.suffix_arrays._WORDS_AT_ONCE", words_at_once)
     texts = [prose(n, n % 70, vocabulary=1 + n % 3) for n in range(200)]
     words = split_words(pa.array(texts), NON_SPACE)
     owners, codes = words.owners.tolist(), words.codes.tolist()
@@ -42,6 +46,15 @@ def test_the_suffix_array_is_that_of_a_plain_sort():
     assert common.tolist() == [len(commonprefix(pair)[1:]) for pair in neighbours]
 
 
+def test_memory_does_not_grow_with_the_length_of_the_repeats():
+    words = split_words(pa.array([f"{prose(1, 1000)} " * 1000]), NON_SPACE)
+    tracemalloc.start()
+    _, common = suffix_array(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert common.max() == 999_000 and peak < 44 * len(common)
+
+
 def test_spans_and_longest_repeats_equal_those_of_counted_windows(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(["é ", "😀b\n", " c\t"], k=n % 45)) for n in range(300)]

@@ -151,12 +151,16 @@ def repetition_quality(spark: SparkSession, source: str) -> DataFrame:
 def quality_sample(spark: SparkSession, source: str, share: float | None = None) -> DataFrame:
     """Every document's weight and rank in a draw toward those labelled as of good quality.
 
-    By default the share drawn is that of good documents among the labelled, or all without labels.
+    A document is good if any label with its id has a ``quality`` of 1. By default the share drawn
+    is that of good ones among the labels, repeats included and null qualities left out, or all
+    without any. Labels that are all bad leave nothing to draw toward, which is an error.
     """
     docs, labels = _texts(spark, source), read_table(spark, source, "labels")
     good = KeySet(labels.where("quality = 1").select("doc_id")).keep(docs)
     if share is None:
         share = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()[0]
+        if not share:
+            raise ValueError("no document is labelled as of good quality")
     return resampling.resample(docs, resampling.fit_log_ratios(good, docs), share)
 
 

@@ -1,13 +1,16 @@
 import math
+import re
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
+import xxhash
 
 from leadline.llm import queries
-from leadline.llm.corpus import read_table
+from leadline.llm.corpus import DOCUMENT_KEY, read_table
 from leadline.llm.resampling import fit_log_ratios, resample, weigh_documents
-from tests.llm.corpora import bag, documents, odd_rows, stored
+from tests.llm.corpora import bag, documents, odd_rows, prose, stored, table
 
 
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
@@ -23,6 +26,49 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
     ]
 
 
+def buckets_of(text):
+    def bucket(*gram):
+        state = 0
+        for word in reversed(gram):
+            state = (state + xxhash.xxh3_64_intdigest(word)) * 0x9E3779B97F4A7C15 % 2**64
+            state ^= state >> 32
+        return state % 2**31 * 10_000 >> 31
+
+    words = re.findall(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff \t-\r]+", text.encode().lower())
+    return [*map(bucket, words), *map(bucket, words, words[1:])]
+
+
+def test_weights_noise_and_the_kept_rows_equal_those_worked_out_one_by_one(spark):
+    texts = [f"{prose(n, 1 + n % 9, vocabulary=30)}, É!" for n in range(300)]
+    docs = documents(spark, enumerate(texts))
+    raw, target = (Counter(sum(map(buckets_of, some), [])) for some in (texts, texts[:40]))
+
+    def log_ratio(bucket):
+        expected = (raw[bucket] + 1) / (raw.total() + 10_000)
+        return math.log((target[bucket] + 100 * expected) / (target.total() + 100) / expected)
+
+    weights = [sum(map(log_ratio, buckets_of(text))) for text in texts]
+    hashes = bag(docs, "doc_id", f"xxhash64(0, {DOCUMENT_KEY})")
+    bits = {n: drawn % 2**64 >> 12 for n, drawn in hashes}
+    order = sorted(bits, key=lambda n: math.log(-math.log((bits[n] + 0.5) / 2**52)) - weights[n])
+    ranked = resample(docs, fit_log_ratios(docs.where("doc_id < 40"), docs, prior=0.01), 0.2)
+    assert sorted(bag(ranked, "rank", "doc_id", "log_weight", "kept")) == [
+        (rank, n, pytest.approx(weights[n]), rank <= 60) for rank, n in enumerate(order, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("labels", "kept"),
+    [([], 8), ([(1, None)], 8), ([(1, 1), (1, 1), (None, 1), (1, 0), (2, None)], 6), ([(1, 0)], 0)],
+)
+def test_empty_null_repeated_and_all_bad_labels(spark, tmp_path, labels, kept):
+    docs = table(spark, ((n, prose(n, 9)) for n in range(8)), "doc_id BIGINT, text STRING")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    with nullcontext() if kept else pytest.raises(ValueError, match="good quality"):
+        assert queries.quality_sample(spark, str(tmp_path)).where("kept").count() == kept
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(uncoalesced):
     docs = uncoalesced.range(100_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a', 'b') AS text")
     target = docs.where("text = 'a' OR doc_id % 8 = 1")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadline.operators.joins import broadcast_if_small
+from leadline.operators.joins import sparse_join
 from leadline.session import checkpointed
 
 
@@ -125,8 +125,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in the ``key`` column of ``keys``."""
-    unwanted = broadcast_if_small(checkpointed(keys.select("key").distinct()))
-    return keyed(docs).join(unwanted, "key", "left_anti").select("doc.*")
+    unwanted = checkpointed(keys.select("key").distinct())
+    return sparse_join(keyed(docs), unwanted, ["key"], "left_anti").select("doc.*")
 
 
 def _limit_transfers(spark: SparkSession) -> None:

@@ -28,8 +28,9 @@ from leadline.llm.corpus import DOCUMENT_KEY, Columns, annotate, keyed, without
 from leadline.llm.sketches import Similarity, shingle_sets
 from leadline.llm.spans import let
 from leadline.llm.verification import Verifier
+from leadline.operators.bloom import BloomFilter
 from leadline.operators.components import connected_components
-from leadline.operators.joins import broadcast_if_small, lookup, with_group_totals
+from leadline.operators.joins import lookup, sparse_join, with_group_totals
 from leadline.session import checkpointed
 from leadline.storage.scratch import Keep, scratch_tables
 
@@ -75,8 +76,7 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return single
     once = (
-        keyed(docs)
-        .join(broadcast_if_small(repeated), "key", "left_semi")
+        sparse_join(keyed(docs), repeated, ["key"], "left_semi")
         .groupBy("key")
         .agg(*exprs("min_by(doc, xxhash64(string(doc))) AS doc"))
     )
@@ -94,7 +94,7 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, pivots: int) -
             .agg(*exprs("min(key) AS key", "first(n_shingles) AS size", "first(sketch) AS sketch"))
             .selectExpr("*", "monotonically_increasing_id() AS node")
         )
-        listed = keep(_rarest_values(nodes, similarity))
+        listed = keep(_rarest_values(nodes, similarity, keep))
         n_shingles = listed.selectExpr("coalesce(sum(size), 0)").first()[0]
         verifier = Verifier(keep(_full_sets(texts, listed, similarity)), n_shingles, similarity)
         labels = _LinkSearch(verifier, similarity.min_percent, keep).components(listed, pivots)
@@ -114,16 +114,18 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(texts, schema, sketch).drop("text")
 
 
-def _shared_values(nodes: DataFrame, values: str) -> DataFrame:
+def _shared_values(nodes: DataFrame, values: str, keep: Keep) -> DataFrame:
     """Each node's values that others have too, ``commonest`` first, and the sum of their counts."""
     postings = nodes.selectExpr("node", f"explode({values}) AS value")
-    shared = postings.groupBy("value").agg(*exprs("count(*) AS holders")).where("holders > 1")
+    shared = keep(postings.groupBy("value").agg(*exprs("count(*) AS holders")).where("holders > 1"))
+    # Most values have one holder, and need not be shuffled a second time.
+    postings = postings.where(BloomFilter(shared, ["value"]).may_hold())
     commonest = "sort_array(collect_list(struct(holders, value)), false).value AS commonest"
     counted = lookup(postings, shared, ["value"], "inner")
     return counted.groupBy("node").agg(*exprs(commonest, "sum(holders) AS company"))
 
 
-def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_values(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The ``values`` to list a node under: its sketch's rarest, less those that it alone has.
 
     Two sketches that share ``m`` values share one outside the ``m - 1`` commonest of each.
@@ -131,7 +133,7 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     sampled = f"least(size, {similarity.sketch_size})"
     needed = f"int(ceil({sampled} * {similarity.min_matches} / {similarity.sketch_size}))"
     return (
-        _shared_values(nodes, "sketch")
+        _shared_values(nodes, "sketch", keep)
         .join(nodes.select("node", "key", "size"), "node")
         .where(f"size(commonest) >= {needed}")
         .selectExpr(
@@ -146,7 +148,7 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(texts: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
     """Read the listed nodes' texts again for their ``shingles``, which no other node needs."""
-    chosen = texts.join(broadcast_if_small(listed.select("key", "node")), "key")
+    chosen = sparse_join(texts, listed.select("key", "node"), ["key"], "inner")
     return annotate(
         chosen.select("node", "text").dropDuplicates(["node"]),
         "shingles ARRAY<BIGINT>",
@@ -175,7 +177,7 @@ class _LinkSearch:
             drawn = f"shiftrightunsigned(xxhash64(node, {pivots}), 1) / pow(2, 63) * members"
             pivot = f"if(outsiders > {pivots}, {drawn} <= {pivots}, component <> largest)"
             lists = lists.selectExpr("*", f"{pivot} AS pivot")
-            links = self.keep(self.verifier.links(self._pivot_requests(lists)))
+            links = self.keep(self.verifier.among(lists).links(self._pivot_requests(lists)))
             if not links.isEmpty():
                 labels = _components(links.union(labels))
             lists = lists.where(f"outsiders > {pivots} AND NOT pivot")
@@ -205,7 +207,7 @@ class _LinkSearch:
         needed = f"int(ceil(size * {self.percent} / 100))"
         max_partner = f"{100 + self.percent}L * ({needed} + rarer) div {self.percent} - size"
         return self.keep(
-            _shared_values(sets, "shingles")
+            _shared_values(sets, "shingles", self.keep)
             .join(sets.selectExpr("node", "bigint(size(shingles)) AS size"), "node")
             .selectExpr("*", f"posexplode(slice(commonest, {needed}, int(size))) AS (rarer, value)")
             .selectExpr("value", "node", "size", f"{max_partner} AS max_partner")

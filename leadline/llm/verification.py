@@ -5,7 +5,9 @@ partners in one bucket, and takes that document's values there once, however man
 """
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from leadline.llm.corpus import Columns, map_batches
 from leadline.llm.sketches import Similarity, overlaps, union_sketch_matches
 from leadline.llm.words import lists
+from leadline.operators.bloom import BloomFilter
 
 Test = Callable[[np.ndarray, list[np.ndarray]], np.ndarray]
 
@@ -32,6 +35,12 @@ class Verifier:
         buckets = max(2 * cores, ceil(n_shingles / _SHINGLES_PER_BUCKET))
         self.bucket = f"pmod(xxhash64(node), {buckets}) AS bucket"
 
+    def among(self, nodes: DataFrame) -> Self:
+        """A verifier for requests that name only these nodes, which shuffles few other sets."""
+        narrowed = copy(self)
+        narrowed.sets = self.sets.where(BloomFilter(nodes, ["node"]).may_hold())
+        return narrowed
+
     def links(self, requests: DataFrame) -> DataFrame:
         """An edge from a ``node`` to each component, its ``peer``, with a truly similar partner."""
         size, percent = self._similarity.sketch_size, self._similarity.min_percent

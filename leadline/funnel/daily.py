@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from leadline.crm import visit_attended, visit_missed
+from leadline.crm import CUSTOMER_KEY, visit_attended, visit_missed
 from leadline.functions.ratios import Rounding, percent
 from leadline.functions.sql import exprs, literal, money, sums
 from leadline.functions.text import classify, mentions
-from leadline.operators.bloom import BloomFilter
+from leadline.operators.bloom import BloomFilter, worth_filtering
 from leadline.operators.joins import lookup
 from leadline.operators.rows import repeat_rows, stack
 from leadline.settings import Settings
@@ -70,10 +70,13 @@ def attribute_deals(
     """Give each converted deal row the products of its customer's visits on the booked day.
 
     Visits of any age count, since a deal can close long after its visit. Few of them belong to a
-    deal that closed in the period, and a Bloom filter of the deals drops the rest at the scan.
+    deal that closed in the period. Unless the table is tiny, a Bloom filter of the deals drops the
+    others at the scan.
     """
-    booked = BloomFilter(converted, VISIT_KEY).may_hold("tenant", "customer_id", "date(start_date)")
-    return match_visits(converted, appointments.where(booked), settings, per_visit)
+    if worth_filtering(appointments):
+        deals = BloomFilter(converted, VISIT_KEY)
+        appointments = appointments.where(deals.may_hold(*CUSTOMER_KEY, "date(start_date)"))
+    return match_visits(converted, appointments, settings, per_visit)
 
 
 def match_visits(

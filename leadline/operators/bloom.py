@@ -14,6 +14,8 @@ from leadline.functions.sql import exprs
 MAX_CELLS = 1 << 20
 # With more keys than this, most other rows pass it too.
 USEFUL_KEYS = 32 * MAX_CELLS
+# A smaller table is shuffled whole in less time than a filter takes to build.
+WORTHWHILE_BYTES = 2 << 20
 
 _SHIFTS = (32, 38, 44, 50)
 
@@ -57,6 +59,12 @@ class BloomFilter:
         return held.bitwiseAND(bits).eqNullSafe(bits)
 
 
+def worth_filtering(rows: DataFrame) -> bool:
+    """Whether Spark takes a table to be so large that a filter saves time."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) >= WORTHWHILE_BYTES
+
+
 def _cell(hashed: str) -> str:
     return f"int({hashed} & {MAX_CELLS - 1})"
 

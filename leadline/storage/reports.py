@@ -183,11 +183,11 @@ def _summary(pages: DataFrame, partial: bool) -> list[Column]:
 
 def _holds(store: Store, table: Table, digest: str, tenants: str) -> bool:
     """Whether the stored pages have that summary. Those that cannot be read do not."""
+    if not store.partitions(table):
+        return digest == "0"
     raw = replace(table, file_format="text", schema=f"value STRING, {_PAGE_DDL}")
     try:
         lines = slice_by(store.read(raw), tenant=json.loads(tenants))
-        # Without files, Spark cannot tell that the page's key is not a part of the text.
-        lines = lines if lines.inputFiles() else lines.limit(0)
         return lines.selectExpr(checksum([*_PAGE_KEY, "value"])).first()[0] == digest
     except (PySparkException, Py4JJavaError):
         return False

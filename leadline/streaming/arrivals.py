@@ -5,7 +5,7 @@ aggregated batch no longer knows its files. Their names therefore travel beside
 one row per file, and one Spark job reads all their footers before the batch is applied.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from math import ceil
 from urllib.parse import unquote
 
@@ -20,8 +20,11 @@ from leadline.functions.sql import literal
 from leadline.operators.rows import stack
 from leadline.sources.schemas import SchemaError, SourceSchema
 
-_FOOTERS_PER_TASK = 128
-_LINEAGE = ("_table", "_file")
+# A file, and the serialized Arrow schema in its footer.
+Footer = tuple[str, bytes | None]
+
+_FOOTERS = pa.schema({"uri": pa.string(), "footer": pa.binary()})
+_FOOTERS_PER_TASK = 16
 
 
 class Arrivals:
@@ -55,20 +58,20 @@ class Arrivals:
 
     def checked(self, batch: DataFrame) -> DataFrame:
         """The job's own rows of such a batch. Raise if a file lacks a column or mistypes it."""
-        tasks = ceil(self._files_per_batch * len(self._tables) / _FOOTERS_PER_TASK)
-        files = batch.where("_file IS NOT NULL").select(*_LINEAGE).repartition(tasks, "_file")
-        for name, uri, footer in _distinct_footers(files).collect():
-            table, path = self._tables[name], unquote(uri)
+        files = dict(batch.where("_file IS NOT NULL").select("_file", "_table").collect())
+        for uri, footer in _distinct_footers(batch.sparkSession, files):
+            path = unquote(uri)
             types = _column_types(footer) if footer else self._spark.read.parquet(path).dtypes
-            if problems := table.problems(dict(types)):
+            if problems := self._tables[files[uri]].problems(dict(types)):
                 raise SchemaError(f"{path}: {problems}")
-        return batch.where("_file IS NULL").drop(*_LINEAGE)
+        return batch.where("_file IS NULL").drop("_file", "_table")
 
 
-def _distinct_footers(files: DataFrame) -> DataFrame:
-    """Per task, one file of each table and serialized Arrow schema.
+def _distinct_footers(spark: SparkSession, files: Mapping[str, str]) -> list[Footer]:
+    """Of files and their tables, one for each table and schema that a task meets.
 
-    A file on a file system that only Spark can reach is returned without a schema.
+    A file on a file system that only Spark can reach is returned without a schema. The footers of
+    fewer files than one task takes are read here, which is quicker than starting it.
     """
 
     def footer(uri: str) -> bytes | None:
@@ -80,14 +83,19 @@ def _distinct_footers(files: DataFrame) -> DataFrame:
         return schema.remove_metadata().serialize().to_pybytes()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = pa.schema({"_table": pa.string(), "_file": pa.string(), "footer": pa.binary()})
         examples = {}
         for file in (row for batch in batches for row in batch.to_pylist()):
-            found = footer(file["_file"])
-            examples[file["_table"], found or file["_file"]] = {**file, "footer": found}
-        yield pa.RecordBatch.from_pylist(list(examples.values()), layout)
-
-    return files.mapInArrow(read, "_table STRING, _file STRING, footer BINARY")
+            found = footer(file["uri"])
+            examples[file["table"], found or file["uri"]] = {**file, "footer": found}
+        yield pa.RecordBatch.from_pylist(list(examples.values()), _FOOTERS)
+
+    listed = pa.table({"uri": list(files), "table": list(files.values())})
+    if len(files) < _FOOTERS_PER_TASK:
+        [footers] = read(listed.to_batches())
+    else:
+        dealt = spark.createDataFrame(listed).coalesce(ceil(len(files) / _FOOTERS_PER_TASK))
+        footers = dealt.mapInArrow(read, "uri STRING, footer BINARY").toArrow()
+    return [(row["uri"], row["footer"]) for row in footers.to_pylist()]
 
 
 def _column_types(footer: bytes) -> Iterator[tuple[str, str]]:

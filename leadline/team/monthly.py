@@ -14,7 +14,9 @@ from leadline.crm import (
 )
 from leadline.functions.sql import exprs, money, sums
 from leadline.functions.text import mentions
+from leadline.operators.bitmaps import distinct_per_word
 from leadline.operators.joins import lookup
+from leadline.operators.rows import stack
 from leadline.settings import Patterns, Settings
 
 MONTH_KEY = ["tenant", "name", "month"]
@@ -29,17 +31,12 @@ def seller_orders(sales_orders: DataFrame, settings: Settings) -> DataFrame:
 
 def seller_monthly(sales_orders: DataFrame, settings: Settings) -> DataFrame:
     """Distinct orders, revenue and distinct customers per seller and month."""
-    return (
-        seller_orders(sales_orders, settings)
-        .groupBy(*MONTH_KEY)
-        .agg(
-            *exprs(
-                "count(DISTINCT order_id) AS sales",
-                f"{money('sum(total_price)')} AS revenue",
-                "count(DISTINCT customer_id) AS customers",
-            )
-        )
-    )
+    orders = seller_orders(sales_orders, settings)
+    parts = [
+        distinct_per_word(orders, MONTH_KEY, "order_id", "sales", "sum(total_price) AS revenue"),
+        distinct_per_word(orders, MONTH_KEY, "customer_id", "customers"),
+    ]
+    return stack(parts).groupBy(*MONTH_KEY).agg(*exprs(*sums("sales", "revenue", "customers")))
 
 
 def sdr_leads(deals: DataFrame, settings: Settings) -> DataFrame:

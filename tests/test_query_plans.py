@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a query scales."""
 
+import random
 import re
 
 import pytest
 
 from leadline import catalog
 from tests.plans import rows_shuffled
-from tests.rows import deal, visit
+from tests.rows import deal, order, values, visit
 
 
 @pytest.fixture
@@ -57,6 +58,17 @@ def test_the_widest_column_is_read_only_where_it_is_needed(plan_of, name):
 
 def test_visits_that_no_deal_can_match_are_not_shuffled(uncoalesced, source):
     closed = [deal(n, booked="07-01", sold="07-02") for n in range(2000)]
-    tables = source(deals=closed, appointments=map(visit, range(20_000)))
+    draw = random.Random(0)
+    visits = [visit(n, employee_name=draw.randbytes(100).hex()) for n in range(20_000)]
+    tables = source(deals=closed, appointments=visits)
     pairs = catalog.named_queries()["deal_product_attribution"](uncoalesced, tables)
     assert 2000 <= rows_shuffled(pairs, "visit_at") < 2050
+    assert [row.product for row in pairs.collect()] == ["Lentes"] * 2000
+
+
+def test_two_distinct_counts_do_not_expand_the_rows(plan_of, spark, source):
+    assert "Expand" not in plan_of("seller_monthly")
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    orders = [order(n, customer_id=c) for n in ids for c in (None, *ids[:4])]
+    months = catalog.named_queries()["seller_monthly"](spark, source(sales_orders=orders))
+    assert values(months, "sales", "revenue", "customers") == [(9, 4500, 4)]

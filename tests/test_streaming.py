@@ -180,7 +180,7 @@ def test_a_mistyped_file_is_named_though_the_job_ignores_its_column_and_its_rows
         deliver(jobs.CoverageAlerts, settings=Settings(tenants=("main",)), deals=[deal()])
 
 
-def test_a_batch_of_many_files_starts_no_job_per_file(spark, tmp_path):
+def test_many_files_are_checked_without_a_job_for_each(spark, tmp_path):
     def jobs_started(files):
         inbox = tmp_path / f"inbox-{files}"
         for number in range(files):
@@ -191,8 +191,12 @@ def test_a_batch_of_many_files_starts_no_job_per_file(spark, tmp_path):
         assert values(job.read(), "leads") == [files]
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
 
-    # Spark itself lists many files by one more job.
-    assert 0 < jobs_started(60) <= jobs_started(1) + 1
+    assert 0 < jobs_started(40) == jobs_started(80)
+    narrow = tmp_path / "inbox-50" / "deals" / "narrow.parquet"
+    write_table(narrow, DEALS, [deal()])
+    pq.write_table(pq.read_table(narrow).drop_columns("click_id"), narrow)
+    with pytest.raises(StreamingQueryException, match="narrow.parquet: click_id is missing"):
+        jobs_started(50)
 
 
 def test_late_leads_withdraw_an_alert(deliver):

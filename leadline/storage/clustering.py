@@ -19,7 +19,8 @@ from leadline.functions.sql import exprs, literal, one_of
 from leadline.operators.joins import KeySet
 from leadline.settings import Layout
 
-PAGE_ROWS = 512
+# One key costs its own page, and the two that its tenant shares with others.
+PAGE_ROWS = 256
 _ROW_GROUP_BYTES = 16 << 20
 # A scan evaluates its ranges on every row of the pages that it does read.
 MAX_RANGES = 64

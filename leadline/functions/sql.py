@@ -84,13 +84,10 @@ def sums(*measures: str, where: str | None = None) -> list[str]:
     return totals
 
 
-def checksum(columns: Iterable[str], weight: str = "1") -> str:
-    """An aggregate, as text, that is the same for the same rows in any order.
-
-    It sums a 64-bit hash of each row, so rows with opposite weights cancel out.
-    """
+def checksum(columns: Iterable[str]) -> str:
+    """An aggregate, as text, that sums a 64-bit hash of each row and so ignores their order."""
     values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
-    return f"string(coalesce(sum({weight} * CAST(xxhash64({values}) AS DECIMAL(20,0))), 0))"
+    return f"string(coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28,0))), 0))"
 
 
 def exprs(*expressions: str) -> list[Column]:

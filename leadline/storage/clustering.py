@@ -2,15 +2,16 @@
 
 Files are sorted by tenant and then by an id or a day, in small pages. A read turns its keys into a
 bounded number of ranges, which Spark pushes into the scan, where Parquet's statistics rule out all
-other row groups and pages. Large id spaces are also dealt into folders, so that a read need not
-open every file to find that out.
+other row groups and pages. Where tenants outnumber the ranges, those with nearby keys share one.
+Large id spaces are also dealt into folders, so that a read need not open every file's footer.
 """
 
 import heapq
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -24,6 +25,9 @@ PAGE_ROWS = 256
 _ROW_GROUP_BYTES = 16 << 20
 # A scan evaluates its ranges on every row of the pages that it does read.
 MAX_RANGES = 64
+# Pages are compared with each value of a list this short, but only with the ends of a longer one.
+_SHORT_LIST = 10
+_MAX_POOLED = _SHORT_LIST * MAX_RANGES
 # Keys are summarised in ever wider cells until there are few enough to collect.
 _MAX_CELLS = 20_000
 _WIDENINGS = (1, 1 << 6, 1 << 12, 1 << 24, 1 << 62)
@@ -106,18 +110,29 @@ class Clustering:
         return None
 
     def _condition(self, cells: list[KeyRange]) -> str:
-        def between(low: int | date, high: int | date) -> str:
-            return f"({self.column} >= {literal(low)} AND {self.column} <= {literal(high)})"
-
-        tenants = sorted({cell.tenant for cell in cells})
-        if len(tenants) > MAX_RANGES:
-            _, lows, highs = zip(*cells, strict=True)
-            return f"{one_of('tenant', tenants)} AND {between(min(lows), max(highs))}"
-        per_tenant = (
-            f"tenant = {literal(tenant)} AND ({' OR '.join(between(*r[1:]) for r in ranges)})"
-            for tenant, ranges in groupby(covering(cells, MAX_RANGES), lambda r: r.tenant)
-        )
-        return " OR ".join(per_tenant) or "false"
+        if not cells:
+            return "false"
+        few = len({cell.tenant for cell in cells}) <= MAX_RANGES
+        ranges = list(covering(cells, MAX_RANGES if few else _MAX_POOLED))
+        if len(ranges) > _MAX_POOLED or not _worth_testing(ranges):
+            return self._shared_range(ranges, len(ranges))
+        if few:
+            return " OR ".join(self._per_tenant(ranges))
+        pools = pooled(ranges, MAX_RANGES)
+        return " OR ".join(self._shared_range(pool, _SHORT_LIST) for pool in pools)
+
+    def _per_tenant(self, ranges: list[KeyRange]) -> Iterator[str]:
+        for tenant, own in groupby(ranges, lambda r: r.tenant):
+            spans = " OR ".join(self._between(low, high) for _, low, high in own)
+            yield f"tenant = {literal(tenant)} AND ({spans})"
+
+    def _shared_range(self, ranges: list[KeyRange], per_list: int) -> str:
+        tenants, lows, highs = zip(*ranges, strict=True)
+        lists = (one_of("tenant", some) for some in batched(sorted({*tenants}), per_list))
+        return f"{self._between(min(lows), max(highs))} AND ({' OR '.join(lists)})"
+
+    def _between(self, low: int | date, high: int | date) -> str:
+        return f"({self.column} >= {literal(low)} AND {self.column} <= {literal(high)})"
 
 
 def covering(cells: list[KeyRange], limit: int) -> Iterator[KeyRange]:
@@ -131,3 +146,41 @@ def covering(cells: list[KeyRange], limit: int) -> Iterator[KeyRange]:
     widest = [at for _, at in heapq.nlargest(limit + 1 - len(cuts), gaps)]
     for first, beyond in pairwise(sorted({*cuts, *widest})):
         yield cells[first]._replace(high=cells[beyond - 1].high)
+
+
+def pooled(ranges: list[KeyRange], limit: int) -> list[list[KeyRange]]:
+    """Deal some ranges of any tenants into at most ``limit`` pools of nearby ones.
+
+    Every member of a pool is read over the keys of all. So the pool that is cut in two next is the
+    one whose size times its spread is greatest, and a large tenant's high ids soon stand alone.
+    """
+
+    def weighed(pool: list[KeyRange]) -> tuple[int, list[KeyRange]]:
+        return -len(pool) * (_middle(pool[-1]) - _middle(pool[0])), pool
+
+    pools = [weighed(sorted(ranges, key=_middle))]
+    while len(pools) < limit and pools[0][0] < 0:
+        _, pool = heapq.heappop(pools)
+        cut = bisect_right(pool, (_middle(pool[0]) + _middle(pool[-1])) // 2, key=_middle)
+        heapq.heappush(pools, weighed(pool[:cut]))
+        heapq.heappush(pools, weighed(pool[cut:]))
+    return sorted(pool for _, pool in pools)
+
+
+def _worth_testing(ranges: list[KeyRange]) -> bool:
+    """Whether sorted ranges skip enough of what one range around them all would read.
+
+    Testing a row against ``MAX_RANGES`` of them is taken to cost as much as reading it.
+    """
+    least = min(_number(r.low) for r in ranges)
+    around = sum({r.tenant: _number(r.high) - least for r in ranges}.values())
+    within = sum(_number(r.high) - _number(r.low) for r in ranges)
+    return within * (1 + len(ranges) / MAX_RANGES) <= around
+
+
+def _middle(keys: KeyRange) -> int:
+    return (_number(keys.low) + _number(keys.high)) // 2
+
+
+def _number(key: int | date) -> int:
+    return key.toordinal() if isinstance(key, date) else key

@@ -1,13 +1,14 @@
 """Reading a clustered table by keys, with the default layout."""
 
 import random
+from datetime import date
 
 import pytest
 
 from leadline.operators.joins import KeySet
 from leadline.settings import Layout
 from leadline.storage import clustering
-from leadline.storage.clustering import Clustering, KeyRange, covering
+from leadline.storage.clustering import Clustering, KeyRange, covering, pooled
 from leadline.storage.store import Store, Table
 from tests.plans import rows_scanned
 from tests.rows import values
@@ -51,6 +52,34 @@ def test_no_key_is_lost_however_ranges_are_joined(spark, store, monkeypatch, ten
     assert values(store.read(TABLE, KeySet(frame(spark, [*held, *absent])))) == sorted(held)
 
 
+def test_the_newest_keys_of_many_unequal_tenants_cost_under_a_tenth(spark, output):
+    newest = spark.range(1, 201).selectExpr("string(id) AS tenant", "300000 div id AS id")
+    store = Store(spark, output)
+    store.merge(TABLE, newest.selectExpr("tenant", "explode(sequence(1, id)) AS id"))
+    found = store.read(TABLE, KeySet(newest))
+    assert rows_scanned(found) < store.read(TABLE).count() / 10
+    assert values(found) == values(newest)
+
+
+def test_no_day_is_lost_among_more_tenants_than_short_lists_hold(spark, output):
+    daily = Table("days", key=("tenant", "day"), clustering=Clustering.by_day())
+    days = spark.range(2000 * 5).selectExpr(
+        "id", "string(id % 2000) AS tenant", "date_add(DATE'2026-01-01', int(id % 301)) AS day"
+    )
+    store = Store(spark, output)
+    store.merge(daily, days.drop("id"))
+    wanted = days.where("id % 3 = 0").drop("id")
+    assert values(store.read(daily, KeySet(wanted))) == values(wanted)
+
+
+@pytest.mark.parametrize("tenants", [40, TENANTS])
+def test_keys_all_over_the_table_are_read_by_one_range(store, tenants):
+    wanted = store.read(TABLE).where(f"int(tenant) < {tenants} AND id % 9 = 0 AND id < {IDS}")
+    keys = KeySet(wanted.where("id >= 0"))
+    assert " OR " not in TABLE.clustering.locate(keys).condition
+    assert values(store.read(TABLE, keys)) == values(keys.rows)
+
+
 def test_no_keys_read_nothing(spark, store):
     found = store.read(TABLE, KeySet(frame(spark, [("3", None)])))
     assert (found.inputFiles(), values(found)) == ([], [])
@@ -61,3 +90,12 @@ def test_ranges_are_joined_across_the_narrowest_gaps_and_never_across_tenants():
     assert list(covering(cells, 9)) == cells
     assert list(covering(cells, 3)) == [("a", 0, 6), ("a", 100, 111), ("b", 111, 111)]
     assert list(covering(cells, 1)) == [("a", 0, 111), ("b", 111, 111)]
+
+
+def test_nearby_ranges_share_a_pool_and_equal_ones_are_never_parted():
+    a, b, c, d = (KeyRange(name, n, n) for name, n in zip("abcd", (5, 5, 9, 9000), strict=True))
+    assert pooled([a, b, c, d], 1) == [[a, b, c, d]]
+    assert pooled([d, a, b, c], 2) == [[a, b, c], [d]]
+    assert pooled([a, b, c, d], 9) == [[a, b], [c], [d]]
+    first, last = KeyRange("a", date.min, date.min), KeyRange("b", date.max, date.max)
+    assert pooled([first, last], 2) == [[first], [last]]

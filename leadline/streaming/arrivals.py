@@ -2,19 +2,24 @@
 
 A stream reads a column that a file lacks as null, so only the file's footer shows the fault. An
 aggregated batch no longer knows its files. Their names therefore travel beside the job's own rows,
-one row per file, and one Spark job reads all their footers before the batch is applied.
+one row per file, and one Spark job reads all their footers before the batch is applied. Files that
+PyArrow cannot reach are checked together too, through Spark's own reader.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import date, datetime
 from math import ceil
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyspark.errors import PySparkTypeError
+from pyspark.errors import PySparkException, PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from leadline.functions.sql import literal
 from leadline.operators.rows import stack
@@ -25,6 +30,15 @@ Footer = tuple[str, bytes | None]
 
 _FOOTERS = pa.schema({"uri": pa.string(), "footer": pa.binary()})
 _FOOTERS_PER_TASK = 16
+# Checking files together through Spark takes about as many jobs as reading this many one by one.
+_FEW_FILES = 5
+# Some value of each type that is not a number.
+_FILLERS = {
+    "string": "",
+    "boolean": False,
+    "date": date(2000, 1, 1),
+    "timestamp_ntz": datetime(2000, 1, 1),
+}
 
 
 class Arrivals:
@@ -59,14 +73,54 @@ class Arrivals:
     def checked(self, batch: DataFrame) -> DataFrame:
         """The job's own rows of such a batch. Raise if a file lacks a column or mistypes it."""
         files = dict(batch.where("_file IS NOT NULL").select("_file", "_table").collect())
+        unreached = defaultdict(list)
         for uri, footer in _distinct_footers(batch.sparkSession, files):
-            path = unquote(uri)
-            types = _column_types(footer) if footer else self._spark.read.parquet(path).dtypes
-            if problems := self._tables[files[uri]].problems(dict(types)):
-                raise SchemaError(f"{path}: {problems}")
+            table, path = self._tables[files[uri]], unquote(uri)
+            if footer:
+                _require(table, path, _column_types(footer))
+            else:
+                unreached[table].append(path)
+        for table, paths in unreached.items():
+            for path in _suspects(self._spark, table, paths):
+                _require(table, path, self._spark.read.parquet(path).dtypes)
         return batch.where("_file IS NULL").drop("_file", "_table")
 
 
+def _require(table: SourceSchema, path: str, types: Iterable[tuple[str, str]]) -> None:
+    if problems := table.problems(dict(types)):
+        raise SchemaError(f"{path}: {problems}")
+
+
+def _suspects(spark: SparkSession, table: SourceSchema, paths: list[str]) -> Iterator[str]:
+    """The files to look at one by one: those left by halving every group that is not all sound."""
+    if len(paths) <= _FEW_FILES:
+        yield from paths
+    elif not _all_sound(spark, table, paths):
+        half = len(paths) // 2
+        yield from _suspects(spark, table, paths[:half])
+        yield from _suspects(spark, table, paths[half:])
+
+
+def _all_sound(spark: SparkSession, table: SourceSchema, paths: list[str]) -> bool:
+    """Whether files with rows all have the table's columns, in a few jobs however many they are.
+
+    Merging their footers shows a wrong type, but not a column that only some of them lack. Spark
+    fills such a column with its default, so the files then have more values with one than without.
+    """
+    try:
+        merged = spark.read.parquet(*paths, mergeSchema=True)
+    except (PySparkException, Py4JJavaError):
+        return False
+    if table.problems(dict(merged.dtypes)):
+        return False
+    defaulted = StructType.fromDDL(table.ddl)
+    for field in defaulted:
+        field.metadata["EXISTS_DEFAULT"] = literal(_FILLERS.get(table.columns[field.name], 0))
+    filled = spark.read.schema(defaulted).parquet(*paths)
+    counts = [f"count({column})" for column in table.columns]
+    return merged.selectExpr(*counts).first() == filled.selectExpr(*counts).first()
+
+
 def _distinct_footers(spark: SparkSession, files: Mapping[str, str]) -> list[Footer]:
     """Of files and their tables, one for each table and schema that a task meets.
 

@@ -18,34 +18,29 @@ USEFUL_KEYS = 32 * MAX_CELLS
 WORTHWHILE_BYTES = 2 << 20
 
 _SHIFTS = (32, 38, 44, 50)
+# This lets about one other row in two hundred through.
+_KEYS_PER_CELL = 4
 
 
 class BloomFilter:
     """The keys of some rows, each as four bits of one 64-bit cell.
 
-    It is a subquery, so nothing runs until it is used. It sizes itself to a cell per key, up to
-    ``MAX_CELLS``; more keys only let more others through. It depends on the keys alone, so every
-    use of it and every retry gives the same answer.
+    It is a subquery, so nothing runs until it is used. It has up to ``MAX_CELLS`` cells; more keys
+    only let more others through. It depends on the keys alone, so every use of it and every retry
+    gives the same answer.
+
+    A caller that has counted the keys gives ``n_keys``, which only sets the size. Otherwise the
+    filter sizes itself to a cell per key, in two more stages of which one is a single task.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> None:
         self._types = dict(rows.select(*keys).dtypes)
-        filled = (
-            rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hashed")
-            .groupBy(*exprs(f"{_cell('hashed')} AS cell"))
-            .agg(*exprs(f"bit_or({_bits('hashed')}) AS bits"))
-            .selectExpr("collect_list(struct(cell, bits)) AS filled")
-        )
-        blanks = "transform(filled, (taken, cell) -> named_struct('cell', cell, 'bits', 0L))"
-        # The size is taken in a step of its own, or every cell's row would carry the whole list.
-        self._cells = (
-            filled.selectExpr("size(filled) AS size", f"concat(filled, {blanks}) AS cells")
-            .selectExpr("size", "inline(cells)")
-            .groupBy(*exprs("cell % size AS cell"))
-            .agg(*exprs("bit_or(bits) AS bits"))
-            .selectExpr("sort_array(collect_list(struct(cell, bits))).bits")
-            .scalar()
+        marks = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hashed").selectExpr(
+            f"{_cell('hashed')} AS cell", f"{_bits('hashed')} AS bits"
         )
+        folded = _self_sized(marks) if n_keys is None else _sized_for(marks, n_keys)
+        in_order = "sort_array(collect_list(struct(cell, bits))).bits"
+        self._cells = _merged(folded).selectExpr(in_order).scalar()
 
     def may_hold(self, *values: str) -> Column:
         """True for all rows whose key it holds and for a few others; never null.
@@ -65,6 +60,29 @@ def worth_filtering(rows: DataFrame) -> bool:
     return int(str(estimate)) >= WORTHWHILE_BYTES
 
 
+def _sized_for(marks: DataFrame, n_keys: int) -> DataFrame:
+    """The marks folded into enough cells for the keys, with a blank mark for every cell."""
+    size = min(n_keys // _KEYS_PER_CELL + 1, MAX_CELLS)
+    blanks = marks.sparkSession.range(size).selectExpr("int(id) AS cell", "0L AS bits")
+    return marks.selectExpr(f"cell % {size} AS cell", "bits").union(blanks)
+
+
+def _self_sized(marks: DataFrame) -> DataFrame:
+    """The same with as many cells as the marks would fill of ``MAX_CELLS``."""
+    filled = _merged(marks).selectExpr("collect_list(struct(cell, bits)) AS filled")
+    blanks = "transform(filled, (taken, cell) -> named_struct('cell', cell, 'bits', 0L))"
+    # The size is taken in a step of its own, or every cell's row would carry the whole list.
+    return (
+        filled.selectExpr("size(filled) AS size", f"concat(filled, {blanks}) AS cells")
+        .selectExpr("size", "inline(cells)")
+        .selectExpr("cell % size AS cell", "bits")
+    )
+
+
+def _merged(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("cell").agg(*exprs("bit_or(bits) AS bits"))
+
+
 def _cell(hashed: str) -> str:
     return f"int({hashed} & {MAX_CELLS - 1})"
 

@@ -151,3 +151,15 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(uncoalesced):
         *(("a", f"s{n:03d}", "hub") for n in range(200)),
         ("b", "hub", "c001"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("held", "n_keys", "most_others"), [(0, 0, 0), (20_000, 20_000, 1_000), (500, 0, 100_000)]
+)
+def test_a_counted_filter_keeps_all_its_keys_even_if_miscounted(spark, held, n_keys, most_others):
+    passing = spark.range(held + 100_000).where(
+        BloomFilter(spark.range(held), ["id"], n_keys).may_hold()
+    )
+    own, others = passing.selectExpr(f"count_if(id < {held})", f"count_if(id >= {held})").first()
+    assert own == held
+    assert others <= most_others

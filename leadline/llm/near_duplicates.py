@@ -119,7 +119,7 @@ def _shared_values(nodes: DataFrame, values: str, keep: Keep) -> DataFrame:
     postings = nodes.selectExpr("node", f"explode({values}) AS value")
     shared = keep(postings.groupBy("value").agg(*exprs("count(*) AS holders")).where("holders > 1"))
     # Most values have one holder, and need not be shuffled a second time.
-    postings = postings.where(BloomFilter(shared, ["value"]).may_hold())
+    postings = postings.where(BloomFilter(shared, ["value"], shared.count()).may_hold())
     commonest = "sort_array(collect_list(struct(holders, value)), false).value AS commonest"
     counted = lookup(postings, shared, ["value"], "inner")
     return counted.groupBy("node").agg(*exprs(commonest, "sum(holders) AS company"))

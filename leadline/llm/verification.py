@@ -38,7 +38,7 @@ class Verifier:
     def among(self, nodes: DataFrame) -> Self:
         """A verifier for requests that name only these nodes, which shuffles few other sets."""
         narrowed = copy(self)
-        narrowed.sets = self.sets.where(BloomFilter(nodes, ["node"]).may_hold())
+        narrowed.sets = self.sets.where(BloomFilter(nodes, ["node"], nodes.count()).may_hold())
         return narrowed
 
     def links(self, requests: DataFrame) -> DataFrame:

@@ -202,8 +202,9 @@ class _LinkSearch:
         """
         mixed = "min(component) < max(component) AS mixed"
         entries = self.keep(followers.select("value", "node", "component"))
-        nodes = with_group_totals(entries, ["value"], "node", mixed).where("mixed")
-        sets = self.keep(self.verifier.sets.join(nodes, "node", "left_semi"))
+        unsettled = with_group_totals(entries, ["value"], "node", mixed).where("mixed")
+        nodes = self.keep(unsettled.select("node").distinct())
+        sets = self.keep(sparse_join(self.verifier.sets, nodes, ["node"], "left_semi"))
         needed = f"int(ceil(size * {self.percent} / 100))"
         max_partner = f"{100 + self.percent}L * ({needed} + rarer) div {self.percent} - size"
         return self.keep(

@@ -2,6 +2,7 @@
 
 Documents are dealt into buckets of bounded size. A request asks to compare one document with some
 partners in one bucket, and takes that document's values there once, however many partners it has.
+Buckets go to tasks in turn, since hashing so few would give some tasks several and others none.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from leadline.llm.corpus import Columns, map_batches
 from leadline.llm.sketches import Similarity, overlaps, union_sketch_matches
 from leadline.llm.words import lists
 from leadline.operators.bloom import BloomFilter
+from leadline.session import shuffle_width
 
 Test = Callable[[np.ndarray, list[np.ndarray]], np.ndarray]
 
@@ -34,6 +36,7 @@ class Verifier:
         cores = sets.sparkSession.sparkContext.defaultParallelism
         buckets = max(2 * cores, ceil(n_shingles / _SHINGLES_PER_BUCKET))
         self.bucket = f"pmod(xxhash64(node), {buckets}) AS bucket"
+        self._tasks = min(buckets, shuffle_width(sets.sparkSession))
 
     def among(self, nodes: DataFrame) -> Self:
         """A verifier for requests that name only these nodes, which shuffles few other sets."""
@@ -83,7 +86,7 @@ class Verifier:
         visitors = requests.join(residents.drop("bucket"), "node")
         residents_first = (
             residents.unionByName(visitors, allowMissingColumns=True)
-            .repartition("bucket")
+            .repartitionById(self._tasks, F.expr("int(bucket)"))
             .sortWithinPartitions("bucket", F.isnotnull("partners"))
         )
         return map_batches(residents_first, _REQUESTS, answer)

@@ -18,8 +18,6 @@ USEFUL_KEYS = 32 * MAX_CELLS
 WORTHWHILE_BYTES = 2 << 20
 
 _SHIFTS = (32, 38, 44, 50)
-# This lets about one other row in two hundred through.
-_KEYS_PER_CELL = 4
 
 
 class BloomFilter:
@@ -29,16 +27,23 @@ class BloomFilter:
     only let more others through. It depends on the keys alone, so every use of it and every retry
     gives the same answer.
 
-    A caller that has counted the keys gives ``n_keys``, which only sets the size. Otherwise the
-    filter sizes itself to a cell per key, in two more stages of which one is a single task.
+    A caller that has counted the keys gives ``n_keys``, which only sets the size: four
+    ``keys_per_cell`` let about one other row in two hundred through, and two one in a thousand.
+    Otherwise it sizes itself to a cell per key, in two more stages of which one is a single task.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        n_keys: int | None = None,
+        keys_per_cell: int = 4,
+    ) -> None:
         self._types = dict(rows.select(*keys).dtypes)
         marks = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hashed").selectExpr(
             f"{_cell('hashed')} AS cell", f"{_bits('hashed')} AS bits"
         )
-        folded = _self_sized(marks) if n_keys is None else _sized_for(marks, n_keys)
+        folded = _self_sized(marks) if n_keys is None else _folded(marks, n_keys // keys_per_cell)
         in_order = "sort_array(collect_list(struct(cell, bits))).bits"
         self._cells = _merged(folded).selectExpr(in_order).scalar()
 
@@ -60,9 +65,9 @@ def worth_filtering(rows: DataFrame) -> bool:
     return int(str(estimate)) >= WORTHWHILE_BYTES
 
 
-def _sized_for(marks: DataFrame, n_keys: int) -> DataFrame:
-    """The marks folded into enough cells for the keys, with a blank mark for every cell."""
-    size = min(n_keys // _KEYS_PER_CELL + 1, MAX_CELLS)
+def _folded(marks: DataFrame, last_cell: int) -> DataFrame:
+    """The marks folded into the cells up to the given one, with a blank mark for every cell."""
+    size = min(last_cell + 1, MAX_CELLS)
     blanks = marks.sparkSession.range(size).selectExpr("int(id) AS cell", "0L AS bits")
     return marks.selectExpr(f"cell % {size} AS cell", "bits").union(blanks)
 

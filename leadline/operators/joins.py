@@ -117,7 +117,7 @@ def _screened(
     """Join only the rows that pass a Bloom filter of the table, unless nearly all would."""
     if size > USEFUL_KEYS:
         return join(rows, table, keys, how)
-    possible = BloomFilter(table, keys).may_hold()
+    possible = BloomFilter(table, keys, size, keys_per_cell=2).may_hold()
     joined = join(rows.where(possible), table, keys, how)
     if how in ("inner", "left_semi"):
         return joined

@@ -20,9 +20,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     found = (
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -108,8 +108,23 @@ def test_the_sample_has_the_matches_of_plain_regular_expressions(spark, sample):
     found = queries.credential_findings(spark, sample).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = strong_spans(texts[row.doc_id])
+        spans = strong_spans(texts[row.doc_id], group=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in STRONG)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_a_listed_assignment_begins_at_its_keyword(spark, output):
+    cases = {
+        f"😀 Token = '{HEX}'": "assign:2:27,hex:11:27",
+        f"{HEX}api_key:{ACCESS}": "hex:0:17,assign:16:46,access:24:46",
+        "secret=too-short": "",
+        None: "",
+    }
+    docs = documents(spark, enumerate(cases)).select("doc_id", "text")
+    docs.write.parquet(f"{output}/documents.parquet")
+    found = queries.credential_findings(spark, output).sort("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()
+    ]

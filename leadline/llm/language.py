@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from leadline.functions.sql import exprs, one_of
 from leadline.llm.corpus import TEXT, Columns, annotate, map_batches, text_batches
-from leadline.session import checkpointed
+from leadline.operators.rows import stack
+from leadline.storage.scratch import scratch_tables
 
 UNDETERMINED = "und"
 
@@ -33,6 +34,8 @@ _BLOCK_TEXTS, _BLOCK_TRIGRAMS = 512, 512
 _CHARS_AT_ONCE = 1 << 21
 # A text's size class is the number of binary digits of its count of distinct trigrams.
 _SIZE_CLASSES = 32
+# Scores are counted at this precision, so a median takes the same memory for any number of texts.
+_SCORE_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -127,34 +130,32 @@ def learn_profiles(docs: DataFrame, space: Space = Space(), max_languages: int =
     return Profiles(space, [row.lang for row in learned], prototypes)
 
 
-def calibrate(
-    profiles: Profiles, docs: DataFrame, max_rows: int = 20_000, min_texts: int = 5
-) -> Profiles:
+def calibrate(profiles: Profiles, docs: DataFrame, min_texts: int = 5) -> Profiles:
     """Add what a text of each language and size class typically scores, from held-out texts.
 
-    A cosine rises with a text's length, even for random letters, so no single floor suits all. Of
-    the rows with a ``lang``, about ``max_rows`` at most are drawn by a hash of their text, repeated
-    ones once. Half of them teach profiles, which score the other half. Each size class's median is
-    scaled by how a language's texts compare with all. A class with fewer than ``min_texts`` takes
-    the median of shorter texts, and a language without any scored text typically scores 0.
+    A cosine rises with a text's length, even for random letters, so no single floor suits all. All
+    rows with a ``lang``, repeated ones once, are dealt into two halves by a hash of their text.
+    Each half teaches profiles that score the other. Each size class's median is scaled by how a
+    language's texts compare with all. A class with fewer than ``min_texts`` takes the median of
+    shorter texts, and a language without any scored text typically scores 0.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "text")
-    fold = f"pmod(xxhash64(text), {max(2, ceil(2 * labelled.count() / max_rows))})"
-    drawn = checkpointed(labelled.where(f"{fold} < 2").distinct())
-    taught = learn_profiles(drawn.where(f"{fold} = 0"), profiles.space)
-
-    def predict(texts: pa.Array) -> Columns:
-        choices, scores, size_classes = _predict(texts, taught)
-        return pa.array([None, *taught.languages], pa.string()).take(choices), scores, size_classes
-
-    medians = (
-        annotate(drawn.where(f"{fold} = 1"), "lang_pred STRING, score DOUBLE, size INT", predict)
-        .where(f"lang_pred = lang AND {one_of('lang', profiles.languages)}")
-        .rollup("size", "lang")
-        .agg(*exprs("median(score) AS median", "count(*) AS texts"))
-        .where(f"lang IS NOT NULL OR size IS NOT NULL AND texts >= {min_texts}")
-        .collect()
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        # Shuffled first, so that no task holds its whole input in search of a few repeats.
+        hashed = labelled.selectExpr("xxhash64(text) AS hashed", "*")
+        distinct = keep(hashed.repartition("hashed").distinct())
+        even, odd = (distinct.where(f"pmod(hashed, 2) = {half}") for half in range(2))
+        folds = [(even, odd), (odd, even)]
+        medians = (
+            stack(_held_out_scores(taught, judged, profiles.space) for taught, judged in folds)
+            .where(f"lang_pred = lang AND {one_of('lang', profiles.languages)}")
+            .groupBy("size", "lang", *exprs(f"round(score, {_SCORE_DECIMALS}) AS score"))
+            .agg(*exprs("count(*) AS n"))
+            .rollup("size", "lang")
+            .agg(*exprs("percentile(score, 0.5, n) AS median", "sum(n) AS texts"))
+            .where(f"lang IS NOT NULL OR size IS NOT NULL AND texts >= {min_texts}")
+            .collect()
+        )
     by_size = np.zeros(_SIZE_CLASSES)
     for row in medians:
         if row.lang is None:
@@ -204,6 +205,17 @@ def keep_known_languages(
     return judged.where("known").select("doc.*")
 
 
+def _held_out_scores(taught: DataFrame, judged: DataFrame, space: Space) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and the ``size`` class to some rows, by what others teach."""
+    learned = learn_profiles(taught, space)
+
+    def predict(texts: pa.Array) -> Columns:
+        choices, scores, size_classes = _predict(texts, learned)
+        return pa.array([None, *learned.languages], pa.string()).take(choices), scores, size_classes
+
+    return annotate(judged, "lang_pred STRING, score DOUBLE, size INT", predict)
+
+
 def _predict(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's language, counted from 1 or else 0, its score and its size class."""
     blocks = (texts[at : at + _BLOCK_TEXTS] for at in range(0, len(texts), _BLOCK_TEXTS))

@@ -104,3 +104,14 @@ def test_held_out_documents_of_the_sample(spark, sample):
     held_out = [row for row in queries.document_languages(spark, sample).collect() if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) >= 0.98
+
+
+def test_calibration_reaches_the_rare_languages_of_a_large_corpus(spark):
+    common = spark.range(60_000).selectExpr("'en' AS lang", "'the garden ' || id AS text")
+    words = ["сегодня", "καλημέρα", "今日は天気", "გამარჯობა", "բարեւ", "שלום"]
+    variants = lessons(spark, [(word, f"{word} {n}") for word in words for n in range(20)])
+    # Each rare language has one text in either half.
+    rare = variants.selectExpr("*", "pmod(xxhash64(text), 2) AS half").groupBy("lang", "half")
+    docs = common.union(rare.agg({"text": "min"}).drop("half"))
+    profiles = language.calibrate(learn_profiles(docs, Space(256)), docs, min_texts=1)
+    assert profiles.typical[:, -1] == pytest.approx([1] * 7)

@@ -1,4 +1,8 @@
-"""A logistic regression over categorical features, trained, saved and applied with MLlib."""
+"""A logistic regression over categorical features: training, saving and applying it.
+
+MLlib fits a model with few weights. One of two classes with many, such as a weight for every ad,
+has the same loss minimised with its weights in a table, which never passes through Spark's driver.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,13 +12,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadline.functions.sql import exprs
+from leadline.models.logistic import fit_weights, with_chances
 from leadline.operators.rows import stack
 from leadline.session import checkpointed
 
 _BUCKETS_PER_VALUE = 8
 _MIN_BUCKETS = 1 << 11
+# Every iteration of MLlib sends the driver eight bytes for each bucket.
+_MAX_DRIVER_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -42,10 +50,17 @@ class Classifier:
         prior = examples.sparkSession.range(self.classes, numPartitions=1)
         prior = prior.selectExpr("double(id) AS label", "1D AS weight")
         cells = checkpointed(stack([cells, prior]))
-        distinct = " + ".join(f"hll_sketch_estimate(hll_sketch_agg({n}))" for n in self._names())
-        total_weight, values = cells.selectExpr("sum(weight)", distinct).first()
-        buckets = max(_BUCKETS_PER_VALUE * values, _MIN_BUCKETS)
+        distinct = (f"hll_sketch_estimate(hll_sketch_agg({name}))" for name in self._names())
+        total_weight, *values = cells.selectExpr("sum(weight)", *distinct).first()
+        buckets = max(_BUCKETS_PER_VALUE * sum(values), _MIN_BUCKETS)
         hasher = FeatureHasher(inputCols=self._names(), outputCol="_features", numFeatures=buckets)
+        if self.classes == 2 and buckets > _MAX_DRIVER_BUCKETS:
+            widest = self._names()[values.index(max(values))]
+            hashed = hasher.transform(cells.sort(widest, F.hash(*self._names())))
+            weights = fit_weights(hashed, self.prior_precision, self.tolerance, self.max_iterations)
+            PipelineModel([hasher]).save(folder)
+            weights.write.parquet(f"{folder}/weights")
+            return
         regression = LogisticRegression(
             featuresCol="_features",
             weightCol="weight",
@@ -64,7 +79,11 @@ class Classifier:
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add ``chances``, the probability of each class, by the model saved in the folder."""
-        scored = PipelineModel.load(folder).transform(rows.selectExpr("*", *self._categories()))
+        model = PipelineModel.load(folder)
+        scored = model.transform(rows.selectExpr("*", *self._categories()))
+        if isinstance(model.stages[-1], FeatureHasher):
+            weights = rows.sparkSession.read.parquet(f"{folder}/weights")
+            return with_chances(scored.select(*rows.columns, "_features"), weights)
         return scored.select(*rows.columns, vector_to_array("_chances").alias("chances"))
 
     def _names(self) -> list[str]:

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from leadline import Settings, Tables
 from leadline.ads.series import AdData
-from leadline.models import queries, recovery, sdr_skill
+from leadline.models import classifier, queries, recovery, sdr_skill
 from leadline.models.classifier import Classifier
 from leadline.settings import AdRules
 from leadline.sources.schemas import DEALS
@@ -254,3 +255,24 @@ def test_recovered_leads_go_to_the_ad_that_is_missing_them(spark, source):
         ("fine", 10, pytest.approx(200 / 30, 0.01)),
     ]
     assert sum(values(costs, "recovered_leads")) == pytest.approx(30)
+
+
+def test_many_weights_are_fitted_as_a_table_to_the_same_optimum(spark, output, monkeypatch):
+    examples = spark.range(30_000, numPartitions=3).selectExpr(
+        "id",
+        "if(id % 7 = 0, NULL, id % 9000) AS ad",
+        "id % 5 AS origin",
+        "pmod(hash(id), 20) < 1 + id % 5 + 3 * (id % 3) AS attended",
+    )
+    unseen = examples.where("id % 50 = 1").selectExpr("id", "ad + 3000 AS ad", "origin")
+    model = Classifier({"origin": "origin", "ad": "ad"}, tolerance=1e-7)
+
+    def chances(folder):
+        model.train(examples, "attended", folder)
+        return [chance for _, chance in values(model.score(unseen, folder), "id", "chances[1]")]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("collects gradients"))
+        from_table = chances(f"{output}/table")
+    monkeypatch.setattr(classifier, "_MAX_DRIVER_BUCKETS", math.inf)
+    assert from_table == pytest.approx(chances(f"{output}/vector"), abs=5e-4)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.crm import DEAL_KEY
 from leadline.functions.sql import array_of, exprs, literal
+from leadline.operators.bloom import BloomFilter, worth_filtering
 from leadline.operators.joins import KeySet
+from leadline.session import checkpointed
 from leadline.settings import Layout
 from leadline.sources.schemas import DEAL_UPDATES, DEALS
 from leadline.storage.clustering import Clustering
@@ -18,8 +20,18 @@ VERSION = "struct(updated_at, update_id)"
 
 
 def most_advanced(deals: DataFrame) -> DataFrame:
-    """One row per deal. Nothing says which of its rows is newer, so the furthest on is kept."""
-    return _greatest_row(deals, "converted_at", "customer_appointment_date")
+    """One row per deal. Nothing says which of its rows is newer, so the furthest on is kept.
+
+    Of a large table only the keys are shuffled, and the rows of deals that may have several.
+    """
+    progress = "converted_at", "customer_appointment_date"
+    if not worth_filtering(deals):
+        return _greatest_row(deals, *progress)
+    hashed = f"xxhash64({', '.join(DEAL_KEY)})"
+    keys = deals.selectExpr(f"{hashed} AS key").repartition("key").groupBy("key").count()
+    repeated = checkpointed(keys.where("`count` > 1").select("key"))
+    several = BloomFilter(repeated, ["key"], repeated.count()).may_hold(hashed)
+    return _greatest_row(deals.where(several), *progress).unionByName(deals.where(~several))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

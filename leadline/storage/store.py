@@ -20,14 +20,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.operators.joins import KeySet, broadcast_if_small
+from leadline.operators.joins import KeySet, sparse_join
 from leadline.operators.rows import stack
 from leadline.storage.clustering import Clustering, Selection
 from leadline.storage.files import Folder
 
 # How many additions or sets of changes a table may have before they are compacted.
 MAX_PIECES = 16
-# The changes to a bucketed table are compacted sooner, while their keys can still be broadcast.
+# Beyond this size a bucketed table's changes are compacted sooner, if that rewrites little else.
 _MAX_CHANGE_BYTES = 32 << 20
 
 
@@ -142,8 +142,7 @@ class Store:
             changes.append(removed.selectExpr(*table.key, "true AS _removed"))
         entry = self._tables[table.name]
         entry["changes"].append(self._write(table, stack(changes)))
-        outgrown = table.bucket and self._size(entry["changes"]) > _MAX_CHANGE_BYTES
-        if outgrown or len(entry["changes"]) > MAX_PIECES:
+        if len(entry["changes"]) > MAX_PIECES or table.bucket and self._outgrown(table):
             self._compact_changes(table)
 
     def pin(self, **choices: Any) -> None:
@@ -191,16 +190,32 @@ class Store:
         if not entry["changes"]:
             return rows
         changes = wanted(self._scan(table, entry["changes"], buckets))
-        superseded = changes.select(*table.key)
-        if table.bucket and not keys:
-            superseded = broadcast_if_small(superseded)
+        join = sparse_join if table.bucket and not keys else type(rows).join
+        unchanged = join(rows, changes.select(*table.key), list(table.key), "left_anti")
         changed = _newest(changes, table).where("NOT _removed").drop("_removed")
-        return changed.unionByName(rows.join(superseded, list(table.key), "left_anti"))
+        return changed.unionByName(unchanged)
+
+    def _outgrown(self, table: Table) -> bool:
+        """Whether the changes are large, and at least half as large as the buckets that they touch.
+
+        By size alone, every batch of a large table would have it rewritten whole.
+        """
+        entry = self._entry(table)
+        changed = self._size(entry["changes"])
+        if changed <= _MAX_CHANGE_BYTES:
+            return False
+        touched = self._touched(table)
+        stored = (held for path in entry["paths"] for held in self._partitions(table, path).items())
+        return 2 * changed >= self._size([folder for name, folder in stored if name in touched])
+
+    def _touched(self, table: Table) -> set[str]:
+        changes = self._entry(table)["changes"]
+        return {name for path in changes for name in self._partitions(table, path)}
 
     def _compact_changes(self, table: Table) -> None:
         entry = self._entry(table)
         if table.bucket:
-            touched = {name for path in entry["changes"] for name in self._partitions(table, path)}
+            touched = self._touched(table)
             rows = self._read(table, [name.removeprefix("_bucket=") for name in touched], None)
             self.replace_partitions(table, rows, emptied=tuple(touched))
             entry["changes"] = []

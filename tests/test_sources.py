@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from leadline import Period, Settings, Tables, catalog
 from leadline.settings import Layout
 from leadline.sources import extracts, queries, validation, warehouse
-from leadline.sources.changes import CurrentDeals
+from leadline.sources.changes import CurrentDeals, most_advanced
 from leadline.sources.schemas import AD_SPEND, DEALS, FACT_TABLES, SchemaError
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.plans import rows_shuffled
 from tests.rows import account, day, deal, order, spend, update, values, visit
 
 
@@ -224,3 +225,17 @@ def test_connection_settings_are_required_and_not_shown():
         "LEADLINE_WAREHOUSE_PASSWORD": "made-up",
     }
     assert "made-up" not in repr(warehouse.Warehouse.from_environment(environment))
+
+
+def test_only_deals_with_several_rows_are_shuffled_to_pick_one(spark, output):
+    spark.range(200_100).selectExpr(
+        "nullif(id % 200000, 0) AS deal_id",
+        "'main' AS tenant",
+        "md5(string(id)) AS click_id",
+        "if(id >= 200000, DATE'2026-07-02', NULL) AS converted_at",
+        "DATE'2026-07-01' AS customer_appointment_date",
+    ).write.parquet(output)
+    picked = most_advanced(spark.read.parquet(output))
+    totals = picked.selectExpr("count(click_id)", "count(converted_at)")
+    assert values(totals) == [(200_000, 100)]
+    assert 0 < rows_shuffled(totals, "deal_id") < 10_000

@@ -142,3 +142,16 @@ def test_a_store_kept_for_all_tenants_refuses_a_run_for_some(spark, output):
     Store(spark, output).pin(tenants=None)
     with pytest.raises(ValueError, match="kept for all tenants"):
         Store(spark, output).pin(tenants=["a"])
+
+
+def test_changes_are_compacted_only_once_they_rival_their_buckets(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "_MAX_CHANGE_BYTES", 0)
+    table = Table("deals", key=("tenant", "id"), clustering=Clustering.by_id("id", Layout()))
+    rows = spark.range(20_000).selectExpr("'main' AS tenant", "id", "0 AS amount")
+    store = Store(spark, output)
+    store.replace(table, rows)
+    loaded = set(store.read(table).inputFiles())
+    for changed, kept in ((100, loaded), (15_000, set())):
+        store.merge(table, rows.where(f"id < {changed}").selectExpr("tenant", "id", "1 AS amount"))
+        assert loaded & set(store.read(table).inputFiles()) == kept
+        assert values(store.read(table), "count(*)", "sum(amount)") == [(20_000, changed)]

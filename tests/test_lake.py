@@ -16,6 +16,7 @@ from leadline.sources.lake import REPORT_TABLES, change_log, ingest, mirror
 from leadline.sources.schemas import AD_ACCOUNTS, AD_SPEND, DEAL_UPDATES, DEALS
 from leadline.storage.reports import read_report
 from leadline.storage.store import Store
+from tests.plans import rows_shuffled
 from tests.rows import account, day, deal, spend, update, values, write_table
 
 AD_TABLES = [AD_SPEND, DEALS, AD_ACCOUNTS]
@@ -154,3 +155,25 @@ def test_an_advance_notices_files_that_were_rewritten_in_place(spark, source, ou
         write_table(Path(given, f"{schema.name}.parquet"), schema, [row])
         assert advance() == list(map(day, changed))
     assert values(series.read(), "day") == [day("06-02"), day("07-02")]
+
+
+def test_a_mirror_spreads_months_by_their_counts_and_compares_digests(
+    spark, source, output, monkeypatch
+):
+    same = [deal(n, "07-01", click_id=f"click {n}") for n in range(400)] + [deal(1, None)]
+    before = source(deals=same + [deal(0, "07-02", source_id="a", click_id=None)] * 2)
+    after = source(deals=same + same[:1] + [deal(0, "07-02", source_id=None, click_id="a")])
+    frame = type(spark.range(0))
+    collected, collect = [], frame.collect
+    with monkeypatch.context() as patched:
+        patched.setattr(frame, "repartitionByRange", lambda *_: pytest.fail("scans for ranges"))
+        patched.setattr(frame, "collect", lambda rows: collected.append(rows) or collect(rows))
+        mirror(spark, Tables.open(spark, before), output, [DEALS])
+        changes = mirror(spark, Tables.open(spark, after), output, [DEALS])
+    assert values(changes, "change", "inserted", "deleted") == [
+        ("replaced", 2, 2),
+        ("unchanged", 0, 0),
+    ]
+    assert not any(rows_shuffled(rows, "click_id") for rows in collected)
+    files = Tables.open(spark, output).deals.inputFiles()
+    assert (sum("month=2026-07-01" in name for name in files), len(files)) == (8, 9)

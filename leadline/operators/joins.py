@@ -36,7 +36,7 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> None:
         self.rows = checkpointed(keys.distinct())
-        self._size, self._row_limit = self.rows.count(), row_limit
+        self.size, self._row_limit = self.rows.count(), row_limit
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
@@ -52,9 +52,9 @@ class KeySet:
         return self._join(rows, marked, "left").fillna({column: False})
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        if self._size <= self._row_limit:
+        if self.size <= self._row_limit:
             return rows.join(F.broadcast(table), self.rows.columns, how)
-        return _screened(lookup, rows, table, self.rows.columns, how, self._size)
+        return _screened(lookup, rows, table, self.rows.columns, how, self.size)
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

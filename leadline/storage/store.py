@@ -29,6 +29,8 @@ from leadline.storage.files import Folder
 MAX_PIECES = 16
 # Beyond this size a bucketed table's changes are compacted sooner, if that rewrites little else.
 _MAX_CHANGE_BYTES = 32 << 20
+# Many keys with at most this much stored for each, about a page, are not located but scanned for.
+_MANY_KEYS, _DENSE_BYTES = 10_000, 2 << 10
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class Store:
 
         A missing table raises here, and a damaged file when it is scanned.
         """
-        chosen = keys and (table.clustering.locate(keys) if table.clustering else Selection(keys))
+        chosen = keys and self._selection(table, keys)
         return self._read(table, chosen and chosen.buckets, chosen)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -183,17 +185,26 @@ class Store:
             raise FileNotFoundError(f"{self._folder.path} has no committed {table.name}")
         return self._tables[table.name]
 
+    def _selection(self, table: Table, keys: KeySet) -> Selection:
+        """Testing every row against ranges costs more than it saves if most pages have a key."""
+        entry = self._entry(table)
+        stored = entry["paths"] + entry["changes"]
+        dense = keys.size >= _MANY_KEYS and self._size(stored) <= keys.size * _DENSE_BYTES
+        return table.clustering.locate(keys) if table.clustering and not dense else Selection(keys)
+
     def _read(self, table: Table, buckets: Collection | None, keys: Selection | None) -> DataFrame:
         entry = self._entry(table)
-        wanted = keys.keep if keys else lambda rows: rows
-        rows = wanted(self._scan(table, entry["paths"], buckets).drop("write", "_removed"))
+        rows = self._scan(table, entry["paths"], buckets).drop("write", "_removed")
         if not entry["changes"]:
-            return rows
-        changes = wanted(self._scan(table, entry["changes"], buckets))
-        join = sparse_join if table.bucket and not keys else type(rows).join
+            return keys.keep(rows) if keys else rows
+        changes = self._scan(table, entry["changes"], buckets)
+        if keys:
+            # The chosen rows count as their keys' oldest changes, so one shuffle settles them all.
+            oldest = rows.selectExpr("*", "'' AS write", "false AS _removed")
+            return _current(keys.keep(changes.unionByName(oldest)), table)
+        join = sparse_join if table.bucket else type(rows).join
         unchanged = join(rows, changes.select(*table.key), list(table.key), "left_anti")
-        changed = _newest(changes, table).where("NOT _removed").drop("_removed")
-        return changed.unionByName(unchanged)
+        return _current(changes, table).unionByName(unchanged)
 
     def _outgrown(self, table: Table) -> bool:
         """Whether the changes are large, and at least half as large as the buckets that they touch.
@@ -288,7 +299,12 @@ def _is_whole_write(path: str) -> bool:
     return path.count("/") == 1
 
 
+def _current(changes: DataFrame, table: Table) -> DataFrame:
+    return _newest(changes, table).where("NOT _removed").drop("_removed")
+
+
 def _newest(changes: DataFrame, table: Table) -> DataFrame:
-    """Each key's rows from the last write that has the key."""
-    newest = f"max(write) OVER (PARTITION BY {', '.join(table.key)}) AS _newest"
+    """Each key's rows from the last write that has the key. A hash sorts faster than a tenant."""
+    key = ", ".join(table.key)
+    newest = f"max(write) OVER (PARTITION BY hash({key}), {key}) AS _newest"
     return changes.selectExpr("*", newest).where("write = _newest").drop("write", "_newest")

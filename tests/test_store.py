@@ -155,3 +155,16 @@ def test_changes_are_compacted_only_once_they_rival_their_buckets(spark, output,
         store.merge(table, rows.where(f"id < {changed}").selectExpr("tenant", "id", "1 AS amount"))
         assert loaded & set(store.read(table).inputFiles()) == kept
         assert values(store.read(table), "count(*)", "sum(amount)") == [(20_000, changed)]
+
+
+def test_keys_all_over_a_table_are_read_without_ranges_or_a_second_join(spark, output):
+    table = Table("deals", key=("tenant", "id"), clustering=Clustering.by_id("id", Layout()))
+    rows = spark.range(30_000).selectExpr("string(id % 7) AS tenant", "id", "1 AS amount")
+    store = Store(spark, output)
+    store.replace(table, rows)
+    raised = rows.where("id < 100").selectExpr("tenant", "id", "3 AS amount")
+    store.merge(table, raised.union(raised), removed=rows.where("id >= 29000"))
+    found = store.read(table, KeySet(rows.where("id % 2 = 0").select(*table.key)))
+    assert values(found, "count(*)", "sum(amount)") == [(14_550, 14_750)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and ">=" not in plan

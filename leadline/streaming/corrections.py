@@ -75,7 +75,7 @@ class DailyFunnel(DatedJob):
             .agg(*exprs(*sums("pairs", "revenue")))
             .where(f"(pairs <> 0 OR revenue <> 0) AND day >= {literal(self.period().start)}")
         )
-        attendance = daily.attendance_daily(batch, self.settings.open_ended())
+        attendance = checkpointed(daily.attendance_daily(batch, self.settings.open_ended()))
         before = self.held(store, self.result, stack([attendance, moved]).select("tenant", "day"))
         funnel = daily.align_stages(stack([before, attendance]), self._closings(store, moved))
         store.merge(self.result, funnel.where("evaluations > 0 OR closed > 0 OR product IS NULL"))
@@ -188,7 +188,7 @@ class SdrCohorts(DatedJob):
     def prepare(self, store: Store) -> None:
         super().prepare(store)
         if not store.has(self.result):
-            initial = self._counted(self.fixed.deals).selectExpr(
+            initial = _totals(self._counted(self.fixed.deals), *_PERSON_DAY, "deal_id").selectExpr(
                 "*", "CAST(NULL AS STRUCT<updated_at: TIMESTAMP_NTZ, update_id: BIGINT>) AS version"
             )
             store.replace(self._contributions, initial)
@@ -199,7 +199,7 @@ class SdrCohorts(DatedJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         held = self.held(store, self._contributions, batch.select(*DEAL_KEY))
-        movements = checkpointed(self._movements(held, latest_updates(batch)))
+        movements = checkpointed(self._movements(held, checkpointed(latest_updates(batch))))
         counted = movements.where(f"day >= {literal(self.period().start)}")
         gains = (f"sign * {measure} AS {measure}" for measure in SDR_MEASURES)
         self.add_to_result(store, counted.selectExpr(*_PERSON_DAY, *gains))
@@ -211,7 +211,7 @@ class SdrCohorts(DatedJob):
     def _counted(self, deals: DataFrame, *keep: str) -> DataFrame:
         leads = sdr_leads(deals, self.settings.open_ended())
         dated = leads.selectExpr("*", "date(created_at) AS day")
-        return _totals(dated, *_PERSON_DAY, "deal_id", *keep)
+        return dated.select(*_PERSON_DAY, "deal_id", *keep, *SDR_MEASURES)
 
     def _movements(self, held: DataFrame, latest: DataFrame) -> DataFrame:
         """The old (``sign`` -1) and new (+1) contributions of the deals whose change is newer.
@@ -227,7 +227,11 @@ class SdrCohorts(DatedJob):
             f"max(if(sign > 0, version, NULL)) {deal} AS offered",
             f"max(if(sign < 0, version, NULL)) {deal} AS held",
         ]
-        return stack([old, new]).selectExpr("*", *versions).where("held IS NULL OR offered > held")
+        return (
+            stack([old, new])
+            .selectExpr("*", *versions, f"count_if(sign > 0 AND leads > 0) {deal} AS cohorts")
+            .where("(held IS NULL OR offered > held) AND (leads > 0 OR cohorts = 0)")
+        )
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:

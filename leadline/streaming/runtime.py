@@ -19,7 +19,7 @@ from leadline.functions.sql import exprs, literal, sums
 from leadline.operators.joins import KeySet
 from leadline.operators.rows import stack
 from leadline.periods import Period
-from leadline.session import SHUFFLE_PARTITIONS, checkpointed, shuffle_width
+from leadline.session import SHUFFLE_PARTITIONS, shuffle_width
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import SourceSchema
 from leadline.sources.tables import Tables
@@ -170,10 +170,12 @@ class DatedJob(StreamJob):
         return super().read().where(self.stored_period().contains("day"))
 
     def add_to_result(self, store: Store, gains: DataFrame) -> None:
-        """Add measures, which may be negative, to the stored ones with the same keys."""
+        """Add measures, which may be negative, to the stored ones with the same keys.
+
+        The gains are read twice, so make them from the batch or from checkpointed rows.
+        """
         key = list(self.result.key)
         totals = exprs(*sums(*(column for column in gains.columns if column not in key)))
-        gains = checkpointed(gains.groupBy(key).agg(*totals))
         before = self.held(store, self.result, gains.select(key))
         store.merge(self.result, stack([before, gains]).groupBy(key).agg(*totals))
 

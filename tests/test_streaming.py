@@ -1,5 +1,6 @@
 """Each delivery here is processed by a new job on the same folder, so every step is a restart."""
 
+import re
 from itertools import count, product
 from pathlib import Path
 
@@ -262,3 +263,51 @@ def test_replaying_again_delivers_nothing_twice(spark, source, output):
     for _ in range(2):
         assert values(queries.stream_coverage_daily(spark, tables, output=output), "leads") == [6]
     assert Store(spark, f"{output}/result").notes["batch"] == 2
+
+
+def test_a_changed_deal_is_stored_once_whether_or_not_it_counts(spark, deliver, tmp_path):
+    def changed(*updates):
+        months = values(deliver(job, fixed, deal_updates=list(updates)), "name", "leads")
+        stored = Store(spark, str(tmp_path / "job" / "result")).read(contributions)
+        return months, values(stored, "deal_id")
+
+    job, fixed = corrections.SdrCohorts, {"deals": [deal(1, employee_name="Ana")] * 2}
+    contributions = job(spark, "", "")._contributions
+    first = [
+        *[update(11, deal(1, employee_name="Bia"))] * 2,
+        update(12, deal(2)),
+        update(13, deal(3, None, employee_name="Bia")),
+        update(14, deal(4, employee_name=""), deleted=True),
+    ]
+    assert changed(*first) == ([("Bia", 1)], [1, 2, 3, 4])
+    stale = [update(n, deal(n, employee_name="Caio")) for n in (1, 3, 4)]
+    assert changed(*stale, update(15, deal(2, employee_name=""))) == (
+        [("", 1), ("Bia", 1)],
+        [1, 2, 3, 4],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (corrections.DailyFunnel, r"Filter .*\(start_date#\d+ >= "),
+        (corrections.SdrCohorts, r"partial_max\(struct\(updated_at"),
+        (corrections.SellerMonthly, r"partial_sum\(sales#"),
+    ],
+)
+def test_a_batch_aggregates_the_same_rows_once(spark, deliver, monkeypatch, job, step):
+    def noting(run):
+        def noted(*arguments):
+            plans.append(arguments[-1]._jdf.queryExecution().sparkPlan().toString())
+            return run(*arguments)
+
+        return noted
+
+    lead = deal(booked="07-01", sold="07-02", employee_name="Ana")
+    rows = {"deals": [lead], "appointments": [visit()], "sales_orders": [order()]}
+    deliver(job, read=False, deal_updates=[update(1, lead)], **rows)
+    plans, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(Store, "_write", noting(Store._write))
+    deliver(job, read=False, deal_updates=[update(2, lead)], **rows)
+    assert len(re.findall(step, "\n".join(plans))) == 1

@@ -14,6 +14,7 @@ from leadline.ads.series import AdData
 from leadline.coverage.rates import coverage_sections
 from leadline.coverage.regression import compared_days, regression
 from leadline.coverage.report import COVERAGE_REPORT, coverage_documents
+from leadline.crm import DEAL_KEY
 from leadline.funnel.daily import daily_funnel
 from leadline.funnel.report import FUNNEL_REPORT, funnel_documents
 from leadline.periods import Period
@@ -36,6 +37,8 @@ from leadline.team.roster import all_staff, roster
 COMMERCIAL_REPORTS = (FUNNEL_REPORT, TEAM_REPORT, COVERAGE_REPORT)
 AD_REPORTS = (AD_DATASET, SNAPSHOT)
 
+_SALE_COLUMNS = ("customer_id", "customer_appointment_date", "converted_at", "total_price")
+
 
 @dataclass(frozen=True)
 class ScoreboardOutcome:
@@ -94,7 +97,10 @@ class _Run:
     settings: Settings
 
     def funnel(self) -> DataFrame:
-        funnel = daily_funnel(self.tables.appointments, self.tables.deals, self.settings)
+        # The funnel goes over its deals three times, and no month of a lake rules out a late sale.
+        sold = self.tables.deals.where(self.settings.funnel_period.contains("converted_at"))
+        sold = checkpointed(sold.select(*DEAL_KEY, *_SALE_COLUMNS).hint("rebalance"))
+        funnel = daily_funnel(self.tables.appointments, sold, self.settings)
         return funnel_documents(funnel, self.tenants, self.settings)
 
     def team(self) -> DataFrame:

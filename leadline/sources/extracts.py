@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.functions.sql import array_of, literal
+from leadline.functions.sql import literal
 from leadline.sources.schemas import SourceSchema
 
 # A CSV file with line breaks inside values is read by one task, so files are kept short.
@@ -29,6 +29,7 @@ _DIALECTS = {
 }
 FORMATS = tuple(_DIALECTS)
 _QUOTED = ("string", "date", "timestamp_ntz")
+_UNQUOTED_TYPES = r"BOOLEAN|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 
 
 def write_extract(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -61,14 +62,18 @@ def _read_csv(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFra
 
 def _read_json(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFrame:
     """Spark's reader takes a missing field for null and any value for text, so check both first."""
-    fits = [f"sort_array(json_object_keys(value)) = {array_of(sorted(schema.columns))}"]
-    for column, kind in schema.columns.items():
-        found = f"coalesce(schema_of_variant(variant_get(parsed, '$.{column}')), 'VOID')"
-        fits.append(f"{found} IN ('STRING', 'VOID')" if kind in _QUOTED else f"{found} <> 'STRING'")
+    fits = f"schema_of_variant(parse_json(value)) RLIKE {literal(_record_shape(schema))}"
     message = literal(f"a record of {schema.name} has a missing, unknown or mistyped field")
-    checked = f"if({' AND '.join(fits)}, value, raise_error({message}))"
+    checked = f"if({fits}, value, raise_error({message}))"
     record = f"from_json({checked}, {literal(schema.ddl)}, map('mode', 'FAILFAST'))"
     lines = spark.read.text(folder).where("trim(value) <> ''")
-    return lines.selectExpr("value", "explode(array(parse_json(value))) AS parsed").selectExpr(
-        f"inline(array({record}))"
+    return lines.selectExpr(f"inline(array({record}))")
+
+
+def _record_shape(schema: SourceSchema) -> str:
+    """A pattern for the types of fitting records, which Spark lists in the order of their names."""
+    fields = (
+        f"{column}: (VOID|{'STRING' if kind in _QUOTED else _UNQUOTED_TYPES})"
+        for column, kind in sorted(schema.columns.items())
     )
+    return f"^OBJECT<{', '.join(fields)}>$"

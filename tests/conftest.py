@@ -69,6 +69,23 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def plans_run(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Collects the plan of everything that is checkpointed or written to a store."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(run: Callable) -> Callable:
+        def noted(*arguments: object) -> object:
+            plans.append(arguments[-1]._jdf.queryExecution().sparkPlan().toString())
+            return run(*arguments)
+
+        return noted
+
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(Store, "_write", noting(Store._write))
+    return plans
+
+
 @pytest.fixture
 def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
     """Collects the files behind every read of a bucketed table."""

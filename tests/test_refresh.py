@@ -1,6 +1,7 @@
 """Publishing: all or nothing, only on change, in the documents' own vocabulary."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -242,3 +243,20 @@ def test_only_the_previous_pages_are_read_to_tell_whether_any_changed(spark, out
     assert [run(a=1, b=2), run(partial=True, b=2), run(a=2, b=1)] == [False, False, True]
     assert opened == set(first)
     assert [run(partial=True, c=1), run(a=2, b=1), run(a=2, b=1)] == [True, True, False]
+
+
+def test_the_funnel_report_scans_the_deals_once(spark, source, plans_run):
+    deals = [
+        *[deal(1, "01-05", booked="07-01", sold="07-02", price=10)] * 2,
+        deal(2, None, booked="07-01", sold="04-22", customer_id=None),
+        deal(3, sold="07-21 23:59:59", price=5),
+        *(deal(4, sold=on, price=7) for on in (None, "04-21 23:59:59", "07-22")),
+    ]
+    given, settings = source(deals=deals, appointments=[visit(1)]), Settings(tenants=(TENANT,))
+    rows = queries.funnel_refresh(spark, given, settings).where("closed > 0")
+    assert values(rows, "day", "product", "closed", "revenue") == [
+        (day("04-22"), "Outros", 1, 0),
+        (day("07-02"), "Lentes", 1, 20),
+        (day("07-21"), "Outros", 1, 5),
+    ]
+    assert len(re.findall(r"(?:Relation|FileScan parquet) \[deal_id#", "\n".join(plans_run))) == 1

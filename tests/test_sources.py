@@ -12,7 +12,7 @@ from leadline import Period, Settings, Tables, catalog
 from leadline.settings import Layout
 from leadline.sources import extracts, queries, validation, warehouse
 from leadline.sources.changes import CurrentDeals, most_advanced
-from leadline.sources.schemas import AD_SPEND, DEALS, FACT_TABLES, SchemaError
+from leadline.sources.schemas import AD_SPEND, DEAL_UPDATES, DEALS, FACT_TABLES, SchemaError
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plans import rows_shuffled
 from tests.rows import account, day, deal, order, spend, update, values, visit
@@ -103,6 +103,7 @@ def test_extracts_keep_every_value(spark, source, output, file_format):
 # Records that are corrupt on purpose, made up for the test.
 HEADER = ",".join(AD_SPEND.columns)
 FITTING = dict.fromkeys(AD_SPEND.columns) | {"tenant": "t"}
+FUSED_KEYS = '"ad_campaign_name: VOID, ad_name"'
 MISFITS = [
     ("csv", f"{HEADER}\nt,a,1,n,c,yesterday,1.00,2\n"),
     ("csv", f"{HEADER}\nt,a,1\n"),
@@ -112,6 +113,10 @@ MISFITS = [
     ("json", json.dumps(FITTING).replace("source_id", "source")),
     ("json", json.dumps(FITTING).replace('"ad_name": null, ', "")),
     ("json", json.dumps(FITTING)[:-1]),
+    ("json", json.dumps(FITTING)[:-1] + ', "tenant": "t"}'),
+    ("json", json.dumps(FITTING).replace('"ad_name": null, "ad_campaign_name"', FUSED_KEYS)),
+    ("json", json.dumps([FITTING])),
+    ("json", "null"),
     *(
         ("json", json.dumps(FITTING | flaw))
         for flaw in (
@@ -121,6 +126,8 @@ MISFITS = [
             {"source_id": {"x": 1}},
             {"total_spent": "1.00"},
             {"started_messages": 1.5},
+            {"started_messages": True},
+            {"started_messages": [1]},
         )
     ),
 ]
@@ -133,6 +140,20 @@ def test_a_record_that_does_not_fit_fails_the_load(spark, tmp_path, file_format,
         extracts.read_extract(spark, str(tmp_path), file_format, AD_SPEND).collect()
 
 
+def test_json_is_parsed_once_to_check_it_and_once_to_load_it(spark, tmp_path):
+    # Records made up for the test, in another order of fields and with every spelling of a number.
+    blank = dict.fromkeys(reversed(DEAL_UPDATES.columns)) | {"tenant": "", "deal_id": 1}
+    record = json.dumps(blank | {"update_id": 1, "updated_at": "2026-07-01", "deleted": False})
+    prices = ["null", "-3", "0.005", "1.5", "1.5", "2e2"]
+    lines = [record.replace('"total_price": null', f'"total_price" : {p}') for p in prices]
+    (tmp_path / "extract").write_text("\n \n".join(lines))
+    loaded = extracts.read_extract(spark, str(tmp_path), "json", DEAL_UPDATES)
+    assert values(loaded, "double(total_price)") == [None, -3, 0.01, 1.5, 1.5, 200]
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("from_json|parseJson|jsonObjectKeys", plan)) == 2
+    assert "variant_get" not in plan
+
+
 def test_update_batches_may_repeat_and_come_in_any_order(spark, source, output):
     tables = Tables.open(
         spark,

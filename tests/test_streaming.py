@@ -295,19 +295,10 @@ def test_a_changed_deal_is_stored_once_whether_or_not_it_counts(spark, deliver,
         (corrections.SellerMonthly, r"partial_sum\(sales#"),
     ],
 )
-def test_a_batch_aggregates_the_same_rows_once(spark, deliver, monkeypatch, job, step):
-    def noting(run):
-        def noted(*arguments):
-            plans.append(arguments[-1]._jdf.queryExecution().sparkPlan().toString())
-            return run(*arguments)
-
-        return noted
-
+def test_a_batch_aggregates_the_same_rows_once(deliver, plans_run, job, step):
     lead = deal(booked="07-01", sold="07-02", employee_name="Ana")
     rows = {"deals": [lead], "appointments": [visit()], "sales_orders": [order()]}
     deliver(job, read=False, deal_updates=[update(1, lead)], **rows)
-    plans, frame = [], type(spark.range(0))
-    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
-    monkeypatch.setattr(Store, "_write", noting(Store._write))
+    plans_run.clear()
     deliver(job, read=False, deal_updates=[update(2, lead)], **rows)
-    assert len(re.findall(step, "\n".join(plans))) == 1
+    assert len(re.findall(step, "\n".join(plans_run))) == 1

@@ -20,6 +20,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.functions.sql import exprs, sums
 from leadline.operators.joins import KeySet, sparse_join
 from leadline.operators.rows import stack
 from leadline.storage.clustering import Clustering, Selection
@@ -37,8 +38,8 @@ _MANY_KEYS, _DENSE_BYTES = 10_000, 2 << 10
 class Table:
     """How a stored table is laid out.
 
-    ``key`` is needed only to ``merge``, and its columns must not be null. Without a declared
-    ``schema`` (DDL) a table is read by the schema that it was written with. With a
+    ``key`` is needed only to ``merge`` or ``accumulate``, and its columns must not be null. Without
+    a declared ``schema`` (DDL) a table is read by the schema that it was written with. With a
     ``clustering``, reading some keys skips the folders and pages that cannot have them.
     """
 
@@ -112,6 +113,18 @@ class Store:
         paths.append(path)
         return self._scan(table, [path]).drop("write")
 
+    def accumulate(self, table: Table, gains: DataFrame) -> None:
+        """Stage measures that add to the stored ones with the same keys, without looking those up.
+
+        A key then has a row for each addition, which the reader sums. Once additions pile up they
+        are summed into one, or into the table once they are a good part of it.
+        """
+        entry = self._tables.get(table.name)
+        # A merged change would hide what is added to its key later.
+        if entry and (entry["changes"] or len(entry["paths"]) > MAX_PIECES):
+            self._compact_gains(table)
+        self.append(table, _summed(gains, table))
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, emptied: tuple[str, ...] = ()
     ) -> None:
@@ -236,6 +249,15 @@ class Store:
             folded = _newest(self._scan(table, entry["changes"]), table)
             entry["changes"] = [self._write(table, folded)]
 
+    def _compact_gains(self, table: Table) -> None:
+        entry = self._entry(table)
+        first, *added = entry["paths"]
+        if entry["changes"] or 4 * self._size(added) >= self._size([first]):
+            self.replace(table, _summed(self.read(table), table))
+        else:
+            gains = self._scan(table, added).drop("write", "_removed")
+            entry["paths"] = [first, self._write(table, _summed(gains, table))]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         """Write to a new folder. The names of a table's folders sort in the order of writing."""
         entry = self._tables.get(table.name)
@@ -299,6 +321,11 @@ def _is_whole_write(path: str) -> bool:
     return path.count("/") == 1
 
 
+def _summed(rows: DataFrame, table: Table) -> DataFrame:
+    measures = (column for column in rows.columns if column not in table.key)
+    return rows.groupBy(*table.key).agg(*exprs(*sums(*measures)))
+
+
 def _current(changes: DataFrame, table: Table) -> DataFrame:
     return _newest(changes, table).where("NOT _removed").drop("_removed")
 

@@ -167,7 +167,7 @@ class SdrCohorts(DatedJob):
     """Keeps each SDR's monthly lead outcomes from the feed of deal changes.
 
     It starts from the fixed ``deals`` and stores by deal what each adds to which SDR's day. A newer
-    change subtracts that and adds the deal's new state, so only the days touched are rewritten.
+    change subtracts that and adds the deal's new state, so only the differences are written.
     """
 
     streamed = (DEAL_UPDATES,)

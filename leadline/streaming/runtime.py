@@ -15,9 +15,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadline.functions.sql import exprs, literal, sums
+from leadline.functions.sql import literal
 from leadline.operators.joins import KeySet
-from leadline.operators.rows import stack
 from leadline.periods import Period
 from leadline.session import SHUFFLE_PARTITIONS, shuffle_width
 from leadline.settings import DEFAULTS, Settings
@@ -172,12 +171,9 @@ class DatedJob(StreamJob):
     def add_to_result(self, store: Store, gains: DataFrame) -> None:
         """Add measures, which may be negative, to the stored ones with the same keys.
 
-        The gains are read twice, so make them from the batch or from checkpointed rows.
+        A key can then have several stored rows, so this is for jobs whose ``read`` sums them.
         """
-        key = list(self.result.key)
-        totals = exprs(*sums(*(column for column in gains.columns if column not in key)))
-        before = self.held(store, self.result, gains.select(key))
-        store.merge(self.result, stack([before, gains]).groupBy(key).agg(*totals))
+        store.accumulate(self.result, gains)
 
 
 @contextmanager

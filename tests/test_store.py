@@ -168,3 +168,16 @@ def test_keys_all_over_a_table_are_read_without_ranges_or_a_second_join(spark, o
     assert values(found, "count(*)", "sum(amount)") == [(14_550, 14_750)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan and ">=" not in plan
+
+
+@pytest.mark.parametrize("stored", [3, 5000])
+def test_gains_add_up_across_merges_and_compactions(spark, output, monkeypatch, stored):
+    monkeypatch.setattr("leadline.storage.store.MAX_PIECES", 2)
+    table, store = Table("totals", key=("id",)), Store(spark, output)
+    store.accumulate(table, spark.range(stored).selectExpr("id", "1L AS n"))
+    store.merge(table, spark.sql("SELECT 0L AS id, 10L AS n"), removed=spark.range(1, 2))
+    for keys in (3, 3, 0, 1):
+        store.accumulate(table, spark.range(keys).selectExpr("id", "-1L AS n"))
+        assert len(store.paths(table)) <= 3
+    totals = values(store.read(table).groupBy("id").sum("n"))
+    assert dict(totals) == dict.fromkeys(range(stored), 1) | {0: 7, 1: -2, 2: -1}

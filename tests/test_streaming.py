@@ -302,3 +302,22 @@ def test_a_batch_aggregates_the_same_rows_once(deliver, plans_run, job, step):
     plans_run.clear()
     deliver(job, read=False, deal_updates=[update(2, lead)], **rows)
     assert len(re.findall(step, "\n".join(plans_run))) == 1
+
+
+@pytest.mark.parametrize("job", [corrections.SellerMonthly, corrections.SdrCohorts])
+def test_a_batch_adds_to_the_stored_days_without_reading_them(
+    spark, deliver, source, shares_read, job
+):
+    odd = [(1, "07-01", "Ana"), (2, None, "Ana"), (3, "07-01", None), (4, "07-02", "")]
+    deals = [deal(n, created, employee_name=name) for n, created, name in odd]
+    orders = [order(n, created, seller=name, customer_id=None) for n, created, name in odd]
+    moved = [update(n, deal(n, employee_name="Bia")) for n in (1, 2)]
+    deliver(job, {"deals": deals * 2}, read=False, sales_orders=orders)
+    months = deliver(job, sales_orders=orders * 2, deal_updates=moved * 2)
+    assert shares_read and job.result.name not in shares_read
+    given = Tables.open(spark, source(deals=deals * 2, sales_orders=orders * 3, deal_updates=moved))
+    if job is corrections.SellerMonthly:
+        expected = monthly.seller_monthly(given.sales_orders, DEFAULTS)
+    else:
+        expected = monthly.sdr_monthly(apply_updates(given.deals, given.deal_updates), DEFAULTS)
+    assert values(months, *expected.columns) == values(expected)

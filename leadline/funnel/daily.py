@@ -141,12 +141,24 @@ def align_stages(attendance: DataFrame, closings: DataFrame) -> DataFrame:
     )
 
 
-def funnel_of(appointments: DataFrame, converted: DataFrame, settings: Settings) -> DataFrame:
-    """The daily funnel of the given rows of ``converted_deals``."""
+def funnel_of(
+    appointments: DataFrame,
+    converted: DataFrame,
+    settings: Settings,
+    recent: DataFrame | None = None,
+) -> DataFrame:
+    """The daily funnel of the given rows of ``converted_deals``.
+
+    Deals need visits of any age, but attendance only those of the funnel's period. Give these as
+    ``recent`` where they can be read without the others, as in a lake.
+    """
     attributed = attribute_deals(converted, appointments, settings)
-    return align_stages(attendance_daily(appointments, settings), closings_daily(attributed))
+    attendance = attendance_daily(appointments if recent is None else recent, settings)
+    return align_stages(attendance, closings_daily(attributed))
 
 
-def daily_funnel(appointments: DataFrame, deals: DataFrame, settings: Settings) -> DataFrame:
+def daily_funnel(
+    appointments: DataFrame, deals: DataFrame, settings: Settings, recent: DataFrame | None = None
+) -> DataFrame:
     """Evaluations, attendance, closings and revenue per tenant, day and product."""
-    return funnel_of(appointments, converted_deals(deals, settings), settings)
+    return funnel_of(appointments, converted_deals(deals, settings), settings, recent)

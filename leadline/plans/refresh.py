@@ -100,7 +100,8 @@ class _Run:
         # The funnel goes over its deals three times, and no month of a lake rules out a late sale.
         sold = self.tables.deals.where(self.settings.funnel_period.contains("converted_at"))
         sold = checkpointed(sold.select(*DEAL_KEY, *_SALE_COLUMNS).hint("rebalance"))
-        funnel = daily_funnel(self.tables.appointments, sold, self.settings)
+        recent = self.tables.during(APPOINTMENTS, self.settings.funnel_period)
+        funnel = daily_funnel(self.tables.appointments, sold, self.settings, recent)
         return funnel_documents(funnel, self.tenants, self.settings)
 
     def team(self) -> DataFrame:

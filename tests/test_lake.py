@@ -9,15 +9,17 @@ from leadline.ads import queries as ad_queries
 from leadline.ads.incremental import StoredSeries, stored_namings
 from leadline.ads.reports import AD_DATASET, dataset_ads
 from leadline.ads.series import AdData
+from leadline.funnel import queries as funnel_queries
+from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
 from leadline.plans import queries
-from leadline.plans.refresh import refresh_scoreboard
+from leadline.plans.refresh import refresh, refresh_scoreboard
 from leadline.settings import DEFAULTS
 from leadline.sources.lake import REPORT_TABLES, change_log, ingest, mirror
-from leadline.sources.schemas import AD_ACCOUNTS, AD_SPEND, DEAL_UPDATES, DEALS
+from leadline.sources.schemas import AD_ACCOUNTS, AD_SPEND, APPOINTMENTS, DEAL_UPDATES, DEALS
 from leadline.storage.reports import read_report
 from leadline.storage.store import Store
-from tests.plans import rows_shuffled
-from tests.rows import account, day, deal, spend, update, values, write_table
+from tests.plans import rows_scanned, rows_shuffled
+from tests.rows import account, day, deal, spend, update, values, visit, write_table
 
 AD_TABLES = [AD_SPEND, DEALS, AD_ACCOUNTS]
 
@@ -27,6 +29,20 @@ def lake(tmp_path):
     return str(tmp_path / "lake")
 
 
+@pytest.fixture
+def build(spark, output, monkeypatch):
+    """Returns the documents of a report as a refresh would publish them, not yet computed."""
+
+    def run(folder, report):
+        def unpublished(_spark, _folder, builders, partial):
+            return builders[report]()
+
+        monkeypatch.setattr("leadline.plans.refresh.publish", unpublished)
+        return refresh(spark, Tables.open(spark, folder), output, DEFAULTS, [report])
+
+    return run
+
+
 def spoil(folder, pattern):
     """Fill files with made-up bytes, so that any job that reads them fails."""
     files = list(Path(folder).glob(pattern))
@@ -177,3 +193,14 @@ def test_a_mirror_spreads_months_by_their_counts_and_compares_digests(
     assert not any(rows_shuffled(rows, "click_id") for rows in collected)
     files = Tables.open(spark, output).deals.inputFiles()
     assert (sum("month=2026-07-01" in name for name in files), len(files)) == (8, 9)
+
+
+def test_the_funnel_opens_old_months_only_for_the_products_of_deals(spark, source, lake, build):
+    old = [visit(n, "01-05") for n in range(100)] + [visit(1, None)]
+    recent = [visit(1, "04-21 23:59"), visit(None, "04-22"), visit(2, "07-21 23:59", tenant="")]
+    sold = [deal(1, booked="01-05", sold="07-03", price=10)]
+    given = source(appointments=old + recent * 2 + [visit(service=None)], deals=sold * 2)
+    mirror(spark, Tables.open(spark, given), lake, [APPOINTMENTS, DEALS])
+    documents = build(lake, FUNNEL_REPORT)
+    assert len(old) < rows_scanned(documents) < 1.5 * len(old)
+    assert values(funnel_rows(documents)) == values(funnel_queries.daily_funnel(spark, given))

@@ -32,20 +32,28 @@ def compared_days(settings: Settings) -> Period:
     return Period.days_back(settings.as_of, _PREVIOUS_DAYS_BACK)
 
 
-def regression_history(deals: DataFrame, run_dates: Period, settings: Settings) -> DataFrame:
-    """The check for every tenant and run date, also where a week has no leads."""
+def regression_history(
+    deals: DataFrame, run_dates: Period, settings: Settings, keep_empty: bool = True
+) -> DataFrame:
+    """The check for every tenant and run date, also where a week has no leads.
+
+    Without ``keep_empty``, checks with no lead in either week are left out, which saves a scan.
+    """
     needed = Period(run_dates.start - timedelta(_PREVIOUS_DAYS_BACK), run_dates.end)
     daily = _with_run_dates(daily_counts(deals.where(needed.contains("created_at"))))
+    daily = daily.where(run_dates.contains("run_date"))
+    if not keep_empty:
+        return _compare_weeks(daily, settings)
     every_date = f"explode(sequence({literal(run_dates.start)}, {literal(run_dates.end)}))"
     blank = deals.select("tenant").distinct().selectExpr("tenant", f"{every_date} AS run_date")
-    return _compare_weeks(stack([daily.where(run_dates.contains("run_date")), blank]), settings)
+    return _compare_weeks(stack([daily, blank]), settings)
 
 
-def regression(deals: DataFrame, settings: Settings) -> DataFrame:
+def regression(deals: DataFrame, settings: Settings, keep_empty: bool = True) -> DataFrame:
     """The check for the run date: one row per tenant, with an ``alert`` if coverage regressed."""
     today = Period(settings.as_of, settings.as_of)
     alert = f"format_string({literal(_ALERT)}, string(previous_pct), string(current_pct))"
-    return regression_history(deals, today, settings).selectExpr(
+    return regression_history(deals, today, settings, keep_empty).selectExpr(
         "tenant", *_COMPARISON, f"if(regressed, {alert}, NULL) AS alert"
     )
 

@@ -120,7 +120,7 @@ class _Run:
     def snapshot(self) -> DataFrame:
         rows = weekly.snapshots(self.ad_data, [self.settings.as_of])
         deals = self.tables.during(DEALS, compared_days(self.settings))
-        coverage = regression(deals, self.settings)
+        coverage = regression(deals, self.settings, keep_empty=False)
         return ad_reports.snapshot_documents(rows, coverage, self.tenants, self.settings)
 
 

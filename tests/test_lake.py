@@ -7,7 +7,7 @@ import pytest
 from leadline import Settings, Tables, cli
 from leadline.ads import queries as ad_queries
 from leadline.ads.incremental import StoredSeries, stored_namings
-from leadline.ads.reports import AD_DATASET, dataset_ads
+from leadline.ads.reports import AD_DATASET, SNAPSHOT, dataset_ads, snapshot_summaries
 from leadline.ads.series import AdData
 from leadline.funnel import queries as funnel_queries
 from leadline.funnel.report import FUNNEL_REPORT, funnel_rows
@@ -204,3 +204,18 @@ def test_the_funnel_opens_old_months_only_for_the_products_of_deals(spark, sourc
     documents = build(lake, FUNNEL_REPORT)
     assert len(old) < rows_scanned(documents) < 1.5 * len(old)
     assert values(funnel_rows(documents)) == values(funnel_queries.daily_funnel(spark, given))
+
+
+def test_the_coverage_alert_scans_its_leads_once(spark, source, lake, build):
+    compared = [deal(1, "07-07", source_id=""), deal(2, "07-21"), deal(3, "07-14", tenant="")] * 2
+    idle = [deal(4, "01-05", tenant="idle"), deal(5, None, tenant="undated")]
+    mirror(spark, Tables.open(spark, source(deals=compared + idle)), lake, AD_TABLES)
+    documents = build(lake, SNAPSHOT)
+    assert rows_scanned(documents) == len(compared)
+    columns = ["tenant", "previous_pct", "current_pct", "alert IS NOT NULL"]
+    assert values(snapshot_summaries(documents), *columns) == [
+        ("", None, 0, False),
+        ("idle", None, None, False),
+        ("main", 100, 0, True),
+        ("undated", None, None, False),
+    ]

Parse each JSON line once in deal_extract_load

Symptom: Loading a JSON extract parsed every line twice, once to check its fields and once to read them.
Evidence: On the small input the loading stage took 29.6 of 38.6 and 27.0 of 32.1 JVM CPU seconds in two runs.
Fix: Lines in the layout that the writer produces have their fields checked by a pattern. Any other line gets the full check as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 923 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 9.20 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4526 -> 3240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 55.71 -> 55.71 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 898 -> 655 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 9.11 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,6 +30,8 @@ _DIALECTS = {
 FORMATS = tuple(_DIALECTS)
 _QUOTED = ("string", "date", "timestamp_ntz")
 _UNQUOTED_TYPES = r"BOOLEAN|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_UNQUOTED = r"true|false|-?\d++(?:\.\d++)?"
 
 
 def write_extract(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -61,8 +63,12 @@ def _read_csv(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFra
 
 
 def _read_json(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFrame:
-    """Spark's reader takes a missing field for null and any value for text, so check both first."""
-    fits = f"schema_of_variant(parse_json(value)) RLIKE {literal(_record_shape(schema))}"
+    """Spark's reader takes a missing field for null and any value for text, so check both first.
+
+    A line laid out as ``write_extract`` does it is checked by its text. Others are parsed for that.
+    """
+    parsed = f"schema_of_variant(parse_json(value)) RLIKE {literal(_record_shape(schema))}"
+    fits = f"value RLIKE {literal(_written_line(schema))} OR {parsed}"
     message = literal(f"a record of {schema.name} has a missing, unknown or mistyped field")
     checked = f"if({fits}, value, raise_error({message}))"
     record = f"from_json({checked}, {literal(schema.ddl)}, map('mode', 'FAILFAST'))"
@@ -70,6 +76,15 @@ def _read_json(spark: SparkSession, folder: str, schema: SourceSchema) -> DataFr
     return lines.selectExpr(f"inline(array({record}))")
 
 
+def _written_line(schema: SourceSchema) -> str:
+    """A pattern for fitting records with their fields in the declared order and no padding."""
+    fields = ",".join(
+        f'"{column}":(?:null|{_JSON_TEXT if kind in _QUOTED else _JSON_UNQUOTED})'
+        for column, kind in schema.columns.items()
+    )
+    return rf"^\{{{fields}\}}\z"
+
+
 def _record_shape(schema: SourceSchema) -> str:
     """A pattern for the types of fitting records, which Spark lists in the order of their names."""
     fields = (
